@@ -1,0 +1,17 @@
+"""Dates that arrive as text."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def parse_date(text: Column, date_format: str | None = None) -> Column:
+    """The day that the text names, or null if it names none.
+
+    Without a format the whole text must be a real ``YYYY-MM-DD`` day from year 1 on. A plain cast
+    would also let ``2024-3-4``, ``2024`` and a date followed by a time through.
+    """
+    if date_format is not None:
+        return F.try_to_date(text, date_format)
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))

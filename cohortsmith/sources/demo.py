@@ -1,0 +1,102 @@
+"""An invented registry of any size, for trying the jobs out where no real data may go.
+
+Every value is a function of the row's id and the seed, so the tables are the same on any cluster.
+"""
+
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortsmith.config import DEFAULT_CONFIG
+from cohortsmith.functions.clinical import DAYS_PER_YEAR
+from cohortsmith.functions.draws import normal_draw, uniform_draw
+from cohortsmith.functions.numeric import clamp, round_half_even
+from cohortsmith.storage import Folder
+
+# The invented population. Pairs are a mean and a standard deviation.
+FIRST_DAY = datetime.date(2025, 1, 1)
+PROCEDURES_PER_DAY = 24
+LONGEST_SPAN_DAYS = 1461
+FIRST_PATIENT_NUMBER = 1000
+HOSPITALS = 10
+HIP_SHARE = 0.4
+DURATION_MINUTES = (120.0, 25.0)
+READMITTED_SHARE = 0.9
+DAYS_TO_READMISSION = 14
+DIAGNOSES = ["K40.9", "T84.0", "I10"]
+AGE_YEARS = (65.0, 10.0)
+AGE_LIMITS = (18.0, 100.0)
+HEIGHT_INCHES = (67.0, 4.0)
+WEIGHT_LBS = (195.0, 35.0)
+
+
+def demo_procedures(spark: SparkSession, count: int, seed: int = 42) -> DataFrame:
+    """``count`` raw procedure rows, about two per patient."""
+    number = F.col("id")
+    patient = _pick(max(count // 2, 1), number, seed, "patient") + FIRST_PATIENT_NUMBER
+    is_hip = uniform_draw(number, seed, "joint") < HIP_SHARE
+    return spark.range(count).select(
+        _procedure_id(number).alias("raw_proc_id"),
+        F.format_string("PAT_%04d", patient).alias("raw_pt_id"),
+        F.format_string("HOSP_%02d", _pick(HOSPITALS, number, seed, "site") + 1).alias("hosp_code"),
+        _surgery_day(number, count).cast("string").alias("surg_dt"),
+        F.when(is_hip, 10).otherwise(20).cast("bigint").alias("joint_cd"),
+        round_half_even(_normal(DURATION_MINUTES, number, seed, "time")).alias("surg_time_min"),
+    )
+
+
+def demo_readmissions(spark: SparkSession, procedure_count: int, seed: int = 42) -> DataFrame:
+    """A raw readmission row, two weeks after surgery, for the first nine tenths of the procedures."""
+    number = F.col("id")
+    day = F.date_add(_surgery_day(number, procedure_count), DAYS_TO_READMISSION)
+    return spark.range(int(procedure_count * READMITTED_SHARE)).select(
+        _procedure_id(number).alias("case_ref_id"),
+        day.cast("string").alias("re_dt"),
+        F.lit(DIAGNOSES)[_pick(len(DIAGNOSES), number, seed, "code").cast("int")].alias("diag_cd"),
+    )
+
+
+def demo_patients(procedures: DataFrame, seed: int = 42) -> DataFrame:
+    """A raw baseline row for each distinct patient of the raw procedures."""
+    patient = F.col("raw_pt_id")
+    age_days = clamp(_normal(AGE_YEARS, patient, seed, "age"), *AGE_LIMITS) * DAYS_PER_YEAR
+    patients = procedures.select(patient).distinct()
+    return patients.select(
+        patient.alias("pt_ref_id"),
+        F.date_sub(F.lit(FIRST_DAY), F.ceil(age_days).cast("int")).cast("string").alias("dob"),
+        round_half_even(_normal(HEIGHT_INCHES, patient, seed, "height")).alias("ht_in"),
+        round_half_even(_normal(WEIGHT_LBS, patient, seed, "weight")).alias("wt_lbs"),
+    )
+
+
+def write_demo_registry(spark: SparkSession, data_dir: str, count: int, seed: int = 42) -> None:
+    """Store the three sources of the cohort build. Stops rather than replace an existing table."""
+    procedures = demo_procedures(spark, count, seed)
+    tables = {
+        "procedures": procedures,
+        "patients": demo_patients(procedures, seed),
+        "readmissions": demo_readmissions(spark, count, seed),
+    }
+    for source, rows in tables.items():
+        name = f"{DEFAULT_CONFIG.sources[source].table}.parquet"
+        rows.write.parquet((Folder(spark, data_dir) / name).path)
+
+
+def _procedure_id(number: Column) -> Column:
+    return F.format_string("PRC_%06d", number)
+
+
+def _surgery_day(number: Column, count: int) -> Column:
+    """Days fill up in order; a large registry gets fuller days rather than a longer history."""
+    per_day = max(PROCEDURES_PER_DAY, count // LONGEST_SPAN_DAYS + 1)
+    return F.date_add(F.lit(FIRST_DAY), F.floor(number / per_day).cast("int"))
+
+
+def _pick(choices: int, *identity: Column | str | int) -> Column:
+    return F.floor(uniform_draw(*identity) * choices)
+
+
+def _normal(shape: tuple[float, float], *identity: Column | str | int) -> Column:
+    mean, deviation = shape
+    return normal_draw(*identity) * deviation + mean
