@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import band_start
+from cohortsmith.operators.joins import attach
 from cohortsmith.operators.outliers import USUAL_FACTOR, fence_columns
 from cohortsmith.operators.quantiles import VALUE, Distribution, interpolated, rows_where
-from cohortsmith.operators.skew import attach
 from cohortsmith.operators.summary import with_share
 
 # Interpolated quartiles carry rounding error, which must not turn a value on a fence into a flier.

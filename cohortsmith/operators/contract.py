@@ -32,6 +32,11 @@ CHECKS = {
     "regex": matches,
 }
 
+_FAILURE_COUNTS = (
+    "column_name string, check_name string,"
+    " checked_rows bigint, failed_rows bigint, sole_failure_rows bigint"
+)
+
 
 def data_type(name: str) -> T.DataType:
     """The Spark type behind a configured type name."""
@@ -144,6 +149,8 @@ class Contract:
         """Per rule, in one pass: the rows that break it, and those that break it and no other."""
         require_columns(rows, self.columns)
         rules = {f"fails_{number}": rule for number, rule in enumerate(self.rules())}
+        if not rules:
+            return rows.sparkSession.createDataFrame([], _FAILURE_COUNTS)
         outcomes = rows.select(*[(~rule.passes).alias(fails) for fails, rule in rules.items()])
         outcomes = outcomes.withColumn("is_sole", sum(F.col(f).cast("int") for f in rules) == 1)
         totals = outcomes.agg(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cohortsmith.functions.dates import parse_date
 from cohortsmith.operators.columns import require_columns
-from cohortsmith.operators.skew import attach, spread_if_small
+from cohortsmith.operators.joins import attach, hash_name, with_key_hash
+from cohortsmith.operators.skew import spread_if_small
 
 
 def first_per_key(
@@ -28,17 +29,19 @@ def first_per_key(
     come first in the result; ``count_as`` names a further column for the size of each group.
     """
     require_columns(rows, [*keys, *tie_breakers])
-    others = [name for name in rows.columns if name not in keys]
+    grouping = [hash_name(keys), *keys]
+    others = [name for name in rows.columns if name not in grouping]
     order = [rank.alias("_rank")]
     for name in dict.fromkeys([*tie_breakers, *others]):
         if name not in keys:
             order += [F.isnull(name).alias(f"_no_{name}"), F.col(name)]
     counts = [count_as] if count_as else []
-    groups = spread_if_small(rows, keys).groupBy(*keys)
+    groups = with_key_hash(spread_if_small(rows, keys), keys).groupBy(*grouping)
     chosen = groups.agg(
         F.min(F.struct(*order)).alias("_row"), *[F.count("*").alias(name) for name in counts]
     )
-    return chosen.select(*keys, *[f"_row.{name}" for name in others], *counts)
+    given = [name for name in grouping if name in rows.columns]
+    return chosen.select(*given, *[f"_row.{name}" for name in others], *counts)
 
 
 def latest_per_key(
@@ -67,7 +70,8 @@ def latest_per_key(
 def newest_version(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the ``recency`` columns, in their order."""
     others = [name for name in rows.columns if name not in (*keys, *recency)]
-    newest = rows.groupBy(*keys).agg(F.max(F.struct(*recency, *others)).alias("_row"))
+    groups = with_key_hash(rows, keys).groupBy(hash_name(keys), *keys)
+    newest = groups.agg(F.max(F.struct(*recency, *others)).alias("_row"))
     return newest.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
@@ -89,5 +93,5 @@ def removed_rows(rows: DataFrame, kept: DataFrame, keys: Sequence[str], row_id:
     """
     others = [name for name in kept.columns if name not in keys]
     winners = kept.select(*keys, F.struct(*others).alias("kept"))
-    compared = attach(rows, winners, keys, match_nulls=True)
+    compared = attach(rows, winners, keys, match_nulls=True, salt=True)
     return compared.where(~F.col(row_id).eqNullSafe(F.col("kept")[row_id]))

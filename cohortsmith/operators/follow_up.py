@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import percent
-from cohortsmith.operators.skew import attach
+from cohortsmith.operators.joins import attach
 
 
 def event_period(day: Column, days: int) -> Column:

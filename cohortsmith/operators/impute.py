@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.operators.columns import stack_measures
+from cohortsmith.operators.joins import attach
 from cohortsmith.operators.quantiles import Distribution, median
-from cohortsmith.operators.skew import attach
 from cohortsmith.operators.values import nullify_sentinel
 
 DEFAULT_SENTINEL = 999.0

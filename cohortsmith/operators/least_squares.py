@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,13 @@ def on_plane(x1: str, x2: str) -> Column:
     return F.col("intercept") + F.col("slope1") * F.col(x1) + F.col("slope2") * F.col(x2)
 
 
+def symmetric_matrix(triangle: Sequence[float], size: int) -> np.ndarray:
+    """The whole matrix, from the sums of products of its upper triangle, row by row."""
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = triangle
+    return upper + np.triu(upper, 1).T
+
+
 def _varies(column: str) -> Column:
     """An exact test; the variance of a constant column can come out a hair above zero."""
     return F.min(column) < F.max(column)

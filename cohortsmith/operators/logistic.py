@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import dot
+from cohortsmith.operators.least_squares import symmetric_matrix
 from cohortsmith.storage import Folder, materialize
 
 MAX_STEPS = 50
 # Newton's error is about the square of its last step, so this leaves only rounding error.
-STEP_TOLERANCE = 1e-7
+STEP_TOLERANCE = 1e-6
 # Below this share of the information in the data, a direction counts as undetermined.
 SINGULARITY_TOLERANCE = 1e-13
 
@@ -125,22 +126,24 @@ class _Likelihood:
     def __init__(self, cells: DataFrame, terms: Sequence[Column]):
         self._design = cells.withColumns({f"_x{i}": term for i, term in enumerate(terms)})
         self._terms = [F.col(f"_x{i}") for i in range(len(terms))]
-        log_odds, events, others = F.col("_log_odds"), F.col("_events"), F.col("_n") - F.col("_events")
+        log_odds, rows, events = F.col("_log_odds"), F.col("_n"), F.col("_events")
         yes, no = _sigmoid(log_odds), _sigmoid(-log_odds)
-        residual, variance = events * no - others * yes, F.col("_n") * yes * no
+        self._parts = {
+            "_loss": events * _softplus(-log_odds) + (rows - events) * _softplus(log_odds),
+            "_residual": events * no - (rows - events) * yes,
+            "_variance": rows * yes * no,
+        }
         pairs = combinations_with_replacement(self._terms, 2)
         self._sums = [
-            -F.sum(events * _softplus(-log_odds) + others * _softplus(log_odds)),
-            F.array(*[F.sum(residual * term) for term in self._terms]),
-            F.array(*[F.sum(variance * a * b) for a, b in pairs]),
+            -F.sum("_loss"),
+            F.array(*[F.sum(F.col("_residual") * term) for term in self._terms]),
+            F.array(*[F.sum(F.col("_variance") * a * b) for a, b in pairs]),
         ]
 
     def at(self, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         scored = self._design.withColumn("_log_odds", dot(weights, self._terms))
-        value, gradient, triangle = scored.agg(*self._sums).first()
-        information = np.zeros((len(weights), len(weights)))
-        information[np.triu_indices(len(weights))] = triangle
-        return value, np.array(gradient), information + np.triu(information, 1).T
+        [(value, gradient, triangle)] = scored.withColumns(self._parts).agg(*self._sums).collect()
+        return value, np.array(gradient), symmetric_matrix(triangle, len(weights))
 
 
 def _maximize(
@@ -161,8 +164,8 @@ def _maximize(
         floor = floor or SINGULARITY_TOLERANCE * strengths[-1]
         if strengths[0] <= floor:
             return None
-        step = np.linalg.solve(information, gradient - ridge @ weights)
-        if np.abs(step).max() < STEP_TOLERANCE:
+        last_step, step = step, np.linalg.solve(information, gradient - ridge @ weights)
+        if np.abs([last_step, step]).max() < STEP_TOLERANCE:
             return weights + step, information
     return None
 

@@ -8,8 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import percent
-from cohortsmith.operators.columns import require_columns, require_distinct_names, unfold, union_all
-from cohortsmith.operators.skew import balanced_join, with_partner, without_partner
+from cohortsmith.operators.columns import (
+    rename_columns,
+    require_columns,
+    require_distinct_names,
+    unfold,
+    union_all,
+)
+from cohortsmith.operators.joins import balanced_join, hash_name, with_partner, without_partner
+from cohortsmith.storage import materialize
 
 JOIN_TYPES = ("left", "inner", "right", "full", "semi", "anti")
 CLASH_SUFFIX = "_right"
@@ -35,34 +42,46 @@ class Merge:
     Null keys match nothing, and repeated keys multiply. A right column whose name the left table
     uses too gets the suffix ``_right``. The key appears once, among the columns of the side that
     is kept whole; a full merge keeps both keys.
+
+    Hot keys are salted. Turn ``salt`` off if the left side is too costly to sample for them.
     """
 
     def __init__(
-        self, left: DataFrame, right: DataFrame, key: str, how: str = "left", name: str = "merge"
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        key: str,
+        how: str = "left",
+        name: str = "merge",
+        salt: bool = True,
     ):
         _require_join_type(how)
         require_columns(left, [key], f"The left side of {name}")
         require_columns(right, [key], f"The right side of {name}")
         self.left, self.right, self.key, self.how, self.name = left, right, key, how, name
+        self._salt = salt
+        self._left_columns = [column for column in left.columns if column != hash_name([key])]
 
     @cached_property
     def rows(self) -> DataFrame:
         """The merged table."""
-        if self.how == "semi":
-            return with_partner(self.left, self.right, self.key)
-        if self.how == "anti":
-            return without_partner(self.left, self.right, self.key)
+        if self.how in ("semi", "anti"):
+            choose = with_partner if self.how == "semi" else without_partner
+            return choose(self.left.select(self._left_columns), self.right, self.key, salt=self._salt)
         left_names, right_names = self._output_names(self.how)
-        require_distinct_names([*left_names.values(), *right_names.values()])
-        spare_key = "_spare_key"
+        columns = [*left_names.values(), *right_names.values()]
+        require_distinct_names(columns)
+        for names in (left_names, right_names):
+            names.setdefault(self.key, "_unused_key")
         joined = balanced_join(
-            self.left.toDF(*[left_names.get(name, spare_key) for name in self.left.columns]),
-            self.right.toDF(*[right_names.get(name, spare_key) for name in self.right.columns]),
-            left_names.get(self.key, spare_key),
-            right_names.get(self.key, spare_key),
+            rename_columns(self.left, left_names),
+            rename_columns(self.right, right_names),
+            left_names[self.key],
+            right_names[self.key],
             self.how,
+            self._salt,
         )
-        return joined.drop(spare_key)
+        return joined.select(*columns)
 
     def entries(self, join_types: Sequence[str]) -> DataFrame:
         """The ledger entry that each join type would give, worked out without running any join."""
@@ -100,7 +119,7 @@ class Merge:
         return {
             "join_type": how,
             "left_rows": F.col("left_rows"),
-            "left_cols": _long(len(self.left.columns)),
+            "left_cols": _long(len(self._left_columns)),
             "right_rows": F.col("right_rows"),
             "right_cols": _long(len(self.right.columns)),
             "output_rows": sum(output_rows[how]),
@@ -112,7 +131,7 @@ class Merge:
 
     def _output_names(self, how: str) -> tuple[dict[str, str], dict[str, str]]:
         """For each side, the output name of every column that is kept."""
-        left = {name: name for name in self.left.columns if name != self.key or how != "right"}
+        left = {name: name for name in self._left_columns if name != self.key or how != "right"}
         if how in ("semi", "anti"):
             return left, {}
         keeps_key = how in ("right", "full")
@@ -121,13 +140,22 @@ class Merge:
 
 
 def chain_merges(
-    start: DataFrame, steps: Iterable[MergeStep], source_of: Callable[[MergeStep], DataFrame]
+    start: DataFrame,
+    steps: Iterable[MergeStep],
+    source_of: Callable[[MergeStep], DataFrame],
+    store_between: bool = False,
 ) -> list[Merge]:
-    """One merge per step, each taking the result of the one before as its left side."""
+    """One merge per step, each taking the result of the one before as its left side.
+
+    By default the steps form one lazy plan, and adaptive execution splits hot keys on the left.
+    With ``store_between`` every left side is a stored table, and so is cheap to audit and salt.
+    """
     merges: list[Merge] = []
     for step in steps:
         left = merges[-1].rows if merges else start
-        merges.append(Merge(left, source_of(step), step.key, step.how, step.name))
+        if merges and store_between:
+            left = materialize(left)
+        merges.append(Merge(left, source_of(step), step.key, step.how, step.name, store_between))
     return merges
 
 

@@ -6,13 +6,14 @@ chains do so independently, and their disagreement measures what the missing val
 (Rubin, 1987).
 
 A regression needs only sums of products. Those of the complete rows never change and are computed
-once; the sweeps touch only the incomplete rows, for all chains and strata in the same Spark job.
+once; the sweeps touch only the incomplete rows, for all chains and strata at once.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,19 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.draws import normal_draw
 from cohortsmith.functions.numeric import clamp
 from cohortsmith.operators.columns import unfold
+from cohortsmith.operators.least_squares import symmetric_matrix
 from cohortsmith.storage import materialize
 
 UNLIMITED = (-math.inf, math.inf)
 
 
+class _ProductSums(NamedTuple):
+    stratum: str
+    chain: int | None
+    imputed: Sequence[bool]
+    matrix: np.ndarray
+
+
 @dataclass(frozen=True)
 class ChainedImputation:
     """How to impute the null cells of ``measures``.
@@ -74,11 +83,8 @@ class ChainedImputation:
         drawn = drawn.withColumn("chain", F.explode(F.sequence(F.lit(1), F.lit(self.chains))))
         random = np.random.default_rng(self.seed)
         for sweep in range(self.sweeps):
-            drawn = materialize(drawn)
-            for measure in self.measures:
-                sums = self._product_sums(drawn.where(~F.col(f"{measure}_imputed")))
-                models = self._draw_models(measure, fixed_sums, sums, random)
-                drawn = self._redraw(drawn, measure, models, sweep)
+            models = self._draw_models([*fixed_sums, *self._product_sums(drawn)], random)
+            drawn = materialize(self._redraw(drawn, models, sweep))
         return complete.unionByName(drawn)
 
     def pool(self, completed: DataFrame) -> DataFrame:
@@ -137,56 +143,52 @@ class ChainedImputation:
         choices = [F.when(F.col(self.stratum) == name, row[measure]) for name, row in means.items()]
         return F.coalesce(*choices)
 
-    def _product_sums(self, rows: DataFrame) -> dict[tuple, np.ndarray]:
-        """The design's matrix of product sums for each of the few strata and chains."""
+    def _product_sums(self, rows: DataFrame) -> list[_ProductSums]:
+        """One small matrix per listed stratum, chain and pattern of missing measures."""
         terms = self._terms
         products = [F.sum(a * b) for a, b in combinations_with_replacement(terms, 2)]
-        matrices = {}
-        for *group, triangle in rows.groupBy(self.stratum, "chain").agg(F.array(*products)).collect():
-            matrix = np.zeros((len(terms), len(terms)))
-            matrix[np.triu_indices(len(terms))] = triangle
-            matrices[tuple(group)] = matrix + np.triu(matrix, 1).T
-        return matrices
-
-    def _draw_models(
-        self, measure: str, fixed_sums: Mapping, sums: Mapping, random: np.random.Generator
-    ) -> pa.Table:
+        groups = rows.groupBy(self.stratum, "chain", *[f"{name}_imputed" for name in self.measures])
+        return [
+            _ProductSums(stratum, chain, imputed, symmetric_matrix(triangle, len(terms)))
+            for stratum, chain, *imputed, triangle in groups.agg(F.array(*products)).collect()
+        ]
+
+    def _draw_models(self, sums: Sequence[_ProductSums], random: np.random.Generator) -> pa.Table:
+        """Per stratum and chain, a regression for each measure over the rows that observed it."""
         size = 1 + len(self.covariates) + len(self.measures)
-        response = size - len(self.measures) + list(self.measures).index(measure)
-        nothing = np.zeros((size, size))
-        models = []
-        for stratum in self.strata:
-            for chain in range(1, self.chains + 1):
-                total = fixed_sums.get((stratum, None), nothing) + sums.get((stratum, chain), nothing)
-                weights, spread = _draw_regression(total, response, random)
-                models.append(
-                    {self.stratum: stratum, "chain": chain, "_weights": weights, "_spread": spread}
-                )
-        return pa.Table.from_pylist(models)
-
-    def _redraw(self, rows: DataFrame, measure: str, models: pa.Table, sweep: int) -> DataFrame:
-        prediction = sum(F.col("_weights")[index] * term for index, term in enumerate(self._terms))
-        noise = normal_draw(F.col(self.subject), F.col("chain"), f"{self.seed}/{sweep}/{measure}")
-        draw = clamp(prediction + F.col("_spread") * noise, *self.limits.get(measure, UNLIMITED))
-        needs_draw = F.col(f"{measure}_imputed") & ~F.isnan("_spread")
-        # There is one model per listed stratum and chain, whatever the size of the data.
+        groups = list(product(self.strata, range(1, self.chains + 1)))
+        columns = {self.stratum: [stratum for stratum, _ in groups], "chain": [c for _, c in groups]}
+        for index, measure in enumerate(self.measures):
+            response = size - len(self.measures) + index
+            observed = [part for part in sums if not part.imputed[index]]
+            models = []
+            for stratum, chain in groups:
+                own = [p.matrix for p in observed if p.stratum == stratum and p.chain in (None, chain)]
+                models.append(_draw_regression(sum(own), response, random) if own else None)
+            columns[f"_model_{measure}"] = pa.array(models, pa.list_(pa.float64()))
+        return pa.table(columns)
+
+    def _redraw(self, rows: DataFrame, models: pa.Table, sweep: int) -> DataFrame:
+        """Draw each measure in turn, given the newest values of the others."""
+        # There is one row of models per listed stratum and chain, whatever the size of the data.
         models = F.broadcast(rows.sparkSession.createDataFrame(models))
-        joined = rows.join(models, [self.stratum, "chain"])
-        redrawn = joined.withColumn(measure, F.when(needs_draw, draw).otherwise(F.col(measure)))
-        return redrawn.select(*rows.columns)
+        drawn, terms = rows.join(models, [self.stratum, "chain"]), self._terms
+        for index, measure in enumerate(self.measures):
+            noise = normal_draw(F.col(self.subject), F.col("chain"), self.seed, sweep, index)
+            model = F.col(f"_model_{measure}")
+            draw = sum(model[position] * term for position, term in enumerate([*terms, noise]))
+            drawn = drawn.withColumn("_draw", F.when(F.col(f"{measure}_imputed"), draw))
+            within_limits = clamp(F.col("_draw"), *self.limits.get(measure, UNLIMITED))
+            drawn = drawn.withColumn(measure, F.coalesce(within_limits, measure))
+        return drawn.select(*rows.columns)
 
 
-def _draw_regression(
-    sums: np.ndarray, response: int, random: np.random.Generator
-) -> tuple[list[float], float]:
-    """Weights and residual deviation of one term on the others, drawn from their posterior.
+def _draw_regression(sums: np.ndarray, response: int, random: np.random.Generator) -> list[float]:
+    """The weights of all terms and then the residual deviation, drawn from their posterior.
 
-    The deviation is NaN if nothing was observed. With too few rows for the full model, only the
-    mean is modelled.
+    With too few rows for the full model, only the mean is modelled.
     """
     n, weights = round(sums[0, 0]), np.zeros(len(sums))
-    if n == 0:
-        return weights.tolist(), math.nan
     used = [index for index in range(len(sums)) if index != response] if n > 2 * len(sums) else [0]
     strengths, directions = np.linalg.eigh(sums[np.ix_(used, used)])
     determined = strengths > strengths[-1] * 1e-13
@@ -196,4 +198,4 @@ def _draw_regression(
     residual_squares = max(sums[response, response] - best @ sums[used, response], 0.0)
     spread = math.sqrt(residual_squares / random.chisquare(max(n - determined.sum(), 1)))
     weights[used] = best + spread * root_of_inverse @ random.standard_normal(len(used))
-    return weights.tolist(), spread
+    return [*weights.tolist(), spread]

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.operators.columns import stack_measures, unfold
+from cohortsmith.operators.joins import attach
 from cohortsmith.operators.quantiles import VALUE, Distribution, nearest, rows_where
-from cohortsmith.operators.skew import attach
+from cohortsmith.storage import materialize
 
 USUAL_FACTOR = 1.5
 BOUNDS = ("lower_bound", "upper_bound")
@@ -70,8 +71,8 @@ def with_fences(
     """Add the ``lower_bound`` and ``upper_bound`` of each row's group. Reads the rows twice."""
     if not by:
         return rows.withColumns(Fences.of(rows, column, k).columns())
-    fences = iqr_fences(rows, column, by, k).select(*by, *BOUNDS)
-    return attach(rows, fences, by, match_nulls=True)
+    fences = materialize(iqr_fences(rows, column, by, k).select(*by, *BOUNDS))
+    return attach(rows, fences, by, match_nulls=True, salt=True)
 
 
 def flag_outliers(

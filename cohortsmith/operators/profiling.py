@@ -11,8 +11,9 @@ from cohortsmith.functions.dates import parse_date
 from cohortsmith.functions.numeric import is_finite
 from cohortsmith.functions.text import matches, tidy_key
 from cohortsmith.operators.columns import unfold
+from cohortsmith.operators.joins import with_partner
 from cohortsmith.operators.merge import key_counts
-from cohortsmith.operators.skew import spread_if_small
+from cohortsmith.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -87,22 +88,24 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null keys that occur more than once, and how their rows differ.
 
     ``version_count`` counts a key's different whole rows, and ``differing_columns`` lists the
-    columns in which they disagree. Nulls equal each other.
+    columns in which they disagree. Nulls equal each other. The keys are counted first, so that
+    only the few rows of repeated ones are compared in full.
     """
     others = [name for name in rows.columns if name != key]
-    keyed = spread_if_small(rows.where(F.isnotnull(key)), [key])
-    versions = keyed.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    sizes = rows.groupBy(key).agg(F.count(key).alias("_rows"))
+    repeated = materialize(sizes.where(F.col("_rows") > 1).select(key))
+    suspects = with_partner(rows, repeated, key, salt=True)
+    versions = suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
 
     def differs(name: str) -> Column:
         is_partly_null = F.count(name).between(1, F.count("*") - 1)
         return is_partly_null | (F.min(name) != F.max(name))
 
-    per_key = versions.groupBy(F.col(key).alias("key_value")).agg(
+    return versions.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("_copies").alias("row_count"),
         F.count("*").alias("version_count"),
         F.concat_ws(",", *[F.when(differs(c), c) for c in others]).alias("differing_columns"),
     )
-    return per_key.where(F.col("row_count") > 1)
 
 
 def diagnose_keys(

@@ -13,7 +13,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.skew import attach, is_small
+from cohortsmith.operators.joins import attach
+from cohortsmith.operators.skew import is_small
 from cohortsmith.storage import materialize
 
 VALUE, ROWS, ROWS_THROUGH, GROUP_ROWS = "_value", "_rows", "_rows_through", "_group_rows"

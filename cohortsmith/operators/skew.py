@@ -1,24 +1,15 @@
-"""Joins and shuffles that stay balanced when one key holds a large share of the rows.
-
-Adaptive execution splits an oversized join partition by itself, but only on some sides of some
-join types, and only if both sides come straight from a shuffle. These helpers keep joins in that
-shape, and salt the hot keys of the sides that it cannot split.
-"""
+"""Knowing whether a table is small and which of its keys are hot, and spreading rows to suit."""
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 SMALL_TASK_BYTES = 512 * 1024
-
-_SPLIT_BY_SPARK = {"inner": ("left", "right"), "left": ("left",), "right": ("right",), "full": ()}
-_NO_LANE = -1
+NO_LANE = -1
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -39,122 +30,42 @@ def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return rows
     wanted = math.ceil(_estimated_bytes(rows) / SMALL_TASK_BYTES)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(min(wanted, cores), 1), *keys)
-
-
-def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], match_nulls: bool = False
-) -> DataFrame:
-    """Add the other columns of a lookup with one row per key; rows without an entry get nulls."""
-    return _join_lookup(rows, lookup, keys, "left", match_nulls)
-
-
-def with_partner(rows: DataFrame, others: DataFrame, key: str, match_nulls: bool = False) -> DataFrame:
-    """The rows whose key occurs among the others, each as often as before."""
-    return _join_lookup(rows, _key_set(others, key), [key], "left_semi", match_nulls)
-
-
-def without_partner(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is null or does not occur among the others."""
-    return _join_lookup(rows, _key_set(others, key), [key], "left_anti", match_nulls=False)
-
-
-def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Prepare a large table for a join with a small batch: filter it, rather than shuffle it."""
-    return with_partner(table, batch, key) if is_small(batch) and not is_small(table) else table
+    return rows.repartition(max(min(wanted, cores), 2), *keys)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that alone would fill half a shuffle partition or more.
+def hot_keys(rows: DataFrame, key: Column) -> list:
+    """The non-null values of a key that alone would fill half a shuffle partition or more.
 
     They are found in a sample of the key column. At most two per partition can be that frequent,
     which bounds the list. A key that is missed or wrongly listed only costs time.
     """
-    most = 2 * _shuffle_partitions(rows.sparkSession)
-    sample = rows.select(key).where(F.col(key).isNotNull()).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup(key).agg(F.count("*").alias("_rows"))
-    largest = dict(counts.orderBy(F.desc("_rows")).limit(most + 1).collect())
+    most = 2 * _lane_count(rows.sparkSession)
+    sample = rows.select(key.alias("key")).where(F.isnotnull("key")).sample(SAMPLE_FRACTION, seed=0)
+    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
     threshold = max(largest.pop(None, 0) / most, MIN_SAMPLED_ROWS)
     return [value for value, count in largest.items() if count >= threshold]
 
 
-def balanced_join(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str
-) -> DataFrame:
-    """An inner, left, right or full equi-join of two tables that share no column name.
-
-    The rows of a hot key are dealt into lanes, and their partners are copied into every lane.
-    """
-    sides, keys = {"left": left, "right": right}, {"left": left_key, "right": right_key}
-    left_to_spark = _SPLIT_BY_SPARK[how] if _splits_skewed_joins(left.sparkSession) else ()
-    hot = {
-        side: hot_keys(rows, keys[side])
-        for side, rows in sides.items()
-        if side not in left_to_spark and not is_small(rows)
-    }
-    condition, wanted = F.col(left_key) == F.col(right_key), F.lit(True)
-    for side, values in hot.items():
-        keeps_null_keys = how in (side, "full")
-        if not values and not keeps_null_keys:
-            continue
-        other = "right" if side == "left" else "left"
-        lane, copy = f"_{side}_lane", f"_{other}_copy"
-        sides[side] = _deal_into_lanes(sides[side], keys[side], values, lane)
-        sides[other] = _copy_into_lanes(sides[other], keys[other], values, copy)
-        condition &= F.col(lane) == F.col(copy)
-        # A hot key is known to have rows, so a copy that met none found its partners in another lane.
-        wanted &= F.col(lane).isNotNull() | (F.col(copy) == _NO_LANE)
-    joined = sides["left"].join(sides["right"], condition, how)
-    return joined.where(wanted).select(*left.columns, *right.columns)
-
-
-def _deal_into_lanes(rows: DataFrame, key: str, hot: list, name: str) -> DataFrame:
-    """Give hot and null keys the lane of their input partition.
+def deal_into_lanes(rows: DataFrame, is_hot: Column, name: str) -> DataFrame:
+    """Add a salt: hot rows get the lane of their input partition, and the others ``NO_LANE``.
 
     That spreads even identical rows, and unlike a random salt it comes out the same when a task
     is run again and meets its rows in another order.
     """
-    lane = F.spark_partition_id() % _shuffle_partitions(rows.sparkSession)
-    is_crowded = F.col(key).isNull() | F.col(key).isin(hot)
-    return rows.withColumn(name, F.when(is_crowded, lane).otherwise(_NO_LANE))
+    lane = F.spark_partition_id() % _lane_count(rows.sparkSession)
+    return rows.withColumn(name, F.when(is_hot, lane).otherwise(NO_LANE))
 
 
-def _copy_into_lanes(rows: DataFrame, key: str, hot: list, name: str) -> DataFrame:
-    every_lane = F.sequence(F.lit(0), F.lit(_shuffle_partitions(rows.sparkSession) - 1))
-    lanes = F.when(F.col(key).isin(hot), every_lane).otherwise(F.array(F.lit(_NO_LANE)))
+def copy_into_lanes(rows: DataFrame, is_hot: Column, name: str) -> DataFrame:
+    """The other side of ``deal_into_lanes``: the partners of hot rows appear once in every lane."""
+    every_lane = F.sequence(F.lit(0), F.lit(_lane_count(rows.sparkSession) - 1))
+    lanes = F.when(is_hot, every_lane).otherwise(F.array(F.lit(NO_LANE)))
     return rows.withColumn(name, F.explode(lanes))
 
 
-def _join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
-) -> DataFrame:
-    """Join without a hint: Spark broadcasts the lookup only after checking its size.
-
-    The condition is null-safe even where nulls must not match. That makes Spark shuffle an
-    aggregated lookup afresh instead of reusing its partitioning, which would keep adaptive
-    execution from splitting a hot key among the rows.
-    """
-    if not match_nulls:
-        lookup = lookup.where(reduce(operator.and_, [F.col(key).isNotNull() for key in keys]))
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    joined = rows.join(lookup.withColumnsRenamed(aliases), same_key, how)
-    return joined.drop(*aliases.values())
-
-
-def _key_set(rows: DataFrame, key: str) -> DataFrame:
-    keys = rows.select(key)
-    return keys if is_small(keys) else keys.distinct()
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def _lane_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _splits_skewed_joins(spark: SparkSession) -> bool:
-    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
-    return all(spark.conf.get(switch).lower() == "true" for switch in switches)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.operators.columns import union_all
+from cohortsmith.operators.joins import attach
 from cohortsmith.operators.outliers import BOUNDS, USUAL_FACTOR, fence_columns
 from cohortsmith.operators.quantiles import (
     ROWS,
@@ -22,7 +23,7 @@ from cohortsmith.operators.quantiles import (
     rows_where,
     value_at,
 )
-from cohortsmith.operators.skew import attach, is_small
+from cohortsmith.operators.skew import is_small
 from cohortsmith.storage import materialize
 
 MAX_VALUES_PER_TASK = 2_000_000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.numeric import finite_or_null, without_sentinel
 from cohortsmith.functions.text import label_of
 from cohortsmith.operators.columns import require_columns
-from cohortsmith.operators.skew import attach
+from cohortsmith.operators.joins import attach
 
 
 def nullify_non_finite(rows: DataFrame) -> DataFrame:

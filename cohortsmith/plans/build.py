@@ -104,9 +104,8 @@ class CohortBuild:
 
     @cached_property
     def _stamp(self) -> str:
-        config = self.registry.config
-        sources = ["procedures", *(step.source for step in config.merge_plans["cohort"].steps)]
-        return f"{config.fingerprint}/{self.registry.fingerprint(sources)}"
+        steps = self.registry.config.merge_plans["cohort"].steps
+        return self.registry.fingerprint(["procedures", *(step.source for step in steps)])
 
 
 def cohort_build(

@@ -16,6 +16,7 @@ from cohortsmith.plans.stages import (
     DURATION,
     DURATION_FLAG,
     Cohort,
+    cohort_merges,
     keep_latest,
     merge_sources,
     read_procedures,
@@ -83,8 +84,7 @@ def cohort_merge_ledger(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """The sizes going in and out of each of the cohort's merges, stored as the table ``ledger``."""
-    registry = Registry(spark, data_dir, config)
-    merges = merge_sources(keep_latest(read_procedures(registry)), registry)
+    merges = cohort_merges(Registry(spark, data_dir, config))
     out = output_folder(spark, out_dir, "cohort_merge_ledger")
     return (out / "ledger").write_table(ledger(merges))
 

@@ -11,9 +11,9 @@ from cohortsmith.functions.numeric import clamp, without_sentinel
 from cohortsmith.operators.columns import union_all
 from cohortsmith.operators.contract import Split
 from cohortsmith.operators.impute import impute_from_clean, median_lookup
+from cohortsmith.operators.joins import attach
 from cohortsmith.operators.least_squares import fit_plane, on_plane
 from cohortsmith.operators.multiple_imputation import ChainedImputation
-from cohortsmith.operators.skew import attach
 from cohortsmith.operators.summary import event_rate, mean_and_deviation, summarize
 from cohortsmith.plans.stages import (
     AGE,

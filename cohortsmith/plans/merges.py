@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortsmith.config import DEFAULT_CONFIG, Config
 from cohortsmith.operators.merge import JOIN_TYPES, Merge, chain_merges, fan_out, ledger
 from cohortsmith.operators.profiling import diagnose_keys
-from cohortsmith.plans.stages import keep_latest, merge_sources, read_procedures
+from cohortsmith.plans.stages import cohort_merges
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import output_folder
 
@@ -74,7 +74,9 @@ def merge_plan_run(
     """The ledger of a configured list of merges. Stores the tables ``merged`` and ``ledger``."""
     registry, chosen = Registry(spark, data_dir, config), config.merge_plans[plan]
     start = registry.read(chosen.start)
-    merges = chain_merges(start, chosen.steps, lambda step: registry.read(step.source))
+    merges = chain_merges(
+        start, chosen.steps, lambda step: registry.read(step.source), store_between=True
+    )
     out = output_folder(spark, out_dir, "merge_plan_run")
     return out.write_tables(merged=merges[-1].rows, ledger=ledger(merges))["ledger"]
 
@@ -83,8 +85,7 @@ def merge_fanout_audit(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The keys that multiply rows in the cohort's merges, and so count a patient more than once."""
-    registry = Registry(spark, data_dir, config)
-    return fan_out(merge_sources(keep_latest(read_procedures(registry)), registry))
+    return fan_out(cohort_merges(Registry(spark, data_dir, config)))
 
 
 def unmatched_key_diagnosis(

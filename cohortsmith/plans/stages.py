@@ -18,9 +18,9 @@ from cohortsmith.functions.clinical import age_at, body_mass_index, followed_wit
 from cohortsmith.functions.dates import parse_date
 from cohortsmith.operators.contract import Split
 from cohortsmith.operators.deduplicate import first_per_key, latest_per_key
+from cohortsmith.operators.joins import narrow_to, with_key_hash
 from cohortsmith.operators.merge import Merge, chain_merges
 from cohortsmith.operators.outliers import Fences, flag_name
-from cohortsmith.operators.skew import narrow_to
 from cohortsmith.operators.values import override_where, recode
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import materialize
@@ -73,6 +73,16 @@ def merge_sources(
     )
 
 
+def cohort_merges(
+    registry: Registry, stand_ins: Mapping[str, DataFrame] | None = None
+) -> list[Merge]:
+    """The merges of a whole registry. Deduplication and the first merge share one shuffle."""
+    procedures = (stand_ins or {}).get("procedures") or read_procedures(registry)
+    if registry.config.merge_plans["cohort"].steps[0].key == "patient_id":
+        procedures = with_key_hash(procedures, ["patient_id"])
+    return merge_sources(keep_latest(procedures), registry, stand_ins)
+
+
 def with_age_and_bmi(rows: DataFrame) -> DataFrame:
     """Add the measures that come from the baseline record."""
     return rows.withColumns(
@@ -113,8 +123,7 @@ class Cohort:
     @classmethod
     def of(cls, registry: Registry, stand_ins: Mapping[str, DataFrame] | None = None) -> "Cohort":
         """The cohort of a whole registry."""
-        merges = merge_sources(keep_latest(read_procedures(registry)), registry, stand_ins)
-        return cls.of_merged(merges[-1].rows, registry.config)
+        return cls.of_merged(cohort_merges(registry, stand_ins)[-1].rows, registry.config)
 
     @classmethod
     def of_patients(cls, latest: DataFrame, registry: Registry) -> "Cohort":

@@ -1,6 +1,6 @@
 """Bringing stored tables up to date with delivered new and corrected procedure records."""
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from cohortsmith.config import DEFAULT_CONFIG, Config
 from cohortsmith.operators.columns import union_all
 from cohortsmith.operators.deduplicate import newest_version
+from cohortsmith.operators.joins import attach, narrow_to, with_partner
 from cohortsmith.operators.outliers import Fences, iqr_fences
-from cohortsmith.operators.skew import attach, narrow_to, with_partner
 from cohortsmith.plans.stages import (
     DELIVERY_ORDER,
     DURATION,
     Cohort,
+    cohort_merges,
     flag_durations,
     keep_latest,
     read_procedures,
@@ -83,7 +84,7 @@ class StoredCohort:
         self.store = ProcedureStore(folder)
         self._clean = KeyedTable(folder / "clean", "patient_id")
         self._quarantine = KeyedTable(folder / "quarantine", "patient_id")
-        self._limits = KeyedTable(folder / "outlier_limits", "measure")
+        self._limits = KeyedTable(folder / "outlier_limits", "made_from")
 
     @property
     def version(self) -> int | None:
@@ -93,25 +94,17 @@ class StoredCohort:
     def build(self) -> None:
         """Store the procedures and the cohort of the registry's sources, unless that is done."""
         if self.version is None:
-            run_together(
-                self.registry.spark,
-                [
-                    lambda: self.store.start_from(read_procedures(self.registry)),
-                    lambda: self._store_rows(0, Cohort.of(self.registry), patients=None),
-                ],
-            )
-            self._publish(0)
+            self.store.start_from(read_procedures(self.registry))
+            merges = cohort_merges(self.registry, {"procedures": self.store.procedures()})
+            self._publish(Cohort.of_merged(merges[-1].rows, self.registry.config), patients=None)
 
     def refresh(self, deliveries: DataFrame) -> None:
         """Apply deliveries, and redo the rows of all patients affected since the last version."""
-        published = self.version
         self.store.apply(deliveries)
-        version = self.store.table.version
-        patients = materialize(self._patients_affected_after(published))
-        histories = with_partner(self.store.procedures(), patients, "patient_id", match_nulls=True)
-        cohort = Cohort.of_patients(materialize(keep_latest(histories)), self.registry)
-        self._store_rows(version, cohort, patients)
-        self._publish(version)
+        patients = materialize(self._affected_patients())
+        latest = keep_latest(narrow_to(self.store.procedures(), patients, "patient_id"))
+        latest = materialize(with_partner(latest, patients, "patient_id", match_nulls=True))
+        self._publish(Cohort.of_patients(latest, self.registry), patients)
 
     def clean(self, version: int | None = None) -> DataFrame:
         """The clean rows, with the outlier flag."""
@@ -144,25 +137,35 @@ class StoredCohort:
         )
         return compared.where(F.isnotnull("change_type"))
 
-    def _patients_affected_after(self, version: int) -> DataFrame:
-        """Those who received an operation, and those whom a correction took one from."""
-        delivered = self.store.table.written_after(version)
-        replaced = with_partner(self.store.procedures(version), delivered, "procedure_id")
-        return union_all(rows.select("patient_id") for rows in (delivered, replaced)).distinct()
+    def _affected_patients(self) -> DataFrame:
+        """Those who received an operation since the last version, or lost one to a correction.
 
-    def _store_rows(self, version: int, cohort: Cohort, patients: DataFrame | None) -> None:
+        If the configuration or a merged source has changed since, everyone is affected.
+        """
+        delivered = self.store.table.written_after(self.version)
+        earlier = self.store.procedures(self.version)
+        if self._limits.read().first()["made_from"] == self._made_from:
+            earlier = with_partner(earlier, delivered, "procedure_id")
+        return union_all(rows.select("patient_id") for rows in (delivered, earlier)).distinct()
+
+    def _publish(self, cohort: Cohort, patients: DataFrame | None) -> None:
+        """Store the rows of these patients, and then the limits that all rows now give."""
+        version, config = self.store.table.version, self.registry.config
         features = cohort.features.withColumn(_REPORTED_DURATION, F.col(DURATION))
-        cohort = Cohort(features, cohort.config).stored()
+        cohort = Cohort(features, config).stored()
         updates = {self._clean: cohort.clean, self._quarantine: cohort.quarantine}
         run_together(
             self.registry.spark,
             [partial(table.update, version, rows, patients) for table, rows in updates.items()],
         )
-
-    def _publish(self, version: int) -> None:
-        rows = union_all(table.read(version) for table in (self._clean, self._quarantine))
-        limits = iqr_fences(rows, _REPORTED_DURATION, k=self.registry.config.iqr_factor)
-        self._limits.update(version, limits.withColumn("measure", F.lit(DURATION)))
+        all_rows = union_all(table.read(version) for table in updates)
+        limits = iqr_fences(all_rows, _REPORTED_DURATION, k=config.iqr_factor)
+        self._limits.replace(version, limits.withColumn("made_from", F.lit(self._made_from)))
+
+    @cached_property
+    def _made_from(self) -> str:
+        steps = self.registry.config.merge_plans["cohort"].steps
+        return self.registry.fingerprint(step.source for step in steps)
 
     def _flagged(self, table: KeyedTable, version: int | None) -> DataFrame:
         version = self.version if version is None else version

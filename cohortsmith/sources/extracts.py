@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.dates import parse_date
 from cohortsmith.functions.numeric import finite_or_null
 from cohortsmith.operators.contract import data_type
-from cohortsmith.operators.skew import attach
+from cohortsmith.operators.joins import attach
 from cohortsmith.storage import materialize
 
 SKIPPED, LOADED, BAD_FIELD_COUNT, BAD_TYPE = "skipped", "loaded", "bad_field_count", "bad_type"

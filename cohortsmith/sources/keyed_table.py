@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.skew import attach
+from cohortsmith.operators.joins import attach
 from cohortsmith.storage import Folder
 
 _VERSION_NAME = re.compile(r"(\d{10})-(changes|snapshot)")
@@ -56,18 +56,18 @@ class KeyedTable:
         current = attach(everything, newest, [self.key], match_nulls=True)
         return current.where(F.col("_version").eqNullSafe(F.col("_newest"))).select(*stored.columns)
 
-    def update(self, version: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
+    def update(self, version: int, rows: DataFrame, keys: DataFrame | None = None) -> bool:
         """Store a version in which ``rows`` stand in place of all earlier rows of their keys.
 
         ``keys`` may name further keys, which are left without rows. A version that is already
-        complete is not written again, so repeating an update changes nothing.
+        complete is not written again, so repeating an update changes nothing and returns False.
         """
         snapshot, changes = self._state()
         if snapshot is None:
             self.replace(version, rows)
-            return
+            return True
         if version <= max(part.version for part in [snapshot, *changes]):
-            return
+            return False
         change = rows.withColumn("_is_row", F.lit(True))
         if keys is not None:
             cleared = keys.select(self.key, F.lit(False).alias("_is_row"))
@@ -76,6 +76,7 @@ class KeyedTable:
         self._part_folder(version, "changes").write_table(change)
         if len(changes) + 1 >= self.changes_per_snapshot:
             self.replace(version, self.read(version))
+        return True
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Store a version that holds exactly these rows, unless it is already complete."""

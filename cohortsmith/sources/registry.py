@@ -58,10 +58,10 @@ class Registry:
         return self._standard_names(reader.parquet(path), source)
 
     def fingerprint(self, sources: Iterable[str]) -> str:
-        """Changes when a file of these sources is added, removed or rewritten. Reads no content."""
+        """Changes with the configuration, or when a file of these sources does. Reads no rows."""
         file_hash = F.xxhash64("path", "length", "modificationTime")
         files, digest = self._files(sources).agg(F.count("*"), F.bit_xor(file_hash)).first()
-        return f"{files}:{digest}"
+        return f"{self.config.fingerprint}/{files}/{digest}"
 
     def _files(self, sources: Iterable[str]) -> DataFrame:
         paths = sorted({self._location(source).path for source in sources})

@@ -9,9 +9,9 @@ from cohortsmith.config import DEFAULT_CONFIG, Config
 from cohortsmith.functions.numeric import without_sentinel
 from cohortsmith.operators.columns import union_all
 from cohortsmith.operators.deduplicate import newest_version
+from cohortsmith.operators.joins import attach, narrow_to, with_partner
 from cohortsmith.operators.merge import Merge, unmatched_percent
 from cohortsmith.operators.outliers import Fences, iqr_fences
-from cohortsmith.operators.skew import attach, narrow_to, with_partner
 from cohortsmith.plans.stages import (
     AGE,
     BMI,
@@ -23,10 +23,11 @@ from cohortsmith.plans.stages import (
     with_age_and_bmi,
 )
 from cohortsmith.session import run_together
+from cohortsmith.sources.batch_log import BatchLog
 from cohortsmith.sources.keyed_table import KeyedTable
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import output_folder, temporary_copy
-from cohortsmith.streaming.runner import BatchLog, first_arrivals, run_stream
+from cohortsmith.streaming.runner import first_arrivals, from_copy, run_stream
 
 
 def stream_validate_quarantine(
@@ -41,16 +42,16 @@ def stream_validate_quarantine(
     patients, contract = registry.read("patients"), config.cohort_contract.without([READMITTED])
     logs = {route: BatchLog(out / route) for route in ("clean", "quarantine")}
 
-    def store(deliveries: DataFrame, version: int) -> None:
+    def store(version: int, deliveries: DataFrame) -> None:
         merged = Merge(deliveries, narrow_to(patients, deliveries, "patient_id"), "patient_id").rows
         route = F.when(contract.is_valid(), "clean").otherwise("quarantine").alias("route")
         checked = with_age_and_bmi(merged).select("delivery_id", *IDS, "joint_type", AGE, BMI, route)
         with temporary_copy(checked, spark) as rows:
             routed = {log: rows.where(F.col("route") == name) for name, log in logs.items()}
-            run_together(spark, [partial(log.append, own, version) for log, own in routed.items()])
+            run_together(spark, [partial(log.append, version, own) for log, own in routed.items()])
 
     feed = standardize(registry.read_stream("feed"), config).drop("received_at")
-    run_stream(first_arrivals(feed), out, config.streaming, store)
+    run_stream(first_arrivals(feed), out, config.streaming, from_copy(spark, store))
     return union_all(log.read() for log in logs.values())
 
 
@@ -68,12 +69,9 @@ def stream_duration_alerts(
         limits.write_table(iqr_fences(registry.read("procedures"), DURATION, k=config.iqr_factor))
     fences = Fences.from_table(limits.read_table())
     alerts = BatchLog(out / "alerts")
-
-    def store(deliveries: DataFrame, version: int) -> None:
-        alerts.append(deliveries.withColumns(fences.columns()), version)
-
-    feed = registry.read_stream("feed").select("delivery_id", "procedure_id", "hospital_id", DURATION)
-    run_stream(first_arrivals(feed.where(fences.exclude(F.col(DURATION)))), out, config.streaming, store)
+    unusual = registry.read_stream("feed").where(fences.exclude(F.col(DURATION)))
+    new_alerts = first_arrivals(unusual.select("delivery_id", "procedure_id", "hospital_id", DURATION))
+    run_stream(new_alerts.withColumns(fences.columns()), out, config.streaming, alerts.append)
     return alerts.read()
 
 
@@ -89,7 +87,7 @@ def stream_merge_ledger(
     patients = registry.read("patients").select("patient_id")
     ledger = KeyedTable(out / "ledger", "received_date")
 
-    def store(deliveries: DataFrame, version: int) -> None:
+    def store(version: int, deliveries: DataFrame) -> None:
         partners = narrow_to(patients, deliveries, "patient_id").groupBy("patient_id").count()
         by_day = attach(deliveries, partners, ["patient_id"]).groupBy("received_date")
         days = by_day.agg(
@@ -107,7 +105,7 @@ def stream_merge_ledger(
 
     received_date = F.to_date("received_at").alias("received_date")
     feed = registry.read_stream("feed").select("delivery_id", received_date, "patient_id")
-    run_stream(first_arrivals(feed), out, config.streaming, store)
+    run_stream(first_arrivals(feed), out, config.streaming, from_copy(spark, store))
     return ledger.read()
 
 
@@ -131,7 +129,7 @@ def stream_daily_volume(
             F.count("*").alias("procedure_count"), F.avg(known_duration).alias("surg_mean")
         )
 
-    def store(changed: DataFrame, version: int) -> None:
+    def store(version: int, changed: DataFrame) -> None:
         operations.update(version, changed)
         if volume.version is None:
             volume.update(version, count_days(changed))
@@ -145,5 +143,5 @@ def stream_daily_volume(
     columns = ["procedure_id", "procedure_date", "joint_type", DURATION]
     feed = standardize(registry.read_stream("feed"), config).where(F.isnotnull("procedure_id"))
     current = newest_version(feed.select(*columns, *DELIVERY_ORDER), ["procedure_id"], DELIVERY_ORDER)
-    run_stream(current.select(*columns), out, config.streaming, store)
+    run_stream(current.select(*columns), out, config.streaming, from_copy(spark, store))
     return volume.read()

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
 from cohortsmith.operators.follow_up import event_period, periods_followed
+from cohortsmith.operators.joins import hash_name, with_key_hash
 from cohortsmith.operators.summary import summarize
 from cohortsmith.plans.outcomes import dated_readmissions
 from cohortsmith.plans.reports import running_figures
 from cohortsmith.plans.stages import AGE, DURATION, READMITTED, Cohort, keep_latest, standardize
+from cohortsmith.sources.batch_log import BatchLog
 from cohortsmith.sources.keyed_table import KeyedTable
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import output_folder
-from cohortsmith.streaming.runner import BatchLog, first_arrivals, run_stream
+from cohortsmith.streaming.runner import first_arrivals, from_copy, run_stream
 
 OPERATION = ("procedure_id", "patient_id", "procedure_date")
 RETURN = ("procedure_id", "readmission_date", "readmit_icd10")
@@ -25,7 +27,7 @@ def stream_latest_procedure(
     out = output_folder(spark, out_dir, "stream_latest_procedure")
     latest = KeyedTable(out / "latest", "patient_id")
     changes = _latest_procedures(Registry(spark, data_dir, config))
-    run_stream(changes, out, config.streaming, lambda rows, version: latest.update(version, rows))
+    run_stream(changes, out, config.streaming, latest.update)
     return latest.read()
 
 
@@ -43,13 +45,13 @@ def stream_cohort_summary(
     members = KeyedTable(out / "members", "patient_id")
     summary = KeyedTable(out / "summary", "joint_type")
 
-    def store(latest: DataFrame, version: int) -> None:
+    def store(version: int, latest: DataFrame) -> None:
         clean = Cohort.of_patients(latest, registry).clean
         counted = clean.select("patient_id", "joint_type", AGE, DURATION, READMITTED)
         members.update(version, counted, keys=latest)
         summary.replace(version, summarize(members.read(), ["joint_type"], running_figures()))
 
-    run_stream(_latest_procedures(registry), out, config.streaming, store)
+    run_stream(_latest_procedures(registry), out, config.streaming, from_copy(spark, store))
     return summary.read()
 
 
@@ -66,11 +68,13 @@ def stream_readmission_match(
     seen, matches = BatchLog(out / "seen"), BatchLog(out / "matches")
     days = config.readmission_window_days
 
-    def store(new: DataFrame, version: int) -> None:
-        seen.append(new, version)
+    def store(version: int, batch: DataFrame) -> bool:
+        was_read = seen.append(version, batch)
+        new = seen.read_batch(version)
         of_new_operations = _match(new, seen.read(), days)
         of_earlier_operations = _match(seen.read(before=version), new, days)
-        matches.append(of_new_operations.unionByName(of_earlier_operations), version)
+        matches.append(version, of_new_operations.unionByName(of_earlier_operations))
+        return was_read
 
     operations = standardize(registry.read_stream("procedures"), config).select(*OPERATION)
     returns = dated_readmissions(registry.read_stream("readmissions")).select(*RETURN)
@@ -92,6 +96,8 @@ def _match(operations: DataFrame, returns: DataFrame, days: int) -> DataFrame:
     returns = returns.where(returned.isNotNull()).select(
         *RETURN, F.explode(periods_followed(returned, days)).alias("period")
     )
-    pairs = operations.join(returns, ["procedure_id", "period"]).drop("period")
+    keys = ["procedure_id", "period"]
+    pairs = with_key_hash(operations, keys).join(with_key_hash(returns, keys), [hash_name(keys), *keys])
+    pairs = pairs.drop(hash_name(keys), "period")
     days_after = F.datediff(returned, operated).cast("bigint")
     return pairs.withColumn("days_after", days_after).where(days_after.between(0, days))

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import Streaming
 from cohortsmith.session import session_settings
 from cohortsmith.storage import Folder, temporary_copy
 
+Store = Callable[[int, DataFrame], bool]
+_STARTED = "_query_id"
+
 # State grows with the registry, so it lives in RocksDB rather than on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,40 +22,49 @@ STATE_SETTINGS = {
 }
 
 
-def run_stream(
-    changes: DataFrame,
-    folder: Folder,
-    settings: Streaming,
-    store: Callable[[DataFrame, int], None],
-    output_mode: str = "update",
-) -> None:
-    """Call ``store`` with the rows and the version number of each batch.
+def run_stream(changes: DataFrame, folder: Folder, settings: Streaming, store: Store) -> None:
+    """Call ``store`` with the version number and the changed rows of each batch.
 
-    After a stop, the unfinished batch comes again with the same rows and number, so ``store`` must
-    be safe to repeat. Its rows are a stored copy that can be read several times and whose size
-    Spark knows. If no file has ever arrived, it is called once without rows, as version 0.
+    After a stop, the unfinished batch comes again with the same number and rows, so ``store`` must
+    be safe to repeat. It may read the rows at most once, and tells whether it did. If no file has
+    ever arrived, it is called once without rows, as version 0.
     """
-    spark = folder.spark
+    spark, progress = folder.spark, folder / "progress"
+    if folder.read_text(_STARTED) is not None and not progress.exists():
+        raise RuntimeError(f"The tables in {folder.path} have lost their progress folder")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        with temporary_copy(batch, spark) as rows:
-            store(rows, batch_id + 1)
+        if not store(batch_id + 1, batch):
+            # The state store moves on only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    writer = changes.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(**trigger)
+    writer = changes.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
     unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
     with session_settings(spark, unset):
-        query = writer.option("checkpointLocation", (folder / "progress").path).start()
+        query = writer.option("checkpointLocation", progress.path).start()
     try:
+        folder.write_text(_STARTED, query.id)
         query.awaitTermination()
     finally:
         query.stop()
-    if not (folder / "progress" / "commits").names():
-        store(spark.createDataFrame([], changes.schema), 0)
+    if not (progress / "commits").names():
+        store(0, spark.createDataFrame([], changes.schema))
+
+
+def from_copy(spark: SparkSession, store: Callable[[int, DataFrame], None]) -> Store:
+    """Hand ``store`` a stored copy of each batch: one to read many times, and of a known size."""
+
+    def store_copy(version: int, batch: DataFrame) -> bool:
+        with temporary_copy(batch, spark) as rows:
+            store(version, rows)
+        return True
+
+    return store_copy
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it. Needs update mode.
+    """Each distinct row of a stream, in the batch that first brings it.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them
     before the shuffle, and the batch times, which a repeated batch keeps, tell what is new.
@@ -60,27 +72,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
     marked = seen.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
     return marked.where("_is_new").drop("_is_new")
-
-
-class BatchLog:
-    """A Parquet table that only grows, by one ``batch=<version>`` subfolder at a time."""
-
-    def __init__(self, folder: Folder):
-        self.folder = folder
-
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Store a batch, unless it is there already."""
-        part = self.folder / f"batch={version}"
-        if not part.has_table():
-            part.write_table(rows)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of the complete batches, or of those before a version."""
-        versions = sorted(int(name.removeprefix("batch=")) for name in self.folder.names())
-        parts = ((version, self.folder / f"batch={version}") for version in reversed(versions))
-        for newest, part in parts:
-            if part.has_table():
-                rows = self.folder.spark.read.schema(part.table_schema()).parquet(self.folder.path)
-                end = newest + 1 if before is None else min(before, newest + 1)
-                return rows.where(F.col("batch") < end).drop("batch")
-        raise FileNotFoundError(f"Nothing has been stored in {self.folder.path}")

@@ -29,7 +29,6 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -1,19 +1,65 @@
-"""Comparing tables, and running the plain SQL statements."""
+"""Making and comparing tables, and running the plain SQL statements."""
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cohortsmith import plain_sql
 from cohortsmith.config import DEFAULT_CONFIG
+from cohortsmith.storage import Folder
 
 Rows = DataFrame | pa.Table | Iterable[tuple]
 
 
+def table(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
+    """A DataFrame of the rows; those of a single column need not be tuples."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    rows = [row if isinstance(row, tuple) else (row,) for row in rows]
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns))
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, rows: Iterable) -> list:
+    """The value of the expression for each of the rows."""
+    return [value for (value,) in rows_of(table(spark, schema, rows).select(expression))]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the rows have been collected, the one that really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Interrupted(Exception):
+    """A stop that a test caused."""
+
+
+@contextmanager
+def stopping_at(location: Path, after_writing: bool = False) -> Iterator[None]:
+    """Make a job stop just before, or just after, it stores a table under this location."""
+    write_table = Folder.write_table
+
+    def write_or_stop(folder: Folder, *args, **kwargs) -> DataFrame:
+        if not Path(folder.path).is_relative_to(location):
+            return write_table(folder, *args, **kwargs)
+        if after_writing:
+            write_table(folder, *args, **kwargs)
+        raise Interrupted
+
+    with mock.patch.object(Folder, "write_table", write_or_stop):
+        yield
+
+
 def by_sql(name: str, data_dir: str | Path) -> pa.Table:
     """The result of a plain SQL statement over a registry."""
     with duckdb.connect() as database:
@@ -24,18 +70,18 @@ def by_sql(name: str, data_dir: str | Path) -> pa.Table:
         return database.sql(plain_sql.statement(name)).to_arrow_table()
 
 
-def rows_of(table: Rows) -> list[tuple]:
+def rows_of(rows: Rows) -> list[tuple]:
     """The rows as tuples, in the order that the table has."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    if isinstance(table, pa.Table):
-        return list(zip(*[column.to_pylist() for column in table.columns]))
-    return [tuple(row) for row in table]
+    if isinstance(rows, DataFrame):
+        rows = rows.toArrow()
+    if isinstance(rows, pa.Table):
+        return list(zip(*[column.to_pylist() for column in rows.columns]))
+    return [tuple(row) for row in rows]
 
 
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows, equally often, in any order. Doubles may differ by rounding error."""
-    actual, expected = (sorted(rows_of(table), key=_sort_key) for table in (actual, expected))
+    actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         is_same = len(found) == len(wanted) and all(map(_is_same_value, found, wanted))
         assert is_same, f"Found {found!r:.600}\nwanted {wanted!r:.600}"
