@@ -52,6 +52,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def stack_tables(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of several named tables, with the name of each row's table as the first column."""
+    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
+
+
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
     """The first rows in the order of all columns, nulls last: the same ones on every run."""
     return rows.orderBy(*[F.asc_nulls_last(name) for name in rows.columns]).limit(count)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortsmith.functions.parsing import parse_as
 from cohortsmith.functions.text import matches
 from cohortsmith.operators.columns import require_columns, unfold
 
@@ -170,8 +171,32 @@ class Contract:
         ]
         return unfold(totals, per_rule)
 
+    def attrition(self, rows: DataFrame) -> DataFrame:
+        """The rules applied column by column: the rows that enter each step, fail it and remain."""
+        require_columns(rows, self.columns)
+        steps = dict(enumerate(self.columns, start=1))
+        failed_at = [F.when(~self.only([name]).is_valid(), step) for step, name in steps.items()]
+        judged = rows.select(F.coalesce(*failed_at, F.lit(len(steps) + 1)).alias("last_step"))
+        reached = [F.count_if(F.col("last_step") > passed) for passed in range(len(steps) + 1)]
+        left = F.col("rows_left")
+        per_step = [
+            {
+                "step": F.lit(step).cast("bigint"),
+                "column_name": name,
+                "entering_rows": left[step - 1],
+                "excluded_rows": left[step - 1] - left[step],
+                "remaining_rows": left[step],
+            }
+            for step, name in steps.items()
+        ]
+        return unfold(judged.agg(F.array(*reached).alias("rows_left")), per_step)
+
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Cast the declared columns to their declared types. A value that does not fit gives null."""
+        """Give the declared columns their declared types. A value that does not fit gives null."""
         require_columns(rows, self.columns)
-        declared = self.columns.values()
-        return rows.withColumns({c.name: F.col(c.name).try_cast(c.data_type) for c in declared})
+        texts = {name for name, kind in rows.dtypes if kind == "string"}
+        typed = {}
+        for name, column in self.columns.items():
+            value, wanted = F.col(name), column.data_type
+            typed[name] = parse_as(value, wanted) if name in texts else value.try_cast(wanted)
+        return rows.withColumns(typed)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.dates import parse_date
+from cohortsmith.functions.parsing import parse_date
 from cohortsmith.operators.columns import require_columns
 from cohortsmith.operators.joins import attach, hash_name, with_key_hash
 from cohortsmith.operators.skew import spread_if_small

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.dates import parse_date
 from cohortsmith.functions.numeric import is_finite
+from cohortsmith.functions.parsing import parse_date
 from cohortsmith.functions.text import matches, tidy_key
 from cohortsmith.operators.columns import unfold
-from cohortsmith.operators.joins import with_partner
+from cohortsmith.operators.joins import attach, narrow_to, with_partner
 from cohortsmith.operators.merge import key_counts
 from cohortsmith.storage import materialize
 
@@ -142,6 +142,25 @@ def diagnose_keys(
     return per_tidied_key.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
+def suggest_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The left keys that match only once tidied, with their ``row_count`` and a ``suggested_key``.
+
+    The suggestion is the right key with the same tidied form. If there are several ``candidates``,
+    it is the one that needs no tidying, or else the smallest.
+    """
+    counts = key_counts(left, right, key).where(F.isnotnull("key_value"))
+    unmatched = materialize(
+        counts.where(F.col("right_rows") == 0).withColumn("tidied", tidy_key(F.col("key_value")))
+    )
+    spellings = right.select(key, tidy_key(F.col(key)).alias("tidied"))
+    preferred = F.min(F.struct(F.col(key) != F.col("tidied"), key))[key]
+    near = narrow_to(spellings, unmatched, "tidied").distinct().groupBy("tidied")
+    suggestions = near.agg(preferred.alias("suggested_key"), F.count("*").alias("candidates"))
+    repairable = attach(unmatched, suggestions, ["tidied"]).where(F.isnotnull("suggested_key"))
+    row_count = F.col("left_rows").alias("row_count")
+    return repairable.select("key_value", row_count, "suggested_key", "candidates")
+
+
 def _sum_where(counts: Column | str, condition: Column) -> Column:
     counts = F.col(counts) if isinstance(counts, str) else counts
     return F.coalesce(F.sum(F.when(condition, counts)), F.lit(0))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import percent, round_half_even
+from cohortsmith.operators.columns import stack_measures
 from cohortsmith.operators.joins import attach
 from cohortsmith.storage import materialize
 
@@ -46,6 +47,23 @@ def with_share(counts: DataFrame, column: str, by: Sequence[str], name: str) ->
     return with_total.withColumn(name, percent(F.col(column), F.col("_total"))).drop("_total")
 
 
+def compare_means(
+    rows: DataFrame, measures: Sequence[str], is_first: Column, names: tuple[str, str]
+) -> DataFrame:
+    """Per ``measure``: the size and mean of two named groups, and their standardized difference.
+
+    That is the second mean minus the first, in units of the root of their average variance.
+    """
+    values = stack_measures(rows.withColumn("_is_first", is_first), measures, keep=["_is_first"])
+    first, second = (F.when(F.col("_is_first") == side, F.col("value")) for side in (True, False))
+    figures = {}
+    for name, own in zip(names, (first, second)):
+        figures |= {f"{name}_n": F.count(own), f"{name}_mean": F.avg(own)}
+    spread = F.sqrt((F.var_samp(first) + F.var_samp(second)) / 2)
+    figures["standardized_difference"] = F.try_divide(F.avg(second) - F.avg(first), spread)
+    return summarize(values, ["measure"], figures)
+
+
 def most_common(
     rows: DataFrame, category: str, subject: str, by: Sequence[str], count: int
 ) -> DataFrame:

@@ -140,6 +140,15 @@ def patient_level_cohort(
     return Cohort.read(spark, data_dir, config).patients
 
 
+def typed_cohort(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The clean cohort in the types of the ``analysis`` contract: real dates and a boolean outcome.
+
+    The cohort itself keeps birth and readmission dates as the text that was reported.
+    """
+    clean = Cohort.read(spark, data_dir, config).stored().flagged().clean
+    return config.contracts["analysis"].conform(clean)
+
+
 def cohort_audit_counts(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
-from cohortsmith.operators.columns import stack_measures, union_all
+from cohortsmith.operators.columns import stack_measures, stack_tables
 from cohortsmith.operators.sketches import (
     estimate_distinct,
     estimate_fences,
@@ -55,9 +55,8 @@ def approx_key_overlap(
         "procedure_to_readmission": ("readmissions", "procedure_id"),
     }
     procedures = registry.read("procedures")
-    return union_all(
-        estimate_overlap(procedures, registry.read(source), key).select(
-            F.lit(link).alias("link"), "*"
-        )
+    overlaps = {
+        link: estimate_overlap(procedures, registry.read(source), key)
         for link, (source, key) in links.items()
-    )
+    }
+    return stack_tables("link", overlaps)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
-from cohortsmith.operators.columns import union_all
+from cohortsmith.operators.columns import stack_tables
 from cohortsmith.plans.stages import DURATION, Cohort
 from cohortsmith.session import run_together
 from cohortsmith.sources.exports import write_csv
@@ -106,10 +106,7 @@ def cohort_export(
         "csv": partial(write_csv, clean, out / "csv"),
     }
     read_back = run_together(spark, list(exports.values()))
-    return union_all(
-        rows.select(F.lit(name).alias("export_format"), "*")
-        for name, rows in zip(exports, read_back)
-    )
+    return stack_tables("export_format", dict(zip(exports, read_back)))
 
 
 def _extract_lines(registry: Registry, files_dir: str | None) -> DataFrame:

@@ -1,14 +1,13 @@
 """Jobs that fill in missing measures, from plain medians to multiple imputation."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
 from cohortsmith.functions.numeric import clamp, without_sentinel
-from cohortsmith.operators.columns import union_all
+from cohortsmith.operators.columns import stack_tables
 from cohortsmith.operators.contract import Split
 from cohortsmith.operators.impute import impute_from_clean, median_lookup
 from cohortsmith.operators.joins import attach
@@ -23,6 +22,7 @@ from cohortsmith.plans.stages import (
     MEASURES,
     READMITTED,
     Cohort,
+    blank_invalid,
     joint_types,
     valid_range,
 )
@@ -111,20 +111,12 @@ def repair(cohort: Cohort) -> Split:
     return Split(*[side.select(*columns) for side in contract.split(imputed)])
 
 
-def blank_invalid(rows: DataFrame, measures: Sequence[str], config: Config) -> DataFrame:
-    """Turn into null every measure that is the sentinel or breaks its own rules in the contract."""
-    passes = {name: config.cohort_contract.only([name]).is_valid() for name in measures}
-    return rows.withColumns(
-        {name: F.when(ok, without_sentinel(F.col(name), config.sentinel)) for name, ok in passes.items()}
-    )
-
-
 def repair_impact(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The cohort's statistics by joint type, once as validated and once as repaired."""
     cohort = Cohort.read(spark, data_dir, config).slim().stored()
-    variants = union_all(
-        rows.select(F.lit(variant).alias("variant"), "joint_type", BMI, DURATION, READMITTED)
-        for variant, rows in (("clean", cohort.clean), ("repaired", repair(cohort).clean))
+    columns = ["joint_type", BMI, DURATION, READMITTED]
+    variants = stack_tables(
+        "variant", {"clean": cohort.clean[columns], "repaired": repair(cohort).clean[columns]}
     )
     figures = {
         "n_count": F.count("*"),

@@ -6,8 +6,9 @@ A job that returns merged rows also stores its ledger entry as the table ``ledge
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
+from cohortsmith.operators.columns import stack_tables
 from cohortsmith.operators.merge import JOIN_TYPES, Merge, chain_merges, fan_out, ledger
-from cohortsmith.operators.profiling import diagnose_keys
+from cohortsmith.operators.profiling import diagnose_keys, suggest_keys
 from cohortsmith.plans.stages import cohort_merges
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import output_folder
@@ -107,6 +108,24 @@ def unmatched_key_diagnosis(
     return by_patient.unionByName(by_procedure)
 
 
+def key_repair_suggestions(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Each misspelt key that costs rows their partner, and the existing key that it likely means."""
+    registry = Registry(spark, data_dir, config)
+    links = {
+        "procedure_to_patient": ("procedures", "patients", "patient_id"),
+        "readmission_to_procedure": ("readmissions", "procedures", "procedure_id"),
+    }
+    return stack_tables(
+        "link",
+        {
+            link: suggest_keys(registry.read(left), registry.read(right), key)
+            for link, (left, right, key) in links.items()
+        },
+    )
+
+
 def _with_baselines(registry: Registry, how: str) -> Merge:
     procedures, patients = registry.read("procedures"), registry.read("patients")
     return Merge(procedures, patients, "patient_id", how, "proc_JOIN_pat")

@@ -1,6 +1,7 @@
 """Regression models of the cohort: readmission risk, and the trend of duration with age."""
 
 import datetime
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from cohortsmith.plans.stages import AGE, BMI, DURATION, DURATION_FLAG, READMITT
 from cohortsmith.storage import materialize, output_folder
 
 RISK_FEATURES = (AGE, BMI, "knee")
+# Two-sided normal limits, widest first, and the expected count from which they are a fair guide.
+FUNNEL_LIMITS = {"alarm": NormalDist().inv_cdf(0.999), "warning": NormalDist().inv_cdf(0.975)}
+FUNNEL_MIN_EXPECTED = 5
 
 
 def readmission_risk_model(
@@ -34,17 +38,27 @@ def hospital_risk_adjusted_readmissions(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Each hospital's readmissions against those that its patients' age, BMI and joints predict."""
-    patients = with_risk_features(Cohort.read(spark, data_dir, config).patients)
-    patients = materialize(patients.select("hospital_id", *RISK_FEATURES, READMITTED))
-    model = fit_logistic(patients, RISK_FEATURES, READMITTED)
-    hospitals = patients.groupBy("hospital_id").agg(
-        F.count("*").alias("patients"),
-        F.sum(READMITTED).alias("observed"),
-        F.sum(model.probability()).alias("expected"),
-    )
+    hospitals, model = _observed_and_expected(Cohort.read(spark, data_dir, config))
     ratio = F.try_divide("observed", "expected")
-    overall_pct = percent(F.lit(model.events), F.lit(model.n))
-    return hospitals.withColumns({"observed_to_expected": ratio, "adjusted_pct": ratio * overall_pct})
+    adjusted_pct = ratio * percent(F.lit(model.events), F.lit(model.n))
+    compared = hospitals.withColumns({"observed_to_expected": ratio, "adjusted_pct": adjusted_pct})
+    return compared.drop("variance")
+
+
+def hospital_readmission_funnel(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Which hospitals differ from their expected readmissions by more than chance explains.
+
+    A small hospital's ratio swings widely by luck alone, so the gap is measured in standard
+    deviations. ``signal`` is ``warning`` beyond the 95% limits of a funnel plot, ``alarm`` beyond
+    the 99.8% limits and else ``none``. It is null where too few cases are expected to tell.
+    """
+    hospitals, _ = _observed_and_expected(Cohort.read(spark, data_dir, config))
+    z_score = F.try_divide(F.col("observed") - F.col("expected"), F.sqrt("variance"))
+    signals = [F.when(F.abs(z_score) > limit, name) for name, limit in FUNNEL_LIMITS.items()]
+    signal = F.when(F.col("expected") >= FUNNEL_MIN_EXPECTED, F.coalesce(*signals, F.lit("none")))
+    return hospitals.withColumns({"z_score": z_score, "signal": signal}).drop("variance")
 
 
 def readmission_risk_scores(
@@ -60,7 +74,7 @@ def readmission_risk_scores(
     outcome.
     """
     patients = with_risk_features(Cohort.read(spark, data_dir, config).patients)
-    is_earlier = (F.col("procedure_date") < F.lit(cutoff.isoformat()).cast("date")).alias("is_earlier")
+    is_earlier = (F.col("procedure_date") < F.to_date(F.lit(str(cutoff)))).alias("is_earlier")
     patients = materialize(patients.select("patient_id", is_earlier, *RISK_FEATURES, READMITTED))
     out = output_folder(spark, out_dir, "readmission_risk_scores")
     earlier, later = patients.where("is_earlier"), patients.where(~F.col("is_earlier"))
@@ -80,3 +94,18 @@ def duration_regression(
 def with_risk_features(patients: DataFrame) -> DataFrame:
     """Add the model's ``knee`` column: 1 for a knee and 0 for a hip."""
     return patients.withColumn("knee", (F.col("joint_type") == "KNEE").cast("double"))
+
+
+def _observed_and_expected(cohort: Cohort) -> tuple[DataFrame, LogisticModel]:
+    """The risk model of all patients, and per hospital what it expects, with that count's variance."""
+    patients = with_risk_features(cohort.patients)
+    patients = materialize(patients.select("hospital_id", *RISK_FEATURES, READMITTED))
+    model = fit_logistic(patients, RISK_FEATURES, READMITTED)
+    risk = model.probability()
+    hospitals = patients.groupBy("hospital_id").agg(
+        F.count("*").alias("patients"),
+        F.sum(READMITTED).alias("observed"),
+        F.sum(risk).alias("expected"),
+        F.sum(risk * (1 - risk)).alias("variance"),
+    )
+    return hospitals, model

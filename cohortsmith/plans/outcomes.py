@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
-from cohortsmith.functions.dates import parse_date
 from cohortsmith.functions.numeric import band_start
+from cohortsmith.functions.parsing import parse_date
 from cohortsmith.operators.follow_up import first_event_curve, with_follow_up_days
 from cohortsmith.operators.skew import spread_if_small
 from cohortsmith.operators.summary import event_rate, most_common, summarize, with_share

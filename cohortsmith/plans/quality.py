@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config, Source
 from cohortsmith.functions.numeric import percent, without_sentinel
-from cohortsmith.operators.columns import union_all
+from cohortsmith.operators.columns import stack_tables
 from cohortsmith.operators.profiling import audit_ids, profile_columns, repeated_keys
+from cohortsmith.operators.summary import compare_means
 from cohortsmith.operators.values import nullify_sentinel
-from cohortsmith.plans.stages import DURATION, DURATION_FLAG, IDS, Cohort
+from cohortsmith.plans.stages import (
+    DURATION,
+    DURATION_FLAG,
+    IDS,
+    MEASURES,
+    READMITTED,
+    Cohort,
+    blank_invalid,
+)
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import output_folder
 
@@ -87,6 +96,31 @@ def quarantine_reasons(
     return (out / "review_list").write_table(reasons)
 
 
+def cohort_attrition(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """The flow chart of a study: the rows that each criterion excludes in turn, and those left."""
+    return config.cohort_contract.attrition(Cohort.read(spark, data_dir, config).checked)
+
+
+def quarantine_bias(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Whether quarantined rows differ from clean ones in age, BMI, duration or outcome.
+
+    Only a row's valid values count. A standardized difference beyond about 0.1 is a sign that
+    leaving the quarantine out distorts the cohort's figures.
+    """
+    rows = Cohort.read(spark, data_dir, config).checked
+    rows = rows.withColumn("is_clean", config.cohort_contract.is_valid())
+    return compare_means(
+        blank_invalid(rows, MEASURES, config),
+        [*MEASURES, READMITTED],
+        is_first=F.col("is_clean"),
+        names=("clean", "quarantine"),
+    )
+
+
 def hospital_quality_scorecard(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -111,7 +145,5 @@ def _audit_each_source(
     registry: Registry, audit: Callable[[DataFrame, Source], DataFrame]
 ) -> DataFrame:
     sources = {name: registry.config.sources[name] for name in AUDITED_SOURCES}
-    return union_all(
-        audit(registry.raw(name), source).select(F.lit(source.table).alias("source_table"), "*")
-        for name, source in sources.items()
-    )
+    audits = {source.table: audit(registry.raw(name), source) for name, source in sources.items()}
+    return stack_tables("source_table", audits)

@@ -1,19 +1,5 @@
 -- The rows of each link by why they match or do not.
-WITH keys (side, id) AS (
-    SELECT 'operated patients', raw_pt_id FROM raw_procedures
-    UNION ALL SELECT 'baselines', pt_ref_id FROM raw_patients
-    UNION ALL SELECT 'operations', raw_proc_id FROM raw_procedures
-    UNION ALL SELECT 'returns', case_ref_id FROM raw_readmissions
-),
-tidied AS (
-    SELECT *, translate(
-        trim(id, ' ' || chr(9) || chr(10) || chr(13)),
-        'abcdefghijklmnopqrstuvwxyz-',
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ_'
-    ) AS tidy
-    FROM keys
-),
-links (link, side, far_side) AS (VALUES
+WITH links (link, side, far_side) AS (VALUES
     ('procedure_to_patient', 'operated patients', 'baselines'),
     ('patient_to_procedure', 'baselines', 'operated patients'),
     ('readmission_to_procedure', 'returns', 'operations')
@@ -21,10 +7,10 @@ links (link, side, far_side) AS (VALUES
 judged AS (
     SELECT link, CASE
         WHEN own.id IS NULL THEN 'null_key'
-        WHEN own.id IN (SELECT id FROM tidied WHERE side = far_side) THEN 'matched'
-        WHEN own.tidy IN (SELECT tidy FROM tidied WHERE side = far_side) THEN 'near_match'
+        WHEN own.id IN (SELECT id FROM tidied_keys WHERE side = far_side) THEN 'matched'
+        WHEN own.tidy IN (SELECT tidy FROM tidied_keys WHERE side = far_side) THEN 'near_match'
         ELSE 'absent' END AS outcome
-    FROM links JOIN tidied AS own USING (side)
+    FROM links JOIN tidied_keys AS own USING (side)
 )
 SELECT link, outcome, count(judged.link) AS row_count
 FROM (SELECT link, unnest(['null_key', 'matched', 'near_match', 'absent']) AS outcome FROM links)

@@ -7,7 +7,7 @@ The order is part of the meaning: outlier limits come from the deduplicated rows
 quarantined, and the outlier flag itself rejects nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from cohortsmith.config import Config
 from cohortsmith.functions.clinical import age_at, body_mass_index, followed_within
-from cohortsmith.functions.dates import parse_date
+from cohortsmith.functions.parsing import parse_date
 from cohortsmith.operators.contract import Split
 from cohortsmith.operators.deduplicate import first_per_key, latest_per_key
 from cohortsmith.operators.joins import narrow_to, with_key_hash
 from cohortsmith.operators.merge import Merge, chain_merges
 from cohortsmith.operators.outliers import Fences, flag_name
-from cohortsmith.operators.values import override_where, recode
+from cohortsmith.operators.values import nullify_sentinel, override_where, recode
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import materialize
 
@@ -103,6 +103,18 @@ def derive_measures(merged: DataFrame, config: Config) -> DataFrame:
     return with_age_and_bmi(merged).withColumn(READMITTED, readmitted)
 
 
+def flag_durations(rows: DataFrame, fences: Fences, column: str = DURATION) -> DataFrame:
+    """Add the outlier flag, given the limits."""
+    return rows.withColumn(DURATION_FLAG, fences.exclude(F.col(column)))
+
+
+def blank_invalid(rows: DataFrame, measures: Sequence[str], config: Config) -> DataFrame:
+    """Turn into null every measure that is the sentinel or breaks its own rules in the contract."""
+    contract = config.cohort_contract
+    valid = {name: F.when(contract.only([name]).is_valid(), F.col(name)) for name in measures}
+    return nullify_sentinel(rows.withColumns(valid), measures, config.sentinel)
+
+
 class Cohort:
     """Feature rows, and the clean and quarantined rows that follow from them.
 
@@ -188,8 +200,3 @@ class Cohort:
     @cached_property
     def _split(self) -> Split:
         return self.config.cohort_contract.split(self.checked)
-
-
-def flag_durations(rows: DataFrame, fences: Fences, column: str = DURATION) -> DataFrame:
-    """Add the outlier flag, given the limits."""
-    return rows.withColumn(DURATION_FLAG, fences.exclude(F.col(column)))

@@ -25,7 +25,8 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those before a version."""
-        versions = sorted(int(name.removeprefix("batch=")) for name in self.folder.names())
+        names = [name for name in self.folder.names() if name.startswith("batch=")]
+        versions = sorted(int(name.removeprefix("batch=")) for name in names)
         for newest in reversed(versions):
             if self._part(newest).has_table():
                 reader = self.folder.spark.read.schema(self._part(newest).table_schema())

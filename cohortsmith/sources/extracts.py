@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortsmith.functions.dates import parse_date
-from cohortsmith.functions.numeric import finite_or_null
+from cohortsmith.functions.parsing import parse_as
 from cohortsmith.operators.contract import data_type
 from cohortsmith.operators.joins import attach
 from cohortsmith.storage import materialize
@@ -19,20 +18,6 @@ from cohortsmith.storage import materialize
 SKIPPED, LOADED, BAD_FIELD_COUNT, BAD_TYPE = "skipped", "loaded", "bad_field_count", "bad_type"
 REJECTED = [BAD_FIELD_COUNT, BAD_TYPE]
 
-WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-DECIMAL_NUMBER = r"\A[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?\z"
-
-# Each parser gives null for text that does not fit its type.
-_PARSERS = {
-    "String": lambda text: text,
-    "Date": parse_date,
-    "Int64": lambda text: F.when(text.rlike(WHOLE_NUMBER), text.try_cast("bigint")),
-    "Float64": lambda text: F.when(
-        text.rlike(DECIMAL_NUMBER), finite_or_null(text.try_cast("double"))
-    ),
-    "Boolean": lambda text: F.when(F.lower(text).isin("true", "false"), text.try_cast("boolean")),
-}
-
 
 @dataclass(frozen=True)
 class ExtractLayout:
@@ -73,7 +58,7 @@ def judge_lines(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
     fields = F.explode(F.array(F.split(line, re.escape(layout.separator), width + 1)))
     texts = {name: F.get("_fields", index) for index, name in enumerate(layout.columns)}
     values = {
-        name: F.when(text != "", _PARSERS[type_name](text))
+        name: F.when(text != "", parse_as(text, data_type(type_name)))
         for (name, text), type_name in zip(texts.items(), layout.fields.values())
     }
     misfits = F.struct(*[((text != "") & F.isnull(c)).alias(c) for c, text in texts.items()])

@@ -3,20 +3,25 @@
 Everything goes through Hadoop's file system API, so a path may be local, HDFS or an object store.
 """
 
+import atexit
 import json
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
+from datetime import datetime, timezone
 from functools import cached_property, partial
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortsmith.session import run_together
 
 _MANIFEST = "_manifest.json"
-_SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
+_REPLACED = "_replaced"
+# The scratch folders that this process has made and not yet removed.
+_own_scratch: set["Folder"] = set()
 
 
 class Folder:
@@ -55,6 +60,19 @@ class Folder:
         with closing(self._file_system.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
+    def set_aside(self) -> None:
+        """Make room for a new table by moving what is here to the sibling folder ``_replaced``.
+
+        Nothing that an earlier run or another tool wrote is deleted; Spark ignores that folder.
+        """
+        if not self.exists():
+            return
+        here = self._locate()
+        archive = Folder(self.spark, here.getParent().toString()) / _REPLACED
+        self._file_system.mkdirs(archive._locate())
+        moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+        self._move(here, archive._locate(f"{here.getName()}-{moment}"))
+
     def write_table(
         self, rows: DataFrame, partition_by: Sequence[str] = (), stamp: str | None = None
     ) -> DataFrame:
@@ -63,12 +81,12 @@ class Folder:
         A manifest is written last. It tells a complete table from a half-written one, and records
         the ``stamp`` of whatever the table was made from.
         """
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path)
+        self.set_aside()
+        rows.write.partitionBy(*partition_by).parquet(self.path)
         manifest = {"schema": rows.schema.jsonValue(), "bytes": self._size(), "stamp": stamp}
         draft = f"{_MANIFEST}.draft"
         self.write_text(draft, json.dumps(manifest))
-        if not self._file_system.rename(self._locate(draft), self._locate(_MANIFEST)):
-            raise OSError(f"Could not complete the table in {self.path}")
+        self._move(self._locate(draft), self._locate(_MANIFEST))
         return self._read(rows.schema)
 
     def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -106,11 +124,19 @@ class Folder:
             raise FileNotFoundError(f"There is no complete table in {self.path}")
         return json.loads(text)
 
+    def _move(self, source, target) -> None:
+        if not self._file_system.rename(source, target):
+            raise OSError(f"Could not move {source} to {target}")
+
     def _size(self, name: str = "") -> int:
         return self._file_system.getContentSummary(self._locate(name)).getLength()
 
     def _locate(self, name: str = ""):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
+        return self._path_class(f"{self.path}/{name}")
+
+    @cached_property
+    def _path_class(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
     def _file_system(self):
@@ -158,13 +184,22 @@ def temporary_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         _remove_scratch(folder)
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the copies that ``materialize`` made in this process, once no result needs them."""
-    _remove_scratch(shared_folder(spark) / _SCRATCH_NAME)
+@atexit.register
+def clear_scratch() -> None:
+    """Remove the copies that ``materialize`` made in this process.
+
+    This happens when the process ends. A long session can call it once no result needs them.
+    """
+    for folder in list(_own_scratch):
+        _remove_scratch(folder)
 
 
 def _new_scratch_folder(spark: SparkSession) -> Folder:
-    return shared_folder(spark) / _SCRATCH_NAME / uuid.uuid4().hex
+    folder = shared_folder(spark) / "scratch" / uuid.uuid4().hex
+    if folder.exists():
+        raise FileExistsError(folder.path)
+    _own_scratch.add(folder)
+    return folder
 
 
 def _copy_to(folder: Folder, rows: DataFrame) -> DataFrame:
@@ -173,4 +208,7 @@ def _copy_to(folder: Folder, rows: DataFrame) -> DataFrame:
 
 
 def _remove_scratch(folder: Folder) -> None:
-    folder._file_system.delete(folder._locate(), True)
+    """A leftover copy only takes up space, so failing to remove it does not fail the job."""
+    _own_scratch.discard(folder)
+    with suppress(Py4JError, ConnectionError):
+        folder._file_system.delete(folder._locate(), True)

@@ -7,7 +7,6 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from cohortsmith.session import create_session, session_settings
-from cohortsmith.storage import clear_scratch
 from tests.registries import awkward_tables, write_registry
 
 settings.register_profile(
@@ -35,7 +34,6 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
-    clear_scratch(session)
     session.stop()
 
 

@@ -25,7 +25,7 @@ ODD_DATES = [
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 999.0, 999.0, 0.0, -0.0, -35.5, 2.1, 1561.0]
 ODD_TEXTS = [
     None, "", " ", " HOSP_01", "hosp_01", 'a,"b"\\', "two\nlines", "cr\rlf\r\n", "\\", '"', '""',
-    "#", "null", "Sjukhus Å", "\U0001f3e5", "￮", "x" * 5000,
+    "#", "null", "Sjukhus Å", "\U0001f3e5", "\uffee", "x" * 5000,
 ]
 ODD_FIELDS = [
     "", " ", "120,5", "95 min", "n/a", "NaN", "Infinity", "1.25E+2", "1e999", ".5", "5.", "+10",
@@ -62,7 +62,7 @@ def awkward_tables(seed: int = 1, size: int = 600, fault_rate: float = 0.08) ->
     def misspelt(name):
         wide = name.translate({ord(digit): 0xFF10 + int(digit) for digit in "0123456789"})
         slips = [None, "", name.lower(), f" {name}", f"{name}\n", name.replace("_", "-"), wide]
-        return mostly(name, [*slips, name[:-1], f"{name}77", f"{name} "])
+        return mostly(name, [*slips, name[:-1], f"{name}77", f"{name}\u00a0"])
 
     def procedure_id():
         return misspelt(f"PRC_{dice.randrange(size):06d}")

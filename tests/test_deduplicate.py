@@ -36,7 +36,7 @@ def test_dates_may_be_timestamps_or_text_in_another_format(spark):
             st.sampled_from([None, "p", "P", "p "]),
             st.sampled_from([None, date(1, 1, 1), date(1969, 12, 31), date(2025, 1, 1)]),
             st.sampled_from([None, 1.5, -3.0]),
-            st.sampled_from([None, "", "a", "￮", "\U0001f3e5"]),
+            st.sampled_from([None, "", "a", "\uffee", "\U0001f3e5"]),
         ),
         min_size=20,
         max_size=60,

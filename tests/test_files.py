@@ -19,7 +19,7 @@ from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
 GOOD = "PRC_000001|PAT_0001|HOSP_01|2024-05-06|10|123.5"
 WRONG_TYPE = "PRC_000002|PAT_0002|HOSP_01|2024-05-06|knee|95 min"
 CUT = "PRC_000003|PAT_0003"
-TRICKY_CHARACTERS = ' ,"\\\r\n\t#\0﻿ é'
+TRICKY_CHARACTERS = ' ,"\\\r\n\t#\0\ufeff é'
 
 
 def write_lines(path, *lines):

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.clinical import age_at, body_mass_index, followed_within
-from cohortsmith.functions.dates import parse_date
 from cohortsmith.functions.draws import normal_draw, uniform_draw
 from cohortsmith.functions.numeric import band_start, clamp, finite_or_null, round_half_even
+from cohortsmith.functions.parsing import parse_date
 from cohortsmith.functions.text import fill_template, label_of, matches, one_decimal, tidy_key
 from tests.registries import ODD_DATES
 from tests.support import evaluate, rows_of
@@ -97,9 +97,9 @@ def test_a_code_without_a_label_gives_null(spark):
 
 
 def test_tidying_changes_only_ascii_slips(spark):
-    keys = [" \tpat-0001\r\n", "PAT 0001", "pät_1", " PAT_1"]
+    keys = [" \tpat-0001\r\n", "PAT 0001", "pät_1", "\u00a0PAT_1"]
     tidied = evaluate(spark, tidy_key(F.col("x")), "x string", keys)
-    assert tidied == ["PAT_0001", "PAT 0001", "PäT_1", " PAT_1"]
+    assert tidied == ["PAT_0001", "PAT 0001", "PäT_1", "\u00a0PAT_1"]
 
 
 def test_formatted_numbers_round_half_to_even(spark):

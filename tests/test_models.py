@@ -8,6 +8,7 @@ import pytest
 from cohortsmith.operators.least_squares import fit_line, fit_plane
 from cohortsmith.operators.logistic import LogisticModel, fit_logistic
 from cohortsmith.plans.models import (
+    hospital_readmission_funnel,
     hospital_risk_adjusted_readmissions,
     readmission_risk_model,
     readmission_risk_scores,
@@ -73,6 +74,20 @@ def test_hospitals_are_compared_with_their_expected_readmissions(spark, awkward_
     assert_same_rows(hospital_risk_adjusted_readmissions(spark, awkward_registry), expected)
 
 
+def test_the_funnel_signals_only_gaps_that_are_large_for_the_hospital(spark, sample_registry):
+    patients, design, outcomes = patients_of(sample_registry)
+    patients["risk"] = risks(design, dense_logistic_fit(design, outcomes)[0])
+    expected = []
+    for hospital, own in patients.groupby("hospital_id"):
+        risk = own["risk"]
+        z_score = float((own["readmit_90day"] - risk).sum() / (risk * (1 - risk)).sum() ** 0.5)
+        signal = ["none", "warning", "alarm"][(abs(z_score) > 1.96) + (abs(z_score) > 3.0902)]
+        expected.append((hospital, z_score, signal if risk.sum() >= 5 else None))
+    assert {signal for *_, signal in expected} >= {"none", "warning", None}
+    funnel = hospital_readmission_funnel(spark, sample_registry)
+    assert_same_rows(funnel.select("hospital_id", "z_score", "signal"), expected)
+
+
 def test_scores_are_learned_from_earlier_patients_and_predict_later_ones(spark, sample_registry):
     patients, design, outcomes = patients_of(sample_registry)
     is_later = (patients["procedure_date"] >= date(2025, 1, 1)).to_numpy()

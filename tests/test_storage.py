@@ -50,6 +50,14 @@ def test_a_table_is_intact_only_with_its_stamp_and_all_its_files(spark, tmp_path
     assert not folder.has_intact_table("first")
 
 
+def test_what_a_table_replaces_is_kept_aside(spark, tmp_path):
+    (tmp_path / "clean").mkdir()
+    (tmp_path / "clean" / "thesis.txt").write_text("the only copy")
+    assert Folder(spark, tmp_path / "clean").write_table(spark.range(2)).count() == 2
+    [kept] = (tmp_path / "_replaced").glob("clean-*/thesis.txt")
+    assert kept.read_text() == "the only copy"
+
+
 @pytest.mark.parametrize("changes_per_snapshot", [1, 2, 16])
 def test_updates_replace_all_rows_of_their_keys(spark, tmp_path, changes_per_snapshot):
     stored = KeyedTable(Folder(spark, tmp_path), "k", changes_per_snapshot)
