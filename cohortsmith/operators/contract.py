@@ -108,6 +108,12 @@ class Contract:
         declared = self.columns.values()
         return T.StructType([T.StructField(c.name, c.data_type, c.nullable) for c in declared])
 
+    def argument_of(self, name: str, check: str) -> Any:
+        """What a column's check is configured with, such as its limits or its allowed values."""
+        if name not in self.columns or check not in self.columns[name].checks:
+            raise ValueError(f"This job needs a contract with a {check} check on {name}")
+        return self.columns[name].checks[check]
+
     def only(self, names: Collection[str]) -> "Contract":
         """The part of the contract that concerns these columns."""
         return Contract({name: column for name, column in self.columns.items() if name in names})

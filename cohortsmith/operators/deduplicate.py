@@ -60,11 +60,11 @@ def latest_per_key(
     require_columns(rows, [date_column])
     day = F.col(date_column)
     is_text = dict(rows.dtypes)[date_column] == "string"
-    dated = rows.withColumn(date_column, parse_date(day, date_format) if is_text else F.to_date(day))
+    as_date = parse_date(day, date_format) if is_text else F.to_date(day)
     rank = -F.unix_date(day).cast("bigint")
     if prefer_dated:
         rank = F.coalesce(rank, F.lit(2**63 - 1))
-    return first_per_key(dated, keys, rank, tie_breakers)
+    return first_per_key(rows.withColumn(date_column, as_date), keys, rank, tie_breakers)
 
 
 def newest_version(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:

@@ -47,7 +47,9 @@ def with_follow_up_days(
     )
 
 
-def first_event_curve(subjects: DataFrame, first_day: str, by: Sequence[str], days: int) -> DataFrame:
+def first_event_curve(
+    subjects: DataFrame, first_day: str, by: Sequence[str], days: int
+) -> DataFrame:
     """Per group and ``day_no`` from 0 to ``days``, the subjects whose first event has come.
 
     ``subjects`` has one row each, with the day number of the first event or null.

@@ -17,7 +17,7 @@ DEFAULT_SENTINEL = 999.0
 def median_lookup(
     clean: DataFrame, targets: Sequence[str], stratum: str, sentinel: float = DEFAULT_SENTINEL
 ) -> DataFrame:
-    """Per stratum and ``measure``: ``n`` usable values, ``stratum_median`` and ``global_median``."""
+    """Per stratum and ``measure``: ``n`` usable values, their median and the overall one."""
     usable = _usable_values(clean, targets, [stratum], sentinel)
     overall = usable.regroup(["measure"]).summarize(global_median=median()).drop("n")
     return attach(usable.summarize(stratum_median=median()), overall, ["measure"])

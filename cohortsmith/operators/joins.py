@@ -51,14 +51,15 @@ def balanced_join(
     helpers = [hash_name([left_key]), hash_name([right_key])]
     conditions = [F.col(helpers[0]) == F.col(helpers[1]), F.col(left_key) == F.col(right_key)]
     kept_whole = [side for side in sides if how in (side, "full")]
-    if ("right" not in kept_whole and is_small(right)) or ("left" not in kept_whole and is_small(left)):
+    is_broadcast = any(is_small(rows) for side, rows in sides.items() if side not in kept_whole)
+    if is_broadcast:
         return sides["left"].join(sides["right"], conditions, how).drop(*helpers)
 
-    sampled = {"left": left, "right": right} if salt or "right" in kept_whole else {"right": right}
+    salted = ("left", "right") if salt or "right" in kept_whole else ("right",)
     hot = {
-        side: hot_keys(rows, F.col(keys[side]))
-        for side, rows in sampled.items()
-        if not is_small(rows)
+        side: hot_keys(sides[side], F.col(keys[side]))
+        for side in salted
+        if not is_small(sides[side])
     }
     is_wanted = F.lit(True)
     for side, values in hot.items():
@@ -116,7 +117,7 @@ def _join_lookup(
         lookup = lookup.where(reduce(operator.and_, map(F.isnotnull, keys)))
     aliases = {key: f"_lookup_{key}" for key in keys}
     lookup = lookup.withColumnsRenamed(aliases)
-    # Joining on the hash also has an aggregated lookup shuffled afresh, as adaptive execution needs.
+    # The hash also has an aggregated lookup shuffled afresh, as adaptive execution needs.
     own_hash, lookup_hash = F.xxhash64(*keys), F.xxhash64(*aliases.values())
     conditions = [own_hash == lookup_hash, *[F.equal_null(*pair) for pair in aliases.items()]]
     if salt and not is_small(lookup) and not is_small(rows) and (hot := hot_keys(rows, own_hash)):

@@ -67,7 +67,7 @@ class Merge:
         """The merged table."""
         if self.how in ("semi", "anti"):
             choose = with_partner if self.how == "semi" else without_partner
-            return choose(self.left.select(self._left_columns), self.right, self.key, salt=self._salt)
+            return choose(self.left[self._left_columns], self.right, self.key, salt=self._salt)
         left_names, right_names = self._output_names(self.how)
         columns = [*left_names.values(), *right_names.values()]
         require_distinct_names(columns)
@@ -178,7 +178,7 @@ def fan_out(merges: Sequence[Merge]) -> DataFrame:
 
 
 def key_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Every ``key_value`` of either table, null included, with its ``left_rows`` and ``right_rows``.
+    """Every ``key_value`` of either table, even null, with its ``left_rows`` and ``right_rows``.
 
     This is one aggregation of the key column, so a hot key shrinks before it is shuffled.
     """

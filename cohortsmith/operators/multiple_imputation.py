@@ -100,7 +100,9 @@ class ChainedImputation:
         ]
         values = unfold(completed, cells, keep=[self.stratum, "chain"])
         parts = values.groupBy(self.stratum, "measure", "chain", "imputed").agg(
-            F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("var")
+            F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias(
+                "var"
+            )
         )
         every_chain = F.sequence(F.lit(1), F.lit(self.chains))
         its_chains = F.when(F.isnull("chain"), every_chain).otherwise(F.array("chain"))
@@ -155,18 +157,18 @@ class ChainedImputation:
 
     def _draw_models(self, sums: Sequence[_ProductSums], random: np.random.Generator) -> pa.Table:
         """Per stratum and chain, a regression for each measure over the rows that observed it."""
-        size = 1 + len(self.covariates) + len(self.measures)
-        groups = list(product(self.strata, range(1, self.chains + 1)))
-        columns = {self.stratum: [stratum for stratum, _ in groups], "chain": [c for _, c in groups]}
-        for index, measure in enumerate(self.measures):
-            response = size - len(self.measures) + index
-            observed = [part for part in sums if not part.imputed[index]]
-            models = []
-            for stratum, chain in groups:
-                own = [p.matrix for p in observed if p.stratum == stratum and p.chain in (None, chain)]
-                models.append(_draw_regression(sum(own), response, random) if own else None)
-            columns[f"_model_{measure}"] = pa.array(models, pa.list_(pa.float64()))
-        return pa.table(columns)
+        models = []
+        for stratum, chain in product(self.strata, range(1, self.chains + 1)):
+            own = [part for part in sums if part.stratum == stratum and part.chain in (None, chain)]
+            drawn = {self.stratum: stratum, "chain": chain}
+            for index, measure in enumerate(self.measures):
+                if observed := [part.matrix for part in own if not part.imputed[index]]:
+                    response = 1 + len(self.covariates) + index
+                    drawn[f"_model_{measure}"] = _draw_regression(sum(observed), response, random)
+            models.append(drawn)
+        types = {self.stratum: pa.string(), "chain": pa.int32()}
+        types |= {f"_model_{measure}": pa.list_(pa.float64()) for measure in self.measures}
+        return pa.Table.from_pylist(models, pa.schema(types))
 
     def _redraw(self, rows: DataFrame, models: pa.Table, sweep: int) -> DataFrame:
         """Draw each measure in turn, given the newest values of the others."""

@@ -1,4 +1,4 @@
-"""Outliers by Tukey's rule: values strictly beyond ``k`` interquartile ranges from the quartiles."""
+"""Outliers by Tukey's rule: values more than ``k`` interquartile ranges beyond a quartile."""
 
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple

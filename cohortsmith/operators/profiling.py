@@ -49,7 +49,7 @@ def audit_ids(rows: DataFrame, formats: Mapping[str, IdFormat]) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame, date_columns: Collection[str], sentinel: float) -> DataFrame:
-    """Per column, in one pass: nulls, exact distinct values, sentinels, unreadable values and range.
+    """Per column, in one pass: nulls, distinct values, sentinels, unreadable values and range.
 
     ``date_columns`` hold dates as text. Sentinels and the range apply to double columns, and the
     range leaves out the sentinel and values that are not finite.
@@ -135,11 +135,9 @@ def diagnose_keys(
             "near_match": _sum_where(unmatched, has_key & (F.col(far) > 0)),
             "absent": _sum_where(unmatched, has_key & (F.col(far) == 0)),
         }
-        results += [
-            F.struct(F.lit(name).alias("link"), F.lit(outcome).alias("outcome"), n.alias("row_count"))
-            for outcome, n in outcomes.items()
-        ]
-    return per_tidied_key.agg(F.array(*results).alias("results")).select(F.inline("results"))
+        results += [F.struct(F.lit(name), F.lit(outcome), n) for outcome, n in outcomes.items()]
+    totals = per_tidied_key.agg(F.array(*results).alias("results"))
+    return totals.select(F.inline("results").alias("link", "outcome", "row_count"))
 
 
 def suggest_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -63,7 +63,7 @@ class Distribution:
 
     @cached_property
     def ranked(self) -> DataFrame:
-        """The counts with ``ROWS_THROUGH``, the group's rows up to each value, and ``GROUP_ROWS``."""
+        """The counts with the running total ``ROWS_THROUGH`` and the total ``GROUP_ROWS``."""
         if is_small(self.counts):
             return _with_running_total(self.counts, self.by, VALUE)
         return self._ranked_in_slices()
@@ -107,7 +107,7 @@ def nearest_position(count: Column, p: float) -> Column:
 
 
 def nearest(p: float) -> Column:
-    """The observed value nearest to position ``(n - 1) * p``: the quartiles of 1 to 4 are 2 and 3."""
+    """The value nearest to position ``(n - 1) * p``: the quartiles of 1 to 4 are 2 and 3."""
     return value_at(nearest_position(F.col(GROUP_ROWS), p))
 
 

@@ -12,6 +12,7 @@ from cohortsmith.operators.columns import union_all
 from cohortsmith.operators.merge import ledger
 from cohortsmith.plans import reports
 from cohortsmith.plans.cohort import audit_counts
+from cohortsmith.plans.figures import figure_svg
 from cohortsmith.plans.imputation import impute_quarantine
 from cohortsmith.plans.outliers import outlier_list
 from cohortsmith.plans.stages import (
@@ -42,6 +43,7 @@ class CohortBuild:
         self.registry = registry
         self.folder = folder
         self.resume = resume
+        self._joints = joint_types(registry.config)
 
     def run(self, stop_after: str | None = None, at_once: int | None = None) -> dict[str, bool]:
         """Store the outputs in order, and tell for each whether it was reused as found.
@@ -61,8 +63,7 @@ class CohortBuild:
             reused.update(zip(names, run_together(self.registry.spark, stores, at_once)))
             if stop_after in phase:
                 return reused
-        page = reports.report_markdown(self.read("report_table"), joint_types(self.registry.config))
-        self.folder.write_text(reports.REPORT_FILE, page)
+        self._write_report()
         return reused
 
     def read(self, output: str) -> DataFrame:
@@ -91,7 +92,7 @@ class CohortBuild:
                 "scatter": lambda: reports.age_duration_points(read("clean")),
                 "density": lambda: reports.age_duration_grid(read("clean")),
             },
-            {"report_table": lambda: reports.report_table(read("summary"), joint_types(config))},
+            {"report_table": lambda: reports.report_table(read("summary"), self._joints)},
         ]
 
     def _store(self, name: str, make: Callable[[], DataFrame], stamp: str) -> bool:
@@ -102,6 +103,13 @@ class CohortBuild:
         log.info("%s %s", "Reused" if is_reused else "Wrote", table.path)
         return is_reused
 
+    def _write_report(self) -> None:
+        joints, read = self._joints, self.read
+        figure = figure_svg(read("box_stats"), read("box_fliers"), read("density"), joints)
+        self.folder.write_text(reports.FIGURE_FILE, figure)
+        page = reports.report_markdown(read("report_table"), joints)
+        self.folder.write_text(reports.REPORT_FILE, page + reports.FIGURE_SECTION)
+
     @cached_property
     def _stamp(self) -> str:
         steps = self.registry.config.merge_plans["cohort"].steps

@@ -26,7 +26,7 @@ def approx_duration_fences(
 def approx_cohort_quantiles(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Estimated median and quartiles of age, BMI and duration in the clean cohort, by joint type."""
+    """Estimated quartiles of age, BMI and duration in the clean cohort, by joint type."""
     values = stack_measures(Cohort.read(spark, data_dir, config).clean, MEASURES, ["joint_type"])
     quantiles = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
     return estimate_quantiles(values, "value", ["joint_type", "measure"], quantiles)

@@ -1,0 +1,115 @@
+"""The report's figure, as SVG: BMI boxes above, and age against duration below.
+
+Spark first reduces the chart data to the marks that fit on the page. Their number is fixed by the
+joint types and the axes, so drawing costs the same for any size of cohort.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from html import escape
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from cohortsmith.functions.numeric import clamp, round_half_even
+from cohortsmith.plans.stages import BMI
+
+CELL_YEARS, CELL_MINUTES = 5, 10
+# The ends of the axes. A value beyond an end is drawn at that end rather than left out.
+DRAWN_BMI, DRAWN_YEARS, DRAWN_MINUTES = (10, 80), (15, 110), (0, 300)
+
+WIDTH, MARGIN, LABEL_WIDTH, BOX_ROW, GRID_HEIGHT = 760, 56, 170, 36, 310
+STYLE = """
+svg { --surface: #fcfcfb; --ink: #0b0b0b; --muted: #52514e; --rule: #e1e0d9; --data: #2a78d6 }
+@media (prefers-color-scheme: dark) {
+  svg { --surface: #1a1a19; --ink: #ffffff; --muted: #c3c2b7; --rule: #383835; --data: #3987e5 }
+}
+svg { background: var(--surface); font: 12px sans-serif }
+text { fill: var(--muted) }
+.title { fill: var(--ink); font-size: 15px; font-weight: 600 }
+.rule { stroke: var(--rule) }
+.line { stroke: var(--data); stroke-width: 2; fill: var(--data); fill-opacity: 0.1 }
+.dot { fill: var(--data); fill-opacity: 0.4 }
+.mark { fill: var(--data); stroke: var(--surface); stroke-width: 2 }
+"""
+
+
+def figure_svg(boxes: DataFrame, fliers: DataFrame, density: DataFrame, joints: list[str]) -> str:
+    """Draw the box statistics, fliers and density grid. Hovering a mark shows its numbers."""
+    bmi = round_half_even(clamp(F.col(BMI), *DRAWN_BMI))
+    age = clamp(F.col("age_from"), *DRAWN_YEARS)
+    minutes = clamp(F.col("duration_from"), *DRAWN_MINUTES)
+    dots = fliers.groupBy("joint_type", "readmit_label", bmi).count()
+    cells = density.groupBy("joint_type", age, minutes).sum("n", "share_pct")
+    box_rows = sorted(boxes.where("n > 0").collect())
+    grid_top = 150 + BOX_ROW * len(box_rows)
+    marks = [
+        *_box_panel(box_rows, dots.collect()),
+        *_density_panels(cells.collect(), joints, grid_top),
+    ]
+    view = f"0 0 {WIDTH} {grid_top + GRID_HEIGHT + 50}"
+    head = f'<svg xmlns="http://www.w3.org/2000/svg" viewBox="{view}"><style>{STYLE}</style>'
+    return "\n".join([head, *marks, "</svg>\n"])
+
+
+def _box_panel(boxes: Sequence[Row], dots: Sequence[Row]) -> Iterator[str]:
+    top, bottom = 44, 44 + BOX_ROW * len(boxes)
+    x = _scale(DRAWN_BMI, (LABEL_WIDTH, WIDTH - 20))
+    yield _text("BMI by joint type and readmission status", 12, 26, "start", "title")
+    for tick in _ticks(DRAWN_BMI, 10):
+        yield f'<path class="rule" d="M{x(tick)} {top} V{bottom}"/>'
+        yield _text(tick, x(tick), bottom + 16)
+    yield _text("Body mass index (kg/m²)", x(sum(DRAWN_BMI) / 2), bottom + 34)
+
+    middles = {box[:2]: top + BOX_ROW * (number + 0.5) for number, box in enumerate(boxes)}
+    for box in boxes:
+        y = middles[box[:2]]
+        outline = f"M{x(box.q1)} {y - 10} H{x(box.q3)} V{y + 10} H{x(box.q1)} Z"
+        whiskers = f"M{x(box.whisker_low)} {y} H{x(box.q1)} M{x(box.q3)} {y} H{x(box.whisker_high)}"
+        shape = f"{outline} {whiskers} M{x(box.median)} {y - 10} V{y + 10}"
+        note = f"n = {box.n:,}, median {box.median:.1f} [{box.q1:.1f}–{box.q3:.1f}]"
+        yield _text(
+            f"{box.joint_type.title()}, {box.readmit_label}", LABEL_WIDTH - 12, y + 4, "end"
+        )
+        yield f'<path class="line" d="{shape}"><title>{note}</title></path>'
+    for joint, label, bmi, count in sorted(dots):
+        place = f'cx="{x(bmi)}" cy="{middles[joint, label]}" r="4"'
+        yield f'<circle class="dot" {place}><title>BMI {bmi}, n = {count:,}</title></circle>'
+
+
+def _density_panels(cells: Sequence[Row], joints: list[str], top: int) -> Iterator[str]:
+    bottom, pitch = top + GRID_HEIGHT, (WIDTH - MARGIN) / len(joints)
+    y = _scale((DRAWN_MINUTES[0], DRAWN_MINUTES[1] + CELL_MINUTES), (bottom, top))
+    ages = (DRAWN_YEARS[0], DRAWN_YEARS[1] + CELL_YEARS)
+    fullest = max((share for *_, share in cells), default=0.0)
+    legend = f"Full color is {fullest:.1f}% of a joint's operations. Edge cells hold all beyond."
+    yield _text("Surgical duration (minutes) by age", 12, top - 46, "start", "title")
+    yield _text(legend, 12, top - 28, "start")
+    for tick in _ticks(DRAWN_MINUTES, 60):
+        yield f'<path class="rule" d="M{MARGIN} {y(tick)} H{WIDTH - 20}"/>'
+        yield _text(tick, MARGIN - 8, y(tick) + 4, "end")
+
+    for number, joint in enumerate(joints):
+        x = _scale(ages, (MARGIN + number * pitch, MARGIN + (number + 1) * pitch - 20))
+        yield _text(joint.title(), x(sum(ages) / 2), top - 8)
+        yield from (_text(tick, x(tick), bottom + 16) for tick in _ticks(ages, 20))
+        yield _text("Age at procedure (years)", x(sum(ages) / 2), bottom + 34)
+        for _, age, minutes, count, share in sorted(cell for cell in cells if cell[0] == joint):
+            far_corner = f"H{x(age + CELL_YEARS)} V{y(minutes + CELL_MINUTES)}"
+            shape = f'd="M{x(age)} {y(minutes)} {far_corner} H{x(age)} Z"'
+            shade = f'fill-opacity="{0.1 + 0.9 * share / fullest:.2f}"'
+            yield f'<path class="mark" {shape} {shade}><title>n = {count:,}</title></path>'
+
+
+def _scale(values: tuple, pixels: tuple) -> Callable[[float], float]:
+    (low, high), (start, end) = values, pixels
+    return lambda value: round(start + (value - low) / (high - low) * (end - start), 1)
+
+
+def _ticks(limits: tuple, step: int) -> range:
+    return range(math.ceil(limits[0] / step) * step, math.floor(limits[1]) + 1, step)
+
+
+def _text(words: object, x: float, y: float, anchor: str = "middle", style: str = "label") -> str:
+    place = f'x="{x}" y="{y}" text-anchor="{anchor}"'
+    return f'<text class="{style}" {place}>{escape(str(words))}</text>'

@@ -90,7 +90,7 @@ def repaired_cohort(
 
 
 def repair(cohort: Cohort) -> Split:
-    """Replace invalid BMI and duration by the clean median of the joint type, and validate again."""
+    """Replace invalid BMI and duration by the joint type's clean median, and validate again."""
     config, contract = cohort.config, cohort.config.cohort_contract
     rows = cohort.checked.withColumn("recovered", ~contract.is_valid())
     imputed = impute_from_clean(

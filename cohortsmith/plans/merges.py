@@ -52,7 +52,7 @@ def merge_anti(
 def merge_left_name_clash(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
-    """Each delivered procedure record beside the stored version, whose columns end in ``_right``."""
+    """Each delivered record beside the stored version, whose columns end in ``_right``."""
     registry = Registry(spark, data_dir, config)
     delivered, stored = registry.read("feed").drop("received_at"), registry.read("procedures")
     return _recorded(Merge(delivered, stored, "procedure_id", "left", "feed_JOIN_proc"), out_dir)
@@ -111,7 +111,7 @@ def unmatched_key_diagnosis(
 def key_repair_suggestions(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Each misspelt key that costs rows their partner, and the existing key that it likely means."""
+    """Each misspelt key that costs rows their partner, and the key that it likely means."""
     registry = Registry(spark, data_dir, config)
     links = {
         "procedure_to_patient": ("procedures", "patients", "patient_id"),

@@ -97,7 +97,7 @@ def with_risk_features(patients: DataFrame) -> DataFrame:
 
 
 def _observed_and_expected(cohort: Cohort) -> tuple[DataFrame, LogisticModel]:
-    """The risk model of all patients, and per hospital what it expects, with that count's variance."""
+    """Per hospital, the count that the risk model expects and its variance; and that model."""
     patients = with_risk_features(cohort.patients)
     patients = materialize(patients.select("hospital_id", *RISK_FEATURES, READMITTED))
     model = fit_logistic(patients, RISK_FEATURES, READMITTED)

@@ -75,7 +75,7 @@ def readmission_day_curve(
 def top_readmission_diagnoses(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, count: int = 10
 ) -> DataFrame:
-    """By joint type, the diagnoses that bring the most patients back, with their diagnosis groups."""
+    """By joint type, the diagnoses that bring the most patients back, with their groups."""
     registry = Registry(spark, data_dir, config)
     readmitted = Cohort.of(registry).clean.where(F.col(READMITTED) == 1)
     top = most_common(readmitted, "readmit_icd10", "patient_id", ["joint_type"], count)

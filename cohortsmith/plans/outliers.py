@@ -29,7 +29,7 @@ def outlier_list(cohort: Cohort) -> DataFrame:
 def measure_iqr_fences(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Quartiles, limits and outlier counts of age, BMI and duration, at the usual and a wider factor."""
+    """Limits and outlier counts of age, BMI and duration, at the usual and a wider factor."""
     factors = {"inner": config.iqr_factor, "outer": config.outer_iqr_factor}
     return fence_report(Cohort.read(spark, data_dir, config).features, MEASURES, factors)
 

@@ -41,7 +41,7 @@ def source_column_profile(
 def id_pattern_audit(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Per id column: the ids that fit the fixed width, those that outgrew it, and malformed ones."""
+    """Per id column: the ids that fit the fixed width, that outgrew it, and that are malformed."""
 
     def audit(rows: DataFrame, source: Source) -> DataFrame:
         ids = [column for column in source.columns if column.name in config.id_formats]

@@ -13,15 +13,18 @@ from cohortsmith.operators.columns import unfold
 from cohortsmith.operators.quantiles import Distribution, median, nearest
 from cohortsmith.operators.summary import event_rate, mean_and_deviation, round_doubles
 from cohortsmith.operators.values import label_from_table
+from cohortsmith.plans.figures import CELL_MINUTES, CELL_YEARS
 from cohortsmith.plans.stages import AGE, BMI, DURATION, READMITTED, Cohort, joint_types
 from cohortsmith.sources.exports import markdown_table
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import Folder, materialize, output_folder
 
 REPORT_FILE = "clinical_summary.md"
+FIGURE_FILE = "figures.svg"
 
 # The wording of the report: its headings, each row's name and cell format, and the chart labels.
 REPORT_HEADING = "# Clinical Summary Report\n\n## Demographic & Procedural Characteristics\n\n"
+FIGURE_SECTION = f"\n## Graph Distributions\n\n![Figures]({FIGURE_FILE})\n"
 REPORT_ROWS = (
     ("Cohort Distribution, N (%)", "{} ({}%)", ("n_count", "share_pct")),
     ("Age at Procedure (Years), Mean ± SD", "{} (±{})", ("age_mean", "age_std")),
@@ -43,7 +46,7 @@ def cohort_summary(
 def cohort_summary_rollup(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
-    """The unrounded summary of every hospital, every region and the registry, by joint and in all."""
+    """The unrounded summary of each hospital, each region and the registry, by joint and in all."""
     registry = Registry(spark, data_dir, config)
     clean = Cohort.of(registry).clean
     rows = label_from_table(clean, registry.read("value_maps"), "hospital_id", "region")
@@ -185,5 +188,5 @@ def age_duration_points(clean: DataFrame) -> DataFrame:
 
 def age_duration_grid(clean: DataFrame) -> DataFrame:
     """The points of the scatter plot, counted per grid cell."""
-    axes = {"age_from": (AGE, 5), "duration_from": (DURATION, 10)}
+    axes = {"age_from": (AGE, CELL_YEARS), "duration_from": (DURATION, CELL_MINUTES)}
     return density_grid(age_duration_points(clean), "joint_type", axes)

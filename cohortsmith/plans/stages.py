@@ -35,12 +35,12 @@ DELIVERY_ORDER = ("received_at", "delivery_id")
 
 def joint_types(config: Config) -> list[str]:
     """The joint types that the cohort admits."""
-    return list(config.cohort_contract.columns["joint_type"].checks["isin"])
+    return list(config.cohort_contract.argument_of("joint_type", "isin"))
 
 
 def valid_range(config: Config, column: str) -> tuple[float, float]:
     """The lowest and highest value that the cohort admits in a column."""
-    limits = config.cohort_contract.columns[column].checks["range"]
+    limits = config.cohort_contract.argument_of(column, "range")
     return float(limits["min"]), float(limits["max"])
 
 
@@ -190,7 +190,7 @@ class Cohort:
 
     @property
     def patients(self) -> DataFrame:
-        """One clean row per patient, a readmitted one if there is any, and their ``cohort_rows``."""
+        """One clean row per patient, readmitted if any is, and the patient's ``cohort_rows``."""
         rows = self.clean.select(
             "patient_id", "procedure_id", "hospital_id", "procedure_date", "joint_type",
             AGE, BMI, READMITTED,

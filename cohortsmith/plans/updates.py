@@ -13,6 +13,7 @@ from cohortsmith.operators.outliers import Fences, iqr_fences
 from cohortsmith.plans.stages import (
     DELIVERY_ORDER,
     DURATION,
+    TIE_BREAKERS,
     Cohort,
     cohort_merges,
     flag_durations,
@@ -117,7 +118,7 @@ class StoredCohort:
     def changes_since(self, version: int) -> DataFrame:
         """The patients who entered or left the clean cohort, or whose operation in it changed."""
         touched = self._clean.keys_changed_after(version)
-        operation = F.struct("procedure_id", "hospital_id", "procedure_date", DURATION, "joint_type")
+        operation = F.struct("procedure_date", *TIE_BREAKERS)
         before, after = (
             with_partner(self._clean.read(at), touched, "patient_id")
             .select("patient_id", operation.alias(name))

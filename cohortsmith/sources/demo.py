@@ -47,7 +47,7 @@ def demo_procedures(spark: SparkSession, count: int, seed: int = 42) -> DataFram
 
 
 def demo_readmissions(spark: SparkSession, procedure_count: int, seed: int = 42) -> DataFrame:
-    """A raw readmission row, two weeks after surgery, for the first nine tenths of the procedures."""
+    """A raw readmission row, two weeks after surgery, for the first nine in ten procedures."""
     number = F.col("id")
     day = F.date_add(_surgery_day(number, procedure_count), DAYS_TO_READMISSION)
     return spark.range(int(procedure_count * READMITTED_SHARE)).select(

@@ -24,7 +24,7 @@ CSV_ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Store the rows as CSV files with headers, in place of an earlier export, and read them back."""
+    """Store the rows as CSV with headers, in place of an earlier export, and read them back."""
     folder.set_aside()
     rows.write.options(maxRecordsPerFile=CSV_ROWS_PER_FILE, **_CSV_DIALECT).csv(folder.path)
     return read_csv(folder, rows.schema)

@@ -73,7 +73,7 @@ def judge_lines(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files in a folder: ``line_id``, ``file_name``, ``line_no``, ``line_text``.
+    """A folder of text files as ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
     A large file is still read by many tasks. Each block numbers its own lines, and the line counts
     of the blocks before it say where they start. ``line_id`` is a hash of name and number.

@@ -45,7 +45,9 @@ def stream_validate_quarantine(
     def store(version: int, deliveries: DataFrame) -> None:
         merged = Merge(deliveries, narrow_to(patients, deliveries, "patient_id"), "patient_id").rows
         route = F.when(contract.is_valid(), "clean").otherwise("quarantine").alias("route")
-        checked = with_age_and_bmi(merged).select("delivery_id", *IDS, "joint_type", AGE, BMI, route)
+        checked = with_age_and_bmi(merged).select(
+            "delivery_id", *IDS, "joint_type", AGE, BMI, route
+        )
         with temporary_copy(checked, spark) as rows:
             routed = {log: rows.where(F.col("route") == name) for name, log in logs.items()}
             run_together(spark, [partial(log.append, version, own) for log, own in routed.items()])
@@ -70,7 +72,9 @@ def stream_duration_alerts(
     fences = Fences.from_table(limits.read_table())
     alerts = BatchLog(out / "alerts")
     unusual = registry.read_stream("feed").where(fences.exclude(F.col(DURATION)))
-    new_alerts = first_arrivals(unusual.select("delivery_id", "procedure_id", "hospital_id", DURATION))
+    new_alerts = first_arrivals(
+        unusual.select("delivery_id", "procedure_id", "hospital_id", DURATION)
+    )
     run_stream(new_alerts.withColumns(fences.columns()), out, config.streaming, alerts.append)
     return alerts.read()
 
@@ -142,6 +146,8 @@ def stream_daily_volume(
 
     columns = ["procedure_id", "procedure_date", "joint_type", DURATION]
     feed = standardize(registry.read_stream("feed"), config).where(F.isnotnull("procedure_id"))
-    current = newest_version(feed.select(*columns, *DELIVERY_ORDER), ["procedure_id"], DELIVERY_ORDER)
+    current = newest_version(
+        feed.select(*columns, *DELIVERY_ORDER), ["procedure_id"], DELIVERY_ORDER
+    )
     run_stream(current.select(*columns), out, config.streaming, from_copy(spark, store))
     return volume.read()

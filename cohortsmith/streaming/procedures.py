@@ -97,7 +97,7 @@ def _match(operations: DataFrame, returns: DataFrame, days: int) -> DataFrame:
         *RETURN, F.explode(periods_followed(returned, days)).alias("period")
     )
     keys = ["procedure_id", "period"]
-    pairs = with_key_hash(operations, keys).join(with_key_hash(returns, keys), [hash_name(keys), *keys])
-    pairs = pairs.drop(hash_name(keys), "period")
+    operations, returns = with_key_hash(operations, keys), with_key_hash(returns, keys)
+    pairs = operations.join(returns, [hash_name(keys), *keys]).drop(hash_name(keys), "period")
     days_after = F.datediff(returned, operated).cast("bigint")
     return pairs.withColumn("days_after", days_after).where(days_after.between(0, days))

@@ -38,7 +38,9 @@ def add_file(folder: Path, source: str, rows: list[tuple]) -> None:
     """Deliver one more file of rows to a source's folder."""
     declared = DEFAULT_CONFIG.sources[source]
     schema = pa.schema([(column.raw_name, ARROW_TYPES[column.type]) for column in declared.columns])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    table = pa.Table.from_pylist(
+        [dict(zip(schema.names, row, strict=True)) for row in rows], schema
+    )
     location = Path(folder) / f"{declared.table}.parquet"
     location.mkdir(parents=True, exist_ok=True)
     pq.write_table(table, location / f"{uuid.uuid4().hex}.parquet")
@@ -93,7 +95,8 @@ def awkward_tables(seed: int = 1, size: int = 600, fault_rate: float = 0.08) ->
 
     def readmission():
         diagnosis = mostly(f"T{dice.randrange(80, 95)}.0", ODD_TEXTS)
-        return procedure_id(), day("2024-12-01", [-1, 0, 1, 45, 90, 91, 92, 121, 150, 151]), diagnosis
+        returned = day("2024-12-01", [-1, 0, 1, 45, 90, 91, 92, 121, 150, 151])
+        return procedure_id(), returned, diagnosis
 
     def line():
         fields = ["" if value is None else mostly(str(value), ODD_FIELDS) for value in operation()]

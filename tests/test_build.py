@@ -1,5 +1,8 @@
 """The whole run: its outputs, its report, and what a second start keeps."""
 
+import re
+from xml.etree import ElementTree
+
 import pytest
 
 from cohortsmith.config import DEFAULT_CONFIG, make_config
@@ -8,7 +11,7 @@ from cohortsmith.plans.reports import cohort_report_table
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import Folder
 from tests.registries import add_file, awkward_tables, write_registry
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, by_sql
 
 STATEMENT_OF_OUTPUT = {
     "latest": "latest_procedure_per_patient",
@@ -37,6 +40,16 @@ def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
 
+def assert_figure_shows_every_row(file, data_dir):
+    def rows_behind(marks):
+        notes = [mark[0].text for mark in ElementTree.parse(file).iterfind(f"{{*}}{marks}")]
+        return sum(int(re.search(r"n = (\d+)", note)[1]) for note in notes)
+
+    assert rows_behind("path[@class='line']") == len(by_sql("cohort_build", data_dir))
+    assert rows_behind("circle") == len(by_sql("bmi_box_fliers", data_dir))
+    assert rows_behind("path[@class='mark']") == len(by_sql("age_duration_scatter", data_dir))
+
+
 def test_a_second_run_replaces_the_outputs_and_a_resumed_one_mends_them(
     spark, sample_registry, awkward_registry, tmp_path
 ):
@@ -53,9 +66,12 @@ def test_a_second_run_replaces_the_outputs_and_a_resumed_one_mends_them(
     assert files_in(tmp_path / "merged") == untouched
     assert reused.keys() == STATEMENT_OF_OUTPUT.keys()
     for output, statement in STATEMENT_OF_OUTPUT.items():
-        assert_matches_sql(Folder(spark, tmp_path / output).read_table(), statement, awkward_registry)
+        assert_matches_sql(
+            Folder(spark, tmp_path / output).read_table(), statement, awkward_registry
+        )
     assert "Total Cohort (N = " in (tmp_path / "clinical_summary.md").read_text(encoding="utf-8")
     assert (tmp_path / "notes.txt").exists()
+    assert_figure_shows_every_row(tmp_path / "figures.svg", awkward_registry)
 
 
 def test_outputs_of_other_inputs_or_settings_are_not_reused(spark, tmp_path):
@@ -65,9 +81,13 @@ def test_outputs_of_other_inputs_or_settings_are_not_reused(spark, tmp_path):
         return resume(spark, data_dir, out, config, stop_after="latest")["latest"]
 
     assert [reuses_latest(), reuses_latest(make_config())] == [False, True]
-    add_file(data_dir, "procedures", [("PRC_900000", "PAT_9000", "HOSP_01", "2025-01-01", 10, 90.0)])
+    add_file(
+        data_dir, "procedures", [("PRC_900000", "PAT_9000", "HOSP_01", "2025-01-01", 10, 90.0)]
+    )
     assert [reuses_latest(), reuses_latest()] == [False, True]
-    assert_matches_sql(Folder(spark, out / "latest").read_table(), STATEMENT_OF_OUTPUT["latest"], data_dir)
+    assert_matches_sql(
+        Folder(spark, out / "latest").read_table(), STATEMENT_OF_OUTPUT["latest"], data_dir
+    )
     assert not reuses_latest(make_config(iqr_factor=2))
 
 
@@ -88,7 +108,8 @@ def test_the_report_as_people_read_it(spark, tmp_path):
         readmissions=[("PRC_100001", "2025-01-15", "T84.0")],
     )
     cohort_report_table(spark, data_dir, out_dir=tmp_path / "out")
-    assert (tmp_path / "out" / "clinical_summary.md").read_text(encoding="utf-8").splitlines()[4:] == [
+    report = (tmp_path / "out" / "clinical_summary.md").read_text(encoding="utf-8")
+    assert report.splitlines()[4:] == [
         "| Variable | Hip (N = 1) | Knee (N = 15) | Total Cohort (N = 16) |",
         "| :--- | :---: | :---: | :---: |",
         "| **Cohort Distribution, N (%)** | 1 (6.2%) | 15 (93.8%) | 16 (100.0%) |",

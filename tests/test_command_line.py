@@ -49,7 +49,9 @@ def test_mistakes_are_reported_before_any_work(arguments, capsys):
 
 def test_demo_tables_fit_together_and_depend_only_on_the_seed(spark):
     procedures = demo_procedures(spark, 1000)
-    returns = demo_readmissions(spark, 1000).join(procedures, F.col("case_ref_id") == F.col("raw_proc_id"))
+    returns = demo_readmissions(spark, 1000).join(
+        procedures, F.col("case_ref_id") == F.col("raw_proc_id")
+    )
     assert_same_rows(returns.groupBy(F.datediff("re_dt", "surg_dt")).count(), [(14, 900)])
     patients = demo_patients(procedures)
     assert_same_rows(patients.select("pt_ref_id"), procedures.select("raw_pt_id").distinct())

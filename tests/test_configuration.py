@@ -40,7 +40,9 @@ def test_faulty_settings_are_refused(changes, message):
 
 @pytest.mark.parametrize("job", [standardize_procedures, stream_latest_procedure])
 def test_a_missing_source_column_stops_the_job(spark, tmp_path, job):
-    table(spark, "raw_proc_id string", ["a"]).write.parquet(str(tmp_path / "raw_procedures.parquet"))
+    table(spark, "raw_proc_id string", ["a"]).write.parquet(
+        str(tmp_path / "raw_procedures.parquet")
+    )
     with pytest.raises(ValueError, match="raw_procedures lacks the columns"):
         job(spark, tmp_path)
 
@@ -64,8 +66,20 @@ def test_labels_rules_window_and_overrides_come_from_the_configuration(spark, tm
 
 def test_a_merge_plan_runs_in_order_of_priority(spark, awkward_registry, tmp_path):
     steps = [
-        {"priority": 9, "name": "last", "source": "readmissions", "key": "procedure_id", "how": "anti"},
-        {"priority": 2, "name": "first", "source": "procedures", "key": "patient_id", "how": "full"},
+        {
+            "priority": 9,
+            "name": "last",
+            "source": "readmissions",
+            "key": "procedure_id",
+            "how": "anti",
+        },
+        {
+            "priority": 2,
+            "name": "first",
+            "source": "procedures",
+            "key": "patient_id",
+            "how": "full",
+        },
     ]
     config = make_config(merge_plans={"own": {"start": "patients", "steps": steps}})
     first, last = sorted(merge_plan_run(spark, awkward_registry, config, tmp_path, "own").collect())

@@ -16,8 +16,11 @@ VISITS = "id string, patient string, day string"
     "prefer_dated, expected", [(False, ("p", "c", None)), (True, ("p", "b", date(2025, 2, 1)))]
 )
 def test_an_undated_row_wins_unless_dated_ones_are_preferred(spark, prefer_dated, expected):
-    rows = table(spark, VISITS, [("a", "p", "2025-01-01"), ("b", "p", "2025-02-01"), ("c", "p", "?")])
-    assert rows_of(latest_per_key(rows, ["patient"], "day", prefer_dated=prefer_dated)) == [expected]
+    rows = table(
+        spark, VISITS, [("a", "p", "2025-01-01"), ("b", "p", "2025-02-01"), ("c", "p", "?")]
+    )
+    latest = latest_per_key(rows, ["patient"], "day", prefer_dated=prefer_dated)
+    assert rows_of(latest) == [expected]
 
 
 def test_dates_may_be_timestamps_or_text_in_another_format(spark):

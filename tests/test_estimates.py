@@ -83,12 +83,13 @@ def test_sketches_beyond_the_size_that_they_hold_exactly(spark):
     left, right = spark.range(0, 900_000), spark.range(600_000, 1_100_000)
     [overlap] = rows_of(estimate_overlap(left, right, "id"))
     assert overlap == pytest.approx((900_000, 500_000, 900_000, 500_000, 300_000), rel=0.02)
-    for row in estimate_distinct(left.selectExpr("id div 2 AS id", "id % 2 AS g"), "id", "g").collect():
+    in_both_groups = left.selectExpr("id div 2 AS id", "id % 2 AS g")
+    for row in estimate_distinct(in_both_groups, "id", "g").collect():
         assert row.distinct_values == pytest.approx(450_000, rel=0.03)
 
 
 def test_empty_tables(spark, empty_registry):
-    assert rows_of(approx_duration_fences(spark, empty_registry)) == [(0, None, None, None, None, 0)]
+    assert rows_of(approx_duration_fences(spark, empty_registry)) == [(0, *[None] * 4, 0)]
     assert rows_of(approx_cohort_quantiles(spark, empty_registry)) == []
     assert rows_of(approx_distinct_patients(spark, empty_registry)) == [("registry", None, 0, 0)]
     assert rows_of(approx_key_overlap(spark, empty_registry).drop("link")) == [(0,) * 5] * 2

@@ -79,7 +79,9 @@ def test_other_field_types_are_refused():
 
 
 def test_every_short_mix_of_tricky_characters_survives_csv(spark, tmp_path):
-    mixes = ["".join(mix) for length in range(5) for mix in product(TRICKY_CHARACTERS, repeat=length)]
+    mixes = [
+        "".join(mix) for length in range(5) for mix in product(TRICKY_CHARACTERS, repeat=length)
+    ]
     records = [(text, text, text) for text in [*mixes, *ODD_TEXTS]]
     rows = table(spark, "first string, middle string, last string", records)
     assert_same_rows(write_csv(rows, Folder(spark, tmp_path / "rows")), records)

@@ -43,7 +43,8 @@ def test_rounding_works_on_the_scaled_double(spark):
 
 def test_numbers_that_are_not_finite_become_null(spark):
     values = [math.nan, math.inf, -math.inf, None, 999.0, -1e308]
-    assert evaluate(spark, finite_or_null(F.col("x")), "x double", values) == [None] * 4 + values[4:]
+    finite = evaluate(spark, finite_or_null(F.col("x")), "x double", values)
+    assert finite == [None, None, None, None, 999.0, -1e308]
 
 
 def test_bands_include_their_lower_edge_and_round_down(spark):
@@ -58,8 +59,13 @@ def test_clamping_keeps_null(spark):
 
 
 def test_age(spark):
-    rows = [(date(2025, 1, 1), date(1960, 7, 1)), (date(2020, 1, 1), date(2021, 1, 1)), (None, None)]
-    assert evaluate(spark, age_at(F.col("a"), F.col("b")), "a date, b date", rows) == [64.5, -1, None]
+    rows = [
+        (date(2025, 1, 1), date(1960, 7, 1)),
+        (date(2020, 1, 1), date(2021, 1, 1)),
+        (None, None),
+    ]
+    ages = evaluate(spark, age_at(F.col("a"), F.col("b")), "a date, b date", rows)
+    assert ages == [64.5, -1, None]
 
 
 def test_bmi_is_null_rather_than_infinite(spark):
@@ -112,7 +118,9 @@ def test_formatted_numbers_round_half_to_even(spark):
 def test_draws_have_their_distribution_whatever_the_partitioning(spark):
     def draws(partitions):
         rows = spark.range(0, 20_000, numPartitions=partitions)
-        return rows.select(uniform_draw(F.col("id")).alias("u"), normal_draw(F.col("id")).alias("z"))
+        return rows.select(
+            uniform_draw(F.col("id")).alias("u"), normal_draw(F.col("id")).alias("z")
+        )
 
     assert rows_of(draws(1)) == rows_of(draws(7))
     moments = draws(4).agg(F.avg("u"), F.var_pop("u"), F.avg("z"), F.var_pop("z"), F.corr("u", "z"))

@@ -26,7 +26,9 @@ def test_sentinels_and_nulls_take_the_median_of_their_stratum(spark, clean, at_b
     [("quarantine", 95.0, "global"), ("clean", 35.0, "global"), (None, None, "none")],
 )
 def test_unknown_strata_fall_back_and_other_values_stay(spark, clean, fallback, value, origin):
-    quarantine = table(spark, SCHEMA, [("ELBOW", 999.0), (None, None), ("HIP", 90.0), ("HIP", 100.0)])
+    quarantine = table(
+        spark, SCHEMA, [("ELBOW", 999.0), (None, None), ("HIP", 90.0), ("HIP", 100.0)]
+    )
     imputed = impute_from_clean(
         quarantine, clean, ["bmi"], "joint", fallback=fallback, with_origin=True
     )

@@ -70,7 +70,9 @@ def test_hospitals_are_compared_with_their_expected_readmissions(spark, awkward_
     for hospital, own in patients.groupby("hospital_id"):
         observed, predicted = int(own["readmit_90day"].sum()), float(own["risk"].sum())
         ratio = observed / predicted
-        expected.append((hospital, len(own), observed, predicted, ratio, ratio * 100 * outcomes.mean()))
+        expected.append(
+            (hospital, len(own), observed, predicted, ratio, ratio * 100 * outcomes.mean())
+        )
     assert_same_rows(hospital_risk_adjusted_readmissions(spark, awkward_registry), expected)
 
 
@@ -91,12 +93,14 @@ def test_the_funnel_signals_only_gaps_that_are_large_for_the_hospital(spark, sam
 def test_scores_are_learned_from_earlier_patients_and_predict_later_ones(spark, sample_registry):
     patients, design, outcomes = patients_of(sample_registry)
     is_later = (patients["procedure_date"] >= date(2025, 1, 1)).to_numpy()
-    expected = risks(design[is_later], dense_logistic_fit(design[~is_later], outcomes[~is_later])[0])
+    expected = risks(
+        design[is_later], dense_logistic_fit(design[~is_later], outcomes[~is_later])[0]
+    )
     scores = readmission_risk_scores(spark, sample_registry)
     later_ids = patients["patient_id"][is_later]
     assert_same_rows(scores, zip(later_ids, outcomes[is_later].tolist(), expected.tolist()))
-    held_out = scores.toPandas()
-    assert area_under_curve(held_out["risk"].to_numpy(), held_out["readmit_90day"].to_numpy()) > 0.55
+    held_out = np.array(rows_of(scores.select("risk", "readmit_90day")))
+    assert area_under_curve(*held_out.T) > 0.55
 
 
 def test_model_jobs_on_an_empty_registry(spark, empty_registry):
@@ -118,23 +122,30 @@ def test_only_a_penalty_rescues_data_without_a_unique_finite_fit(spark, case):
 
 def test_one_outcome_gives_no_risks_at_all(spark, tmp_path):
     rows = table(spark, POINTS, [(1.0, 0.0, 0), (2.0, 1.0, 0), (None, 1.0, 1)])
-    fit_logistic(rows, ["x", "flag"], "y", rescue_penalty=1.0).save(Folder(spark, tmp_path / "model"))
+    fit_logistic(rows, ["x", "flag"], "y", rescue_penalty=1.0).save(
+        Folder(spark, tmp_path / "model")
+    )
     model = LogisticModel.load(Folder(spark, tmp_path / "model"))
     assert (model.n, model.is_fitted) == (2, False)
     assert rows_of(rows.select(model.probability())) == [(None,)] * 3
 
 
 def test_a_fit_is_found_close_to_separation(spark):
-    points = [(float(x), float(x % 3 == 0), int(x > 20) ^ (x in (18, 19, 21, 22))) for x in range(40)]
+    points = [
+        (float(x), float(x % 3 == 0), int(x > 20) ^ (x in (18, 19, 21, 22))) for x in range(40)
+    ]
     values = np.array(points)
-    weights, errors = dense_logistic_fit(np.column_stack([np.ones(40), values[:, :2]]), values[:, 2])
+    weights, errors = dense_logistic_fit(
+        np.column_stack([np.ones(40), values[:, :2]]), values[:, 2]
+    )
     model = fit_logistic(table(spark, POINTS, points), ["x", "flag"], "y")
     assert (model.coefficients, model.std_errors) == (pytest.approx(weights), pytest.approx(errors))
 
 
 def test_lines_need_two_different_values(spark):
     points = [("line", 1.0, 3.0), ("line", 2.0, 5.0), ("line", None, 9.0), ("one point", 1.0, 1.0)]
-    points += [("upright", 0.1, float(y)) for y in range(7)] + [("flat", float(x), 0.1) for x in range(7)]
+    points += [("upright", 0.1, float(y)) for y in range(7)]
+    points += [("flat", float(x), 0.1) for x in range(7)]
     assert_same_rows(
         fit_line(table(spark, "g string, x double, y double", points), "x", "y", ["g"]),
         [("line", 2, 1.0, 2.0, 1.0), ("one point", 1, None, None, None),

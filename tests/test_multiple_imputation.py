@@ -16,7 +16,11 @@ def truth():
     dice = np.random.default_rng(5)
     x = dice.normal(60, 10, 4000)
     slope = np.where(np.arange(4000) % 2 == 0, 0.5, -0.5)
-    return {"x": x, "y": 30 + slope * (x - 60) + dice.normal(0, 2, 4000), "z": x + dice.normal(0, 5, 4000)}
+    return {
+        "x": x,
+        "y": 30 + slope * (x - 60) + dice.normal(0, 2, 4000),
+        "z": x + dice.normal(0, 5, 4000),
+    }
 
 
 @pytest.fixture(scope="module")

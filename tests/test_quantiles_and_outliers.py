@@ -71,8 +71,12 @@ def test_quantiles_agree_with_sorting_when_groups_span_many_slices(spark, at_bot
 
 def test_a_group_without_values_stays_and_carries_its_other_figures(spark, at_both_sizes):
     rows = grouped(spark, {"a": [1.0, 1.0, 4.0, None], "b": [None]})
-    distribution = Distribution.of(rows, "x", ["g"], also={"rows": F.count("*"), "mean": F.avg("x")})
-    assert_same_rows(distribution.summarize(m=median()), [("a", 3, 1.0, 4, 2.0), ("b", 0, None, 1, None)])
+    distribution = Distribution.of(
+        rows, "x", ["g"], also={"rows": F.count("*"), "mean": F.avg("x")}
+    )
+    assert_same_rows(
+        distribution.summarize(m=median()), [("a", 3, 1.0, 4, 2.0), ("b", 0, None, 1, None)]
+    )
 
 
 def test_a_quantile_outside_zero_to_one_is_refused(spark):
@@ -119,7 +123,9 @@ def test_trimming_has_no_limit_on_passes(spark):
     values = [1.5**power for power in range(1500)]
     expected = trimmed_by_hand(values)
     assert expected[0] > 15
-    assert_same_rows(trim_until_stable(grouped(spark, {"a": values}), "x", ["g"]), [("a", *expected)])
+    assert_same_rows(
+        trim_until_stable(grouped(spark, {"a": values}), "x", ["g"]), [("a", *expected)]
+    )
 
 
 def test_a_box_plot_interpolates_and_keeps_whiskers_outside_the_box(spark, at_both_sizes):

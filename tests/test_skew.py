@@ -80,7 +80,7 @@ def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark):
 @pytest.mark.parametrize("hot", ["1001", "lone", None])
 def test_salted_lookups_are_exact_and_balanced(spark, hot):
     rows = skewed(spark, "k", hot)
-    others = skewed(spark, "k", None, offset=ROWS // 3).select("k").union(rows.where("k = '1001'")[["k"]])
+    others = skewed(spark, "k", None, offset=ROWS // 3).union(rows.where("k = '1001'"))
     lookup = others.groupBy("k").count()
     for actual, how in [
         (attach(rows, lookup, ["k"], salt=True), "left"),

@@ -32,7 +32,9 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 
 def test_copies_lie_in_the_shared_folder_and_temporary_ones_go_away(spark):
-    assert all(shared_folder(spark).path in file for file in materialize(spark.range(3)).inputFiles())
+    assert all(
+        shared_folder(spark).path in file for file in materialize(spark.range(3)).inputFiles()
+    )
     with temporary_copy(spark.range(3), spark) as copy:
         files = [Path(file.removeprefix("file:")) for file in copy.inputFiles()]
         assert copy.count() == 3 and all(file.exists() for file in files)
@@ -81,7 +83,9 @@ def test_a_failed_update_leaves_the_table_readable_and_can_be_repeated(spark, tm
     with pytest.raises(FileNotFoundError):
         stored.read()
     stored.update(0, table(spark, SCHEMA, [("a", 1)]))
-    failing = spark.range(1).select(F.lit("a").alias("k"), F.raise_error("lost").cast("int").alias("v"))
+    failing = spark.range(1).select(
+        F.lit("a").alias("k"), F.raise_error("lost").cast("int").alias("v")
+    )
     with pytest.raises(PySparkException):
         stored.update(1, failing)
     assert_same_rows(stored.read(), [("a", 1)])

@@ -48,7 +48,9 @@ def test_a_stream_survives_stops_before_and_after_a_batch_is_stored(spark, tmp_p
 def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path):
     (tmp_path / "raw_procedures.parquet").mkdir()
     assert stream_latest_procedure(spark, tmp_path, out_dir=tmp_path / "out").count() == 0
-    add_file(tmp_path, "procedures", [("PRC_000001", "PAT_0001", "HOSP_01", "2025-01-01", 10, 90.0)])
+    add_file(
+        tmp_path, "procedures", [("PRC_000001", "PAT_0001", "HOSP_01", "2025-01-01", 10, 90.0)]
+    )
     for _ in range(2):
         assert stream_latest_procedure(spark, tmp_path, out_dir=tmp_path / "out").count() == 1
 
