@@ -92,6 +92,12 @@ class KeyedTable:
         """The keys that updates after this version replaced or cleared, possibly repeated."""
         return self._changes_after(version).select(self.key)
 
+    def obsolete_folders(self, keep_from: int) -> list[Folder]:
+        """The folders that no version from ``keep_from`` on needs, and which may be expired."""
+        snapshot, _ = self._state(keep_from)
+        oldest_needed = snapshot.version if snapshot else 0
+        return [part.folder for part in self._parts() if part.version < oldest_needed]
+
     def _changes_after(self, version: int) -> DataFrame:
         later = [part for part in self._parts() if part.version > version and not part.is_snapshot]
         changes = [part for part in later if part.folder.has_table()]

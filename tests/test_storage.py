@@ -77,6 +77,11 @@ def test_updates_replace_all_rows_of_their_keys(spark, tmp_path, changes_per_sna
     assert_same_rows(stored.keys_changed_after(1).distinct(), [(None,), ("b",), ("d",)])
     assert stored.written_after(5).count() == 0
 
+    obsolete = [folder.path for folder in stored.obsolete_folders(keep_from=4)]
+    assert bool(obsolete) == (changes_per_snapshot < 16)
+    needed = stored.read(4).inputFiles() + stored.read(5).inputFiles()
+    assert not any(path in file for path in obsolete for file in needed)
+
 
 def test_a_failed_update_leaves_the_table_readable_and_can_be_repeated(spark, tmp_path):
     stored = KeyedTable(Folder(spark, tmp_path), "k")
