@@ -13,15 +13,14 @@ that shuffles, a hot key is split in one of two ways:
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.operators.skew import NO_LANE, copy_into_lanes, deal_into_lanes, hot_keys, is_small
 
-_OTHER_SIDE = {"left": "right", "right": "left"}
-
 
 def hash_name(keys: Sequence[str]) -> str:
     """The name of the column that ``with_key_hash`` adds."""
@@ -46,35 +45,50 @@ def balanced_join(
 
     Without ``salt``, hot keys on the left are left to adaptive execution where it can split them.
     """
-    keys = {"left": left_key, "right": right_key}
-    sides = {"left": with_key_hash(left, [left_key]), "right": with_key_hash(right, [right_key])}
-    helpers = [hash_name([left_key]), hash_name([right_key])]
-    conditions = [F.col(helpers[0]) == F.col(helpers[1]), F.col(left_key) == F.col(right_key)]
-    kept_whole = [side for side in sides if how in (side, "full")]
-    is_broadcast = any(is_small(rows) for side, rows in sides.items() if side not in kept_whole)
-    if is_broadcast:
-        return sides["left"].join(sides["right"], conditions, how).drop(*helpers)
-
-    salted = ("left", "right") if salt or "right" in kept_whole else ("right",)
-    hot = {
-        side: hot_keys(sides[side], F.col(keys[side]))
-        for side in salted
-        if not is_small(sides[side])
-    }
+    sides = [
+        _Side(with_key_hash(left, [left_key]), left_key, is_kept_whole=how in ("left", "full")),
+        _Side(with_key_hash(right, [right_key]), right_key, is_kept_whole=how in ("right", "full")),
+    ]
+    conditions = [
+        F.col(hash_name([left_key])) == F.col(hash_name([right_key])),
+        F.col(left_key) == F.col(right_key),
+    ]
     is_wanted = F.lit(True)
-    for side, values in hot.items():
-        if not values and side not in kept_whole:
-            continue
-        other, lane, copy = _OTHER_SIDE[side], f"_{side}_lane", f"_{side}_lane_copy"
-        # Null keys match nothing, but where they are kept they would crowd one task just the same.
-        is_crowded = F.isnull(keys[side]) | F.col(keys[side]).isin(values)
-        sides[side] = deal_into_lanes(sides[side], is_crowded, lane)
-        sides[other] = copy_into_lanes(sides[other], F.col(keys[other]).isin(values), copy)
-        conditions.append(F.col(lane) == F.col(copy))
-        helpers += [lane, copy]
-        # A hot key is known to have rows, so a copy that met none has partners in another lane.
-        is_wanted &= F.isnotnull(lane) | (F.col(copy) == NO_LANE)
-    return sides["left"].join(sides["right"], conditions, how).where(is_wanted).drop(*helpers)
+    is_broadcast = any(is_small(side.rows) for side in sides if not side.is_kept_whole)
+    if not is_broadcast:
+        salts_left = salt or sides[1].is_kept_whole
+        large = [side for side in (sides if salts_left else sides[1:]) if not is_small(side.rows)]
+        for side, hot in [(side, hot_keys(side.rows, F.col(side.key))) for side in large]:
+            [other] = [candidate for candidate in sides if candidate is not side]
+            if not side.is_kept_whole:
+                wanted_keys = other.rows.select(F.col(other.key).alias(side.key))
+                side.rows = narrow_to(side.rows, wanted_keys, side.key)
+            if hot or side.is_kept_whole:
+                same_lane, is_no_spare_copy = _salt(side, other, hot)
+                conditions.append(same_lane)
+                is_wanted &= is_no_spare_copy
+    joined = sides[0].rows.join(sides[1].rows, conditions, how).where(is_wanted)
+    return joined.select(*left.columns, *right.columns)
+
+
+@dataclass(eq=False)
+class _Side:
+    rows: DataFrame
+    key: str
+    is_kept_whole: bool
+
+
+def _salt(side: _Side, other: _Side, hot: list) -> tuple[Column, Column]:
+    """Deal one side's hot rows into lanes, and copy their partners into every lane.
+
+    Gives a further join condition, and a filter for after the join. A hot key is known to have
+    rows, so a copy that met none is spare rather than unmatched.
+    """
+    lane, copy = f"_lane_of_{side.key}", f"_copy_for_{side.key}"
+    # Null keys match nothing, but where they are kept they would crowd one task just the same.
+    side.rows = deal_into_lanes(side.rows, F.isnull(side.key) | F.col(side.key).isin(hot), lane)
+    other.rows = copy_into_lanes(other.rows, F.col(other.key).isin(hot), copy)
+    return F.col(lane) == F.col(copy), F.isnotnull(lane) | (F.col(copy) == NO_LANE)
 
 
 def attach(

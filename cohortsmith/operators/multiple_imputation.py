@@ -12,6 +12,7 @@ once; the sweeps touch only the incomplete rows, for all chains and strata at on
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
@@ -26,8 +27,6 @@ from cohortsmith.operators.columns import unfold
 from cohortsmith.operators.least_squares import symmetric_matrix
 from cohortsmith.storage import materialize
 
-UNLIMITED = (-math.inf, math.inf)
-
 
 class _ProductSums(NamedTuple):
     stratum: str
@@ -42,8 +41,8 @@ class ChainedImputation:
 
     Every listed stratum has models of its own, and rows of other strata are left out.
     ``covariates`` are complete numeric columns that help to predict. Draws are a function of the
-    ``subject`` column and the seed, so they do not depend on partitioning or on task retries, and
-    they are kept within ``limits``.
+    ``subject`` column and the seed, so they do not depend on partitioning or on task retries.
+    ``limits`` bound the draws, and also the pull that an absurd observed value has on a model.
     """
 
     measures: Sequence[str]
@@ -135,11 +134,14 @@ class ChainedImputation:
             F.try_divide(added, within + added).alias("missing_information"),
         )
 
-    @property
+    @cached_property
     def _terms(self) -> list[Column]:
         """The columns of the design. A measure that is never observed counts as a constant."""
-        named = [*self.covariates, *self.measures]
-        return [F.lit(1.0), *[F.coalesce(name, F.lit(0.0)) for name in named]]
+        named = [self._limited(F.col(name), name) for name in (*self.covariates, *self.measures)]
+        return [F.lit(1.0), *[F.coalesce(term, F.lit(0.0)) for term in named]]
+
+    def _limited(self, value: Column, name: str) -> Column:
+        return clamp(value, *self.limits[name]) if name in self.limits else value
 
     def _mean_of(self, measure: str, means: Mapping) -> Column:
         choices = [F.when(F.col(self.stratum) == name, row[measure]) for name, row in means.items()]
@@ -180,7 +182,7 @@ class ChainedImputation:
             model = F.col(f"_model_{measure}")
             draw = sum(model[position] * term for position, term in enumerate([*terms, noise]))
             drawn = drawn.withColumn("_draw", F.when(F.col(f"{measure}_imputed"), draw))
-            within_limits = clamp(F.col("_draw"), *self.limits.get(measure, UNLIMITED))
+            within_limits = self._limited(F.col("_draw"), measure)
             drawn = drawn.withColumn(measure, F.coalesce(within_limits, measure))
         return drawn.select(*rows.columns)
 

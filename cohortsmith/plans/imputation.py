@@ -1,7 +1,5 @@
 """Jobs that fill in missing measures, from plain medians to multiple imputation."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +26,8 @@ from cohortsmith.plans.stages import (
 )
 from cohortsmith.storage import output_folder
 
+MINUTES_PER_DAY = 1440.0
+
 
 def quarantine_bmi_imputation(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, out_dir: str | None = None
@@ -170,7 +170,7 @@ def multiple_imputation_summary(
         limits={
             AGE: valid_range(config, AGE),
             BMI: valid_range(config, BMI),
-            DURATION: (0.0, math.inf),
+            DURATION: (0.0, MINUTES_PER_DAY),
         },
         chains=chains,
         sweeps=sweeps,

@@ -43,7 +43,7 @@ def stream_validate_quarantine(
     logs = {route: BatchLog(out / route) for route in ("clean", "quarantine")}
 
     def store(version: int, deliveries: DataFrame) -> None:
-        merged = Merge(deliveries, narrow_to(patients, deliveries, "patient_id"), "patient_id").rows
+        merged = Merge(deliveries, patients, "patient_id").rows
         route = F.when(contract.is_valid(), "clean").otherwise("quarantine").alias("route")
         checked = with_age_and_bmi(merged).select(
             "delivery_id", *IDS, "joint_type", AGE, BMI, route

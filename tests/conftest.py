@@ -1,13 +1,16 @@
 """The Spark session and the registries that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from cohortsmith.session import create_session, session_settings
+from cohortsmith.storage import Folder
 from tests.registries import awkward_tables, write_registry
+from tests.support import Interrupted
 
 settings.register_profile(
     "spark",
@@ -50,6 +53,29 @@ def at_both_sizes(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def stopping_at(monkeypatch):
+    """A block in which jobs stop just before, or just after, storing a table under a location."""
+    stops, write_table = {}, Folder.write_table
+
+    def write_or_stop(folder, *args, **kwargs):
+        for location, after_writing in list(stops.items()):
+            if Path(folder.path).is_relative_to(location):
+                if after_writing:
+                    write_table(folder, *args, **kwargs)
+                raise Interrupted
+        return write_table(folder, *args, **kwargs)
+
+    @contextmanager
+    def block(location: Path, after_writing: bool = False):
+        stops[location] = after_writing
+        yield
+        del stops[location]
+
+    monkeypatch.setattr(Folder, "write_table", write_or_stop)
+    return block
+
+
 @pytest.fixture(scope="session")
 def sample_registry() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

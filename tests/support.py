@@ -2,10 +2,9 @@
 
 import io
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from cohortsmith import plain_sql
 from cohortsmith.config import DEFAULT_CONFIG
-from cohortsmith.storage import Folder
 
 Rows = DataFrame | pa.Table | Iterable[tuple]
 
@@ -44,22 +42,6 @@ class Interrupted(Exception):
     """A stop that a test caused."""
 
 
-@contextmanager
-def stopping_at(location: Path, after_writing: bool = False) -> Iterator[None]:
-    """Make a job stop just before, or just after, it stores a table under this location."""
-    write_table = Folder.write_table
-
-    def write_or_stop(folder: Folder, *args, **kwargs) -> DataFrame:
-        if not Path(folder.path).is_relative_to(location):
-            return write_table(folder, *args, **kwargs)
-        if after_writing:
-            write_table(folder, *args, **kwargs)
-        raise Interrupted
-
-    with mock.patch.object(Folder, "write_table", write_or_stop):
-        yield
-
-
 def by_sql(name: str, data_dir: str | Path) -> pa.Table:
     """The result of a plain SQL statement over a registry."""
     with duckdb.connect() as database:

@@ -14,6 +14,7 @@ from cohortsmith.plans.models import (
     readmission_risk_scores,
 )
 from cohortsmith.storage import Folder
+from tests.parallel import side_by_side
 from tests.support import assert_same_rows, by_sql, rows_of, table
 
 POINTS = "x double, flag double, y int"
@@ -111,6 +112,7 @@ def test_model_jobs_on_an_empty_registry(spark, empty_registry):
 
 
 @pytest.mark.parametrize("case", WITHOUT_A_FIT)
+@side_by_side
 def test_only_a_penalty_rescues_data_without_a_unique_finite_fit(spark, case):
     rows = table(spark, POINTS, WITHOUT_A_FIT[case])
     assert not fit_logistic(rows, ["x", "flag"], "y").is_fitted

@@ -89,7 +89,7 @@ def test_the_result_does_not_depend_on_partitioning(with_gaps, completed):
 
 def test_tiny_strata_unobserved_measures_and_limits(spark):
     rows = [(1, "a", 5.0, None, 1.0), (2, "a", None, None, 1.0), (3, "b", 0.0, 1.0, None),
-            (4, "b", 900.0, 1.0, 2.0), (5, "b", None, None, None), (6, "unlisted", 1.0, 1.0, 1.0)]
+            (4, "b", 1e200, 1.0, 2.0), (5, "b", None, None, None), (6, "unlisted", 1.0, 1.0, 1.0)]
     imputation = ChainedImputation(
         ["x", "y", "z"], "g", ["a", "b", "c"], "id", limits={"x": (4.0, 6.0)}, chains=2, sweeps=1
     )

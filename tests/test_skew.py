@@ -12,7 +12,8 @@ from cohortsmith.operators.joins import (
 )
 from cohortsmith.operators.skew import hot_keys, is_small
 from cohortsmith.session import session_settings
-from tests.support import assert_same_rows, plan_of
+from tests.parallel import side_by_side
+from tests.support import assert_same_rows, plan_of, table
 
 ROWS = 48_000
 PARTITIONS = 16
@@ -61,6 +62,7 @@ def test_a_plain_join_does_overload_a_task(spark):
 @pytest.mark.parametrize(
     "left_hot, right_hot", [("1001", None), (None, "1001"), ("1001", "1003"), ("lone", "single")]
 )
+@side_by_side
 def test_salted_joins_are_exact_and_balanced(spark, how, left_hot, right_hot):
     left, right = skewed(spark, "a", left_hot), skewed(spark, "b", right_hot, offset=300)
     joined = balanced_join(left, right, "a", "b", how)
@@ -78,6 +80,7 @@ def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark):
 
 
 @pytest.mark.parametrize("hot", ["1001", "lone", None])
+@side_by_side
 def test_salted_lookups_are_exact_and_balanced(spark, hot):
     rows = skewed(spark, "k", hot)
     others = skewed(spark, "k", None, offset=ROWS // 3).union(rows.where("k = '1001'"))
@@ -118,3 +121,13 @@ def test_a_large_table_is_filtered_by_a_small_batch_without_a_shuffle(spark):
         assert_same_rows(narrowed, batch)
         assert "hashpartitioning" not in plan_of(narrowed)
         assert narrow_to(large, large, "id") is large
+
+
+def test_a_small_side_that_is_kept_whole_filters_a_large_one_with_a_hot_key(spark):
+    batch = table(spark, "a string", ["hot", "1", "absent", None])
+    large = skewed(spark, "b", "hot")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = balanced_join(batch, large, "a", "b", "left")
+        assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+        assert_same_large_rows(joined, batch.join(large, F.col("a") == F.col("b"), "left"))
+        assert largest_task_share(joined) < 0.3

@@ -7,8 +7,9 @@ from cohortsmith.catalog import all_jobs
 from cohortsmith.config import make_config
 from cohortsmith.streaming.deliveries import stream_duration_alerts
 from cohortsmith.streaming.procedures import stream_latest_procedure
+from tests.parallel import side_by_side
 from tests.registries import add_file, awkward_tables, write_registry
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, stopping_at
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 ONE_FILE_PER_BATCH = make_config(streaming={"max_bytes_per_batch": 1})
 # For each job: the sources that it streams, and the table that it writes last in a batch.
@@ -24,7 +25,8 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_stops_before_and_after_a_batch_is_stored(spark, tmp_path, name):
+@side_by_side
+def test_a_stream_survives_stops_before_and_after_storing(spark, tmp_path, stopping_at, name):
     streamed, last_table = STREAMS[name]
     tables, data_dir, out = awkward_tables(seed=4), tmp_path / "data", tmp_path / "out"
     for source in tables.keys() - streamed:

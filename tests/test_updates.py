@@ -12,8 +12,9 @@ from cohortsmith.plans.updates import (
 )
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import Folder
+from tests.parallel import side_by_side
 from tests.registries import add_file, awkward_tables, write_registry
-from tests.support import Interrupted, assert_matches_sql, assert_same_rows, by_sql, stopping_at
+from tests.support import Interrupted, assert_matches_sql, assert_same_rows, by_sql
 
 
 def deliveries_of(registry, *months):
@@ -35,8 +36,9 @@ def test_batches_may_come_again_and_in_any_order(spark, awkward_registry, tmp_pa
 
 
 @pytest.mark.parametrize("unwritten", ["quarantine", "outlier_limits"])
+@side_by_side
 def test_an_interrupted_refresh_stays_unseen_and_is_made_up_by_the_next(
-    spark, awkward_registry, tmp_path, unwritten
+    spark, awkward_registry, tmp_path, stopping_at, unwritten
 ):
     registry = Registry(spark, awkward_registry)
     cohort = StoredCohort(registry, Folder(spark, tmp_path))
