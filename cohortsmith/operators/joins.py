@@ -45,50 +45,56 @@ def balanced_join(
 
     Without ``salt``, hot keys on the left are left to adaptive execution where it can split them.
     """
-    sides = [
-        _Side(with_key_hash(left, [left_key]), left_key, is_kept_whole=how in ("left", "full")),
-        _Side(with_key_hash(right, [right_key]), right_key, is_kept_whole=how in ("right", "full")),
-    ]
+    first = _Side(with_key_hash(left, [left_key]), left_key, how in ("left", "full"))
+    second = _Side(with_key_hash(right, [right_key]), right_key, how in ("right", "full"))
+    large = [side for side in (first, second) if not is_small(side.rows)]
+    can_broadcast = any(side not in large and not side.is_kept_whole for side in (first, second))
+    if can_broadcast:
+        to_salt = []
+    else:
+        to_salt = [side for side in large if side is second or salt or second.is_kept_whole]
+    hot = {side: hot_keys(side.rows, F.col(side.key)) for side in to_salt}
+
     conditions = [
         F.col(hash_name([left_key])) == F.col(hash_name([right_key])),
         F.col(left_key) == F.col(right_key),
     ]
     is_wanted = F.lit(True)
-    is_broadcast = any(is_small(side.rows) for side in sides if not side.is_kept_whole)
-    if not is_broadcast:
-        salts_left = salt or sides[1].is_kept_whole
-        large = [side for side in (sides if salts_left else sides[1:]) if not is_small(side.rows)]
-        for side, hot in [(side, hot_keys(side.rows, F.col(side.key))) for side in large]:
-            [other] = [candidate for candidate in sides if candidate is not side]
-            if not side.is_kept_whole:
-                wanted_keys = other.rows.select(F.col(other.key).alias(side.key))
-                side.rows = narrow_to(side.rows, wanted_keys, side.key)
-            if hot or side.is_kept_whole:
-                same_lane, is_no_spare_copy = _salt(side, other, hot)
-                conditions.append(same_lane)
-                is_wanted &= is_no_spare_copy
-    joined = sides[0].rows.join(sides[1].rows, conditions, how).where(is_wanted)
+    for side in to_salt:
+        other = second if side is first else first
+        if other not in large and not side.is_kept_whole:
+            side.narrow_to(other)
+        if hot[side] or side.is_kept_whole:
+            lane, copy = side.deal(hot[side]), other.copy(hot[side])
+            conditions.append(lane == copy)
+            # A hot key is known to have rows, so a copy that met none is spare, not unmatched.
+            is_wanted &= lane.isNotNull() | (copy == NO_LANE)
+    joined = first.rows.join(second.rows, conditions, how).where(is_wanted)
     return joined.select(*left.columns, *right.columns)
 
 
 @dataclass(eq=False)
 class _Side:
+    """One side of a join, as it is being prepared."""
+
     rows: DataFrame
     key: str
     is_kept_whole: bool
 
+    def narrow_to(self, other: "_Side") -> None:
+        wanted_keys = other.rows.select(F.col(other.key).alias(self.key))
+        self.rows = narrow_to(self.rows, wanted_keys, self.key)
 
-def _salt(side: _Side, other: _Side, hot: list) -> tuple[Column, Column]:
-    """Deal one side's hot rows into lanes, and copy their partners into every lane.
+    def deal(self, hot: list) -> Column:
+        """Null keys match nothing, but where they are kept they crowd a task just the same."""
+        name, is_crowded = f"_lane_of_{self.key}", F.isnull(self.key) | F.col(self.key).isin(hot)
+        self.rows = deal_into_lanes(self.rows, is_crowded, name, by_content=bool(hot))
+        return F.col(name)
 
-    Gives a further join condition, and a filter for after the join. A hot key is known to have
-    rows, so a copy that met none is spare rather than unmatched.
-    """
-    lane, copy = f"_lane_of_{side.key}", f"_copy_for_{side.key}"
-    # Null keys match nothing, but where they are kept they would crowd one task just the same.
-    side.rows = deal_into_lanes(side.rows, F.isnull(side.key) | F.col(side.key).isin(hot), lane)
-    other.rows = copy_into_lanes(other.rows, F.col(other.key).isin(hot), copy)
-    return F.col(lane) == F.col(copy), F.isnotnull(lane) | (F.col(copy) == NO_LANE)
+    def copy(self, hot: list) -> Column:
+        name = f"_copy_of_{self.key}"
+        self.rows = copy_into_lanes(self.rows, F.col(self.key).isin(hot), name)
+        return F.col(name)
 
 
 def attach(
@@ -135,7 +141,7 @@ def _join_lookup(
     own_hash, lookup_hash = F.xxhash64(*keys), F.xxhash64(*aliases.values())
     conditions = [own_hash == lookup_hash, *[F.equal_null(*pair) for pair in aliases.items()]]
     if salt and not is_small(lookup) and not is_small(rows) and (hot := hot_keys(rows, own_hash)):
-        rows = deal_into_lanes(rows, own_hash.isin(hot), "_lane")
+        rows = deal_into_lanes(rows, own_hash.isin(hot), "_lane", by_content=True)
         lookup = copy_into_lanes(lookup, lookup_hash.isin(hot), "_lane_copy")
         conditions.append(F.col("_lane") == F.col("_lane_copy"))
     return rows.join(lookup, conditions, how).drop(*aliases.values(), "_lane", "_lane_copy")

@@ -1,16 +1,22 @@
-"""Estimates from fixed-size sketches: one scan, and almost nothing to shuffle."""
+"""Estimates from fixed-size sketches: one scan, and only sketches to shuffle.
+
+Every scanning task yields a sketch of up to some hundred kilobytes, and a large table has hundreds
+of thousands of tasks. So sketches are merged in two steps, first by bundles of tasks and then
+across bundles, and no task has to read them all.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.columns import union_all
+from cohortsmith.operators.columns import stack_tables
 from cohortsmith.operators.outliers import USUAL_FACTOR, fence_columns, is_outside
 
-# A quantile's rank is off by at most n / RANK_ACCURACY.
-RANK_ACCURACY = 10_000
-# Sketch sizes as powers of two, for standard errors of about 0.8% and 0.4%.
+BUNDLES = 1024
+# Gives a rank error below 0.02% at 99% confidence.
+QUANTILE_SKETCH_SIZE = 16_384
+# Sizes as powers of two, for standard errors of about 0.8% and 0.4%.
 DISTINCT_SKETCH_BITS = 14
 OVERLAP_SKETCH_BITS = 16
 
@@ -19,15 +25,20 @@ def estimate_quantiles(
     rows: DataFrame, column: str, by: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Per group: the exact number ``n`` of values, and for each quantile a value close to it."""
-    estimates = F.percentile_approx(column, list(quantiles.values()), RANK_ACCURACY)
-    sketched = rows.groupBy(*by).agg(F.count(column).alias("n"), estimates.alias("_estimates"))
-    named = [F.col("_estimates")[index].alias(name) for index, name in enumerate(quantiles)]
-    return sketched.select(*by, "n", *named)
+    sketch = F.kll_sketch_agg_double(F.col(column).cast("double"), QUANTILE_SKETCH_SIZE)
+    sketches = _sketch_by_bundle(rows, column, by, sketch).agg(
+        _total_n(), F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    estimates = {
+        name: F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(float(p))))
+        for name, p in quantiles.items()
+    }
+    return sketches.withColumns(estimates).drop("sketch")
 
 
 def estimate_fences(rows: DataFrame, column: str, k: float = USUAL_FACTOR) -> DataFrame:
     """One row: estimated quartiles, the limits they give and the exact ``outlier_rows`` beyond."""
-    estimate = estimate_quantiles(rows, column, [], {"q1": 0.25, "q3": 0.75}).first()
+    [estimate] = estimate_quantiles(rows, column, [], {"q1": 0.25, "q3": 0.75}).collect()
     q1, q3 = (F.lit(estimate[name]).cast("double") for name in ("q1", "q3"))
     bounds = fence_columns(q1, q3, k)
     return rows.agg(
@@ -38,44 +49,38 @@ def estimate_fences(rows: DataFrame, column: str, k: float = USUAL_FACTOR) -> Da
 
 
 def estimate_distinct(rows: DataFrame, column: str, by: str) -> DataFrame:
-    """``row_count`` and the estimated ``distinct_values`` of a column's non-null values.
+    """The exact number ``n`` of a column's non-null values, and the estimated ``distinct_values``.
 
     There is one row per group and always one for the whole table, marked by ``is_total``, which
     is made by merging the sketches of the groups.
     """
-    sketches = (
-        rows.where(F.isnotnull(column))
-        .select(by, _hashed(column).alias("hash"))
-        .groupBy(by)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.hll_sketch_agg("hash", DISTINCT_SKETCH_BITS).alias("sketch"),
-        )
-    )
-    total = sketches.agg(
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-        F.hll_union_agg("sketch").alias("sketch"),
-        F.lit(True).alias("is_total"),
-    )
-    both = sketches.unionByName(total, allowMissingColumns=True).fillna({"is_total": False})
-    estimate = F.least(F.hll_sketch_estimate("sketch"), "row_count")
-    return both.select("is_total", by, "row_count", estimate.alias("distinct_values"))
+    sketch = F.hll_sketch_agg(column, DISTINCT_SKETCH_BITS)
+    merged = [_total_n(), F.hll_union_agg("sketch").alias("sketch")]
+    groups = _sketch_by_bundle(_hashed(rows, column), column, [by], sketch).agg(*merged)
+    bundles = groups.groupBy(F.pmod(F.hash(by), BUNDLES)).agg(*merged)
+    total = bundles.agg(*merged, F.lit(True).alias("is_total"))
+    both = groups.unionByName(total, allowMissingColumns=True).fillna({"is_total": False})
+    estimate = F.least(F.hll_sketch_estimate("sketch"), "n")
+    return both.select("is_total", by, "n", estimate.alias("distinct_values"))
 
 
 def estimate_overlap(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One row: each side's rows with a key, and estimates of its distinct and the shared keys."""
-    keys = union_all(
-        rows.where(F.isnotnull(key)).select(_hashed(key).alias("hash"), F.lit(side).alias("side"))
-        for side, rows in (("left", left), ("right", right))
-    )
-    hashes = {side: F.when(F.col("side") == side, F.col("hash")) for side in ("left", "right")}
-    sketches = keys.agg(
-        *[F.count(own).alias(f"{side}_rows") for side, own in hashes.items()],
-        *[F.theta_sketch_agg(own, OVERLAP_SKETCH_BITS).alias(side) for side, own in hashes.items()],
+    keys = stack_tables("side", {"left": left.select(key), "right": right.select(key)})
+    sketch = F.theta_sketch_agg(key, OVERLAP_SKETCH_BITS)
+    sides = _sketch_by_bundle(_hashed(keys, key), key, ["side"], sketch).agg(
+        _total_n(), F.theta_union_agg("sketch", OVERLAP_SKETCH_BITS).alias("sketch")
     )
+    figures = []
+    for side in ("left", "right"):
+        n, own = (F.when(F.col("side") == side, F.col(name)) for name in ("n", "sketch"))
+        figures += [
+            F.coalesce(F.sum(n), F.lit(0)).alias(f"{side}_rows"),
+            F.theta_union_agg(own, OVERLAP_SKETCH_BITS).alias(side),
+        ]
     left_keys, right_keys = F.theta_sketch_estimate("left"), F.theta_sketch_estimate("right")
     shared_keys = F.theta_sketch_estimate(F.theta_intersection("left", "right"))
-    return sketches.select(
+    return sides.agg(*figures).select(
         "left_rows",
         "right_rows",
         left_keys.alias("left_keys"),
@@ -84,6 +89,19 @@ def estimate_overlap(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _hashed(column: str) -> Column:
-    """Sketches skip empty text, which is a value like any other; a hash of it is not skipped."""
-    return F.xxhash64(column)
+def _sketch_by_bundle(
+    rows: DataFrame, column: str, by: Sequence[str], sketch: Column
+) -> GroupedData:
+    """``n`` and a ``sketch`` per group and bundle of tasks, grouped again for the final merge."""
+    bundled = rows.select(*by, column, (F.spark_partition_id() % BUNDLES).alias("_bundle"))
+    parts = bundled.groupBy(*by, "_bundle").agg(F.count(column).alias("n"), sketch.alias("sketch"))
+    return parts.groupBy(*by)
+
+
+def _total_n() -> Column:
+    return F.coalesce(F.sum("n"), F.lit(0)).alias("n")
+
+
+def _hashed(rows: DataFrame, column: str) -> DataFrame:
+    """The non-null values as hashes: sketches would skip empty text, which is a value too."""
+    return rows.where(F.isnotnull(column)).withColumn(column, F.xxhash64(column))

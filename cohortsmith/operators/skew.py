@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 SMALL_TASK_BYTES = 512 * 1024
+# Lanes fall on partitions by hash, so it takes many of them to load a few partitions evenly.
+MIN_LANES = 256
 NO_LANE = -1
 
 
@@ -39,20 +41,22 @@ def hot_keys(rows: DataFrame, key: Column) -> list:
     They are found in a sample of the key column. At most two per partition can be that frequent,
     which bounds the list. A key that is missed or wrongly listed only costs time.
     """
-    most = 2 * _lane_count(rows.sparkSession)
+    most = 2 * _shuffle_partitions(rows.sparkSession)
     sample = rows.select(key.alias("key")).where(F.isnotnull("key")).sample(SAMPLE_FRACTION, seed=0)
-    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
-    threshold = max(largest.pop(None, 0) / most, MIN_SAMPLED_ROWS)
-    return [value for value, count in largest.items() if count >= threshold]
+    counts = sample.groupBy("key").count()
+    threshold = counts.agg(F.greatest(F.sum("count") / most, F.lit(MIN_SAMPLED_ROWS))).scalar()
+    return [row.key for row in counts.where(F.col("count") >= threshold).collect()]
 
 
-def deal_into_lanes(rows: DataFrame, is_hot: Column, name: str) -> DataFrame:
-    """Add a salt: hot rows get the lane of their input partition, and the others ``NO_LANE``.
+def deal_into_lanes(rows: DataFrame, is_hot: Column, name: str, by_content: bool) -> DataFrame:
+    """Add a salt: hot rows get one of many lanes, and the others ``NO_LANE``.
 
-    That spreads even identical rows, and unlike a random salt it comes out the same when a task
-    is run again and meets its rows in another order.
+    The lane is a hash of the row's input partition, which spreads even identical rows. Unlike a
+    random salt, it comes out the same when a task is run again and meets its rows in another order.
+    Hashing the content too spreads rows more evenly, but keeps Spark from skipping any column.
     """
-    lane = F.spark_partition_id() % _lane_count(rows.sparkSession)
+    content = [column for column, kind in rows.dtypes if by_content and "map<" not in kind]
+    lane = F.pmod(F.hash(F.spark_partition_id(), *content), _lane_count(rows.sparkSession))
     return rows.withColumn(name, F.when(is_hot, lane).otherwise(NO_LANE))
 
 
@@ -68,4 +72,8 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def _lane_count(spark: SparkSession) -> int:
+    return max(_shuffle_partitions(spark), MIN_LANES)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,6 +17,7 @@ from cohortsmith.plans.imputation import impute_quarantine
 from cohortsmith.plans.outliers import outlier_list
 from cohortsmith.plans.stages import (
     Cohort,
+    derive_measures,
     joint_types,
     keep_latest,
     merge_sources,
@@ -74,7 +75,7 @@ class CohortBuild:
         """How to make each output. The outputs of a phase need only those of earlier phases."""
         registry, config, read = self.registry, self.registry.config, self.read
         merges = once(lambda: merge_sources(read("latest"), registry))
-        cohort = once(lambda: Cohort.of_merged(read("merged"), config).flagged())
+        cohort = once(self._flagged_cohort)
         box_plot = once(lambda: reports.bmi_box_plot(read("clean")))
         return [
             {"latest": lambda: keep_latest(read_procedures(registry))},
@@ -85,7 +86,7 @@ class CohortBuild:
                 "audit_counts": lambda: audit_counts(
                     registry.raw("procedures"), read("latest"), cohort()
                 ),
-                "outliers": lambda: outlier_list(cohort()),
+                "outliers": lambda: outlier_list(read("merged"), cohort().fences),
                 "summary": lambda: reports.summary_by_joint(read("clean")),
                 "box_stats": lambda: box_plot().boxes(),
                 "box_fliers": lambda: box_plot().fliers(),
@@ -95,6 +96,10 @@ class CohortBuild:
             {"report_table": lambda: reports.report_table(read("summary"), self._joints)},
         ]
 
+    def _flagged_cohort(self) -> Cohort:
+        config = self.registry.config
+        return Cohort.of_features(derive_measures(self.read("merged"), config), config).flagged()
+
     def _store(self, name: str, make: Callable[[], DataFrame], stamp: str) -> bool:
         table = self.folder / name
         is_reused = self.resume and table.has_intact_table(stamp)

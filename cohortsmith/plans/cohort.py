@@ -9,14 +9,17 @@ from cohortsmith.config import DEFAULT_CONFIG, Config
 from cohortsmith.operators.columns import preview
 from cohortsmith.operators.deduplicate import removal_counts
 from cohortsmith.operators.merge import ledger
+from cohortsmith.operators.outliers import flag_outliers
 from cohortsmith.operators.values import apply_cell_overrides, label_from_table
 from cohortsmith.plans.stages import (
     AGE,
     BMI,
     DURATION,
     DURATION_FLAG,
+    IS_VALID,
     Cohort,
     cohort_merges,
+    feature_rows,
     keep_latest,
     merge_sources,
     read_procedures,
@@ -93,7 +96,8 @@ def cohort_features(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The merged rows with age, BMI, the readmission flag and the duration outlier flag."""
-    return Cohort.read(spark, data_dir, config).stored().flagged().features
+    features = materialize(feature_rows(Registry(spark, data_dir, config)))
+    return flag_outliers(features, DURATION, k=config.iqr_factor)
 
 
 def feature_preview(
@@ -123,7 +127,7 @@ def apply_manual_overrides(
     registry = Registry(spark, data_dir, config)
     editable = [BMI, AGE, DURATION]
     corrected = apply_cell_overrides(
-        Cohort.of(registry).features,
+        feature_rows(registry),
         registry.read("manual_overrides"),
         key="procedure_id",
         columns=editable,
@@ -156,15 +160,15 @@ def cohort_audit_counts(
     registry = Registry(spark, data_dir, config)
     procedures = registry.read("procedures")
     one_per_patient = procedures.select("patient_id").distinct()
-    return audit_counts(procedures, one_per_patient, Cohort.of(registry).slim().stored().flagged())
+    return audit_counts(procedures, one_per_patient, Cohort.of(registry).stored(IS_VALID).flagged())
 
 
 def audit_counts(procedures: DataFrame, latest: DataFrame, cohort: Cohort) -> DataFrame:
     """The row counts of each stage, given the stages' tables and a flagged cohort."""
-    counts = cohort.checked.agg(
+    counts = cohort.rows.agg(
         F.count("*").alias("merged_rows"),
         F.count_if(DURATION_FLAG).alias("outlier_rows"),
-        F.count_if(cohort.config.cohort_contract.is_valid()).alias("valid_rows"),
+        F.count_if(IS_VALID).alias("valid_rows"),
     )
     procedure_rows, latest_rows = (rows.agg(F.count("*")).scalar() for rows in (procedures, latest))
     return counts.select(

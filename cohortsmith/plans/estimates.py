@@ -40,7 +40,7 @@ def approx_distinct_patients(
     return estimate_distinct(procedures, "patient_id", by="hospital_id").select(
         F.when(F.col("is_total"), "registry").otherwise("hospital").alias("level"),
         "hospital_id",
-        "row_count",
+        F.col("n").alias("row_count"),
         F.col("distinct_values").alias("patients"),
     )
 

@@ -17,6 +17,7 @@ from cohortsmith.plans.stages import (
     BMI,
     DURATION,
     IDS,
+    IS_VALID,
     MEASURES,
     READMITTED,
     Cohort,
@@ -63,7 +64,7 @@ def impute_by_hospital(
 
     A hospital without clean values falls back on the median of the whole clean cohort.
     """
-    cohort = Cohort.read(spark, data_dir, config).slim().stored()
+    cohort = Cohort.read(spark, data_dir, config).stored(*IDS, BMI, DURATION)
     imputed = impute_from_clean(
         cohort.quarantine,
         cohort.clean,
@@ -84,17 +85,16 @@ def repaired_cohort(
 
     Stores the tables ``repaired`` and ``quarantine``, which holds the rows that still fail.
     """
-    repaired, failing = repair(Cohort.read(spark, data_dir, config).slim().stored())
+    repaired, failing = repair(_stored_for_repair(Cohort.read(spark, data_dir, config)))
     out = output_folder(spark, out_dir, "repaired_cohort")
     return out.write_tables(repaired=repaired, quarantine=failing.drop("recovered"))["repaired"]
 
 
 def repair(cohort: Cohort) -> Split:
     """Replace invalid BMI and duration by the joint type's clean median, and validate again."""
-    config, contract = cohort.config, cohort.config.cohort_contract
-    rows = cohort.checked.withColumn("recovered", ~contract.is_valid())
+    config = cohort.config
     imputed = impute_from_clean(
-        blank_invalid(rows, [BMI, DURATION], config),
+        blank_invalid(cohort.rows, [BMI, DURATION], config),
         cohort.clean,
         [BMI, DURATION],
         "joint_type",
@@ -106,14 +106,14 @@ def repair(cohort: Cohort) -> Split:
         *("patient_id", "procedure_id", "hospital_id", "joint_type", *MEASURES, READMITTED),
         (F.col(f"{BMI}_source") == "stratum").alias("bmi_imputed"),
         (F.col(f"{DURATION}_source") == "stratum").alias("duration_imputed"),
-        "recovered",
+        (~F.col(IS_VALID)).alias("recovered"),
     ]
-    return Split(*[side.select(*columns) for side in contract.split(imputed)])
+    return Split(*[side.select(*columns) for side in config.cohort_contract.split(imputed)])
 
 
 def repair_impact(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The cohort's statistics by joint type, once as validated and once as repaired."""
-    cohort = Cohort.read(spark, data_dir, config).slim().stored()
+    cohort = _stored_for_repair(Cohort.read(spark, data_dir, config))
     columns = ["joint_type", BMI, DURATION, READMITTED]
     variants = stack_tables(
         "variant", {"clean": cohort.clean[columns], "repaired": repair(cohort).clean[columns]}
@@ -134,7 +134,8 @@ def bmi_regression_imputation(
 
     Unlike one median per stratum, the prediction keeps the link of BMI to age and readmission.
     """
-    cohort = Cohort.read(spark, data_dir, config).slim().stored()
+    columns = ["procedure_id", "patient_id", "joint_type", AGE, READMITTED]
+    cohort = Cohort.read(spark, data_dir, config).stored(*columns, BMI)
     fits = fit_plane(cohort.clean, AGE, READMITTED, BMI, by=["joint_type"])
     lacks_bmi = without_sentinel(F.col(BMI), config.sentinel).isNull()
     is_predictable = config.cohort_contract.only(["joint_type", AGE]).is_valid()
@@ -143,7 +144,7 @@ def bmi_regression_imputation(
         cohort.quarantine.where(lacks_bmi & is_predictable), F.broadcast(fits), ["joint_type"]
     )
     imputed_bmi = clamp(on_plane(AGE, READMITTED), *valid_range(config, BMI)).alias("imputed_bmi")
-    return rows.select("procedure_id", "patient_id", "joint_type", AGE, READMITTED, imputed_bmi)
+    return rows.select(*columns, imputed_bmi)
 
 
 def multiple_imputation_summary(
@@ -159,7 +160,7 @@ def multiple_imputation_summary(
     Takes every row whose only faults are in these measures. Invalid values are imputed from each
     other and from the outcome in several independent chains, and the results are pooled.
     """
-    rows = Cohort.read(spark, data_dir, config).checked
+    rows = Cohort.read(spark, data_dir, config).rows
     rows = rows.where(config.cohort_contract.without(MEASURES).is_valid())
     imputation = ChainedImputation(
         measures=MEASURES,
@@ -177,3 +178,8 @@ def multiple_imputation_summary(
         seed=seed,
     )
     return imputation.pool(imputation.impute(blank_invalid(rows, MEASURES, config)))
+
+
+def _stored_for_repair(cohort: Cohort) -> Cohort:
+    validated = cohort.config.cohort_contract.columns
+    return cohort.stored(*IDS, "joint_type", *MEASURES, READMITTED, *validated)

@@ -87,7 +87,7 @@ def duration_regression(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The trend line of duration against age by joint type, leaving out flagged durations."""
-    clean = Cohort.read(spark, data_dir, config).slim().stored().flagged().clean
+    clean = Cohort.read(spark, data_dir, config).stored("joint_type", AGE, DURATION).flagged().clean
     return fit_line(clean.where(~F.col(DURATION_FLAG)), AGE, DURATION, by=["joint_type"])
 
 

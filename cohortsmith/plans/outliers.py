@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
-from cohortsmith.operators.outliers import BOUNDS, fence_report, is_outside, with_fences
+from cohortsmith.operators.outliers import BOUNDS, Fences, fence_report, is_outside, with_fences
 from cohortsmith.operators.quantiles import Distribution, median, nearest
 from cohortsmith.operators.trimming import trim_until_stable
-from cohortsmith.plans.stages import DURATION, DURATION_FLAG, MEASURES, Cohort, read_procedures
+from cohortsmith.plans.stages import DURATION, MEASURES, feature_rows, read_procedures
 from cohortsmith.sources.registry import Registry
+from cohortsmith.storage import materialize
 
+LISTED = ("procedure_id", "hospital_id", DURATION)
 STRATUM = ("hospital_id", "joint_type")
 
 
@@ -17,13 +19,14 @@ def duration_outlier_list(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The feature rows flagged for an unusual duration, with the limits that they crossed."""
-    return outlier_list(Cohort.read(spark, data_dir, config).slim().stored().flagged())
+    features = materialize(feature_rows(Registry(spark, data_dir, config)).select(*LISTED))
+    return outlier_list(features, Fences.of(features, DURATION, config.iqr_factor))
 
 
-def outlier_list(cohort: Cohort) -> DataFrame:
-    """The outliers of a flagged cohort, valid or not."""
-    flagged = cohort.features.where(DURATION_FLAG).select("procedure_id", "hospital_id", DURATION)
-    return flagged.withColumns(cohort.fences.columns())
+def outlier_list(merged: DataFrame, fences: Fences) -> DataFrame:
+    """The merged rows whose duration lies outside the limits, valid or not."""
+    outliers = merged.where(fences.exclude(F.col(DURATION))).select(*LISTED)
+    return outliers.withColumns(fences.columns())
 
 
 def measure_iqr_fences(
@@ -31,7 +34,7 @@ def measure_iqr_fences(
 ) -> DataFrame:
     """Limits and outlier counts of age, BMI and duration, at the usual and a wider factor."""
     factors = {"inner": config.iqr_factor, "outer": config.outer_iqr_factor}
-    return fence_report(Cohort.read(spark, data_dir, config).features, MEASURES, factors)
+    return fence_report(feature_rows(Registry(spark, data_dir, config)), MEASURES, factors)
 
 
 def stratum_duration_outliers(

@@ -15,6 +15,7 @@ from cohortsmith.plans.stages import (
     DURATION,
     DURATION_FLAG,
     IDS,
+    IS_VALID,
     MEASURES,
     READMITTED,
     Cohort,
@@ -78,7 +79,7 @@ def rule_failure_counts(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Per rule of the cohort's contract: the rows it rejects, and those that it alone keeps out."""
-    return config.cohort_contract.failure_counts(Cohort.read(spark, data_dir, config).checked)
+    return config.cohort_contract.failure_counts(Cohort.read(spark, data_dir, config).rows)
 
 
 def quarantine_reasons(
@@ -100,7 +101,7 @@ def cohort_attrition(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The flow chart of a study: the rows that each criterion excludes in turn, and those left."""
-    return config.cohort_contract.attrition(Cohort.read(spark, data_dir, config).checked)
+    return config.cohort_contract.attrition(Cohort.read(spark, data_dir, config).rows)
 
 
 def quarantine_bias(
@@ -111,12 +112,10 @@ def quarantine_bias(
     Only a row's valid values count. A standardized difference beyond about 0.1 is a sign that
     leaving the quarantine out distorts the cohort's figures.
     """
-    rows = Cohort.read(spark, data_dir, config).checked
-    rows = rows.withColumn("is_clean", config.cohort_contract.is_valid())
     return compare_means(
-        blank_invalid(rows, MEASURES, config),
+        blank_invalid(Cohort.read(spark, data_dir, config).rows, MEASURES, config),
         [*MEASURES, READMITTED],
-        is_first=F.col("is_clean"),
+        is_first=F.col(IS_VALID),
         names=("clean", "quarantine"),
     )
 
@@ -128,8 +127,8 @@ def hospital_quality_scorecard(
     registry = Registry(spark, data_dir, config)
     marked_patients = registry.read("patients").withColumn("has_baseline", F.lit(True))
     cohort = Cohort.of(registry, stand_ins={"patients": marked_patients})
-    rows = cohort.slim("has_baseline").stored().flagged().checked
-    quarantined = F.count_if(~config.cohort_contract.is_valid())
+    rows = cohort.stored("hospital_id", "has_baseline", DURATION).flagged().rows
+    quarantined = F.count_if(~F.col(IS_VALID))
     lacks_duration = without_sentinel(F.col(DURATION), config.sentinel).isNull()
     return rows.groupBy("hospital_id").agg(
         F.count("*").alias("row_count"),

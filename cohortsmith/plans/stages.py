@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortsmith.config import Config
 from cohortsmith.functions.clinical import age_at, body_mass_index, followed_within
 from cohortsmith.functions.parsing import parse_date
-from cohortsmith.operators.contract import Split
+from cohortsmith.operators.columns import require_columns
 from cohortsmith.operators.deduplicate import first_per_key, latest_per_key
 from cohortsmith.operators.joins import narrow_to, with_key_hash
 from cohortsmith.operators.merge import Merge, chain_merges
@@ -28,6 +28,9 @@ from cohortsmith.storage import materialize
 AGE, BMI, DURATION = MEASURES = ("age_at_procedure", "bmi", "surgical_duration_min")
 READMITTED = "readmit_90day"
 DURATION_FLAG = flag_name(DURATION)
+# The duration before any configured override, which is the one that the outlier flag judges.
+REPORTED_DURATION = "reported_duration_min"
+IS_VALID = "is_valid"
 IDS = ("procedure_id", "patient_id", "hospital_id")
 TIE_BREAKERS = ("procedure_id", "hospital_id", "joint_type", DURATION)
 DELIVERY_ORDER = ("received_at", "delivery_id")
@@ -103,9 +106,9 @@ def derive_measures(merged: DataFrame, config: Config) -> DataFrame:
     return with_age_and_bmi(merged).withColumn(READMITTED, readmitted)
 
 
-def flag_durations(rows: DataFrame, fences: Fences, column: str = DURATION) -> DataFrame:
+def flag_durations(rows: DataFrame, fences: Fences) -> DataFrame:
     """Add the outlier flag, given the limits."""
-    return rows.withColumn(DURATION_FLAG, fences.exclude(F.col(column)))
+    return rows.withColumn(DURATION_FLAG, fences.exclude(F.col(REPORTED_DURATION)))
 
 
 def blank_invalid(rows: DataFrame, measures: Sequence[str], config: Config) -> DataFrame:
@@ -115,17 +118,22 @@ def blank_invalid(rows: DataFrame, measures: Sequence[str], config: Config) -> D
     return nullify_sentinel(rows.withColumns(valid), measures, config.sentinel)
 
 
+def feature_rows(registry: Registry, stand_ins: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The merged rows of a whole registry with their measures, but without the outlier flag."""
+    return derive_measures(cohort_merges(registry, stand_ins)[-1].rows, registry.config)
+
+
 class Cohort:
-    """Feature rows, and the clean and quarantined rows that follow from them.
+    """Feature rows after the configured overrides, each judged by the contract.
 
-    A cohort starts as a lazy plan without the outlier flag, which costs a pass of its own and
-    which most jobs do not need. Jobs that read the rows more than once call ``stored`` first.
+    ``rows`` has two further columns: ``IS_VALID`` and ``REPORTED_DURATION``. A cohort starts as a
+    lazy plan without the outlier flag, which costs a pass of its own and which most jobs do not
+    need. Jobs that read the rows more than once call ``stored`` first.
     """
 
-    def __init__(self, features: DataFrame, config: Config, fences: Fences | None = None):
-        self.features = features
+    def __init__(self, rows: DataFrame, config: Config):
+        self.rows = rows
         self.config = config
-        self.fences = fences
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, config: Config) -> "Cohort":
@@ -135,7 +143,7 @@ class Cohort:
     @classmethod
     def of(cls, registry: Registry, stand_ins: Mapping[str, DataFrame] | None = None) -> "Cohort":
         """The cohort of a whole registry."""
-        return cls.of_merged(cohort_merges(registry, stand_ins)[-1].rows, registry.config)
+        return cls.of_features(feature_rows(registry, stand_ins), registry.config)
 
     @classmethod
     def of_patients(cls, latest: DataFrame, registry: Registry) -> "Cohort":
@@ -145,58 +153,47 @@ class Cohort:
             for step in registry.config.merge_plans["cohort"].steps
             if step.key in latest.columns
         }
-        return cls.of_merged(merge_sources(latest, registry, needed)[-1].rows, registry.config)
+        merged = merge_sources(latest, registry, needed)[-1].rows
+        return cls.of_features(derive_measures(merged, registry.config), registry.config)
 
     @classmethod
-    def of_merged(cls, merged: DataFrame, config: Config) -> "Cohort":
-        """The cohort of rows that are already merged."""
-        return cls(derive_measures(merged, config), config)
-
-    def stored(self) -> "Cohort":
-        """The same cohort, computed once and kept in the shared folder."""
-        return Cohort(materialize(self.features), self.config, self.fences)
-
-    def slim(self, *also: str) -> "Cohort":
-        """Only the ids, the measures and what validation reads, for a cheaper ``stored``."""
-        needed = {*IDS, *MEASURES, READMITTED, "joint_type", *also}
-        needed.update(self.config.cohort_contract.columns)
-        for override in self.config.overrides:
-            needed.update(override.where, override.set)
-        kept = [name for name in self.features.columns if name in needed]
-        return Cohort(self.features.select(*kept), self.config, self.fences)
+    def of_features(cls, features: DataFrame, config: Config) -> "Cohort":
+        """The cohort of rows that already have their measures."""
+        require_columns(features, config.cohort_contract.columns, "The cohort")
+        rows = features.withColumn(REPORTED_DURATION, F.col(DURATION))
+        for override in config.overrides:
+            rows = override_where(rows, override.where, override.set)
+        return cls(rows.withColumn(IS_VALID, config.cohort_contract.is_valid()), config)
 
-    def flagged(self) -> "Cohort":
-        """The same cohort with the duration outlier flag. Finding the limits reads all rows."""
-        fences = Fences.of(self.features, DURATION, self.config.iqr_factor)
-        return Cohort(flag_durations(self.features, fences), self.config, fences)
+    def stored(self, *columns: str) -> "Cohort":
+        """The cohort computed once and kept in the shared folder; only these columns, if any."""
+        wanted = {*(columns or self.rows.columns), REPORTED_DURATION, IS_VALID}
+        kept = [name for name in self.rows.columns if name in wanted]
+        return Cohort(materialize(self.rows.select(*kept)), self.config)
 
     @cached_property
-    def checked(self) -> DataFrame:
-        """The rows as the contract sees them: after the configured overrides."""
-        rows = self.features
-        for override in self.config.overrides:
-            rows = override_where(rows, override.where, override.set)
-        return rows
+    def fences(self) -> Fences:
+        """The duration limits of all rows, valid or not."""
+        return Fences.of(self.rows, REPORTED_DURATION, self.config.iqr_factor)
+
+    def flagged(self) -> "Cohort":
+        """The same cohort with the duration outlier flag."""
+        cohort = Cohort(flag_durations(self.rows, self.fences), self.config)
+        cohort.fences = self.fences
+        return cohort
 
     @property
     def clean(self) -> DataFrame:
         """The rows that pass the contract."""
-        return self._split.clean
+        return self.rows.where(IS_VALID).drop(IS_VALID, REPORTED_DURATION)
 
     @property
     def quarantine(self) -> DataFrame:
         """The rows that break the contract."""
-        return self._split.quarantine
+        return self.rows.where(~F.col(IS_VALID)).drop(IS_VALID, REPORTED_DURATION)
 
     @property
     def patients(self) -> DataFrame:
         """One clean row per patient, readmitted if any is, and the patient's ``cohort_rows``."""
-        rows = self.clean.select(
-            "patient_id", "procedure_id", "hospital_id", "procedure_date", "joint_type",
-            AGE, BMI, READMITTED,
-        )
+        rows = self.clean.select(*IDS, "procedure_date", "joint_type", AGE, BMI, READMITTED)
         return first_per_key(rows, ["patient_id"], -F.col(READMITTED), [BMI, AGE], "cohort_rows")
-
-    @cached_property
-    def _split(self) -> Split:
-        return self.config.cohort_contract.split(self.checked)

@@ -12,10 +12,10 @@ from cohortsmith.operators.joins import attach, narrow_to, with_partner
 from cohortsmith.operators.outliers import Fences, iqr_fences
 from cohortsmith.plans.stages import (
     DELIVERY_ORDER,
-    DURATION,
+    IS_VALID,
+    REPORTED_DURATION,
     TIE_BREAKERS,
     Cohort,
-    cohort_merges,
     flag_durations,
     keep_latest,
     read_procedures,
@@ -26,9 +26,6 @@ from cohortsmith.sources.keyed_table import KeyedTable
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import Folder, materialize, output_folder
 
-# The duration before any configured override, which is the one that the outlier flag judges.
-_REPORTED_DURATION = "reported_duration_min"
-
 
 class ProcedureStore:
     """The stored procedures, in which each operation's newest delivered version stands."""
@@ -96,8 +93,8 @@ class StoredCohort:
         """Store the procedures and the cohort of the registry's sources, unless that is done."""
         if self.version is None:
             self.store.start_from(read_procedures(self.registry))
-            merges = cohort_merges(self.registry, {"procedures": self.store.procedures()})
-            self._publish(Cohort.of_merged(merges[-1].rows, self.registry.config), patients=None)
+            cohort = Cohort.of(self.registry, stand_ins={"procedures": self.store.procedures()})
+            self._publish(cohort, patients=None)
 
     def refresh(self, deliveries: DataFrame) -> None:
         """Apply deliveries, and redo the rows of all patients affected since the last version."""
@@ -152,15 +149,17 @@ class StoredCohort:
     def _publish(self, cohort: Cohort, patients: DataFrame | None) -> None:
         """Store the rows of these patients, and then the limits that all rows now give."""
         version, config = self.store.table.version, self.registry.config
-        features = cohort.features.withColumn(_REPORTED_DURATION, F.col(DURATION))
-        cohort = Cohort(features, config).stored()
-        updates = {self._clean: cohort.clean, self._quarantine: cohort.quarantine}
+        judged = cohort.stored().rows
+        updates = {
+            self._clean: judged.where(IS_VALID).drop(IS_VALID),
+            self._quarantine: judged.where(~F.col(IS_VALID)).drop(IS_VALID),
+        }
         run_together(
             self.registry.spark,
             [partial(table.update, version, rows, patients) for table, rows in updates.items()],
         )
         all_rows = union_all(table.read(version) for table in updates)
-        limits = iqr_fences(all_rows, _REPORTED_DURATION, k=config.iqr_factor)
+        limits = iqr_fences(all_rows, REPORTED_DURATION, k=config.iqr_factor)
         self._limits.replace(version, limits.withColumn("made_from", F.lit(self._made_from)))
 
     @cached_property
@@ -171,8 +170,7 @@ class StoredCohort:
     def _flagged(self, table: KeyedTable, version: int | None) -> DataFrame:
         version = self.version if version is None else version
         fences = Fences.from_table(self._limits.read(version))
-        flagged = flag_durations(table.read(version), fences, _REPORTED_DURATION)
-        return flagged.drop(_REPORTED_DURATION)
+        return flag_durations(table.read(version), fences).drop(REPORTED_DURATION)
 
 
 def procedure_upsert(

@@ -144,7 +144,7 @@ class Folder:
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """This library's part of the folder that the cluster names in ``spark.checkpoint.dir``.
+    """This application's part of the folder that the cluster names in ``spark.checkpoint.dir``.
 
     Only a local session may do without the setting: there a temporary folder is shared enough.
     """
@@ -155,7 +155,7 @@ def shared_folder(spark: SparkSession) -> Folder:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortsmith-"))
         root = context.getCheckpointDir()
-    return Folder(spark, root) / "cohortsmith"
+    return Folder(spark, root) / f"cohortsmith-{context.applicationId}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> Folder:

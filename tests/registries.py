@@ -43,7 +43,8 @@ def add_file(folder: Path, source: str, rows: list[tuple]) -> None:
     )
     location = Path(folder) / f"{declared.table}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, location / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(table, location / "_arriving")
+    (location / "_arriving").rename(location / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_registry(folder: Path, **rows: list[tuple]) -> str:

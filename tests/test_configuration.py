@@ -64,6 +64,16 @@ def test_labels_rules_window_and_overrides_come_from_the_configuration(spark, tm
     assert rows_of(cohort.quarantine.select("procedure_id")) == [("op3",)]
 
 
+def test_the_outlier_flag_judges_the_duration_before_an_override(spark, tmp_path):
+    minutes = [100.0, 101.0, 102.0, 103.0, 900.0]
+    procedures = [(f"op{n}", f"p{n}", "h", None, 10, x) for n, x in enumerate(minutes)]
+    override = {"where": {"procedure_id": "op4"}, "set": {"surgical_duration_min": 101.0}}
+    data_dir = write_registry(tmp_path, procedures=procedures)
+    cohort = Cohort.read(spark, data_dir, make_config(overrides=[override])).stored().flagged()
+    flagged = cohort.quarantine.where("surgical_duration_min_outlier_iqr")
+    assert rows_of(flagged.select("procedure_id", "surgical_duration_min")) == [("op4", 101.0)]
+
+
 def test_a_merge_plan_runs_in_order_of_priority(spark, awkward_registry, tmp_path):
     steps = [
         {

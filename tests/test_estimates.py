@@ -5,7 +5,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cohortsmith.operators.sketches import estimate_distinct, estimate_overlap
+from cohortsmith.operators.sketches import (
+    BUNDLES,
+    estimate_distinct,
+    estimate_overlap,
+    estimate_quantiles,
+)
 from cohortsmith.plans.estimates import (
     approx_cohort_quantiles,
     approx_distinct_patients,
@@ -88,6 +93,14 @@ def test_sketches_beyond_the_size_that_they_hold_exactly(spark):
         assert row.distinct_values == pytest.approx(450_000, rel=0.03)
 
 
+def test_quantiles_of_many_values_from_more_tasks_than_bundles(spark):
+    count, shares = 3_000_000, {"low": 0.25, "middle": 0.5, "high": 0.75}
+    rows = spark.range(0, count, numPartitions=BUNDLES + 100)
+    [(n, *estimates)] = rows_of(estimate_quantiles(rows, "id", [], shares))
+    assert n == count
+    assert estimates == pytest.approx([p * count for p in shares.values()], abs=0.0005 * count)
+
+
 def test_empty_tables(spark, empty_registry):
     assert rows_of(approx_duration_fences(spark, empty_registry)) == [(0, *[None] * 4, 0)]
     assert rows_of(approx_cohort_quantiles(spark, empty_registry)) == []

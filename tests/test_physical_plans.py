@@ -24,7 +24,7 @@ def test_the_cohort_reads_each_source_once_and_stays_in_the_jvm(spark, awkward_r
 
 
 def test_deduplication_and_the_first_merge_share_a_shuffle(spark, awkward_registry):
-    plan = plan_of(Cohort.read(spark, awkward_registry, DEFAULT_CONFIG).features)
+    plan = plan_of(Cohort.read(spark, awkward_registry, DEFAULT_CONFIG).rows)
     sources, second_merge = 3, 1
     assert steps_named(plan, "Exchange") == sources + second_merge
 

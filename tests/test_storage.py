@@ -17,12 +17,13 @@ SCHEMA = "k string, v int"
 
 def session_on(master, checkpoint_dir):
     """A stand-in for a session, since the tests cannot start a cluster."""
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
 
 
 def test_scratch_space_is_the_folder_that_the_cluster_names():
-    assert shared_folder(session_on("yarn", "hdfs:///shared/")).path == "hdfs:///shared/cohortsmith"
+    folder = shared_folder(session_on("yarn", "hdfs:///shared/"))
+    assert folder.path == "hdfs:///shared/cohortsmith-app-1"
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])

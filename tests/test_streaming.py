@@ -1,10 +1,14 @@
 """Streams end with the batch result, whatever the batches, late copies and stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortsmith.catalog import all_jobs
 from cohortsmith.config import make_config
+from cohortsmith.plans.cohort import latest_procedure_per_patient
 from cohortsmith.streaming.deliveries import stream_duration_alerts
 from cohortsmith.streaming.procedures import stream_latest_procedure
 from tests.parallel import side_by_side
@@ -57,6 +61,23 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path):
         assert stream_latest_procedure(spark, tmp_path, out_dir=tmp_path / "out").count() == 1
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    config, out = make_config(streaming={"interval": "1 second"}), tmp_path / "out"
+    (tmp_path / "raw_procedures.parquet").mkdir()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(stream_latest_procedure, spark, tmp_path, config, out)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            add_file(tmp_path, "procedures", awkward_tables(size=40)["procedures"])
+            query.processAllAvailable()
+            assert not job.done()
+        finally:
+            query.stop()
+    assert_same_rows(job.result(), latest_procedure_per_patient(spark, tmp_path))
+
+
 def test_tables_without_their_progress_are_not_written_to(spark, awkward_registry, tmp_path):
     stream_latest_procedure(spark, awkward_registry, out_dir=tmp_path)
     (tmp_path / "progress").rename(tmp_path / "mislaid")
