@@ -31,8 +31,7 @@ class BatchLog:
             if self._part(newest).has_table():
                 reader = self.folder.spark.read.schema(self._part(newest).table_schema())
                 end = newest + 1 if before is None else min(before, newest + 1)
-                is_wanted = F.col("batch") < end if versions[0] < end else F.lit(False)
-                return reader.parquet(self.folder.path).where(is_wanted).drop("batch")
+                return reader.parquet(self.folder.path).where(F.col("batch") < end).drop("batch")
         raise FileNotFoundError(f"Nothing has been stored in {self.folder.path}")
 
     def _part(self, version: int) -> Folder:

@@ -146,8 +146,7 @@ def stream_daily_volume(
 
     columns = ["procedure_id", "procedure_date", "joint_type", DURATION]
     feed = standardize(registry.read_stream("feed"), config).where(F.isnotnull("procedure_id"))
-    current = newest_version(
-        feed.select(*columns, *DELIVERY_ORDER), ["procedure_id"], DELIVERY_ORDER
-    )
+    versions = feed.select(*columns, *DELIVERY_ORDER)
+    current = newest_version(versions, ["procedure_id"], DELIVERY_ORDER)
     run_stream(current.select(*columns), out, config.streaming, from_copy(spark, store))
     return volume.read()

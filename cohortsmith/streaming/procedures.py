@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
+from cohortsmith.operators.columns import union_all
 from cohortsmith.operators.follow_up import event_period, periods_followed
 from cohortsmith.operators.joins import hash_name, with_key_hash
 from cohortsmith.operators.summary import summarize
@@ -60,8 +61,9 @@ def stream_readmission_match(
 ) -> DataFrame:
     """Log each readmission in ``matches`` as soon as both it and its operation have arrived.
 
-    The new records of a batch are joined with the log of those seen so far. Spark's own join of
-    two streams would pin a hot procedure id to one task for good; a batch join can split it.
+    The new records of a batch are joined with each other and with the logged ones of nearby dates.
+    Spark's own join of two streams would pin a hot procedure id to one task for good; a batch join
+    can split it.
     """
     registry = Registry(spark, data_dir, config)
     out = output_folder(spark, out_dir, "stream_readmission_match")
@@ -71,17 +73,21 @@ def stream_readmission_match(
     def store(version: int, batch: DataFrame) -> bool:
         was_read = seen.append(version, batch)
         new = seen.read_batch(version)
-        of_new_operations = _match(new, seen.read(), days)
-        of_earlier_operations = _match(seen.read(before=version), new, days)
-        matches.append(version, of_new_operations.unionByName(of_earlier_operations))
+        sides = [(new, new)]
+        if version > 1:
+            earlier = seen.read(before=version).where(F.col("period").isin(_periods_near(new)))
+            sides += [(new, earlier), (earlier, new)]
+        matches.append(version, union_all(_match(*pair, days) for pair in sides))
         return was_read
 
     operations = standardize(registry.read_stream("procedures"), config).select(*OPERATION)
     returns = dated_readmissions(registry.read_stream("readmissions")).select(*RETURN)
     records = operations.unionByName(returns, allowMissingColumns=True)
-    has_date = F.coalesce("procedure_date", "readmission_date").isNotNull()
-    matchable = records.where(F.isnotnull("procedure_id") & has_date)
-    run_stream(first_arrivals(matchable), out, config.streaming, store)
+    day = F.coalesce("procedure_date", "readmission_date")
+    matchable = first_arrivals(records.where(F.isnotnull("procedure_id") & day.isNotNull()))
+    run_stream(
+        matchable.withColumn("period", event_period(day, days)), out, config.streaming, store
+    )
     return matches.read()
 
 
@@ -89,10 +95,16 @@ def _latest_procedures(registry: Registry) -> DataFrame:
     return keep_latest(standardize(registry.read_stream("procedures"), registry.config))
 
 
+def _periods_near(records: DataFrame) -> list[int]:
+    """The periods in which these records can have partners. The calendar bounds their number."""
+    periods = records.select("period").distinct().collect()
+    return sorted({period + step for (period,) in periods for step in (-1, 0, 1)})
+
+
 def _match(operations: DataFrame, returns: DataFrame, days: int) -> DataFrame:
     """Pair the operations among the first records with the returns among the second."""
     operated, returned = F.col("procedure_date"), F.col("readmission_date")
-    operations = operations.select(*OPERATION, event_period(operated, days).alias("period"))
+    operations = operations.where(operated.isNotNull()).select(*OPERATION, "period")
     returns = returns.where(returned.isNotNull()).select(
         *RETURN, F.explode(periods_followed(returned, days)).alias("period")
     )

@@ -25,9 +25,9 @@ STATE_SETTINGS = {
 def run_stream(changes: DataFrame, folder: Folder, settings: Streaming, store: Store) -> None:
     """Call ``store`` with the version number and the changed rows of each batch.
 
-    After a stop, the unfinished batch comes again with the same number and rows, so ``store`` must
-    be safe to repeat. It may read the rows at most once, and tells whether it did. If no file has
-    ever arrived, it is called once without rows, as version 0.
+    Versions count from 1. After a stop, the unfinished batch comes again with the same number and
+    rows, so ``store`` must be safe to repeat. It may read the rows at most once, and tells whether
+    it did. If no file has ever arrived, it is called once without rows, as version 0.
     """
     spark, progress = folder.spark, folder / "progress"
     if folder.read_text(_STARTED) is not None and not progress.exists():

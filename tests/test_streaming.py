@@ -10,7 +10,7 @@ from cohortsmith.catalog import all_jobs
 from cohortsmith.config import make_config
 from cohortsmith.plans.cohort import latest_procedure_per_patient
 from cohortsmith.streaming.deliveries import stream_duration_alerts
-from cohortsmith.streaming.procedures import stream_latest_procedure
+from cohortsmith.streaming.procedures import stream_latest_procedure, stream_readmission_match
 from tests.parallel import side_by_side
 from tests.registries import add_file, awkward_tables, write_registry
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -51,6 +51,21 @@ def test_a_stream_survives_stops_before_and_after_storing(spark, tmp_path, stopp
     assert len(list((out / "progress" / "commits").glob("[0-9]*"))) >= 4
 
 
+def test_a_match_is_found_whichever_side_comes_first(spark, tmp_path):
+    def operation(name, day):
+        return name, None, None, day, None, None
+
+    add_file(tmp_path, "procedures", [operation("early", "2020-01-01")])
+    add_file(tmp_path, "readmissions", [("late", "2025-04-01", None)])
+    assert stream_readmission_match(spark, tmp_path, out_dir=tmp_path / "out").count() == 0
+    add_file(tmp_path, "procedures", [operation("late", "2025-01-01")])
+    add_file(
+        tmp_path, "readmissions", [("early", "2020-03-31", None), ("early", "2020-04-01", None)]
+    )
+    matches = stream_readmission_match(spark, tmp_path, out_dir=tmp_path / "out")
+    assert_same_rows(matches.select("procedure_id", "days_after"), [("early", 90), ("late", 90)])
+
+
 def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path):
     (tmp_path / "raw_procedures.parquet").mkdir()
     assert stream_latest_procedure(spark, tmp_path, out_dir=tmp_path / "out").count() == 0
