@@ -70,6 +70,7 @@ class ChainedImputation:
         rows = rows.withColumns({f"{name}_imputed": F.isnull(name) for name in self.measures})
         is_incomplete = F.greatest(F.lit(False), *[f"{name}_imputed" for name in self.measures])
 
+        # Chains start from the observed means, of which there is one row per listed stratum.
         means = rows.groupBy(self.stratum).agg(*[F.avg(name).alias(name) for name in self.measures])
         means = {row[self.stratum]: row for row in means.collect()}
         complete = rows.where(~is_incomplete).withColumn("chain", F.lit(None).cast("int"))

@@ -186,6 +186,7 @@ def procedure_upsert(
     store.start_from(read_procedures(registry))
     feed = standardize(registry.read("feed"), config)
     month = F.trunc(F.to_date("received_at"), "month").cast("string")
+    # Only the names of the months are collected; a range on the timestamp reaches the scan.
     for (month_start,) in sorted(feed.select(month).distinct().collect()):
         start = F.lit(month_start).cast("timestamp_ntz")
         end = start + F.make_ym_interval(months=F.lit(1))
