@@ -19,7 +19,7 @@ def is_small(rows: DataFrame) -> bool:
     if rows.isStreaming:
         return False
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,7 +30,7 @@ def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     if not is_small(rows):
         return rows
-    wanted = math.ceil(_estimated_bytes(rows) / SMALL_TASK_BYTES)
+    wanted = math.ceil(estimated_bytes(rows) / SMALL_TASK_BYTES)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(min(wanted, cores), 2), *keys)
 
@@ -67,7 +67,8 @@ def copy_into_lanes(rows: DataFrame, is_hot: Column, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(lanes))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of the rows; for a stored table, that of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager, suppress
 from datetime import datetime, timezone
 from functools import cached_property, partial
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ _MANIFEST = "_manifest.json"
 _REPLACED = "_replaced"
 # The scratch folders that this process has made and not yet removed.
 _own_scratch: set["Folder"] = set()
+_folder_of_copy: WeakKeyDictionary[DataFrame, "Folder"] = WeakKeyDictionary()
 
 
 class Folder:
@@ -48,17 +50,30 @@ class Folder:
         listing = self._file_system.listStatus(self._locate())
         return sorted(status.getPath().getName() for status in listing)
 
-    def write_text(self, name: str, text: str) -> None:
-        """Store a small UTF-8 file in the folder."""
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._file_system.makeQualified(self._locate()).toUri().toString().rstrip("/")
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a small file in the folder."""
         with closing(self._file_system.create(self._locate(name), True)) as stream:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
 
-    def read_text(self, name: str) -> str | None:
-        """The content of a small UTF-8 file in the folder, or None if it is not there."""
+    def read_bytes(self, name: str) -> bytes | None:
+        """The content of a small file in the folder, or None if it is not there."""
         if not self._file_system.exists(self._locate(name)):
             return None
         with closing(self._file_system.open(self._locate(name))) as stream:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
+
+    def write_text(self, name: str, text: str) -> None:
+        """Store a small UTF-8 file in the folder."""
+        self.write_bytes(name, text.encode("utf-8"))
+
+    def read_text(self, name: str) -> str | None:
+        """The content of a small UTF-8 file in the folder, or None if it is not there."""
+        content = self.read_bytes(name)
+        return None if content is None else content.decode("utf-8")
 
     def set_aside(self) -> None:
         """Make room for a new table by moving what is here to the sibling folder ``_replaced``.
@@ -171,7 +186,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors. Unlike a checkpoint, it lets later
     scans skip columns and gives the planner a true size to choose joins by.
     """
-    return _copy_to(_new_scratch_folder(rows.sparkSession), rows)
+    folder = _new_scratch_folder(rows.sparkSession)
+    copy = _copy_to(folder, rows)
+    _folder_of_copy[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for copy in copies:
+        if folder := _folder_of_copy.pop(copy, None):
+            _remove_scratch(folder)
 
 
 @contextmanager
