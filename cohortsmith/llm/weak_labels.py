@@ -10,7 +10,9 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from cohortsmith.llm.arrays import (
@@ -59,12 +61,18 @@ def _repetition(text: TextStatistics) -> np.ndarray:
     return vote(good=(words >= 20) & (repeated < 0.2 * words), bad=repeated > 0.6 * words)
 
 
-def _dominant_word(text: TextStatistics) -> np.ndarray:
+def _vocabulary(text: TextStatistics) -> np.ndarray:
+    """By Heaps' law, the distinct words of prose grow as a power of its length."""
     kinds = max(len(text.vocabulary), 1)
-    cells, counts = np.unique(owners_of(text.words.bounds) * kinds + text.codes, return_counts=True)
-    most = np.zeros(len(text.n_words), np.int64)
-    np.maximum.at(most, cells // kinds, counts)
-    return vote(good=most < 0.15 * text.n_words, bad=(most > 0.35 * text.n_words) & (most > 2))
+    cells = pd.unique(owners_of(text.words.bounds) * kinds + text.codes)
+    distinct = np.bincount(cells // kinds, minlength=len(text.n_words))
+    return vote(good=distinct > text.n_words**0.8, bad=distinct + 1 < text.n_words**0.72)
+
+
+def _compressibility(text: TextStatistics) -> np.ndarray:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    ratio = np.array([len(compress(own)) / max(len(own), 1) for own in text.texts])
+    return vote(good=(ratio > 0.3) & (ratio < 0.7), bad=ratio < 0.25)
 
 
 def _sentences(text: TextStatistics) -> np.ndarray:
@@ -89,7 +97,8 @@ LABELLERS: Mapping[str, Labeller] = {
     "capitals": _capitals,
     "letters": _letters,
     "repetition": _repetition,
-    "dominant_word": _dominant_word,
+    "vocabulary": _vocabulary,
+    "compressibility": _compressibility,
     "sentences": _sentences,
     "function_words": _function_words,
 }
@@ -97,7 +106,10 @@ LABELLERS: Mapping[str, Labeller] = {
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of each class, and ``vote_rates[labeller, class, vote]``."""
+    """The share of each class, and ``vote_rates[labeller, class, vote]`` among the votes cast.
+
+    An abstention is no evidence, so a labeller tells something only if it can vote both ways.
+    """
 
     class_shares: np.ndarray
     vote_rates: np.ndarray
@@ -106,13 +118,11 @@ class LabelModel:
     def fit(cls, patterns: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7) -> "LabelModel":
         """Run expectation-maximisation on distinct rows of votes until the likelihood settles.
 
-        It starts from each row's share of good votes. A weak prior that labellers are right more
-        often than wrong keeps the two classes from trading places.
+        At the start, each bad vote halves a row's chance of being good. A weak prior that labellers
+        are right more often than wrong keeps the two classes from trading places.
         """
-        cast = np.eye(3)[patterns]
-        prior = np.array([[2.0, 0.5, 1.0], [0.5, 2.0, 1.0]])
-        good = (cast[:, :, GOOD].sum(axis=1) + 0.5) / (cast[:, :, :ABSTAIN].sum(axis=(1, 2)) + 1)
-        fit = -np.inf
+        cast, prior = _one_hot(patterns), np.array([[2.0, 0.5], [0.5, 2.0]])
+        good, fit = 0.5 ** (patterns == BAD).sum(axis=1), -np.inf
         while True:
             members = counts[:, None] * np.stack([1 - good, good], axis=1)
             tallies = np.einsum("pc,plv->lcv", members, cast) + prior
@@ -127,7 +137,7 @@ class LabelModel:
     @property
     def accuracies(self) -> np.ndarray:
         """For each labeller, the chance that it is right when it does not abstain."""
-        joint = self.vote_rates[:, :, :ABSTAIN] * self.class_shares[:, None]
+        joint = self.vote_rates * self.class_shares[:, None]
         return np.trace(joint, axis1=1, axis2=2) / joint.sum(axis=(1, 2))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -136,8 +146,8 @@ class LabelModel:
         return sigmoid(joint[:, GOOD] - joint[:, BAD])
 
     def _log_joint(self, votes: np.ndarray) -> np.ndarray:
-        rates = self.vote_rates[np.arange(len(self.vote_rates)), :, votes]
-        return np.log(rates).sum(axis=1) + np.log(self.class_shares)
+        evidence = np.einsum("plv,lcv->pc", _one_hot(votes), np.log(self.vote_rates))
+        return evidence + np.log(self.class_shares)
 
 
 @dataclass(frozen=True)
@@ -215,6 +225,10 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier, threshold: flo
     return annotate(docs, score, "score double, kept boolean")
 
 
+def _one_hot(votes: np.ndarray) -> np.ndarray:
+    return (votes[..., None] == (BAD, GOOD)).astype(np.float64)
+
+
 def _features(measured: TextStatistics, hash_bits: int) -> np.ndarray:
     """Three slots per word: for the word itself, for its shape, and for whether it is a repeat."""
     words = measured.words
