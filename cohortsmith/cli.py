@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or write a demo registry."""
+"""The command line: list the jobs, or run one."""
 
 import argparse
 import inspect
@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from cohortsmith.catalog import Job, all_jobs
 from cohortsmith.config import load_config
 from cohortsmith.session import create_session
-from cohortsmith.sources.demo import write_demo_registry
 from cohortsmith.storage import Folder
 
 
@@ -25,8 +24,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, job in sorted(jobs.items()):
             print(f"{name:38}{inspect.getdoc(job).splitlines()[0]}")
-    elif args.command == "demo":
-        write_demo_registry(create_session("demo registry"), args.data, args.procedures, args.seed)
     else:
         try:
             options = _job_options(jobs[args.job], args)
@@ -83,9 +80,4 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
         help="a further argument of the job, such as resume=true",
     )
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-
-    demo = commands.add_parser("demo", help="write invented sources for the cohort build")
-    demo.add_argument("--data", required=True, help="folder to write the source tables to")
-    demo.add_argument("--procedures", type=int, default=1000, help="number of procedure rows")
-    demo.add_argument("--seed", type=int, default=42)
     return parser

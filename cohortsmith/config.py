@@ -9,7 +9,9 @@ from typing import Any
 
 import yaml
 
+from cohortsmith.functions.parsing import ISO_FORMAT, date_pattern
 from cohortsmith.operators.contract import Contract
+from cohortsmith.operators.impute import Fallback, require_fallback
 from cohortsmith.operators.merge import MergeStep
 from cohortsmith.operators.profiling import IdFormat
 from cohortsmith.sources.extracts import ExtractLayout
@@ -70,10 +72,15 @@ class Override:
 
 @dataclass(frozen=True)
 class Imputation:
-    """The columns to fill in quarantined rows, and the column that picks the median."""
+    """How quarantined rows are filled; see ``impute_from_clean``."""
 
     targets: list[str]
     stratum: str
+    fallback: Fallback
+    with_origin: bool
+
+    def __post_init__(self):
+        require_fallback(self.fallback)
 
 
 @dataclass(frozen=True)
@@ -89,8 +96,11 @@ class Config:
     """A checked configuration. ``registry.yml`` documents every entry."""
 
     sources: Mapping[str, Source]
+    date_formats: Mapping[str, tuple[str, ...]]
     value_mappings: Mapping[str, ValueMapping]
     merge_plans: Mapping[str, MergePlan]
+    operation_key: tuple[str, ...]
+    unidentified_patient: str
     sentinel: float
     readmission_window_days: int
     iqr_factor: float
@@ -112,6 +122,11 @@ class Config:
         """Changes whenever any entry does, so that stored outputs can be tied to their settings."""
         return hashlib.sha256(repr(self).encode()).hexdigest()
 
+    def date_formats_of(self, source: Source) -> dict[str, tuple[str, ...]]:
+        """The formats that each raw date column of a source accepts."""
+        names = [column.raw_name for column in source.columns if column.holds_date]
+        return {name: self.date_formats.get(name, (ISO_FORMAT,)) for name in names}
+
 
 def load_config(path: str | Path) -> Config:
     """The default configuration with the entries of a YAML file laid over it."""
@@ -123,8 +138,7 @@ def make_config(**changes: Any) -> Config:
 
     Within a section that has named entries, each entry given replaces the one of that name.
     """
-    defaults = resources.files("cohortsmith").joinpath("registry.yml")
-    settings = yaml.safe_load(defaults.read_text(encoding="utf-8"))
+    settings = packaged_settings("registry.yml")
     for section, change in changes.items():
         if section not in settings:
             raise ValueError(f"Unknown configuration section {section!r}")
@@ -133,6 +147,11 @@ def make_config(**changes: Any) -> Config:
     return _parse(settings)
 
 
+def packaged_settings(name: str) -> dict[str, Any]:
+    """The entries of a configuration file that comes with the library."""
+    return yaml.safe_load(resources.files("cohortsmith").joinpath(name).read_text(encoding="utf-8"))
+
+
 def _parse(settings: dict[str, Any]) -> Config:
     def each(section, parse):
         return {name: parse(entry) for name, entry in settings[section].items()}
@@ -141,8 +160,11 @@ def _parse(settings: dict[str, Any]) -> Config:
     extracts = settings["extracts"]
     return Config(
         sources=sources,
+        date_formats=_parse_date_formats(settings["date_formats"], sources),
         value_mappings=each("value_mappings", lambda entry: ValueMapping(**entry)),
         merge_plans=each("merge_plans", _parse_merge_plan),
+        operation_key=tuple(settings["operation_key"]),
+        unidentified_patient=settings["unidentified_patient"],
         sentinel=float(settings["sentinel"]),
         readmission_window_days=int(settings["readmission_window_days"]),
         iqr_factor=float(settings["iqr_factor"]),
@@ -166,6 +188,17 @@ def _parse_source(entry: dict[str, Any]) -> Source:
     return Source(entry["table"], columns, entry.get("key"))
 
 
+def _parse_date_formats(entries: dict[str, Any], sources: Mapping[str, Source]) -> dict:
+    dates = {c.raw_name for source in sources.values() for c in source.columns if c.holds_date}
+    formats = {name: (own,) if isinstance(own, str) else tuple(own) for name, own in entries.items()}
+    for name, own in formats.items():
+        if name not in dates:
+            raise ValueError(f"No source has a date column named {name!r}")
+        for date_format in own:
+            date_pattern(date_format)
+    return formats
+
+
 def _parse_merge_plan(entry: dict[str, Any]) -> MergePlan:
     steps = (MergeStep(**step) for step in entry["steps"])
     return MergePlan(entry["start"], tuple(sorted(steps, key=lambda step: step.priority)))

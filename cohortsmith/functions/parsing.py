@@ -1,14 +1,19 @@
 """Strict conversions from text. Each gives null, never a guess, for text that does not fit."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortsmith.functions.numeric import finite_or_null
 
+ISO_FORMAT = "YYYY-MM-DD"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"\A[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?\z"
+_ISO_REPLACEMENT = "${YYYY}-${MM}-${DD}"
 
 
 def parse_date(text: Column, date_format: str | None = None) -> Column:
@@ -22,6 +27,31 @@ def parse_date(text: Column, date_format: str | None = None) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
+def date_pattern(date_format: str) -> str:
+    """The pattern of a format in which ``YYYY``, ``MM`` and ``DD`` stand for zero-padded digits."""
+    pieces = re.split("(YYYY|MM|DD)", date_format)
+    if sorted(pieces[1::2]) != ["DD", "MM", "YYYY"]:
+        raise ValueError(f"The date format {date_format!r} needs YYYY, MM and DD once each")
+    pieces[::2] = map(re.escape, pieces[::2])
+    pieces[1::2] = [f"(?<{field}>[0-9]{{{len(field)}}})" for field in pieces[1::2]]
+    return rf"\A{''.join(pieces)}\z"
+
+
+def as_iso_text(text: Column, date_formats: Sequence[str]) -> Column:
+    """The text as ``YYYY-MM-DD``, going by the first of the formats in which it is a real day.
+
+    Other text stays as it is for people to review, unless ``parse_date`` would take it for a day.
+    """
+    if list(date_formats) == [ISO_FORMAT]:
+        return text
+    days = [
+        F.when(text.rlike(pattern), parse_date(F.regexp_replace(text, pattern, _ISO_REPLACEMENT)))
+        for pattern in map(date_pattern, date_formats)
+    ]
+    unreadable = F.when(parse_date(text).isNull(), text)
+    return F.coalesce(*[day.cast("string") for day in days], unreadable)
+
+
 def parse_as(text: Column, data_type: T.DataType) -> Column:
     """The text as a date, a 64-bit whole number, a finite double, a boolean, or as it is."""
     match data_type:

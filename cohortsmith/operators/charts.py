@@ -17,10 +17,20 @@ FLIER_TOLERANCE = 1e-9
 
 
 class BoxPlot:
-    """One box per group, drawn the usual way: interpolated quartiles and whiskers of 1.5 IQR."""
+    """One box per group, drawn the usual way: interpolated quartiles and whiskers of 1.5 IQR.
 
-    def __init__(self, rows: DataFrame, column: str, by: Sequence[str]):
+    Passing the column's ``distribution``, if it is at hand, saves a pass over the rows.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        column: str,
+        by: Sequence[str],
+        distribution: Distribution | None = None,
+    ):
         self.rows, self.column, self.by = rows, column, list(by)
+        self._distribution = distribution or Distribution.of(rows, column, by)
 
     def boxes(self) -> DataFrame:
         """Per group: ``n``, the quartiles, the ends of the whiskers and the number of fliers."""
@@ -39,10 +49,6 @@ class BoxPlot:
         sided = rows.select(*self.rows.columns, self._side(F.col(self.column)).alias("side"))
         return sided.where(F.isnotnull("side"))
 
-    @cached_property
-    def _distribution(self) -> Distribution:
-        return Distribution.of(self.rows, self.column, self.by)
-
     @cached_property
     def _quartiles(self) -> DataFrame:
         return self._distribution.summarize(

@@ -114,6 +114,11 @@ class Contract:
             raise ValueError(f"This job needs a contract with a {check} check on {name}")
         return self.columns[name].checks[check]
 
+    def ranges(self) -> dict[str, tuple[float, float]]:
+        """The lowest and highest valid value of each column that has a range."""
+        limits = {name: column.checks.get("range") for name, column in self.columns.items()}
+        return {name: (own["min"], own["max"]) for name, own in limits.items() if own}
+
     def only(self, names: Collection[str]) -> "Contract":
         """The part of the contract that concerns these columns."""
         return Contract({name: column for name, column in self.columns.items() if name in names})
@@ -135,6 +140,11 @@ class Contract:
         names = [F.when(~rule.passes, f"{rule.column}:{rule.check}") for rule in self.rules()]
         return F.array_compact(F.array(*names).cast("array<string>"))
 
+    def blank_failures(self, rows: DataFrame) -> DataFrame:
+        """Turn into null every value that breaks a rule of its own column."""
+        valid = {name: F.when(self.only([name]).is_valid(), F.col(name)) for name in self.columns}
+        return rows.withColumns(valid)
+
     def split(self, rows: DataFrame, null_policy: Literal["pass", "drop"] = "pass") -> Split:
         """Separate valid from invalid rows.
 

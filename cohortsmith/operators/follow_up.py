@@ -1,4 +1,4 @@
-"""What happens within a fixed number of days after an event."""
+"""What follows an event within a fixed number of days, and which event came last before a day."""
 
 from collections.abc import Sequence
 
@@ -47,6 +47,27 @@ def with_follow_up_days(
     )
 
 
+def with_latest_event(
+    rows: DataFrame, events: DataFrame, key: str, day: str, event_date: str, event_id: str
+) -> DataFrame:
+    """Add the date and id of the latest event with the row's key on or before its ``day``.
+
+    Of several events on that date the least id is taken. Null keys and dates match nothing. Both
+    sides shrink to one row per key and date first, so the calendar bounds what a key's task sorts.
+    """
+    happened = events.select(key, F.col(event_date).alias(day), event_id).dropna()
+    moments = happened.unionByName(rows.select(key, day).dropna(), allowMissingColumns=True)
+    calendar = moments.groupBy(key, day).agg(F.min(event_id).alias(event_id))
+    so_far = Window.partitionBy(key).orderBy(day)
+    latest = calendar.withColumns(
+        {
+            event_date: F.max(F.when(F.isnotnull(event_id), F.col(day))).over(so_far),
+            event_id: F.last(event_id, ignorenulls=True).over(so_far),
+        }
+    )
+    return attach(rows, latest, [key, day])
+
+
 def first_event_curve(
     subjects: DataFrame, first_day: str, by: Sequence[str], days: int
 ) -> DataFrame:

@@ -6,12 +6,18 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.columns import stack_measures
 from cohortsmith.operators.joins import attach
-from cohortsmith.operators.quantiles import Distribution, median
+from cohortsmith.operators.quantiles import VALUE, Distribution, median
 from cohortsmith.operators.values import nullify_sentinel
 
 DEFAULT_SENTINEL = 999.0
+Fallback = Literal["quarantine", "clean"] | None
+
+
+def require_fallback(fallback: Fallback) -> None:
+    """Stop unless this names a table whose overall median can stand in, or none."""
+    if fallback not in ("quarantine", "clean", None):
+        raise ValueError(f"Unknown fallback {fallback!r}")
 
 
 def median_lookup(
@@ -25,11 +31,11 @@ def median_lookup(
 
 def impute_from_clean(
     quarantine: DataFrame,
-    clean: DataFrame,
+    clean: DataFrame | Distribution,
     targets: Sequence[str],
     stratum: str,
     sentinel: float = DEFAULT_SENTINEL,
-    fallback: Literal["quarantine", "clean"] | None = "quarantine",
+    fallback: Fallback = "quarantine",
     with_origin: bool = False,
 ) -> DataFrame:
     """Fill null and sentinel cells of the targets with the clean median of the row's stratum.
@@ -37,10 +43,10 @@ def impute_from_clean(
     Every other value stays, even one out of range. Sentinels never count towards a median. If the
     stratum is null or has no clean values, the overall median of the table that ``fallback`` names
     is used, and failing that the cell is null. ``with_origin`` adds ``<target>_source``, which is
-    ``kept``, ``stratum``, ``global`` or ``none``.
+    ``kept``, ``stratum``, ``global`` or ``none``. In place of the clean rows it takes their
+    ``Distribution.of_measures``, if that covers the targets and the stratum.
     """
-    if fallback not in ("quarantine", "clean", None):
-        raise ValueError(f"Unknown fallback {fallback!r}")
+    require_fallback(fallback)
     usable = _usable_values(clean, targets, [stratum], sentinel)
     if fallback == "quarantine":
         overall = _overall_medians(_usable_values(quarantine, targets, [], sentinel))
@@ -70,10 +76,12 @@ def impute_from_clean(
 
 
 def _usable_values(
-    rows: DataFrame, targets: Sequence[str], by: Sequence[str], sentinel: float
+    rows: DataFrame | Distribution, targets: Sequence[str], by: Sequence[str], sentinel: float
 ) -> Distribution:
-    values = stack_measures(nullify_sentinel(rows, targets, sentinel), targets, keep=by)
-    return Distribution.of(values, "value", [*by, "measure"])
+    if isinstance(rows, Distribution):
+        is_usable = F.col("measure").isin(list(targets)) & (F.col(VALUE) != sentinel)
+        return rows.where(is_usable).regroup([*by, "measure"])
+    return Distribution.of_measures(nullify_sentinel(rows, targets, sentinel), targets, by)
 
 
 def _overall_medians(per_measure: Distribution) -> dict[str, float | None]:

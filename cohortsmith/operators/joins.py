@@ -8,7 +8,8 @@ that shuffles, a hot key is split in one of two ways:
 * by adaptive execution, which costs nothing, but splits only the side that an outer join keeps
   whole, and only if both sides come straight from a shuffle.
 
-``salt`` chooses the first for rows that are cheap to read again, such as a stored table.
+``salt`` chooses the first for rows that are cheap to read again, such as a stored table. Null keys
+match nothing, so they need neither: ``spread_nulls_by`` deals them out by other columns.
 """
 
 import operator
@@ -19,7 +20,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.skew import NO_LANE, copy_into_lanes, deal_into_lanes, hot_keys, is_small
+from cohortsmith.operators.key_filter import may_have_key
+from cohortsmith.operators.skew import (
+    NO_LANE,
+    all_lanes,
+    copy_into_lanes,
+    deal_into_lanes,
+    estimated_bytes,
+    hot_keys,
+    is_small,
+    lanes_of,
+)
 
 
 def hash_name(keys: Sequence[str]) -> str:
@@ -27,15 +38,22 @@ def hash_name(keys: Sequence[str]) -> str:
     return "_hash_of_" + "_and_".join(keys)
 
 
-def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_key_hash(
+    rows: DataFrame, keys: Sequence[str], spread_nulls_by: Sequence[str] = ()
+) -> DataFrame:
     """Add a hash of the keys to group, join and sort by before the keys themselves.
 
     Spark sorts quickly as long as the first eight bytes of a key decide, and ids with a common
     prefix defeat that. Operators add the hash on their own. Rows that bring it along from an
     aggregation keep their partitioning and order, and enter a join on those keys unshuffled.
     """
-    name = hash_name(keys)
-    return rows if name in rows.columns else rows.withColumn(name, F.hash(*keys))
+    name, key_hash = hash_name(keys), _spread_nulls(F.hash(*keys), keys, spread_nulls_by)
+    return rows if name in rows.columns else rows.withColumn(name, key_hash)
+
+
+def is_complete(keys: Sequence[str]) -> Column:
+    """Whether no part of a key is null."""
+    return reduce(operator.and_, map(F.isnotnull, keys))
 
 
 def balanced_join(
@@ -85,15 +103,16 @@ class _Side:
         wanted_keys = other.rows.select(F.col(other.key).alias(self.key))
         self.rows = narrow_to(self.rows, wanted_keys, self.key)
 
-    def deal(self, hot: list) -> Column:
+    def deal(self, hot: dict) -> Column:
         """Null keys match nothing, but where they are kept they crowd a task just the same."""
-        name, is_crowded = f"_lane_of_{self.key}", F.isnull(self.key) | F.col(self.key).isin(hot)
-        self.rows = deal_into_lanes(self.rows, is_crowded, name, by_content=bool(hot))
+        name, key = f"_lane_of_{self.key}", F.col(self.key)
+        lanes = F.when(key.isNull(), all_lanes(self.rows.sparkSession)).otherwise(lanes_of(key, hot))
+        self.rows = deal_into_lanes(self.rows, lanes, name, by_content=bool(hot))
         return F.col(name)
 
-    def copy(self, hot: list) -> Column:
+    def copy(self, hot: dict) -> Column:
         name = f"_copy_of_{self.key}"
-        self.rows = copy_into_lanes(self.rows, F.col(self.key).isin(hot), name)
+        self.rows = copy_into_lanes(self.rows, lanes_of(F.col(self.key), hot), name)
         return F.col(name)
 
 
@@ -103,9 +122,10 @@ def attach(
     keys: Sequence[str],
     match_nulls: bool = False,
     salt: bool = False,
+    spread_nulls_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add the other columns of a lookup with one row per key; rows without an entry get nulls."""
-    return _join_lookup(rows, lookup, keys, "left", match_nulls, salt)
+    return _join_lookup(rows, lookup, keys, "left", match_nulls, salt, spread_nulls_by)
 
 
 def with_partner(
@@ -115,38 +135,68 @@ def with_partner(
     return _join_lookup(rows, _key_set(others, key), [key], "left_semi", match_nulls, salt)
 
 
-def without_partner(rows: DataFrame, others: DataFrame, key: str, salt: bool = False) -> DataFrame:
-    """The rows whose key is null or does not occur among the others."""
-    return _join_lookup(rows, _key_set(others, key), [key], "left_anti", False, salt)
+def without_partner(
+    rows: DataFrame, others: DataFrame, key: str, match_nulls: bool = False, salt: bool = False
+) -> DataFrame:
+    """The rows that ``with_partner`` leaves out."""
+    return _join_lookup(rows, _key_set(others, key), [key], "left_anti", match_nulls, salt)
+
+
+def without_keys_of(
+    table: DataFrame, batch: DataFrame, key: str, match_nulls: bool = False
+) -> DataFrame:
+    """Like ``without_partner``, for a stored table and a stored batch with far fewer keys.
+
+    Only the rows that may have one of those keys enter the join, and the others are not shuffled.
+    """
+    if is_small(table) or is_small(batch.select(key)):
+        return without_partner(table, batch, key, match_nulls)
+    in_doubt = may_have_key(batch if match_nulls else batch.dropna(subset=[key]), key)
+    cleared = without_partner(table.where(in_doubt), batch, key, match_nulls)
+    return table.where(~in_doubt).union(cleared)
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The table, or if it is large and the batch small, only its rows with one of the batch's keys.
+    """A large table without most rows whose key a smaller, stored batch does not have.
 
-    Call it before joining the two: the filter is a broadcast, and spares the table its shuffle.
+    Call it before joining the two: the rows go while the table is scanned, and are not shuffled.
     """
-    if is_small(table) or not is_small(batch.select(key)):
+    keys = batch.select(key)
+    if is_small(table) or estimated_bytes(keys) >= estimated_bytes(table):
         return table
-    return with_partner(table, batch, key, match_nulls=True)
+    if is_small(keys):
+        return with_partner(table, keys, key, match_nulls=True)
+    return table.where(may_have_key(keys, key))
 
 
 def _join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool, salt: bool
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    match_nulls: bool,
+    salt: bool = False,
+    spread_nulls_by: Sequence[str] = (),
 ) -> DataFrame:
-    if not match_nulls:
-        lookup = lookup.where(reduce(operator.and_, map(F.isnotnull, keys)))
     aliases = {key: f"_lookup_{key}" for key in keys}
-    lookup = lookup.withColumnsRenamed(aliases)
     # The hash also has an aggregated lookup shuffled afresh, as adaptive execution needs.
     own_hash, lookup_hash = F.xxhash64(*keys), F.xxhash64(*aliases.values())
+    if not match_nulls:
+        lookup = lookup.where(is_complete(keys))
+        own_hash = _spread_nulls(own_hash, keys, spread_nulls_by)
+    lookup = lookup.withColumnsRenamed(aliases)
     conditions = [own_hash == lookup_hash, *[F.equal_null(*pair) for pair in aliases.items()]]
     if salt and not is_small(lookup) and not is_small(rows) and (hot := hot_keys(rows, own_hash)):
-        rows = deal_into_lanes(rows, own_hash.isin(hot), "_lane", by_content=True)
-        lookup = copy_into_lanes(lookup, lookup_hash.isin(hot), "_lane_copy")
+        rows = deal_into_lanes(rows, lanes_of(own_hash, hot), "_lane", by_content=True)
+        lookup = copy_into_lanes(lookup, lanes_of(lookup_hash, hot), "_lane_copy")
         conditions.append(F.col("_lane") == F.col("_lane_copy"))
     return rows.join(lookup, conditions, how).drop(*aliases.values(), "_lane", "_lane_copy")
 
 
+def _spread_nulls(key_hash: Column, keys: Sequence[str], by: Sequence[str]) -> Column:
+    return F.when(is_complete(keys), key_hash).otherwise(F.hash(*by)) if by else key_hash
+
+
 def _key_set(rows: DataFrame, key: str) -> DataFrame:
     keys = rows.select(key)
     return keys if is_small(keys) else keys.distinct()

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 COLLINEARITY_TOLERANCE = 1e-12
 
 
+class ConvergenceError(RuntimeError):
+    """An iterative fit gave up without an answer."""
+
+
 def fit_line(rows: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
     """Per group: ``n``, ``intercept``, ``slope`` and Pearson's ``correlation``.
 

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import dot
-from cohortsmith.operators.least_squares import symmetric_matrix
+from cohortsmith.operators.least_squares import ConvergenceError, symmetric_matrix
 from cohortsmith.storage import Folder, materialize
 
-MAX_STEPS = 50
+# Separation, the slowest outcome, shows within about 40 steps.
+MAX_STEPS = 500
 # Newton's error is about the square of its last step, so this leaves only rounding error.
 STEP_TOLERANCE = 1e-6
 # Below this share of the information in the data, a direction counts as undetermined.
@@ -84,6 +85,7 @@ def fit_logistic(
 
     There is none if features are constant or collinear, or separate the outcomes. A positive
     ``rescue_penalty`` then gives a ridge fit instead, which exists whenever both outcomes occur.
+    A fit that neither converges nor shows such a cause raises ``ConvergenceError``.
     """
     complete = rows.dropna(subset=[*features, outcome])
     cells = materialize(
@@ -149,13 +151,15 @@ class _Likelihood:
 def _maximize(
     likelihood: _Likelihood, weights: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray] | None:
-    """The best weights and the information there, or None if the steps do not settle."""
+    """The best weights and the information there, or None once that information vanishes."""
     ridge = np.diag([0.0] + [penalty] * (len(weights) - 1))
     best_value, step, floor = -math.inf, np.zeros_like(weights), None
     for _ in range(MAX_STEPS):
         trial = weights + step
         value, gradient, information = likelihood.at(trial)
         value -= trial @ ridge @ trial / 2
+        if math.isnan(value):
+            raise ConvergenceError("The likelihood of the logistic model is not a number")
         if value < best_value - 1e-9 * abs(best_value):
             step /= 2
             continue
@@ -167,7 +171,7 @@ def _maximize(
         last_step, step = step, np.linalg.solve(information, gradient - ridge @ weights)
         if np.abs([last_step, step]).max() < STEP_TOLERANCE:
             return weights + step, information
-    return None
+    raise ConvergenceError(f"The logistic model has not converged after {MAX_STEPS} steps")
 
 
 def _sigmoid(log_odds: Column) -> Column:

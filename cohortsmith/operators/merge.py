@@ -15,11 +15,21 @@ from cohortsmith.operators.columns import (
     unfold,
     union_all,
 )
-from cohortsmith.operators.joins import balanced_join, hash_name, with_partner, without_partner
-from cohortsmith.storage import materialize
+from cohortsmith.operators.joins import (
+    balanced_join,
+    hash_name,
+    is_complete,
+    with_key_hash,
+    with_partner,
+    without_partner,
+)
+from cohortsmith.storage import materialize, release
 
 JOIN_TYPES = ("left", "inner", "right", "full", "semi", "anti")
 CLASH_SUFFIX = "_right"
+_COMPOSITE_KEY, _MATCHED = "_merge_key", "_matched"
+
+Key = str | Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -28,64 +38,82 @@ class MergeStep:
 
     name: str
     source: str
-    key: str
+    key: Key
     how: str = "left"
     priority: int = 0
 
     def __post_init__(self):
         _require_join_type(self.how)
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns of the key."""
+        return _columns_of(self.key)
+
 
 class Merge:
-    """The merge of two tables on one key, and the figures that describe it.
+    """The merge of two tables on a key of one or more columns, and the figures that describe it.
 
-    Null keys match nothing, and repeated keys multiply. A right column whose name the left table
-    uses too gets the suffix ``_right``. The key appears once, among the columns of the side that
-    is kept whole; a full merge keeps both keys.
+    A key with a null part matches nothing, and repeated keys multiply. A right column whose name
+    the left table uses too gets the suffix ``_right``. The key appears once, among the columns of
+    the side that is kept whole; a full merge keeps both keys.
 
-    Hot keys are salted. Turn ``salt`` off if the left side is too costly to sample for them.
+    Hot keys are salted. Turn ``salt`` off if the left side is too costly to sample for them, and
+    name columns in ``spread_nulls_by`` to deal out its null keys all the same.
     """
 
     def __init__(
         self,
         left: DataFrame,
         right: DataFrame,
-        key: str,
+        key: Key,
         how: str = "left",
         name: str = "merge",
         salt: bool = True,
+        spread_nulls_by: Sequence[str] = (),
     ):
         _require_join_type(how)
-        require_columns(left, [key], f"The left side of {name}")
-        require_columns(right, [key], f"The right side of {name}")
-        self.left, self.right, self.key, self.how, self.name = left, right, key, how, name
-        self._salt = salt
-        self._left_columns = [column for column in left.columns if column != hash_name([key])]
-
-    @cached_property
+        self.keys, self.how, self.name, self._salt = _columns_of(key), how, name, salt
+        require_columns(left, self.keys, f"The left side of {name}")
+        require_columns(right, self.keys, f"The right side of {name}")
+        if left[self.keys].dtypes != right[self.keys].dtypes:
+            raise ValueError(f"The two sides of {name} give the key {self.keys} different types")
+        self._key = self.keys[0] if len(self.keys) == 1 else _COMPOSITE_KEY
+        self._left_columns = [column for column in left.columns if column != hash_name(self.keys)]
+        self._right_columns = right.columns
+        self._left = with_key_hash(self._with_key(left), [self._key], spread_nulls_by)
+        self._right = self._with_key(right)
+        self._stored: DataFrame | None = None
+
+    @property
     def rows(self) -> DataFrame:
         """The merged table."""
-        if self.how in ("semi", "anti"):
-            choose = with_partner if self.how == "semi" else without_partner
-            return choose(self.left[self._left_columns], self.right, self.key, salt=self._salt)
-        left_names, right_names = self._output_names(self.how)
-        columns = [*left_names.values(), *right_names.values()]
-        require_distinct_names(columns)
-        for names in (left_names, right_names):
-            names.setdefault(self.key, "_unused_key")
-        joined = balanced_join(
-            rename_columns(self.left, left_names),
-            rename_columns(self.right, right_names),
-            left_names[self.key],
-            right_names[self.key],
-            self.how,
-            self._salt,
+        return (self._stored or self._marked_rows).drop(_MATCHED)
+
+    def store(self) -> "Merge":
+        """Run the join now, once, and keep its result in the shared folder until ``release``."""
+        self._stored = materialize(self._marked_rows)
+        return self
+
+    def release(self) -> None:
+        """Free the stored result, which nothing may read afterwards."""
+        if self._stored:
+            release(self._stored)
+
+    def entry(self) -> DataFrame:
+        """The merge's ledger entry. That of a stored left merge is counted without a shuffle."""
+        if not self._stored or self.how != "left":
+            return self.entries([self.how])
+        totals = self._stored.agg(
+            F.count(_MATCHED).alias("pairs"), F.count_if(F.isnull(_MATCHED)).alias("left_only")
         )
-        return joined.select(*columns)
+        sides = {"left_rows": self._left, "right_rows": self._right}
+        sizes = {name: rows.agg(F.count("*")).scalar() for name, rows in sides.items()}
+        return unfold(totals.withColumns(sizes), [self._entry(self.how)])
 
     def entries(self, join_types: Sequence[str]) -> DataFrame:
         """The ledger entry that each join type would give, worked out without running any join."""
-        counts = key_counts(self.left, self.right, self.key)
+        counts = key_counts(self._left, self._right, self._key)
         left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
         is_shared = F.col("key_value").isNotNull() & (left_rows > 0) & (right_rows > 0)
         totals = counts.agg(
@@ -99,11 +127,39 @@ class Merge:
 
     def fan_out(self) -> DataFrame:
         """The keys that multiply left rows, and how many rows each adds."""
-        counts = key_counts(self.left, self.right, self.key).where(F.col("key_value").isNotNull())
+        counts = key_counts(self._left, self._right, self._key).where(F.isnotnull("key_value"))
         left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
         multiplying = counts.where((left_rows >= 1) & (right_rows >= 2))
         return multiplying.withColumn("added_rows", left_rows * (right_rows - 1))
 
+    @cached_property
+    def _marked_rows(self) -> DataFrame:
+        """The merged table, with a marker in the rows that have a right side."""
+        if self.how in ("semi", "anti"):
+            choose = with_partner if self.how == "semi" else without_partner
+            return choose(self._left, self._right, self._key, salt=self._salt)[self._left_columns]
+        left_names, right_names = self._output_names(self.how)
+        columns = [*left_names.values(), *right_names.values()]
+        require_distinct_names(columns)
+        for side, names in (("left", left_names), ("right", right_names)):
+            names |= {key: f"_{side}_{key}" for key in (*self.keys, self._key) if key not in names}
+        left_names[hash_name([self._key])] = hash_name([left_names[self._key]])
+        joined = balanced_join(
+            rename_columns(self._left, left_names),
+            rename_columns(self._right, right_names).withColumn(_MATCHED, F.lit(True)),
+            left_names[self._key],
+            right_names[self._key],
+            self.how,
+            self._salt,
+        )
+        return joined.select(*columns, _MATCHED)
+
+    def _with_key(self, rows: DataFrame) -> DataFrame:
+        """Several key columns act as one struct, which is null if any of them is."""
+        if len(self.keys) == 1:
+            return rows
+        return rows.withColumn(self._key, F.when(is_complete(self.keys), F.struct(*self.keys)))
+
     def _entry(self, how: str) -> dict[str, object]:
         _require_join_type(how)
         pairs, left_only, right_only = F.col("pairs"), F.col("left_only"), F.col("right_only")
@@ -121,7 +177,7 @@ class Merge:
             "left_rows": F.col("left_rows"),
             "left_cols": _long(len(self._left_columns)),
             "right_rows": F.col("right_rows"),
-            "right_cols": _long(len(self.right.columns)),
+            "right_cols": _long(len(self._right_columns)),
             "output_rows": sum(output_rows[how]),
             "output_cols": _long(sum(map(len, self._output_names(how)))),
             "matched_both": matched,
@@ -131,11 +187,12 @@ class Merge:
 
     def _output_names(self, how: str) -> tuple[dict[str, str], dict[str, str]]:
         """For each side, the output name of every column that is kept."""
-        left = {name: name for name in self._left_columns if name != self.key or how != "right"}
+        dropped = self.keys if how == "right" else []
+        left = {name: name for name in self._left_columns if name not in dropped}
         if how in ("semi", "anti"):
             return left, {}
         keeps_key = how in ("right", "full")
-        right = [name for name in self.right.columns if name != self.key or keeps_key]
+        right = [name for name in self._right_columns if name not in self.keys or keeps_key]
         return left, {name: name + CLASH_SUFFIX if name in left else name for name in right}
 
 
@@ -143,28 +200,26 @@ def chain_merges(
     start: DataFrame,
     steps: Iterable[MergeStep],
     source_of: Callable[[MergeStep], DataFrame],
-    store_between: bool = False,
+    store_each: bool = False,
 ) -> list[Merge]:
     """One merge per step, each taking the result of the one before as its left side.
 
     By default the steps form one lazy plan, and adaptive execution splits hot keys on the left.
-    With ``store_between`` every left side is a stored table, and so is cheap to audit and salt.
+    With ``store_each``, ``start`` should be a stored table and every result becomes one. Each join
+    then runs once, however often it is read or audited, and its left side is cheap to salt.
     """
     merges: list[Merge] = []
     for step in steps:
-        left = merges[-1].rows if merges else start
-        if merges and store_between:
-            left = materialize(left)
-        merges.append(Merge(left, source_of(step), step.key, step.how, step.name, store_between))
+        left, earlier_key = (merges[-1].rows, merges[-1].keys) if merges else (start, ())
+        merge = Merge(left, source_of(step), step.key, step.how, step.name, store_each, earlier_key)
+        merges.append(merge.store() if store_each else merge)
     return merges
 
 
 def ledger(merges: Sequence[Merge]) -> DataFrame:
     """One numbered row per merge: the sizes going in and out, and the left rows left unmatched."""
     return union_all(
-        merge.entries([merge.how]).select(
-            _long(step).alias("step"), F.lit(merge.name).alias("step_name"), "*"
-        )
+        merge.entry().select(_long(step).alias("step"), F.lit(merge.name).alias("step_name"), "*")
         for step, merge in enumerate(merges, start=1)
     )
 
@@ -197,6 +252,12 @@ def unmatched_percent(left_only: Column, left_rows: Column) -> Column:
     return F.coalesce(percent(left_only, left_rows), F.lit(0.0))
 
 
+def _columns_of(key: Key) -> list[str]:
+    if not key:
+        raise ValueError("A merge needs at least one key column")
+    return [key] if isinstance(key, str) else list(key)
+
+
 def _require_join_type(how: str) -> None:
     if how not in JOIN_TYPES:
         raise ValueError(f"Unsupported join type {how!r}; choose one of {JOIN_TYPES}")

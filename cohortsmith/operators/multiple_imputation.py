@@ -7,6 +7,9 @@ chains do so independently, and their disagreement measures what the missing val
 
 A regression needs only sums of products. Those of the complete rows never change and are computed
 once; the sweeps touch only the incomplete rows, for all chains and strata at once.
+
+Sweeps go on until the start is forgotten. The first chain has a twin that uses the same random
+numbers but starts far away, and once the two agree the start no longer matters (Johnson, 1996).
 """
 
 import math
@@ -18,14 +21,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.draws import normal_draw
 from cohortsmith.functions.numeric import clamp
 from cohortsmith.operators.columns import unfold
-from cohortsmith.operators.least_squares import symmetric_matrix
-from cohortsmith.storage import materialize
+from cohortsmith.operators.least_squares import ConvergenceError, symmetric_matrix
+from cohortsmith.storage import materialize, release
+
+# The prior that all slopes are zero weighs as much as this many rows.
+PRIOR_ROWS = 0.1
+# The twins agree once their means and products are within this share of a standard error.
+SETTLED_WITHIN = 0.1
+_TWIN = 0
 
 
 class _ProductSums(NamedTuple):
@@ -39,10 +48,12 @@ class _ProductSums(NamedTuple):
 class ChainedImputation:
     """How to impute the null cells of ``measures``.
 
-    Every listed stratum has models of its own, and rows of other strata are left out.
-    ``covariates`` are complete numeric columns that help to predict. Draws are a function of the
-    ``subject`` column and the seed, so they do not depend on partitioning or on task retries.
-    ``limits`` bound the draws, and also the pull that an absurd observed value has on a model.
+    Every listed stratum has models of its own, and rows of other strata are left out. The rows of
+    one ``subject`` are not independent, so they count as one: with the mean of each measure and the
+    greatest of each covariate. ``covariates`` are numeric columns that help to predict; where they
+    are null they are imputed too, but they are not pooled. Draws are a function of the subject and
+    the seed, so they do not depend on partitioning or on task retries. ``limits`` bound the draws
+    alone. Chains that have not settled after ``max_sweeps`` raise ``ConvergenceError``.
     """
 
     measures: Sequence[str]
@@ -52,40 +63,38 @@ class ChainedImputation:
     covariates: Sequence[str] = ()
     limits: Mapping[str, tuple[float, float]] = field(default_factory=dict)
     chains: int = 5
-    sweeps: int = 5
+    max_sweeps: int = 200
     seed: int = 0
 
     def __post_init__(self):
-        if self.chains < 2 or self.sweeps < 1:
-            raise ValueError("Multiple imputation needs at least two chains and one sweep")
+        if self.chains < 2:
+            raise ValueError("Multiple imputation needs at least two chains")
 
     def impute(self, rows: DataFrame) -> DataFrame:
-        """The completed data: complete rows once with a null ``chain``, the others once per chain.
+        """The completed subjects: complete ones once with a null ``chain``, others once per chain.
 
-        ``<measure>_imputed`` marks the cells that were missing. A measure that a stratum has never
+        ``<column>_imputed`` marks the cells that were missing. A column that a stratum has never
         observed stays null there.
         """
-        kept = [self.subject, self.stratum, *self.covariates, *self.measures]
-        rows = materialize(rows.where(F.col(self.stratum).isin(list(self.strata))).select(*kept))
-        rows = rows.withColumns({f"{name}_imputed": F.isnull(name) for name in self.measures})
-        is_incomplete = F.greatest(F.lit(False), *[f"{name}_imputed" for name in self.measures])
-
-        # Chains start from the observed means, of which there is one row per listed stratum.
-        means = rows.groupBy(self.stratum).agg(*[F.avg(name).alias(name) for name in self.measures])
-        means = {row[self.stratum]: row for row in means.collect()}
-        complete = rows.where(~is_incomplete).withColumn("chain", F.lit(None).cast("int"))
-        if not means:
-            return complete
-        fixed_sums = self._product_sums(complete)
-
-        starts = {name: F.coalesce(name, self._mean_of(name, means)) for name in self.measures}
-        drawn = rows.where(is_incomplete).withColumns(starts)
-        drawn = drawn.withColumn("chain", F.explode(F.sequence(F.lit(1), F.lit(self.chains))))
-        random = np.random.default_rng(self.seed)
-        for sweep in range(self.sweeps):
-            models = self._draw_models([*fixed_sums, *self._product_sums(drawn)], random)
-            drawn = materialize(self._redraw(drawn, models, sweep))
-        return complete.unionByName(drawn)
+        listed = rows.where(F.col(self.stratum).isin(list(self.strata)))
+        subjects = listed.groupBy(self.subject, self.stratum).agg(
+            *[F.max(name).cast("double").alias(name) for name in self.covariates],
+            *[F.avg(name).alias(name) for name in self.measures],
+        )
+        marks = {f"{name}_imputed": F.isnull(name) for name in self._variables}
+        subjects = materialize(subjects).withColumns(marks)
+        is_incomplete = F.greatest(F.lit(False), *marks)
+        complete = subjects.where(~is_incomplete).withColumn("chain", F.lit(None).cast("int"))
+        drawn = self._start(subjects.where(is_incomplete), subjects)
+        fixed_sums, sums = self._product_sums(complete), self._product_sums(drawn)
+        for sweep in range(self.max_sweeps):
+            models = self._draw_models([*fixed_sums, *sums], sweep)
+            drawn, earlier = materialize(self._redraw(drawn, models, sweep)), drawn
+            release(earlier)
+            sums = self._product_sums(drawn)
+            if all(_twins_agree([*fixed_sums, *sums], stratum) for stratum in self.strata):
+                return complete.unionByName(drawn.where(F.col("chain") != _TWIN))
+        raise ConvergenceError(f"The chains have not settled after {self.max_sweeps} sweeps")
 
     def pool(self, completed: DataFrame) -> DataFrame:
         """Per stratum and measure, the mean over the chains and its uncertainty.
@@ -100,9 +109,9 @@ class ChainedImputation:
         ]
         values = unfold(completed, cells, keep=[self.stratum, "chain"])
         parts = values.groupBy(self.stratum, "measure", "chain", "imputed").agg(
-            F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias(
-                "var"
-            )
+            F.count("value").alias("n"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("var"),
         )
         every_chain = F.sequence(F.lit(1), F.lit(self.chains))
         its_chains = F.when(F.isnull("chain"), every_chain).otherwise(F.array("chain"))
@@ -135,72 +144,108 @@ class ChainedImputation:
             F.try_divide(added, within + added).alias("missing_information"),
         )
 
+    @property
+    def _variables(self) -> list[str]:
+        return [*self.covariates, *self.measures]
+
     @cached_property
     def _terms(self) -> list[Column]:
-        """The columns of the design. A measure that is never observed counts as a constant."""
-        named = [self._limited(F.col(name), name) for name in (*self.covariates, *self.measures)]
-        return [F.lit(1.0), *[F.coalesce(term, F.lit(0.0)) for term in named]]
+        """The columns of the design. One that is never observed counts as a constant."""
+        return [F.lit(1.0), *[F.coalesce(name, F.lit(0.0)) for name in self._variables]]
+
+    def _start(self, incomplete: DataFrame, subjects: DataFrame) -> DataFrame:
+        """Chains start at the observed means, and the twin one standard deviation above them."""
+        names = self._variables
+        spreads = [F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in names]
+        by_stratum = subjects.groupBy(self.stratum).agg(*spreads).collect()
+        is_twin = (F.col("chain") == _TWIN).cast("double")
 
-    def _limited(self, value: Column, name: str) -> Column:
-        return clamp(value, *self.limits[name]) if name in self.limits else value
+        def start(name: str, row: Row) -> Column:
+            mean, deviation = map(F.lit, row[name])
+            return F.when(F.col(self.stratum) == row[self.stratum], mean + is_twin * deviation)
 
-    def _mean_of(self, measure: str, means: Mapping) -> Column:
-        choices = [F.when(F.col(self.stratum) == name, row[measure]) for name, row in means.items()]
-        return F.coalesce(*choices)
+        chain = F.explode(F.sequence(F.lit(_TWIN), F.lit(self.chains)))
+        starts = {name: F.coalesce(name, *[start(name, r) for r in by_stratum]) for name in names}
+        return incomplete.withColumn("chain", chain).withColumns(starts)
 
     def _product_sums(self, rows: DataFrame) -> list[_ProductSums]:
         """One small matrix per listed stratum, chain and pattern of missing measures."""
         terms = self._terms
         products = [F.sum(a * b) for a, b in combinations_with_replacement(terms, 2)]
-        groups = rows.groupBy(self.stratum, "chain", *[f"{name}_imputed" for name in self.measures])
-        return [
+        groups = rows.groupBy(self.stratum, "chain", *[f"{c}_imputed" for c in self._variables])
+        sums = [
             _ProductSums(stratum, chain, imputed, symmetric_matrix(triangle, len(terms)))
             for stratum, chain, *imputed, triangle in groups.agg(F.array(*products)).collect()
         ]
+        if not all(np.isfinite(part.matrix).all() for part in sums):
+            raise ValueError("Some values are too large to fit; make them null to impute them")
+        return sums
 
-    def _draw_models(self, sums: Sequence[_ProductSums], random: np.random.Generator) -> pa.Table:
-        """Per stratum and chain, a regression for each measure over the rows that observed it."""
+    def _draw_models(self, sums: Sequence[_ProductSums], sweep: int) -> pa.Table:
+        """Per stratum and chain, a regression for each column over the rows that observed it."""
         models = []
-        for stratum, chain in product(self.strata, range(1, self.chains + 1)):
-            own = [part for part in sums if part.stratum == stratum and part.chain in (None, chain)]
-            drawn = {self.stratum: stratum, "chain": chain}
-            for index, measure in enumerate(self.measures):
+        for (number, stratum), chain in product(enumerate(self.strata), range(self.chains + 1)):
+            random = np.random.default_rng([self.seed, sweep, number, max(chain, 1)])
+            own, drawn = _parts_of(sums, stratum, chain), {self.stratum: stratum, "chain": chain}
+            for index, name in enumerate(self._variables):
                 if observed := [part.matrix for part in own if not part.imputed[index]]:
-                    response = 1 + len(self.covariates) + index
-                    drawn[f"_model_{measure}"] = _draw_regression(sum(observed), response, random)
+                    drawn[f"_model_{name}"] = draw_regression(sum(observed), 1 + index, random)
             models.append(drawn)
         types = {self.stratum: pa.string(), "chain": pa.int32()}
-        types |= {f"_model_{measure}": pa.list_(pa.float64()) for measure in self.measures}
+        types |= {f"_model_{name}": pa.list_(pa.float64()) for name in self._variables}
         return pa.Table.from_pylist(models, pa.schema(types))
 
     def _redraw(self, rows: DataFrame, models: pa.Table, sweep: int) -> DataFrame:
-        """Draw each measure in turn, given the newest values of the others."""
+        """Draw each column in turn, given the newest values of the others."""
         # There is one row of models per listed stratum and chain, whatever the size of the data.
         models = F.broadcast(rows.sparkSession.createDataFrame(models))
         drawn, terms = rows.join(models, [self.stratum, "chain"]), self._terms
-        for index, measure in enumerate(self.measures):
-            noise = normal_draw(F.col(self.subject), F.col("chain"), self.seed, sweep, index)
-            model = F.col(f"_model_{measure}")
+        chain = F.greatest("chain", F.lit(1))
+        for index, name in enumerate(self._variables):
+            noise = normal_draw(F.col(self.subject), chain, self.seed, sweep, index)
+            model = F.col(f"_model_{name}")
             draw = sum(model[position] * term for position, term in enumerate([*terms, noise]))
-            drawn = drawn.withColumn("_draw", F.when(F.col(f"{measure}_imputed"), draw))
-            within_limits = self._limited(F.col("_draw"), measure)
-            drawn = drawn.withColumn(measure, F.coalesce(within_limits, measure))
+            drawn = drawn.withColumn("_draw", F.when(F.col(f"{name}_imputed"), draw))
+            within_limits = clamp(F.col("_draw"), *self.limits.get(name, (-math.inf, math.inf)))
+            drawn = drawn.withColumn(name, F.coalesce(within_limits, name))
         return drawn.select(*rows.columns)
 
 
-def _draw_regression(sums: np.ndarray, response: int, random: np.random.Generator) -> list[float]:
+def draw_regression(sums: np.ndarray, response: int, random: np.random.Generator) -> list[float]:
     """The weights of all terms and then the residual deviation, drawn from their posterior.
 
-    With too few rows for the full model, only the mean is modelled.
+    ``sums`` holds the sums of products of the terms, of which the first is 1. A weak ridge prior
+    keeps the fit defined for any number of rows, and a constant term gets no weight.
     """
-    n, weights = round(sums[0, 0]), np.zeros(len(sums))
-    used = [index for index in range(len(sums)) if index != response] if n > 2 * len(sums) else [0]
-    strengths, directions = np.linalg.eigh(sums[np.ix_(used, used)])
-    determined = strengths > strengths[-1] * 1e-13
-    directions = directions[:, determined]
-    root_of_inverse = directions / np.sqrt(strengths[determined]) @ directions.T
-    best = root_of_inverse @ root_of_inverse @ sums[used, response]
-    residual_squares = max(sums[response, response] - best @ sums[used, response], 0.0)
-    spread = math.sqrt(residual_squares / random.chisquare(max(n - determined.sum(), 1)))
-    weights[used] = best + spread * root_of_inverse @ random.standard_normal(len(used))
+    n, means = sums[0, 0], sums[0] / sums[0, 0]
+    centered = sums - n * np.outer(means, means)
+    varies = np.diag(centered) > 1e-12 * np.diag(sums)
+    used = [index for index in np.flatnonzero(varies) if index != response]
+    products = centered[np.ix_(used, used)]
+    precision = products + np.diag(np.diag(products)) * PRIOR_ROWS / n
+    best = np.linalg.solve(precision, centered[used, response])
+    # One further row's worth of unexplained variance keeps a perfect fit from claiming certainty.
+    residual = centered[response, response] * (1 + 1 / n) - best @ centered[used, response]
+    spread = math.sqrt(max(residual, 0.0) * varies[response] / random.chisquare(n))
+
+    noise, weights = spread * random.standard_normal(len(sums)), np.zeros(len(sums))
+    weights[used] = best + np.linalg.solve(np.linalg.cholesky(precision).T, noise[used])
+    weights[0] = means[response] - weights @ means + noise[0] / math.sqrt(n)
     return [*weights.tolist(), spread]
+
+
+def _parts_of(sums: Sequence[_ProductSums], stratum: str, chain: int) -> list[_ProductSums]:
+    return [part for part in sums if part.stratum == stratum and part.chain in (None, chain)]
+
+
+def _twins_agree(sums: Sequence[_ProductSums], stratum: str) -> bool:
+    first, twin = ([part.matrix for part in _parts_of(sums, stratum, own)] for own in (1, _TWIN))
+    if not first:
+        return True
+    first, twin = sum(first), sum(twin)
+    n, about_means = first[0, 0], np.eye(len(first))
+    about_means[1:, 0] = -first[0, 1:] / n
+    scale = np.sqrt(np.abs(np.diag(about_means @ first @ about_means.T)))
+    gap = np.abs(about_means @ (twin - first) @ about_means.T)
+    rounding = 1e-12 * np.outer(*[np.sqrt(np.diag(first))] * 2)
+    return bool((gap <= SETTLED_WITHIN * np.outer(scale, scale) / math.sqrt(n) + rounding).all())

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.columns import stack_measures, unfold
+from cohortsmith.operators.columns import unfold
 from cohortsmith.operators.joins import attach
 from cohortsmith.operators.quantiles import VALUE, Distribution, nearest, rows_where
 from cohortsmith.storage import materialize
@@ -61,7 +61,12 @@ def iqr_fences(
     rows: DataFrame, column: str, by: Sequence[str] = (), k: float = USUAL_FACTOR
 ) -> DataFrame:
     """Per group: ``n``, the quartiles ``q1`` and ``q3``, ``lower_bound`` and ``upper_bound``."""
-    quartiles = Distribution.of(rows, column, by).summarize(q1=nearest(0.25), q3=nearest(0.75))
+    return fences_of(Distribution.of(rows, column, by), k)
+
+
+def fences_of(distribution: Distribution, k: float = USUAL_FACTOR) -> DataFrame:
+    """Like ``iqr_fences``, from values that are already counted."""
+    quartiles = distribution.summarize(q1=nearest(0.25), q3=nearest(0.75))
     return quartiles.withColumns(fence_columns(F.col("q1"), F.col("q3"), k))
 
 
@@ -87,7 +92,7 @@ def fence_report(
     rows: DataFrame, measures: Sequence[str], factors: Mapping[str, float]
 ) -> DataFrame:
     """Quartiles, limits and the rows beyond them, per measure and named factor, in one pass."""
-    distribution = Distribution.of(stack_measures(rows, measures), "value", ["measure"])
+    distribution = Distribution.of_measures(rows, measures)
     quartiles = distribution.summarize(q1=nearest(0.25), q3=nearest(0.75))
     always_one_row = distribution.counts.agg(F.count("*"))
     every_measure = unfold(always_one_row, [{"measure": measure} for measure in measures])

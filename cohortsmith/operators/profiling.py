@@ -1,20 +1,24 @@
 """Audits of raw sources: what their columns hold, and how their keys repeat and match."""
 
 import re
-from collections.abc import Collection, Mapping
+import string
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import is_finite
-from cohortsmith.functions.parsing import parse_date
+from cohortsmith.functions.parsing import as_iso_text, parse_date
 from cohortsmith.functions.text import matches, tidy_key
 from cohortsmith.operators.columns import unfold
 from cohortsmith.operators.joins import attach, narrow_to, with_partner
 from cohortsmith.operators.merge import key_counts
 from cohortsmith.storage import materialize
 
+_FULL_WIDTH_DIGITS = "０１２３４５６７８９"
+
 
 @dataclass(frozen=True)
 class IdFormat:
@@ -33,6 +37,19 @@ class IdFormat:
             .otherwise("wider")
         )
 
+    def repair(self, value: Column) -> Column:
+        """The well-formed id that a text most likely means, or null if it shows none.
+
+        Undoes any white space before the id, another case or separator in the prefix, full-width
+        digits, lost or added zeros, and whatever follows the number.
+        """
+        letters = re.escape(self.prefix.rstrip(string.punctuation))
+        pattern = rf"(?iU)\A\s*{letters}[-_\s]*0*([0-9]+)"
+        plain = F.translate(value, _FULL_WIDTH_DIGITS, string.digits)
+        number = F.nullif(F.regexp_extract(plain, pattern, 1), F.lit(""))
+        width = F.greatest(F.length(number), F.lit(self.digits))
+        return F.concat(F.lit(self.prefix), F.lpad(number, width, "0"))
+
 
 def audit_ids(rows: DataFrame, formats: Mapping[str, IdFormat]) -> DataFrame:
     """Per id column, in one pass: how many rows fall into each class of ``IdFormat.classify``."""
@@ -48,11 +65,13 @@ def audit_ids(rows: DataFrame, formats: Mapping[str, IdFormat]) -> DataFrame:
     return classified.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
 
 
-def profile_columns(rows: DataFrame, date_columns: Collection[str], sentinel: float) -> DataFrame:
+def profile_columns(
+    rows: DataFrame, date_formats: Mapping[str, Sequence[str]], sentinel: float
+) -> DataFrame:
     """Per column, in one pass: nulls, distinct values, sentinels, unreadable values and range.
 
-    ``date_columns`` hold dates as text. Sentinels and the range apply to double columns, and the
-    range leaves out the sentinel and values that are not finite.
+    ``date_formats`` has the columns that hold dates as text. Sentinels and the range apply to
+    double columns, and the range leaves out the sentinel and values that are not finite.
     """
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
     cells = [
@@ -68,8 +87,11 @@ def profile_columns(rows: DataFrame, date_columns: Collection[str], sentinel: fl
     values = values.unionByName(even_if_empty, allowMissingColumns=True)
 
     text, number, position = F.col("text"), F.col("number"), F.col("position")
-    holds_date = position.isin([rows.columns.index(name) for name in date_columns])
-    is_bad_date = holds_date & text.isNotNull() & parse_date(text).isNull()
+    names_no_day = [
+        F.when(position == rows.columns.index(name), parse_date(as_iso_text(text, own)).isNull())
+        for name, own in date_formats.items()
+    ]
+    is_bad_date = text.isNotNull() & F.coalesce(*names_no_day, F.lit(False))
     in_range = F.when(is_finite(number) & (number != sentinel), number)
     profile = values.groupBy("position").agg(
         _sum_where("count", F.lit(True)).alias("row_count"),
@@ -140,23 +162,35 @@ def diagnose_keys(
     return totals.select(F.inline("results").alias("link", "outcome", "row_count"))
 
 
-def suggest_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The left keys that match only once tidied, with their ``row_count`` and a ``suggested_key``.
+def suggest_keys(sides: Mapping[str, DataFrame], key: str, id_format: IdFormat) -> DataFrame:
+    """The misspelt keys of two named tables that keep rows from a partner in the other table.
 
-    The suggestion is the right key with the same tidied form. If there are several ``candidates``,
-    it is the one that needs no tidying, or else the smallest.
+    Gives the ``source_table`` to correct, the ``key_value`` with its ``row_count``, the well-formed
+    ``suggested_key``, and the ``partner_rows`` that it would gain once both tables are corrected.
     """
-    counts = key_counts(left, right, key).where(F.isnotnull("key_value"))
-    unmatched = materialize(
-        counts.where(F.col("right_rows") == 0).withColumn("tidied", tidy_key(F.col("key_value")))
+    # Exploding a one-element array keeps the optimizer from repeating the repair in every filter.
+    meant = F.explode(F.array(id_format.repair(F.col(key)))).alias("suggested_key")
+    left, right = (rows.select(key, meant) for rows in sides.values())
+    misspelt = materialize(left.union(right).where(F.col(key) != F.col("suggested_key")))
+    left, right = (narrow_to(rows, misspelt, "suggested_key") for rows in (left, right))
+    counts = key_counts(left, right, key)
+    counts = materialize(counts.withColumn("suggested_key", id_format.repair(F.col("key_value"))))
+    totals = counts.groupBy("suggested_key").agg(
+        *[F.sum(name).alias(f"all_{name}") for name in ("left_rows", "right_rows")]
     )
-    spellings = right.select(key, tidy_key(F.col(key)).alias("tidied"))
-    preferred = F.min(F.struct(F.col(key) != F.col("tidied"), key))[key]
-    near = narrow_to(spellings, unmatched, "tidied").distinct().groupBy("tidied")
-    suggestions = near.agg(preferred.alias("suggested_key"), F.count("*").alias("candidates"))
-    repairable = attach(unmatched, suggestions, ["tidied"]).where(F.isnotnull("suggested_key"))
-    row_count = F.col("left_rows").alias("row_count")
-    return repairable.select("key_value", row_count, "suggested_key", "candidates")
+    wrong = counts.where(F.col("key_value") != F.col("suggested_key"))
+    per_side = [
+        {
+            "source_table": name,
+            "key_value": F.col("key_value"),
+            "row_count": F.col(own),
+            "suggested_key": F.col("suggested_key"),
+            "partner_rows": F.col(f"all_{far}") - F.col(far),
+        }
+        for name, (own, far) in zip(sides, permutations(["left_rows", "right_rows"]))
+    ]
+    suggestions = unfold(attach(wrong, totals, ["suggested_key"]), per_side)
+    return suggestions.where((F.col("row_count") > 0) & (F.col("partner_rows") > 0))
 
 
 def _sum_where(counts: Column | str, condition: Column) -> Column:

@@ -3,21 +3,23 @@
 The rows are reduced to one count per group and distinct value, which for measurements is tiny
 however many rows there are. A running total over those counts tells which sorted positions each
 value covers, and a quantile is then an ordinary aggregate: ``nearest``, ``interpolated`` or
-``median``, passed to ``Distribution.summarize``.
+``median``, passed to ``Distribution.summarize``. The same counts give ``mean`` and ``deviation``.
+Unlike such figures, counts can be added up across groups and taken back without any rounding.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortsmith.operators.columns import stack_measures, union_all
 from cohortsmith.operators.joins import attach
 from cohortsmith.operators.skew import is_small
 from cohortsmith.storage import materialize
 
-VALUE, ROWS, ROWS_THROUGH, GROUP_ROWS = "_value", "_rows", "_rows_through", "_group_rows"
+VALUE, ROWS, ROWS_THROUGH, GROUP_ROWS = "_value", "_rows", "_rows_through", "_rows_in_group"
 
 
 class Distribution:
@@ -27,72 +29,85 @@ class Distribution:
     values count zero rows, so a group that has only nulls stays present.
     """
 
-    def __init__(self, counts: DataFrame, by: Sequence[str], carried: Sequence[str] = ()):
+    def __init__(self, counts: DataFrame, by: Sequence[str]):
         self.counts = counts
         self.by = list(by)
-        self._carried = list(carried)
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        column: str,
-        by: Sequence[str] = (),
-        also: Mapping[str, Column] | None = None,
+    def of(cls, rows: DataFrame, column: str, by: Sequence[str] = ()) -> "Distribution":
+        """Count the values in one pass over the rows, and store the counts."""
+        values = rows.withColumn(VALUE, F.col(column).cast("double"))
+        return cls(materialize(values.groupBy(*by, VALUE).agg(F.count(column).alias(ROWS))), by)
+
+    @classmethod
+    def of_measures(
+        cls, rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()
     ) -> "Distribution":
-        """Count the values in one pass over the rows, and store the counts.
+        """Like ``of`` for several columns at once, told apart by the group column ``measure``."""
+        return cls.of(stack_measures(rows, measures, keep=by), "value", [*by, "measure"])
 
-        ``also`` names further aggregates per group, which are computed in the same pass and come
-        back as columns of ``summarize``.
-        """
-        values = rows.withColumn(VALUE, F.col(column).cast("double"))
-        if not also:
-            counts = values.groupBy(*by, VALUE).agg(F.count(column).alias(ROWS))
-            return cls(materialize(counts), by)
-        is_whole_group = F.grouping(VALUE) == 1
-        counts = values.groupingSets([[*by, VALUE], [*by]], *by, VALUE).agg(
-            F.when(is_whole_group, 0).otherwise(F.count(column)).alias(ROWS),
-            *[F.when(is_whole_group, figure).alias(name) for name, figure in also.items()],
-        )
-        return cls(materialize(counts), by, carried=list(also))
+    @classmethod
+    def from_parts(cls, counts: DataFrame, by: Sequence[str]) -> "Distribution":
+        """Add up counts that may have several rows per group and value."""
+        return cls(counts.groupBy(*by, VALUE).agg(F.sum(ROWS).alias(ROWS)), by)
+
+    def where(self, condition: Column) -> "Distribution":
+        """The part of the distribution whose groups or values meet a condition."""
+        return Distribution(self.counts.where(condition), self.by)
 
     def regroup(self, by: Sequence[str]) -> "Distribution":
         """The distribution over fewer group columns, without another pass over the rows."""
-        counts = self.counts.groupBy(*by, VALUE).agg(F.sum(ROWS).alias(ROWS))
-        return Distribution(counts, by)
+        return self if list(by) == self.by else Distribution.from_parts(self.counts, by)
 
     @cached_property
     def ranked(self) -> DataFrame:
         """The counts with the running total ``ROWS_THROUGH`` and the total ``GROUP_ROWS``."""
-        if is_small(self.counts):
-            return _with_running_total(self.counts, self.by, VALUE)
-        return self._ranked_in_slices()
+        weighted = self.counts.withColumn("_sum", F.col(VALUE) * F.col(ROWS))
+        return with_running_totals(weighted, self.by, [ROWS, "_sum"])
 
-    def summarize(self, **quantiles: Column) -> DataFrame:
-        """One row per group: ``n``, the number of its values, and the named quantiles."""
+    def summarize(self, **figures: Column) -> DataFrame:
+        """One row per group: ``n``, the number of its values, and the named figures."""
         return self.ranked.groupBy(*self.by).agg(
             F.coalesce(F.sum(ROWS), F.lit(0)).alias("n"),
-            *[quantile.alias(name) for name, quantile in quantiles.items()],
-            *[F.max(name).alias(name) for name in self._carried],
+            *[figure.alias(name) for name, figure in figures.items()],
         )
 
-    def _ranked_in_slices(self) -> DataFrame:
-        """The running total when a group may have more distinct values than one task should sort.
-
-        The counts are cut into consecutive slices of even size. Each slice is totalled on its own
-        and starts from the total of the slices before it.
-        """
-        in_order = self.counts.repartitionByRange(*self.by, VALUE)
-        sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
-        slice_keys = [*self.by, "_slice"]
-        sizes = sliced.groupBy(*slice_keys).agg(F.sum(ROWS).alias(ROWS))
-        starts = _with_running_total(sizes, self.by, "_slice").select(
-            *slice_keys, (F.col(ROWS_THROUGH) - F.col(ROWS)).alias("_rows_before"), GROUP_ROWS
-        )
-        within_slice = _with_running_total(sliced, slice_keys, VALUE).drop(GROUP_ROWS)
-        placed = attach(within_slice, starts, slice_keys, match_nulls=True)
-        placed = placed.withColumn(ROWS_THROUGH, F.col("_rows_before") + F.col(ROWS_THROUGH))
-        return placed.drop("_slice", "_rows_before")
+
+def with_running_totals(counts: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_through``, the sum up to each ``VALUE`` of a group, and ``<column>_in_group``.
+
+    A group may have more distinct values than one task should sort. Unless the counts are small,
+    they are therefore cut into consecutive slices of even size. Each slice is totalled on its own
+    and starts from the total of the slices before it.
+    """
+    if is_small(counts):
+        return _totals_in_windows(counts, by, VALUE, columns)
+    in_order = counts.repartitionByRange(*by, VALUE)
+    sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
+    slice_keys = [*by, "_slice"]
+    sizes = sliced.groupBy(*slice_keys).agg(*[F.sum(name).alias(name) for name in columns])
+    starts = _totals_in_windows(sizes, by, "_slice", columns).select(
+        *slice_keys,
+        F.struct(*[(F.col(f"{c}_through") - F.col(c)).alias(c) for c in columns]).alias("_before"),
+        *[f"{name}_in_group" for name in columns],
+    )
+    within_slice = _totals_in_windows(sliced, slice_keys, VALUE, columns)
+    within_slice = within_slice.drop(*[f"{name}_in_group" for name in columns])
+    placed = attach(within_slice, starts, slice_keys, match_nulls=True)
+    shifted = {f"{c}_through": F.col("_before")[c] + F.col(f"{c}_through") for c in columns}
+    return placed.withColumns(shifted).drop("_slice", "_before")
+
+
+def tally(rows: DataFrame, each: int = 1) -> DataFrame:
+    """The rows as counts for ``add_counts``; ``each=-1`` takes them back."""
+    return rows.withColumn(ROWS, F.lit(each).cast("bigint"))
+
+
+def add_counts(*counts: DataFrame) -> DataFrame:
+    """The sum of ``ROWS`` for each combination of the other columns, where it is not zero."""
+    together = union_all(counts)
+    sums = together.groupBy(*together.drop(ROWS).columns).agg(F.sum(ROWS).alias(ROWS))
+    return sums.where(F.col(ROWS) != 0)
 
 
 def value_at(position: Column) -> Column:
@@ -126,17 +141,32 @@ def median() -> Column:
     return value_at(_divide(count - 1, 2)) / 2 + value_at(_divide(count, 2)) / 2
 
 
+def mean() -> Column:
+    """The mean; null without values."""
+    return F.try_divide(F.sum("_sum"), F.sum(ROWS))
+
+
+def deviation() -> Column:
+    """The sample standard deviation; null with fewer than two values."""
+    offset = F.col(VALUE) - F.try_divide("_sum_in_group", GROUP_ROWS)
+    return F.sqrt(F.try_divide(F.sum(offset * offset * F.col(ROWS)), F.sum(ROWS) - 1))
+
+
 def rows_where(condition: Column) -> Column:
     """The number of rows behind the counted values that meet a condition."""
     return F.coalesce(F.sum(F.when(condition, F.col(ROWS))), F.lit(0))
 
 
-def _with_running_total(counts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+def _totals_in_windows(
+    counts: DataFrame, by: Sequence[str], order: str, columns: Sequence[str]
+) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(order)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    frames = {
+        "through": group.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "in_group": group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
     return counts.withColumns(
-        {ROWS_THROUGH: F.sum(ROWS).over(so_far), GROUP_ROWS: F.sum(ROWS).over(whole)}
+        {f"{c}_{suffix}": F.sum(c).over(frame) for c in columns for suffix, frame in frames.items()}
     )
 
 

@@ -1,9 +1,9 @@
 """Knowing whether a table is small and which of its keys are hot, and spreading rows to suit."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
@@ -11,6 +11,7 @@ MIN_SAMPLED_ROWS = 10
 SMALL_TASK_BYTES = 512 * 1024
 # Lanes fall on partitions by hash, so it takes many of them to load a few partitions evenly.
 MIN_LANES = 256
+LANES_PER_PARTITION = 4
 NO_LANE = -1
 
 
@@ -35,36 +36,52 @@ def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(max(min(wanted, cores), 2), *keys)
 
 
-def hot_keys(rows: DataFrame, key: Column) -> list:
+def hot_keys(rows: DataFrame, key: Column) -> dict:
     """The non-null values of a key that alone would fill half a shuffle partition or more.
 
-    They are found in a sample of the key column. At most two per partition can be that frequent,
-    which bounds the list. A key that is missed or wrongly listed only costs time.
+    Each maps to the number of lanes that its share of the rows calls for, a power of two. They are
+    found in a sample of the key column. At most two per partition can be that frequent, which
+    bounds their number. A key that is missed or wrongly listed only costs time.
     """
-    most = 2 * _shuffle_partitions(rows.sparkSession)
+    most = 2 * shuffle_partitions(rows.sparkSession)
     sample = rows.select(key.alias("key")).where(F.isnotnull("key")).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy("key").count()
-    threshold = counts.agg(F.greatest(F.sum("count") / most, F.lit(MIN_SAMPLED_ROWS))).scalar()
-    return [row.key for row in counts.where(F.col("count") >= threshold).collect()]
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (share >= 1 / most))
+    wanted = hot.select("key", F.ceil(share * all_lanes(rows.sparkSession))).collect()
+    return {value: 1 << (lanes - 1).bit_length() for value, lanes in wanted}
 
 
-def deal_into_lanes(rows: DataFrame, is_hot: Column, name: str, by_content: bool) -> DataFrame:
-    """Add a salt: hot rows get one of many lanes, and the others ``NO_LANE``.
+def lanes_of(key: Column, hot: Mapping[object, int]) -> Column:
+    """The number of lanes of a row's key, or null if the key is not among the ``hot_keys``."""
+    choices = [
+        F.when(key.isin([_literal(value) for value in hot if hot[value] == lanes]), lanes)
+        for lanes in sorted(set(hot.values()))
+    ]
+    return F.coalesce(*choices, F.lit(None).cast("int"))
+
+
+def all_lanes(spark: SparkSession) -> int:
+    """The number of lanes for a key that every row has."""
+    return max(LANES_PER_PARTITION * shuffle_partitions(spark), MIN_LANES)
+
+
+def deal_into_lanes(rows: DataFrame, lanes: Column, name: str, by_content: bool) -> DataFrame:
+    """Add a salt: one of a row's ``lanes``, or ``NO_LANE`` where their number is null.
 
     The lane is a hash of the row's input partition, which spreads even identical rows. Unlike a
     random salt, it comes out the same when a task is run again and meets its rows in another order.
     Hashing the content too spreads rows more evenly, but keeps Spark from skipping any column.
     """
     content = [column for column, kind in rows.dtypes if by_content and "map<" not in kind]
-    lane = F.pmod(F.hash(F.spark_partition_id(), *content), _lane_count(rows.sparkSession))
-    return rows.withColumn(name, F.when(is_hot, lane).otherwise(NO_LANE))
+    lane = F.pmod(F.hash(F.spark_partition_id(), *content), lanes)
+    return rows.withColumn(name, F.coalesce(lane, F.lit(NO_LANE)))
 
 
-def copy_into_lanes(rows: DataFrame, is_hot: Column, name: str) -> DataFrame:
-    """The other side of ``deal_into_lanes``: the partners of hot rows appear once in every lane."""
-    every_lane = F.sequence(F.lit(0), F.lit(_lane_count(rows.sparkSession) - 1))
-    lanes = F.when(is_hot, every_lane).otherwise(F.array(F.lit(NO_LANE)))
-    return rows.withColumn(name, F.explode(lanes))
+def copy_into_lanes(rows: DataFrame, lanes: Column, name: str) -> DataFrame:
+    """The other side of ``deal_into_lanes``: a hot key's partners appear in each of its lanes."""
+    own_lanes = F.coalesce(F.sequence(F.lit(0), lanes - 1), F.array(F.lit(NO_LANE)))
+    return rows.withColumn(name, F.explode(own_lanes))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -72,9 +89,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _lane_count(spark: SparkSession) -> int:
-    return max(_shuffle_partitions(spark), MIN_LANES)
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _literal(value: object) -> Column:
+    if isinstance(value, Row):
+        return F.struct(*[F.lit(part).alias(name) for name, part in value.asDict().items()])
+    return F.lit(value)

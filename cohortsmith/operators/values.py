@@ -81,8 +81,8 @@ def apply_cell_overrides(
         F.max(F.when(F.col("column_name") == name, entry)).alias(winner)
         for name, winner in winners.items()
     ]
-    relevant = entries.where(F.col("column_name").isin(list(columns)))
-    joined = attach(rows, relevant.groupBy(key).agg(*latest_entries), [key])
+    relevant = entries.where(F.col("column_name").isin(list(columns))).groupBy(key)
+    joined = attach(rows, relevant.agg(*latest_entries), [key], spread_nulls_by=columns)
     cells = {
         name: F.when(F.isnull(winner), F.col(name)).otherwise(F.col(winner)["new_value"])
         for name, winner in winners.items()

@@ -1,22 +1,32 @@
 """The whole run: from three raw sources to the stored cohort, its audits and its report."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortsmith.config import DEFAULT_CONFIG, Config
-from cohortsmith.operators.columns import union_all
+from cohortsmith.config import DEFAULT_CONFIG, Config, make_config, packaged_settings
+from cohortsmith.functions.parsing import parse_date
+from cohortsmith.operators.columns import stack_tables, union_all
 from cohortsmith.operators.merge import ledger
+from cohortsmith.operators.outliers import Fences
+from cohortsmith.operators.quantiles import Distribution
 from cohortsmith.plans import reports
 from cohortsmith.plans.cohort import audit_counts
-from cohortsmith.plans.figures import figure_svg
 from cohortsmith.plans.imputation import impute_quarantine
 from cohortsmith.plans.outliers import outlier_list
 from cohortsmith.plans.stages import (
+    AGE,
+    BMI,
+    DURATION,
+    IS_VALID,
+    READMITTED,
+    REPORTED_DURATION,
     Cohort,
+    cohort_sources,
     derive_measures,
     joint_types,
     keep_latest,
@@ -30,95 +40,139 @@ from cohortsmith.storage import Folder, output_folder
 log = logging.getLogger(__name__)
 
 PARTITIONING = {"scatter": ["joint_type"]}
+ROUTES = ("clean", "quarantine")
+SITE_CONFIG = make_config(**packaged_settings("site.yml"))
+
+
+class Phase(NamedTuple):
+    """Outputs that need only those of earlier phases, and how to store any of them."""
+
+    outputs: Sequence[str]
+    store: Callable[[Sequence[str]], object]
 
 
 class CohortBuild:
     """One start of the cohort build on an output folder.
 
     Each output is a table in the subfolder of its name, and later outputs are made from the stored
-    earlier ones. Every table is stamped with the configuration and the source files that it came
-    from, so that a start with ``resume`` knows what it may keep.
+    earlier ones, so every join and the validation run once. Every table is stamped with the
+    configuration and the source files that it came from, so that a start with ``resume`` knows what
+    it may keep. The outputs of a phase are written side by side, at most ``at_once`` at a time.
     """
 
-    def __init__(self, registry: Registry, folder: Folder, resume: bool = False):
+    def __init__(
+        self, registry: Registry, folder: Folder, resume: bool = False, at_once: int | None = None
+    ):
         self.registry = registry
         self.folder = folder
         self.resume = resume
+        self.at_once = at_once
         self._joints = joint_types(registry.config)
 
-    def run(self, stop_after: str | None = None, at_once: int | None = None) -> dict[str, bool]:
-        """Store the outputs in order, and tell for each whether it was reused as found.
-
-        Outputs that do not depend on each other are written side by side, at most ``at_once`` at a
-        time. ``stop_after`` names the last output to store.
-        """
-        phases = self._phases()
-        if stop_after is not None and not any(stop_after in phase for phase in phases):
+    def run(self, stop_after: str | None = None) -> dict[str, bool]:
+        """Store the outputs up to ``stop_after``, and tell for each whether it was reused."""
+        phases = self.phases()
+        if stop_after is not None and not any(stop_after in phase.outputs for phase in phases):
             raise ValueError(f"The build has no output named {stop_after!r}")
         reused: dict[str, bool] = {}
-        for phase in phases:
-            names = list(phase)
-            if stop_after in phase:
+        for names, store in phases:
+            if stop_after in names:
                 names = names[: names.index(stop_after) + 1]
-            stores = [partial(self._store, name, phase[name], self._stamp) for name in names]
-            reused.update(zip(names, run_together(self.registry.spark, stores, at_once)))
-            if stop_after in phase:
+            reused |= {name: self._is_reusable(name) for name in names}
+            if missing := [name for name in names if not reused[name]]:
+                store(missing)
+            for name in names:
+                log.info("%s %s", "Reused" if reused[name] else "Wrote", (self.folder / name).path)
+            if stop_after in names:
                 return reused
-        self._write_report()
+        page = reports.report_markdown(self.read("report_table"), self._joints)
+        self.folder.write_text(reports.REPORT_FILE, page)
         return reused
 
     def read(self, output: str) -> DataFrame:
         """A stored output."""
         return (self.folder / output).read_table()
 
-    def _phases(self) -> list[dict[str, Callable[[], DataFrame]]]:
-        """How to make each output. The outputs of a phase need only those of earlier phases."""
-        registry, config, read = self.registry, self.registry.config, self.read
-        merges = once(lambda: merge_sources(read("latest"), registry))
-        cohort = once(self._flagged_cohort)
-        box_plot = once(lambda: reports.bmi_box_plot(read("clean")))
+    def sources(self) -> list[str]:
+        """The sources that the outputs are made from."""
+        return cohort_sources(self.registry.config)
+
+    def procedures(self) -> DataFrame:
+        """The standardized procedures that the cohort starts from."""
+        return read_procedures(self.registry)
+
+    def judge(self, features: DataFrame) -> Cohort:
+        """The feature rows after their overrides, validated and with the outlier flag."""
+        return Cohort.of_features(features, self.registry.config).flagged(self.fences)
+
+    @cached_property
+    def fences(self) -> Fences:
+        """The duration limits of all merged rows."""
+        return Fences.of(self.read("merged"), DURATION, self.registry.config.iqr_factor)
+
+    def phases(self) -> list[Phase]:
+        """All outputs, in the order in which they are made."""
+        config, read, measures = self.registry.config, self.read, once(self._count_clean_measures)
+        box_plot = once(lambda: reports.bmi_box_plot(read("clean"), measures()))
         return [
-            {"latest": lambda: keep_latest(read_procedures(registry))},
-            {"merged": lambda: merges()[-1].rows, "ledger": lambda: ledger(merges())},
-            {"clean": lambda: cohort().clean, "quarantine": lambda: cohort().quarantine},
-            {
-                "imputed": lambda: impute_quarantine(read("quarantine"), read("clean"), config),
-                "audit_counts": lambda: audit_counts(
-                    registry.raw("procedures"), read("latest"), cohort()
-                ),
-                "outliers": lambda: outlier_list(read("merged"), cohort().fences),
-                "summary": lambda: reports.summary_by_joint(read("clean")),
-                "box_stats": lambda: box_plot().boxes(),
-                "box_fliers": lambda: box_plot().fliers(),
-                "scatter": lambda: reports.age_duration_points(read("clean")),
-                "density": lambda: reports.age_duration_grid(read("clean")),
-            },
-            {"report_table": lambda: reports.report_table(read("summary"), self._joints)},
+            self.phase_of(latest=lambda: keep_latest(self.procedures())),
+            Phase(["merged", "ledger"], self._store_merges),
+            Phase(ROUTES, self._store_routes),
+            self.phase_of(
+                imputed=lambda: impute_quarantine(read("quarantine"), measures(), config),
+                audit_counts=self._audit_counts,
+                outliers=lambda: outlier_list(read("merged"), self.fences),
+                summary=lambda: reports.summary_by_joint(measures()),
+                box_stats=lambda: box_plot().boxes(),
+                box_fliers=lambda: box_plot().fliers(),
+                scatter=lambda: reports.age_duration_points(read("clean")),
+                density=lambda: reports.age_duration_grid(read("clean")),
+            ),
+            self.phase_of(report_table=lambda: reports.report_table(read("summary"), self._joints)),
         ]
 
-    def _flagged_cohort(self) -> Cohort:
-        config = self.registry.config
-        return Cohort.of_features(derive_measures(self.read("merged"), config), config).flagged()
-
-    def _store(self, name: str, make: Callable[[], DataFrame], stamp: str) -> bool:
-        table = self.folder / name
-        is_reused = self.resume and table.has_intact_table(stamp)
-        if not is_reused:
-            table.write_table(make(), PARTITIONING.get(name, ()), stamp)
-        log.info("%s %s", "Reused" if is_reused else "Wrote", table.path)
-        return is_reused
-
-    def _write_report(self) -> None:
-        joints, read = self._joints, self.read
-        figure = figure_svg(read("box_stats"), read("box_fliers"), read("density"), joints)
-        self.folder.write_text(reports.FIGURE_FILE, figure)
-        page = reports.report_markdown(read("report_table"), joints)
-        self.folder.write_text(reports.REPORT_FILE, page + reports.FIGURE_SECTION)
+    def phase_of(self, **makers: Callable[[], DataFrame]) -> Phase:
+        """A phase in which each output has a plan of its own."""
+
+        def write(name: str, stamp: str) -> None:
+            (self.folder / name).write_table(makers[name](), PARTITIONING.get(name, ()), stamp)
+
+        def store(names: Sequence[str]) -> None:
+            writes = [partial(write, name, self._stamp) for name in names]
+            run_together(self.registry.spark, writes, self.at_once)
+
+        return Phase(list(makers), store)
+
+    def _store_merges(self, names: Sequence[str]) -> None:
+        merges = merge_sources(self.read("latest"), self.registry, store_each=True)
+        self.phase_of(merged=lambda: merges[-1].rows, ledger=lambda: ledger(merges)).store(names)
+        for merge in merges:
+            merge.release()
+
+    def _store_routes(self, names: Sequence[str]) -> None:
+        rows = self.judge(derive_measures(self.read("merged"), self.registry.config)).rows
+        routed = rows.withColumn("route", F.when(F.col(IS_VALID), "clean").otherwise("quarantine"))
+        self.folder.write_routed(routed.drop(IS_VALID, REPORTED_DURATION), names, self._stamp)
+
+    def _count_clean_measures(self) -> Distribution:
+        """The one table of counts behind the summary, the boxes and the imputation."""
+        imputation = self.registry.config.imputation
+        measures = dict.fromkeys([*reports.SUMMARIZED, *imputation.targets])
+        by = dict.fromkeys(["joint_type", READMITTED, imputation.stratum])
+        return Distribution.of_measures(self.read("clean"), list(measures), list(by))
+
+    def _audit_counts(self) -> DataFrame:
+        routed = stack_tables("route", {name: self.read(name) for name in ROUTES})
+        judged = routed.withColumn(IS_VALID, F.col("route") == "clean")
+        cohort = Cohort(judged, self.registry.config)
+        return audit_counts(self.procedures(), self.read("latest"), cohort)
+
+    def _is_reusable(self, output: str) -> bool:
+        return self.resume and (self.folder / output).has_intact_table(self._stamp)
 
     @cached_property
     def _stamp(self) -> str:
-        steps = self.registry.config.merge_plans["cohort"].steps
-        return self.registry.fingerprint(["procedures", *(step.source for step in steps)])
+        return self.registry.fingerprint(self.sources())
 
 
 def cohort_build(
@@ -139,6 +193,26 @@ def cohort_build(
     return build.read("clean")
 
 
+def site_configured_build(
+    spark: SparkSession, data_dir: str, config: Config = SITE_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """The build of a site with its own date formats: every row with its route and real dates.
+
+    This is ``cohort_build`` with the settings of ``site.yml``, and it stores the same outputs.
+    Quarantined rows come with their imputed BMI, and ``bmi_source`` tells where each came from, so
+    a configuration of your own must turn ``with_origin`` on.
+    """
+    out = output_folder(spark, out_dir, "site_configured_build")
+    clean = cohort_build(spark, data_dir, config, out.path).withColumn("bmi_source", F.lit("kept"))
+    columns = [
+        *("patient_id", "procedure_id", "hospital_id", "joint_type", "procedure_date"),
+        *[parse_date(F.col(name)).alias(name) for name in ("birth_date", "readmission_date")],
+        *(AGE, BMI, "bmi_source", READMITTED),
+    ]
+    imputed = (out / "imputed").read_table()
+    return stack_tables("route", {"clean": clean[columns], "quarantine": imputed[columns]})
+
+
 def cohort_build_restart(
     spark: SparkSession,
     data_dir: str,
@@ -152,13 +226,13 @@ def cohort_build_restart(
     """
     registry = Registry(spark, data_dir, config)
     out = output_folder(spark, out_dir, "cohort_build_restart")
-    CohortBuild(registry, out).run(stop_after, at_once=1)
-    second_start = CohortBuild(registry, out, resume=True)
+    CohortBuild(registry, out, at_once=1).run(stop_after)
+    second_start = CohortBuild(registry, out, resume=True, at_once=1)
     return union_all(
         second_start.read(name).agg(
             F.lit(name).alias("output_name"),
             F.count("*").alias("row_count"),
             F.lit(is_reused).alias("reused"),
         )
-        for name, is_reused in second_start.run(stop_after="imputed", at_once=1).items()
+        for name, is_reused in second_start.run(stop_after="imputed").items()
     )

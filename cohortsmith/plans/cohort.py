@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cohortsmith.config import DEFAULT_CONFIG, Config
 from cohortsmith.operators.columns import preview
 from cohortsmith.operators.deduplicate import removal_counts
+from cohortsmith.operators.key_filter import may_have_key
 from cohortsmith.operators.merge import ledger
-from cohortsmith.operators.outliers import flag_outliers
-from cohortsmith.operators.values import apply_cell_overrides, label_from_table
+from cohortsmith.operators.outliers import Fences, flag_outliers
+from cohortsmith.operators.values import label_from_table
 from cohortsmith.plans.stages import (
     AGE,
     BMI,
@@ -23,6 +24,7 @@ from cohortsmith.plans.stages import (
     keep_latest,
     merge_sources,
     read_procedures,
+    with_manual_overrides,
 )
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import materialize, output_folder
@@ -78,7 +80,8 @@ def harmonize_sources(
     Both merges are recorded in the table ``ledger``.
     """
     registry = Registry(spark, data_dir, config)
-    merges = merge_sources(materialize(keep_latest(read_procedures(registry))), registry)
+    latest = materialize(keep_latest(read_procedures(registry)))
+    merges = merge_sources(latest, registry, store_each=True)
     (output_folder(spark, out_dir, "harmonize_sources") / "ledger").write_table(ledger(merges))
     return merges[-1].rows
 
@@ -103,8 +106,18 @@ def cohort_features(
 def feature_preview(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, rows: int = 5
 ) -> DataFrame:
-    """The first feature rows, the same ones on every run."""
-    return preview(cohort_features(spark, data_dir, config), rows)
+    """The first feature rows, the same ones on every run.
+
+    Of all rows only the patient and the duration are stored. They give the outlier limits and the
+    first patients, for whom alone the other columns are then worked out.
+    """
+    features = feature_rows(Registry(spark, data_dir, config))
+    leading = features.columns[0]
+    outline = materialize(features.select(leading, DURATION))
+    fences = Fences.of(outline, DURATION, config.iqr_factor)
+    is_first = may_have_key(preview(outline.select(leading), rows), leading)
+    first = preview(features.where(is_first), rows)
+    return first.withColumn(DURATION_FLAG, fences.exclude(F.col(DURATION)))
 
 
 def cohort_quarantine(
@@ -126,13 +139,7 @@ def apply_manual_overrides(
     """
     registry = Registry(spark, data_dir, config)
     editable = [BMI, AGE, DURATION]
-    corrected = apply_cell_overrides(
-        feature_rows(registry),
-        registry.read("manual_overrides"),
-        key="procedure_id",
-        columns=editable,
-        recency=["entered_at", "override_id"],
-    )
+    corrected = with_manual_overrides(feature_rows(registry), registry.read("manual_overrides"))
     is_valid = config.cohort_contract.is_valid().alias("is_valid")
     return corrected.select("procedure_id", "patient_id", *editable, "overridden_cells", is_valid)
 

@@ -19,6 +19,7 @@ from cohortsmith.sources.extracts import (
     judge_lines,
     misfit,
     read_lines,
+    split_lines,
 )
 from cohortsmith.sources.keyed_table import KeyedTable
 from cohortsmith.sources.registry import Registry
@@ -40,7 +41,7 @@ def extract_file_load(
 ) -> DataFrame:
     """Load hospitals' delimited files; gives each line's status and, if loaded, its typed values.
 
-    Reads the registry's table of lines, or the text files in ``files_dir``. The lines go to the
+    Reads the registry's table of lines, or the text files under ``files_dir``. The lines go to the
     keyed tables ``loaded`` and ``rejected``, and the result covers every file that they hold.
     """
     lines = _extract_lines(Registry(spark, data_dir, config), files_dir)
@@ -56,12 +57,7 @@ def load_extracts(lines: DataFrame, layout: ExtractLayout, folder: Folder) -> li
     A file that comes again replaces what it brought before, so a repeated load adds no rows and a
     corrected file clears its rejected lines.
     """
-    judged, status = judge_lines(lines, layout), F.col("status")
-    place = ["line_id", "file_name", "line_no"]
-    contents = {
-        "loaded": judged.where(status == LOADED).select(*place, *layout.columns),
-        "rejected": judged.where(status.isin(REJECTED)).select(*place, "line_text", "status"),
-    }
+    contents = split_lines(lines, layout)
 
     def store(name: str) -> DataFrame:
         table = KeyedTable(folder / name, "file_name")

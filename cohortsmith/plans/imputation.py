@@ -11,6 +11,7 @@ from cohortsmith.operators.impute import impute_from_clean, median_lookup
 from cohortsmith.operators.joins import attach
 from cohortsmith.operators.least_squares import fit_plane, on_plane
 from cohortsmith.operators.multiple_imputation import ChainedImputation
+from cohortsmith.operators.quantiles import Distribution
 from cohortsmith.operators.summary import event_rate, mean_and_deviation, summarize
 from cohortsmith.plans.stages import (
     AGE,
@@ -23,12 +24,11 @@ from cohortsmith.plans.stages import (
     Cohort,
     blank_invalid,
     joint_types,
+    known_outcome,
     valid_range,
 )
 from cohortsmith.storage import output_folder
 
-MINUTES_PER_DAY = 1440.0
-
 
 def quarantine_bmi_imputation(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, out_dir: str | None = None
@@ -42,10 +42,11 @@ def quarantine_bmi_imputation(
     return (out / "imputed").write_table(impute_quarantine(cohort.quarantine, cohort.clean, config))
 
 
-def impute_quarantine(quarantine: DataFrame, clean: DataFrame, config: Config) -> DataFrame:
+def impute_quarantine(
+    quarantine: DataFrame, clean: DataFrame | Distribution, config: Config
+) -> DataFrame:
     """The imputation that the configuration asks of a cohort build."""
-    settings = config.imputation
-    return impute_from_clean(quarantine, clean, settings.targets, settings.stratum, config.sentinel)
+    return impute_from_clean(quarantine, clean, sentinel=config.sentinel, **vars(config.imputation))
 
 
 def stratum_medians(
@@ -152,32 +153,29 @@ def multiple_imputation_summary(
     data_dir: str,
     config: Config = DEFAULT_CONFIG,
     chains: int = 10,
-    sweeps: int = 4,
     seed: int = 0,
 ) -> DataFrame:
-    """Mean age, BMI and duration by joint type, with the uncertainty that missing values add.
+    """Patients' mean age, BMI and duration by joint type, with the uncertainty that gaps add.
 
-    Takes every row whose only faults are in these measures. Invalid values are imputed from each
-    other and from the outcome in several independent chains, and the results are pooled.
+    Takes every patient whose only faults are in these measures, once however many rows the merges
+    gave them. Values that break the cohort's contract or the one named ``plausible`` are imputed
+    from each other and from the outcome in several independent chains, and the results are pooled.
+    All other values enter as they are. The outcome of an undated operation counts as missing too.
     """
-    rows = Cohort.read(spark, data_dir, config).rows
+    rows, plausible = Cohort.read(spark, data_dir, config).rows, config.contracts["plausible"]
     rows = rows.where(config.cohort_contract.without(MEASURES).is_valid())
+    rows = plausible.only(MEASURES).blank_failures(blank_invalid(rows, MEASURES, config))
     imputation = ChainedImputation(
         measures=MEASURES,
         stratum="joint_type",
         strata=joint_types(config),
         subject="patient_id",
         covariates=[READMITTED],
-        limits={
-            AGE: valid_range(config, AGE),
-            BMI: valid_range(config, BMI),
-            DURATION: (0.0, MINUTES_PER_DAY),
-        },
+        limits=config.cohort_contract.ranges() | plausible.ranges(),
         chains=chains,
-        sweeps=sweeps,
         seed=seed,
     )
-    return imputation.pool(imputation.impute(blank_invalid(rows, MEASURES, config)))
+    return imputation.pool(imputation.impute(rows.withColumn(READMITTED, known_outcome(config))))
 
 
 def _stored_for_repair(cohort: Cohort) -> Cohort:

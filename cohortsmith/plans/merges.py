@@ -3,15 +3,20 @@
 A job that returns merged rows also stores its ledger entry as the table ``ledger``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
 from cohortsmith.operators.columns import stack_tables
+from cohortsmith.operators.joins import attach, is_complete, narrow_to
 from cohortsmith.operators.merge import JOIN_TYPES, Merge, chain_merges, fan_out, ledger
 from cohortsmith.operators.profiling import diagnose_keys, suggest_keys
-from cohortsmith.plans.stages import cohort_merges
+from cohortsmith.plans.stages import cohort_merges, read_deliveries, read_procedures
+from cohortsmith.session import run_together
 from cohortsmith.sources.registry import Registry
-from cohortsmith.storage import output_folder
+from cohortsmith.storage import materialize, output_folder
 
 
 def merge_inner(
@@ -76,7 +81,7 @@ def merge_plan_run(
     registry, chosen = Registry(spark, data_dir, config), config.merge_plans[plan]
     start = registry.read(chosen.start)
     merges = chain_merges(
-        start, chosen.steps, lambda step: registry.read(step.source), store_between=True
+        start, chosen.steps, lambda step: registry.read(step.source), store_each=True
     )
     out = output_folder(spark, out_dir, "merge_plan_run")
     return out.write_tables(merged=merges[-1].rows, ledger=ledger(merges))["ledger"]
@@ -111,18 +116,67 @@ def unmatched_key_diagnosis(
 def key_repair_suggestions(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Each misspelt key that costs rows their partner, and the key that it likely means."""
+    """Each misspelt key that costs rows their partner, its table, and the id that it likely means.
+
+    A suggestion is always well-formed, and the table on the link's other side has that id.
+    """
     registry = Registry(spark, data_dir, config)
+
+    def suggestions(key: str, *sources: str) -> DataFrame:
+        sides = {config.sources[name].table: registry.read(name) for name in sources}
+        return suggest_keys(sides, key, config.id_formats[key])
+
     links = {
-        "procedure_to_patient": ("procedures", "patients", "patient_id"),
-        "readmission_to_procedure": ("readmissions", "procedures", "procedure_id"),
+        "procedure_to_patient": partial(suggestions, "patient_id", "procedures", "patients"),
+        "readmission_to_procedure": partial(
+            suggestions, "procedure_id", "readmissions", "procedures"
+        ),
     }
-    return stack_tables(
-        "link",
-        {
-            link: suggest_keys(registry.read(left), registry.read(right), key)
-            for link, (left, right, key) in links.items()
-        },
+    return stack_tables("link", dict(zip(links, run_together(spark, list(links.values())))))
+
+
+def operation_identity_match(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """For each delivery, whether it repeats a stored operation under the same or another id.
+
+    Its partners are the ``stored_rows`` that agree with it in the configured ``operation_key``.
+    ``status`` is ``incomplete_key`` if a part of that key is null or the patient unidentified, and
+    else ``unmatched``, ``same_id`` or ``other_id``. ``other_procedure_id`` is the least id among
+    the partners that is not the delivery's own. Stored rows are counted per key before they meet
+    the deliveries, so no pairs are made.
+    """
+    registry, key = Registry(spark, data_dir, config), list(config.operation_key)
+    identified = {"patient_id": F.nullif("patient_id", F.lit(config.unidentified_patient))}
+    columns = list(dict.fromkeys([*key, "procedure_id"]))
+    deliveries = read_deliveries(registry).withColumns(identified).drop("received_at")
+    deliveries = materialize(deliveries.distinct())
+    stored = read_procedures(registry).withColumns(identified)
+    out = output_folder(spark, out_dir, "operation_identity_match")
+    (out / "ledger").write_table(ledger([Merge(deliveries, stored, key, name="feed_JOIN_proc")]))
+
+    nearby = narrow_to(stored.where(is_complete(key)), deliveries, key[0])
+    ids = materialize(nearby.groupBy(*columns).agg(F.count("*").alias("same_id_rows")))
+    in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_last("procedure_id"))
+    least_two = ids.withColumn("place", F.row_number().over(in_order)).where("place <= 2")
+    least_two = least_two.select(*key, F.col("procedure_id").alias("least"))
+    parts = ids.unionByName(least_two, allowMissingColumns=True)
+    partners = parts.groupBy(*key).agg(
+        F.sum("same_id_rows").alias("stored_rows"), F.collect_list("least").alias("least")
+    )
+    status = (
+        F.when(~is_complete(key), "incomplete_key")
+        .when(F.isnull("stored_rows"), "unmatched")
+        .when(F.isnotnull("same_id_rows"), "same_id")
+        .otherwise("other_id")
+    )
+    matched = attach(deliveries, partners, key, spread_nulls_by=["delivery_id"])
+    return attach(matched, ids, columns, spread_nulls_by=["delivery_id"]).select(
+        "delivery_id",
+        "procedure_id",
+        F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
+        status.alias("status"),
+        F.array_min(F.array_except("least", F.array("procedure_id"))).alias("other_procedure_id"),
     )
 
 
@@ -137,6 +191,6 @@ def _with_readmissions(registry: Registry, how: str) -> Merge:
 
 
 def _recorded(merge: Merge, out_dir: str | None) -> DataFrame:
-    out = output_folder(merge.left.sparkSession, out_dir, f"merge_{merge.how}")
+    out = output_folder(merge.rows.sparkSession, out_dir, f"merge_{merge.how}")
     (out / "ledger").write_table(ledger([merge]))
     return merge.rows

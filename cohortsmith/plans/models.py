@@ -1,7 +1,6 @@
 """Regression models of the cohort: readmission risk, and the trend of duration with age."""
 
 import datetime
-from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +9,13 @@ from cohortsmith.config import DEFAULT_CONFIG, Config
 from cohortsmith.functions.numeric import percent
 from cohortsmith.operators.least_squares import fit_line
 from cohortsmith.operators.logistic import LogisticModel, fit_logistic
+from cohortsmith.operators.significance import binomial_mid_p
 from cohortsmith.plans.stages import AGE, BMI, DURATION, DURATION_FLAG, READMITTED, Cohort
 from cohortsmith.storage import materialize, output_folder
 
 RISK_FEATURES = (AGE, BMI, "knee")
-# Two-sided normal limits, widest first, and the expected count from which they are a fair guide.
-FUNNEL_LIMITS = {"alarm": NormalDist().inv_cdf(0.999), "warning": NormalDist().inv_cdf(0.975)}
-FUNNEL_MIN_EXPECTED = 5
+# The greatest two-sided probability that gives each signal.
+FUNNEL_SIGNALS = {"alarm": 0.002, "warning": 0.05, "none": 1.0}
 
 
 def readmission_risk_model(
@@ -50,15 +49,22 @@ def hospital_readmission_funnel(
 ) -> DataFrame:
     """Which hospitals differ from their expected readmissions by more than chance explains.
 
-    A small hospital's ratio swings widely by luck alone, so the gap is measured in standard
-    deviations. ``signal`` is ``warning`` beyond the 95% limits of a funnel plot, ``alarm`` beyond
-    the 99.8% limits and else ``none``. It is null where too few cases are expected to tell.
+    A small hospital's ratio swings widely by luck alone. ``p_value`` is the binomial mid-p
+    probability of a gap this large at the hospital's mean risk, which is exact at every size and
+    errs towards silence where risks differ. ``signal`` is ``warning`` beyond the 95% limits of a
+    funnel plot, ``alarm`` beyond the 99.8% limits and else ``none``. Both are null only if the
+    cohort has no risk model. ``z_score`` gives the gap and its direction in standard deviations.
     """
     hospitals, _ = _observed_and_expected(Cohort.read(spark, data_dir, config))
-    z_score = F.try_divide(F.col("observed") - F.col("expected"), F.sqrt("variance"))
-    signals = [F.when(F.abs(z_score) > limit, name) for name, limit in FUNNEL_LIMITS.items()]
-    signal = F.when(F.col("expected") >= FUNNEL_MIN_EXPECTED, F.coalesce(*signals, F.lit("none")))
-    return hospitals.withColumns({"z_score": z_score, "signal": signal}).drop("variance")
+    observed, expected, patients = F.col("observed"), F.col("expected"), F.col("patients")
+    tested = hospitals.withColumns(
+        {
+            "z_score": F.try_divide(observed - expected, F.sqrt("variance")),
+            "p_value": binomial_mid_p(observed, patients, expected / patients),
+        }
+    )
+    signals = [F.when(F.col("p_value") <= limit, name) for name, limit in FUNNEL_SIGNALS.items()]
+    return tested.withColumn("signal", F.coalesce(*signals)).drop("variance")
 
 
 def readmission_risk_scores(

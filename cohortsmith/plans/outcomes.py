@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
+from cohortsmith.functions.clinical import followed_within
 from cohortsmith.functions.numeric import band_start
 from cohortsmith.functions.parsing import parse_date
-from cohortsmith.operators.follow_up import first_event_curve, with_follow_up_days
+from cohortsmith.operators.follow_up import (
+    first_event_curve,
+    with_follow_up_days,
+    with_latest_event,
+)
+from cohortsmith.operators.joins import attach, narrow_to
 from cohortsmith.operators.skew import spread_if_small
 from cohortsmith.operators.summary import event_rate, most_common, summarize, with_share
 from cohortsmith.operators.values import label_from_table
 from cohortsmith.plans.stages import AGE, BMI, READMITTED, Cohort, joint_types, read_procedures
 from cohortsmith.sources.registry import Registry
+from cohortsmith.storage import materialize
 
 
 def procedure_outcomes(
@@ -40,6 +47,51 @@ def procedure_outcomes(
     )
 
 
+def readmission_attribution(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Every readmission record, credited to its patient's most recent operation before it.
+
+    This reveals 90-day returns that were filed under another operation. The patient is the one
+    whose operations bear the filed id; with none, several or an unidentified one, nothing is
+    credited. Among operations of one day the filed one wins, and else the least id.
+    """
+    registry = Registry(spark, data_dir, config)
+    operations = read_procedures(registry).select("procedure_id", "patient_id", "procedure_date")
+    operations = operations.where(F.col("patient_id") != config.unidentified_patient)
+    returns = dated_readmissions(registry.read("readmissions"))
+    by_id = narrow_to(operations, returns, "procedure_id").groupBy("procedure_id")
+    is_one_patient = F.min("patient_id") == F.max("patient_id")
+    # The calendar bounds the set of an id's dates.
+    filed = by_id.agg(
+        F.when(is_one_patient, F.min("patient_id")).alias("patient_id"),
+        F.collect_set("procedure_date").alias("dates"),
+    )
+    filed_date = F.array_max(F.filter("dates", lambda day: day <= F.col("readmission_date")))
+    returns = attach(returns, filed, ["procedure_id"], spread_nulls_by=["readmission_date"]).select(
+        F.col("procedure_id").alias("filed_procedure_id"),
+        "readmission_date",
+        "patient_id",
+        filed_date.alias("filed_date"),
+    )
+    returns = materialize(returns)
+
+    candidates = narrow_to(operations, returns, "patient_id")
+    credited = with_latest_event(
+        returns, candidates, "patient_id", "readmission_date", "procedure_date", "procedure_id"
+    )
+    as_filed = F.when(F.col("filed_date") == F.col("procedure_date"), F.col("filed_procedure_id"))
+    dates = F.col("procedure_date"), F.col("readmission_date")
+    return credited.select(
+        "filed_procedure_id",
+        "readmission_date",
+        "patient_id",
+        F.coalesce(as_filed, "procedure_id").alias("attributed_procedure_id"),
+        F.datediff("readmission_date", "procedure_date").cast("bigint").alias("days_after"),
+        followed_within(*dates, config.readmission_window_days).alias(READMITTED),
+    )
+
+
 def hospital_monthly_readmissions(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from cohortsmith.config import DEFAULT_CONFIG, Config, Source
 from cohortsmith.functions.numeric import percent, without_sentinel
 from cohortsmith.operators.columns import stack_tables
+from cohortsmith.operators.joins import is_complete
 from cohortsmith.operators.profiling import audit_ids, profile_columns, repeated_keys
+from cohortsmith.operators.quantiles import VALUE
+from cohortsmith.operators.significance import exceeds_chance, with_share_gap
 from cohortsmith.operators.summary import compare_means
 from cohortsmith.operators.values import nullify_sentinel
 from cohortsmith.plans.stages import (
@@ -20,9 +23,12 @@ from cohortsmith.plans.stages import (
     READMITTED,
     Cohort,
     blank_invalid,
+    known_outcome,
+    read_deliveries,
+    read_procedures,
 )
 from cohortsmith.sources.registry import Registry
-from cohortsmith.storage import output_folder
+from cohortsmith.storage import materialize, output_folder
 
 AUDITED_SOURCES = ("procedures", "patients", "readmissions")
 
@@ -33,8 +39,7 @@ def source_column_profile(
     """Each raw column's nulls, sentinels, unreadable values, distinct values and numeric range."""
 
     def profile(rows: DataFrame, source: Source) -> DataFrame:
-        dates = [column.raw_name for column in source.columns if column.holds_date]
-        return profile_columns(rows, dates, config.sentinel)
+        return profile_columns(rows, config.date_formats_of(source), config.sentinel)
 
     return _audit_each_source(Registry(spark, data_dir, config), profile)
 
@@ -109,11 +114,13 @@ def quarantine_bias(
 ) -> DataFrame:
     """Whether quarantined rows differ from clean ones in age, BMI, duration or outcome.
 
-    Only a row's valid values count. A standardized difference beyond about 0.1 is a sign that
-    leaving the quarantine out distorts the cohort's figures.
+    Only a row's valid values count. Without a date or a valid id no return can be found for an
+    operation, so its outcome is unknown rather than 0. A standardized difference beyond about 0.1
+    is a sign that leaving the quarantine out distorts the cohort's figures.
     """
+    rows = blank_invalid(Cohort.read(spark, data_dir, config).rows, MEASURES, config)
     return compare_means(
-        blank_invalid(Cohort.read(spark, data_dir, config).rows, MEASURES, config),
+        rows.withColumn(READMITTED, known_outcome(config)),
         [*MEASURES, READMITTED],
         is_first=F.col(IS_VALID),
         names=("clean", "quarantine"),
@@ -140,6 +147,42 @@ def hospital_quality_scorecard(
     )
 
 
+def hospital_delivery_drift(
+    spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per hospital: whether delivered records differ from stored ones in gaps or in durations.
+
+    This catches shifts that no rule on a single row sees, such as a change of unit. A row is
+    incomplete if any value is null or its duration unknown. ``duration_distance`` is the
+    Kolmogorov-Smirnov distance of the known durations, and ``duration_drift`` tells whether it is
+    significant at the 5% level. Both are null unless both sides have such durations.
+    """
+    registry = Registry(spark, data_dir, config)
+    stored = read_procedures(registry)
+    sides = {"stored": stored, "delivered": read_deliveries(registry).distinct()[stored.columns]}
+    rows = nullify_sentinel(stack_tables("side", sides), [DURATION], config.sentinel)
+    kinds = {"rows": F.lit(True), "gaps": ~is_complete(stored.columns), "timed": F.isnotnull(VALUE)}
+    values = rows.withColumn(VALUE, F.col(DURATION))
+    counts = values.groupBy("hospital_id", VALUE).agg(
+        *[
+            F.count_if((F.col("side") == side) & is_counted).alias(f"{side}_{kind}")
+            for side in sides
+            for kind, is_counted in kinds.items()
+        ]
+    )
+    timed = [f"{side}_timed" for side in sides]
+    hospitals = with_share_gap(materialize(counts), ["hospital_id"], *timed).groupBy("hospital_id")
+    return hospitals.agg(
+        *[F.sum(f"{side}_rows").alias(f"{side}_rows") for side in sides],
+        *[
+            percent(F.sum(f"{side}_gaps"), F.sum(f"{side}_rows")).alias(f"{side}_incomplete_pct")
+            for side in sides
+        ],
+        F.max("share_gap").alias("duration_distance"),
+        exceeds_chance(F.max("share_gap"), *map(F.sum, timed)).alias("duration_drift"),
+    )
+
+
 def _audit_each_source(
     registry: Registry, audit: Callable[[DataFrame, Source], DataFrame]
 ) -> DataFrame:

@@ -10,21 +10,29 @@ from cohortsmith.functions.numeric import percent
 from cohortsmith.functions.text import fill_template, label_of, one_decimal
 from cohortsmith.operators.charts import BoxPlot, density_grid, scatter_points
 from cohortsmith.operators.columns import unfold
-from cohortsmith.operators.quantiles import Distribution, median, nearest
-from cohortsmith.operators.summary import event_rate, mean_and_deviation, round_doubles
+from cohortsmith.operators.quantiles import (
+    ROWS,
+    VALUE,
+    Distribution,
+    deviation,
+    mean,
+    median,
+    nearest,
+    rows_where,
+)
+from cohortsmith.operators.summary import round_doubles, summarize
 from cohortsmith.operators.values import label_from_table
-from cohortsmith.plans.figures import CELL_MINUTES, CELL_YEARS
 from cohortsmith.plans.stages import AGE, BMI, DURATION, READMITTED, Cohort, joint_types
 from cohortsmith.sources.exports import markdown_table
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import Folder, materialize, output_folder
 
 REPORT_FILE = "clinical_summary.md"
-FIGURE_FILE = "figures.svg"
+SUMMARIZED = (AGE, BMI, DURATION, READMITTED)
+CELL_YEARS, CELL_MINUTES = 5, 10
 
 # The wording of the report: its headings, each row's name and cell format, and the chart labels.
 REPORT_HEADING = "# Clinical Summary Report\n\n## Demographic & Procedural Characteristics\n\n"
-FIGURE_SECTION = f"\n## Graph Distributions\n\n![Figures]({FIGURE_FILE})\n"
 REPORT_ROWS = (
     ("Cohort Distribution, N (%)", "{} ({}%)", ("n_count", "share_pct")),
     ("Age at Procedure (Years), Mean ± SD", "{} (±{})", ("age_mean", "age_std")),
@@ -40,16 +48,21 @@ def cohort_summary(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """The clean cohort by joint type: size, age, BMI, duration and readmissions, to one decimal."""
-    return summary_by_joint(Cohort.read(spark, data_dir, config).clean)
+    clean = Cohort.read(spark, data_dir, config).clean
+    return summary_by_joint(Distribution.of_measures(clean, SUMMARIZED, ["joint_type"]))
 
 
 def cohort_summary_rollup(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
-    """The unrounded summary of each hospital, each region and the registry, by joint and in all."""
+    """The unrounded summary of each hospital, each region and the registry, by joint and in all.
+
+    The cohort is counted once, per hospital and joint type. All wider groups add up those counts.
+    """
     registry = Registry(spark, data_dir, config)
     clean = Cohort.of(registry).clean
-    rows = label_from_table(clean, registry.read("value_maps"), "hospital_id", "region")
+    counts = Distribution.of_measures(clean, SUMMARIZED, ["hospital_id", "joint_type"]).counts
+    counts = label_from_table(counts, registry.read("value_maps"), "hospital_id", "region")
     units = {
         "hospital": F.col("hospital_id"),
         "region": F.coalesce("region", F.lit("UNMAPPED")),
@@ -60,8 +73,9 @@ def cohort_summary_rollup(
         for level, unit in units.items()
         for joint in (F.col("joint_type"), "ALL")
     ]
-    counted = unfold(rows, groups, keep=[AGE, BMI, DURATION, READMITTED])
-    return describe(counted, ["level", "unit", "joint_type"]).drop("readmit_count")
+    by = ["level", "unit", "joint_type", "measure"]
+    widened = Distribution.from_parts(unfold(counts, groups, keep=["measure", VALUE, ROWS]), by)
+    return describe(Distribution(materialize(widened.counts), by)).drop("readmit_count")
 
 
 def cohort_report_table(
@@ -102,29 +116,36 @@ def age_duration_density(
     return age_duration_grid(Cohort.read(spark, data_dir, config).clean)
 
 
-def running_figures() -> dict[str, Column]:
-    """The summary's figures that need no sorting."""
-    return {
-        "n_count": F.count("*"),
-        **mean_and_deviation(AGE, "age"),
-        **mean_and_deviation(DURATION, "surg"),
-        **event_rate(READMITTED, "readmit"),
-    }
-
-
-def describe(clean: DataFrame, by: Sequence[str]) -> DataFrame:
-    """All figures of the summary per group, unrounded and from a single pass over the rows."""
-    figures = Distribution.of(clean, BMI, by, also=running_figures()).summarize(
-        bmi_median=median(), bmi_q25=nearest(0.25), bmi_q75=nearest(0.75)
+def describe(measures: Distribution) -> DataFrame:
+    """All figures of the summary per group, unrounded, from the counts of ``SUMMARIZED``."""
+    per_measure = measures.summarize(
+        mean=mean(),
+        std=deviation(),
+        median=median(),
+        q25=nearest(0.25),
+        q75=nearest(0.75),
+        events=rows_where(F.col(VALUE) == 1),
     )
-    topics = ("n_", "age_", "bmi_", "surg_", "readmit_")
-    others = figures.drop(*by).columns
-    return figures.select(*by, *[c for topic in topics for c in others if c.startswith(topic)])
+
+    def figure(measure: str, name: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(name)))
+
+    rows, readmitted = figure(READMITTED, "n"), figure(READMITTED, "events")
+    figures = {
+        "n_count": rows,
+        **{f"age_{name}": figure(AGE, name) for name in ("mean", "std")},
+        **{f"bmi_{name}": figure(BMI, name) for name in ("median", "q25", "q75")},
+        **{f"surg_{name}": figure(DURATION, name) for name in ("mean", "std")},
+        "readmit_count": readmitted,
+        "readmit_pct": percent(readmitted, rows),
+    }
+    return summarize(per_measure, [name for name in measures.by if name != "measure"], figures)
 
 
-def summary_by_joint(clean: DataFrame) -> DataFrame:
-    """The rounded summary of clean rows, in order of joint type."""
-    return round_doubles(describe(clean, ["joint_type"])).orderBy("joint_type")
+def summary_by_joint(measures: Distribution) -> DataFrame:
+    """The rounded summary in order of joint type, from counts that may have further groups."""
+    by_joint = measures.regroup(["joint_type", "measure"])
+    return round_doubles(describe(by_joint)).orderBy("joint_type")
 
 
 def report_table(summary: DataFrame, joints: Sequence[str]) -> DataFrame:
@@ -174,11 +195,15 @@ def report_markdown(table: DataFrame, joints: Sequence[str]) -> str:
     return REPORT_HEADING + markdown_table(heads, body)
 
 
-def bmi_box_plot(clean: DataFrame) -> BoxPlot:
-    """The box plot of BMI by joint type and readmission status."""
+def bmi_box_plot(clean: DataFrame, measures: Distribution | None = None) -> BoxPlot:
+    """The box plot of BMI by joint type and readmission status, from counts by both if given."""
     label = label_of(F.col(READMITTED), READMISSION_LABELS).alias("readmit_label")
     points = clean.select("joint_type", label, "procedure_id", BMI)
-    return BoxPlot(points, BMI, ["joint_type", "readmit_label"])
+    by = ["joint_type", "readmit_label"]
+    if measures is None:
+        return BoxPlot(points, BMI, by)
+    counts = measures.counts.where(F.col("measure") == BMI).select("*", label)
+    return BoxPlot(points, BMI, by, Distribution.from_parts(counts, by))
 
 
 def age_duration_points(clean: DataFrame) -> DataFrame:

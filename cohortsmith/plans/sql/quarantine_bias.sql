@@ -16,7 +16,8 @@ FROM (
             CASE WHEN age_at_procedure BETWEEN 18 AND 110 THEN age_at_procedure END,
             CASE WHEN bmi BETWEEN 12 AND 80 THEN bmi END,
             nullif(surgical_duration_min, 999),
-            readmit_90day
+            CASE WHEN procedure_date IS NOT NULL AND regexp_full_match(procedure_id, 'PRC_\p{Nd}{6,}')
+                THEN readmit_90day END
         ]) AS x
     FROM judged_rows
 )

@@ -8,9 +8,8 @@ quarantined, and the outlier flag itself rejects nothing.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import Config
@@ -21,7 +20,12 @@ from cohortsmith.operators.deduplicate import first_per_key, latest_per_key
 from cohortsmith.operators.joins import narrow_to, with_key_hash
 from cohortsmith.operators.merge import Merge, chain_merges
 from cohortsmith.operators.outliers import Fences, flag_name
-from cohortsmith.operators.values import nullify_sentinel, override_where, recode
+from cohortsmith.operators.values import (
+    apply_cell_overrides,
+    nullify_sentinel,
+    override_where,
+    recode,
+)
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import materialize
 
@@ -47,11 +51,22 @@ def valid_range(config: Config, column: str) -> tuple[float, float]:
     return float(limits["min"]), float(limits["max"])
 
 
+def cohort_sources(config: Config) -> list[str]:
+    """The sources that the cohort is made from."""
+    return ["procedures", *(step.source for step in config.merge_plans["cohort"].steps)]
+
+
 def standardize(procedures: DataFrame, config: Config) -> DataFrame:
     """Turn codes into labels and date text into dates, in stored or delivered procedure rows."""
+    labelled = label_codes(procedures, config)
+    return labelled.withColumn("procedure_date", parse_date(F.col("procedure_date")))
+
+
+def label_codes(procedures: DataFrame, config: Config) -> DataFrame:
+    """Replace the coded columns by their configured labels."""
     for source, mapping in config.value_mappings.items():
         procedures = recode(procedures, source, mapping.target, mapping.labels)
-    return procedures.withColumn("procedure_date", parse_date(F.col("procedure_date")))
+    return procedures
 
 
 def read_procedures(registry: Registry) -> DataFrame:
@@ -59,13 +74,21 @@ def read_procedures(registry: Registry) -> DataFrame:
     return standardize(registry.read("procedures"), registry.config)
 
 
+def read_deliveries(registry: Registry) -> DataFrame:
+    """All rows of the feed, standardized. A delivery that was sent again occurs again."""
+    return standardize(registry.read("feed"), registry.config)
+
+
 def keep_latest(procedures: DataFrame) -> DataFrame:
     """Each patient's latest procedure, as one whole row."""
     return latest_per_key(procedures, ["patient_id"], "procedure_date", TIE_BREAKERS)
 
 
 def merge_sources(
-    latest: DataFrame, registry: Registry, stand_ins: Mapping[str, DataFrame] | None = None
+    latest: DataFrame,
+    registry: Registry,
+    stand_ins: Mapping[str, DataFrame] | None = None,
+    store_each: bool = False,
 ) -> list[Merge]:
     """The cohort's configured merges. ``stand_ins`` are used in place of the sources they name."""
     stand_ins = stand_ins or {}
@@ -73,6 +96,7 @@ def merge_sources(
         latest,
         registry.config.merge_plans["cohort"].steps,
         lambda step: stand_ins.get(step.source) or registry.read(step.source),
+        store_each,
     )
 
 
@@ -81,7 +105,7 @@ def cohort_merges(
 ) -> list[Merge]:
     """The merges of a whole registry. Deduplication and the first merge share one shuffle."""
     procedures = (stand_ins or {}).get("procedures") or read_procedures(registry)
-    if registry.config.merge_plans["cohort"].steps[0].key == "patient_id":
+    if registry.config.merge_plans["cohort"].steps[0].keys == ["patient_id"]:
         procedures = with_key_hash(procedures, ["patient_id"])
     return merge_sources(keep_latest(procedures), registry, stand_ins)
 
@@ -113,9 +137,21 @@ def flag_durations(rows: DataFrame, fences: Fences) -> DataFrame:
 
 def blank_invalid(rows: DataFrame, measures: Sequence[str], config: Config) -> DataFrame:
     """Turn into null every measure that is the sentinel or breaks its own rules in the contract."""
-    contract = config.cohort_contract
-    valid = {name: F.when(contract.only([name]).is_valid(), F.col(name)) for name in measures}
-    return nullify_sentinel(rows.withColumns(valid), measures, config.sentinel)
+    valid = config.cohort_contract.only(measures).blank_failures(rows)
+    return nullify_sentinel(valid, measures, config.sentinel)
+
+
+def known_outcome(config: Config) -> Column:
+    """The readmission flag, or null where an operation's date or id lets no return be found."""
+    has_valid_id = config.cohort_contract.only(["procedure_id"]).is_valid()
+    is_traceable = F.isnotnull("procedure_date") & F.isnotnull("procedure_id") & has_valid_id
+    return F.when(is_traceable, F.col(READMITTED))
+
+
+def with_manual_overrides(features: DataFrame, entries: DataFrame) -> DataFrame:
+    """Set the measures that were entered by hand, and count them in ``overridden_cells``."""
+    recency = ["entered_at", "override_id"]
+    return apply_cell_overrides(features, entries, "procedure_id", MEASURES, recency)
 
 
 def feature_rows(registry: Registry, stand_ins: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -149,20 +185,28 @@ class Cohort:
     def of_patients(cls, latest: DataFrame, registry: Registry) -> "Cohort":
         """The part of the cohort that follows from some patients' stored latest procedures."""
         needed = {
-            step.source: narrow_to(registry.read(step.source), latest, step.key)
+            step.source: narrow_to(registry.read(step.source), latest, step.keys[0])
             for step in registry.config.merge_plans["cohort"].steps
-            if step.key in latest.columns
+            if step.keys[0] in latest.columns
         }
         merged = merge_sources(latest, registry, needed)[-1].rows
         return cls.of_features(derive_measures(merged, registry.config), registry.config)
 
     @classmethod
-    def of_features(cls, features: DataFrame, config: Config) -> "Cohort":
-        """The cohort of rows that already have their measures."""
+    def of_features(
+        cls, features: DataFrame, config: Config, manual_overrides: DataFrame | None = None
+    ) -> "Cohort":
+        """The cohort of rows that already have their measures.
+
+        A table of ``manual_overrides`` takes the place of the overrides in the configuration.
+        """
         require_columns(features, config.cohort_contract.columns, "The cohort")
         rows = features.withColumn(REPORTED_DURATION, F.col(DURATION))
-        for override in config.overrides:
-            rows = override_where(rows, override.where, override.set)
+        if manual_overrides is not None:
+            rows = with_manual_overrides(rows, manual_overrides)
+        else:
+            for override in config.overrides:
+                rows = override_where(rows, override.where, override.set)
         return cls(rows.withColumn(IS_VALID, config.cohort_contract.is_valid()), config)
 
     def stored(self, *columns: str) -> "Cohort":
@@ -171,16 +215,10 @@ class Cohort:
         kept = [name for name in self.rows.columns if name in wanted]
         return Cohort(materialize(self.rows.select(*kept)), self.config)
 
-    @cached_property
-    def fences(self) -> Fences:
-        """The duration limits of all rows, valid or not."""
-        return Fences.of(self.rows, REPORTED_DURATION, self.config.iqr_factor)
-
-    def flagged(self) -> "Cohort":
-        """The same cohort with the duration outlier flag."""
-        cohort = Cohort(flag_durations(self.rows, self.fences), self.config)
-        cohort.fences = self.fences
-        return cohort
+    def flagged(self, fences: Fences | None = None) -> "Cohort":
+        """The same cohort with the duration outlier flag, by default from its own limits."""
+        fences = fences or Fences.of(self.rows, REPORTED_DURATION, self.config.iqr_factor)
+        return Cohort(flag_durations(self.rows, fences), self.config)
 
     @property
     def clean(self) -> DataFrame:

@@ -2,20 +2,23 @@
 
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
 from cohortsmith.operators.columns import union_all
 from cohortsmith.operators.deduplicate import newest_version
-from cohortsmith.operators.joins import attach, narrow_to, with_partner
-from cohortsmith.operators.outliers import Fences, iqr_fences
+from cohortsmith.operators.joins import without_keys_of
+from cohortsmith.operators.key_filter import may_have_key
+from cohortsmith.operators.outliers import Fences, fences_of
+from cohortsmith.operators.quantiles import VALUE, Distribution, add_counts, tally
 from cohortsmith.plans.stages import (
     DELIVERY_ORDER,
     IS_VALID,
     REPORTED_DURATION,
     TIE_BREAKERS,
     Cohort,
+    cohort_sources,
     flag_durations,
     keep_latest,
     read_procedures,
@@ -24,85 +27,122 @@ from cohortsmith.plans.stages import (
 from cohortsmith.session import run_together
 from cohortsmith.sources.keyed_table import KeyedTable
 from cohortsmith.sources.registry import Registry
-from cohortsmith.storage import Folder, materialize, output_folder
+from cohortsmith.storage import Folder, materialize, output_folder, release, temporary_copy
+
+AS_DELIVERED = "as_delivered"
 
 
 class ProcedureStore:
-    """The stored procedures, in which each operation's newest delivered version stands."""
+    """The stored procedures, in which each operation's newest delivered version stands.
+
+    A delivered row keeps its raw record in ``as_delivered``, so that it can be standardized anew.
+    """
 
-    def __init__(self, folder: Folder):
-        self.table = KeyedTable(folder / "procedures", "procedure_id")
+    def __init__(self, registry: Registry, folder: Folder):
+        self.registry = registry
+        self.table = KeyedTable(folder / "procedures", "procedure_id", sort_snapshots=True)
         self.rejected = KeyedTable(folder / "rejected_deliveries", "delivery_id")
 
-    def start_from(self, procedures: DataFrame) -> None:
-        """Store the standardized history, unless the table exists already."""
-        if self.table.version is None:
-            never_delivered = {
-                "delivery_id": F.lit(None).cast("bigint"),
-                "received_at": F.lit(None).cast("timestamp_ntz"),
-            }
-            self.table.update(0, procedures.withColumns(never_delivered))
+    def take_in_history(self) -> None:
+        """Store the registry's procedures, unless their files and the configuration are unchanged.
 
-    def apply(self, deliveries: DataFrame) -> None:
-        """Merge in a batch of standardized deliveries; those without a procedure id are rejected.
+        The deliveries that stand in the table keep standing.
+        """
+        stamp = self.registry.fingerprint(["procedures"])
+        if self.table.stamp == stamp:
+            return
+        if self.table.version is None:
+            records = self.registry.raw("feed").limit(0)
+        else:
+            records = materialize(_delivered(self.table.read()).select(f"{AS_DELIVERED}.*"))
+        standing = self._standardize(records)
+        history = without_keys_of(read_procedures(self.registry), standing, "procedure_id")
+        rows = history.unionByName(standing, allowMissingColumns=True)
+        self.table.replace(self.table.next_version, rows, stamp)
+        release(records)
+
+    def apply(self, records: DataFrame) -> None:
+        """Merge in a batch of raw rows of the feed; those without a procedure id are rejected.
 
         A delivery replaces only an older one, so batches may come again and in any order.
         """
-        has_id = F.isnotnull("procedure_id")
-        newest = newest_version(deliveries.where(has_id), ["procedure_id"], DELIVERY_ORDER)
-        delivered = self.table.read().where(F.isnotnull("delivery_id"))
-        standing = narrow_to(delivered, deliveries, "procedure_id").select(
-            "procedure_id", F.struct(*DELIVERY_ORDER).alias("standing")
-        )
-        is_newer = F.isnull("standing") | (F.struct(*DELIVERY_ORDER) > F.col("standing"))
+        deliveries, has_id = self._standardize(records), F.isnotnull("procedure_id")
+        standing = _delivered(self.table.read_around(deliveries.where(has_id)))
+        standing = standing.select("procedure_id", *DELIVERY_ORDER, F.lit(True).alias("stands"))
+        rivals = deliveries.where(has_id).unionByName(standing, allowMissingColumns=True)
+        newest = newest_version(rivals, ["procedure_id"], [*DELIVERY_ORDER, "stands"])
         updates = {
-            self.table: attach(newest, standing, ["procedure_id"]).where(is_newer).drop("standing"),
-            self.rejected: deliveries.where(~has_id).distinct(),
+            self.table: newest.where(F.isnull("stands")).drop("stands"),
+            self.rejected: deliveries.where(~has_id).select(f"{AS_DELIVERED}.*").distinct(),
         }
         run_together(
-            deliveries.sparkSession,
+            self.registry.spark,
             [partial(table.update, table.next_version, rows) for table, rows in updates.items()],
         )
 
-    def procedures(self, version: int | None = None) -> DataFrame:
-        """The stored rows without their delivery details."""
-        return self.table.read(version).drop(*DELIVERY_ORDER)
+    def procedures(self) -> DataFrame:
+        """The stored rows, each with the ``delivery_id`` that it came from or null."""
+        return self.table.read().drop("received_at", AS_DELIVERED)
+
+    def _standardize(self, records: DataFrame) -> DataFrame:
+        with_record = records.withColumn(AS_DELIVERED, F.struct(*records.columns))
+        return standardize(self.registry.normalize(with_record, "feed"), self.registry.config)
 
 
 class StoredCohort:
     """Clean and quarantine tables that follow a procedure store without being rebuilt.
 
-    A version of the cohort bears the number of the store's version that it reflects. The outlier
-    limits are written last and publish it, so readers never see half of a refresh. The flag is
-    added on reading, which lets the limits move without rewriting any untouched row.
+    A refresh filters every large table by the affected keys while scanning it, so it shuffles only
+    the rows of affected patients. The outlier limits come from stored counts per duration, which
+    change by the difference. They are written last and publish a version, so readers never see half
+    of a refresh. The flag is added on reading, which lets the limits move without rewriting any
+    untouched row.
     """
 
     def __init__(self, registry: Registry, folder: Folder):
         self.registry = registry
-        self.store = ProcedureStore(folder)
-        self._clean = KeyedTable(folder / "clean", "patient_id")
-        self._quarantine = KeyedTable(folder / "quarantine", "patient_id")
-        self._limits = KeyedTable(folder / "outlier_limits", "made_from")
+        self.store = ProcedureStore(registry, folder)
+        self._clean = KeyedTable(folder / "clean", "patient_id", sort_snapshots=True)
+        self._quarantine = KeyedTable(folder / "quarantine", "patient_id", sort_snapshots=True)
+        self._durations = KeyedTable(folder / "duration_counts", VALUE)
+        self._limits = KeyedTable(folder / "outlier_limits", "base_version")
 
     @property
     def version(self) -> int | None:
         """The newest published version, or None before the first build."""
         return self._limits.version
 
+    @property
+    def base_version(self) -> int:
+        """The version that holds the cohort of the present sources without any delivery."""
+        return self._limits.read().first()["base_version"]
+
     def build(self) -> None:
-        """Store the procedures and the cohort of the registry's sources, unless that is done."""
-        if self.version is None:
-            self.store.start_from(read_procedures(self.registry))
-            cohort = Cohort.of(self.registry, stand_ins={"procedures": self.store.procedures()})
-            self._publish(cohort, patients=None)
-
-    def refresh(self, deliveries: DataFrame) -> None:
-        """Apply deliveries, and redo the rows of all patients affected since the last version."""
-        self.store.apply(deliveries)
-        patients = materialize(self._affected_patients())
-        latest = keep_latest(narrow_to(self.store.procedures(), patients, "patient_id"))
-        latest = materialize(with_partner(latest, patients, "patient_id", match_nulls=True))
-        self._publish(Cohort.of_patients(latest, self.registry), patients)
+        """Store the procedures and the cohort of the registry's sources, if either is out of date.
+
+        That is the case at first, and after any change to the configuration or to a source's files.
+        The next refresh then applies all deliveries that stand in the store.
+        """
+        run_together(self.registry.spark, [self.store.take_in_history, self._build_from_sources])
+
+    def refresh(self, records: DataFrame) -> None:
+        """Apply raw rows of the feed, and redo all patients affected since the last version."""
+        self.build()
+        self.store.apply(records)
+        spark, published = self.registry.spark, self._limits.read().first()
+        is_affected = self._affected_since(published["store_version"])
+        operations = self.store.procedures().drop("delivery_id").where(is_affected)
+        stored = union_all(table.read(self.version, is_affected) for table in self._sides)
+        needed = [keep_latest(operations), stored.select("patient_id", REPORTED_DURATION)]
+        latest, former = run_together(spark, [partial(materialize, rows) for rows in needed])
+
+        rows = Cohort.of_patients(latest, self.registry).stored().rows
+        version = self._next_version()
+        counts = add_counts(self._durations.read(), _durations(rows), _durations(former, each=-1))
+        writes = [partial(table.update, version, own, former) for table, own in self._split(rows)]
+        run_together(spark, [*writes, partial(self._durations.replace, version, counts)])
+        self._publish(version, published["base_version"], self.store.table.version)
+        release(latest, former, rows)
 
     def clean(self, version: int | None = None) -> DataFrame:
         """The clean rows, with the outlier flag."""
@@ -113,13 +153,14 @@ class StoredCohort:
         return self._flagged(self._quarantine, version)
 
     def changes_since(self, version: int) -> DataFrame:
-        """The patients who entered or left the clean cohort, or whose operation in it changed."""
+        """The patients who entered or left the clean cohort, or whose operation in it changed.
+
+        The version must not be older than ``base_version``.
+        """
         touched = self._clean.keys_changed_after(version)
         operation = F.struct("procedure_date", *TIE_BREAKERS)
         before, after = (
-            with_partner(self._clean.read(at), touched, "patient_id")
-            .select("patient_id", operation.alias(name))
-            .distinct()
+            self._clean.look_up(touched, at).select("patient_id", operation.alias(name)).distinct()
             for name, at in (("old", version), ("new", self.version))
         )
         change_type = (
@@ -135,37 +176,57 @@ class StoredCohort:
         )
         return compared.where(F.isnotnull("change_type"))
 
-    def _affected_patients(self) -> DataFrame:
-        """Those who received an operation since the last version, or lost one to a correction.
+    def _build_from_sources(self) -> None:
+        if self._limits.stamp == self._made_from:
+            return
+        version, rows = self._next_version(), Cohort.of(self.registry).stored().rows
+        contents = [*self._split(rows), (self._durations, add_counts(_durations(rows)))]
+        run_together(self.registry.spark, [partial(t.replace, version, own) for t, own in contents])
+        self._publish(version, base_version=version, store_version=None)
+        release(rows)
+
+    def _affected_since(self, store_version: int | None) -> Column:
+        """A condition on patients that all meet who received an operation or lost one to another.
 
-        If the configuration or a merged source has changed since, everyone is affected.
+        A few others may meet it too. Their rows are redone, and come out as they were.
         """
-        delivered = self.store.table.written_after(self.version)
-        earlier = self.store.procedures(self.version)
-        if self._limits.read().first()["made_from"] == self._made_from:
-            earlier = with_partner(earlier, delivered, "procedure_id")
-        return union_all(rows.select("patient_id") for rows in (delivered, earlier)).distinct()
-
-    def _publish(self, cohort: Cohort, patients: DataFrame | None) -> None:
-        """Store the rows of these patients, and then the limits that all rows now give."""
-        version, config = self.store.table.version, self.registry.config
-        judged = cohort.stored().rows
-        updates = {
-            self._clean: judged.where(IS_VALID).drop(IS_VALID),
-            self._quarantine: judged.where(~F.col(IS_VALID)).drop(IS_VALID),
-        }
-        run_together(
-            self.registry.spark,
-            [partial(table.update, version, rows, patients) for table, rows in updates.items()],
+        table = self.store.table
+        if store_version is None:
+            delivered, earlier = _delivered(table.read_unresolved()), read_procedures(self.registry)
+        else:
+            delivered = table.written_after(store_version)
+            earlier = table.read_unresolved(store_version)
+        replaced = earlier.where(may_have_key(delivered, "procedure_id"))
+        patients = union_all(rows.select("patient_id") for rows in (delivered, replaced))
+        with temporary_copy(patients, self.registry.spark) as affected:
+            return may_have_key(affected, "patient_id")
+
+    def _next_version(self) -> int:
+        """The version to write, cleared of whatever a stopped run left unpublished."""
+        version = self._limits.next_version
+        for table in (*self._sides, self._durations):
+            table.withdraw(version)
+        return version
+
+    def _publish(self, version: int, base_version: int, store_version: int | None) -> None:
+        durations = Distribution(self._durations.read(version), by=[])
+        origins = {"base_version": base_version, "store_version": store_version}
+        limits = fences_of(durations, self.registry.config.iqr_factor).withColumns(
+            {name: F.lit(number).cast("bigint") for name, number in origins.items()}
         )
-        all_rows = union_all(table.read(version) for table in updates)
-        limits = iqr_fences(all_rows, REPORTED_DURATION, k=config.iqr_factor)
-        self._limits.replace(version, limits.withColumn("made_from", F.lit(self._made_from)))
+        self._limits.replace(version, limits, self._made_from)
+
+    def _split(self, rows: DataFrame) -> list[tuple[KeyedTable, DataFrame]]:
+        sides = zip(self._sides, (F.col(IS_VALID), ~F.col(IS_VALID)))
+        return [(table, rows.where(belongs).drop(IS_VALID)) for table, belongs in sides]
+
+    @property
+    def _sides(self) -> tuple[KeyedTable, KeyedTable]:
+        return self._clean, self._quarantine
 
     @cached_property
     def _made_from(self) -> str:
-        steps = self.registry.config.merge_plans["cohort"].steps
-        return self.registry.fingerprint(step.source for step in steps)
+        return self.registry.fingerprint(cohort_sources(self.registry.config))
 
     def _flagged(self, table: KeyedTable, version: int | None) -> DataFrame:
         version = self.version if version is None else version
@@ -179,19 +240,19 @@ def procedure_upsert(
     """The stored procedures after merging in the feed, one calendar month of receipt at a time.
 
     ``delivery_id`` tells which delivery a row came from. Keeps the keyed tables ``procedures`` and
-    ``rejected_deliveries``.
+    ``rejected_deliveries``. Run again, it also takes in a changed history or configuration.
     """
     registry = Registry(spark, data_dir, config)
-    store = ProcedureStore(output_folder(spark, out_dir, "procedure_upsert"))
-    store.start_from(read_procedures(registry))
-    feed = standardize(registry.read("feed"), config)
+    store = ProcedureStore(registry, output_folder(spark, out_dir, "procedure_upsert"))
+    store.take_in_history()
+    feed = registry.raw("feed")
     month = F.trunc(F.to_date("received_at"), "month").cast("string")
     # Only the names of the months are collected; a range on the timestamp reaches the scan.
     for (month_start,) in sorted(feed.select(month).distinct().collect()):
         start = F.lit(month_start).cast("timestamp_ntz")
         end = start + F.make_ym_interval(months=F.lit(1))
         store.apply(feed.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
-    return store.table.read().drop("received_at")
+    return store.procedures()
 
 
 def cohort_incremental_refresh(
@@ -199,25 +260,34 @@ def cohort_incremental_refresh(
 ) -> DataFrame:
     """The stored clean cohort after applying the feed, equal to what a full rebuild would give.
 
-    The cohort is built first if ``out_dir`` holds none. Only affected patients are worked on.
+    The cohort is built first if ``out_dir`` holds none, or one of other sources or settings.
+    Otherwise only the affected patients are worked on.
     """
     out = output_folder(spark, out_dir, "cohort_incremental_refresh")
-    cohort, _ = _apply_feed(Registry(spark, data_dir, config), out)
-    return cohort.clean()
+    return _apply_feed(Registry(spark, data_dir, config), out).clean()
 
 
 def cohort_refresh_changes(
     spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
-    """The patients who enter, leave or change in the stored clean cohort as the feed is applied."""
+    """The patients who enter, leave or change in the stored clean cohort as the feed is applied.
+
+    The comparison is always with the cohort of the sources alone, however often the job has run.
+    """
     out = output_folder(spark, out_dir, "cohort_refresh_changes")
-    cohort, version_before = _apply_feed(Registry(spark, data_dir, config), out)
-    return cohort.changes_since(version_before)
+    cohort = _apply_feed(Registry(spark, data_dir, config), out)
+    return cohort.changes_since(cohort.base_version)
 
 
-def _apply_feed(registry: Registry, folder: Folder) -> tuple[StoredCohort, int]:
+def _apply_feed(registry: Registry, folder: Folder) -> StoredCohort:
     cohort = StoredCohort(registry, folder)
-    cohort.build()
-    version_before = cohort.version
-    cohort.refresh(standardize(registry.read("feed"), registry.config))
-    return cohort, version_before
+    cohort.refresh(registry.raw("feed"))
+    return cohort
+
+
+def _delivered(stored: DataFrame) -> DataFrame:
+    return stored.where(F.isnotnull("delivery_id"))
+
+
+def _durations(rows: DataFrame, each: int = 1) -> DataFrame:
+    return tally(rows.select(F.col(REPORTED_DURATION).alias(VALUE)).dropna(), each)

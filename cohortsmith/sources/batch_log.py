@@ -1,5 +1,7 @@
 """A Parquet table that only grows, and to which a batch is added exactly once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,16 +9,23 @@ from cohortsmith.storage import Folder
 
 
 class BatchLog:
-    """Each batch is a ``batch=<version>`` subfolder, so any Parquet reader can read the whole."""
+    """Each batch is a ``batch=<version>`` subfolder, so any Parquet reader can read the whole.
+
+    ``partition_by`` splits each batch into further subfolders, which a filter can then skip.
+    """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
         self.folder = folder
+        self.partition_by = partition_by
 
     def append(self, version: int, rows: DataFrame) -> bool:
         """Store a batch. Returns False if it is there already."""
         is_new = not self._part(version).has_table()
+        if self.partition_by:
+            # Without this, every task would write a file into every subfolder.
+            rows = rows.hint("rebalance", *self.partition_by)
         if is_new:
-            self._part(version).write_table(rows)
+            self._part(version).write_table(rows, self.partition_by)
         return is_new
 
     def read_batch(self, version: int) -> DataFrame:
@@ -29,7 +38,8 @@ class BatchLog:
         versions = sorted(int(name.removeprefix("batch=")) for name in names)
         for newest in reversed(versions):
             if self._part(newest).has_table():
-                reader = self.folder.spark.read.schema(self._part(newest).table_schema())
+                schema = self._part(newest).table_schema().add("batch", "long")
+                reader = self.folder.spark.read.schema(schema)
                 end = newest + 1 if before is None else min(before, newest + 1)
                 return reader.parquet(self.folder.path).where(F.col("batch") < end).drop("batch")
         raise FileNotFoundError(f"Nothing has been stored in {self.folder.path}")

@@ -6,6 +6,7 @@ Spark's CSV reader is not used, because it trims, guesses and drops without tell
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.parsing import parse_as
 from cohortsmith.operators.contract import data_type
 from cohortsmith.operators.joins import attach
-from cohortsmith.storage import materialize
+from cohortsmith.storage import Folder, materialize
 
 SKIPPED, LOADED, BAD_FIELD_COUNT, BAD_TYPE = "skipped", "loaded", "bad_field_count", "bad_type"
 REJECTED = [BAD_FIELD_COUNT, BAD_TYPE]
@@ -72,16 +73,27 @@ def judge_lines(lines: DataFrame, layout: ExtractLayout) -> DataFrame:
     return typed.withColumn("misfits", misfits).withColumn("status", status).drop("_fields")
 
 
+def split_lines(lines: DataFrame, layout: ExtractLayout) -> dict[str, DataFrame]:
+    """The ``loaded`` lines with their typed values, and the ``rejected`` with text and status."""
+    judged, status = judge_lines(lines, layout), F.col("status")
+    place = ["line_id", "file_name", "line_no"]
+    return {
+        "loaded": judged.where(status == LOADED).select(*place, *layout.columns),
+        "rejected": judged.where(status.isin(REJECTED)).select(*place, "line_text", "status"),
+    }
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of text files as ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
+    """All text files under a folder as ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
-    A large file is still read by many tasks. Each block numbers its own lines, and the line counts
-    of the blocks before it say where they start. ``line_id`` is a hash of name and number.
+    A file's name is its path from the folder, and ``line_id`` is a hash of name and number. A large
+    file is still read by many tasks. Each block numbers its own lines, and the line counts of the
+    blocks before it say where they start.
     """
     # The block positions are stored, so that both readings below see the same ones.
     lines = materialize(
-        spark.read.text(folder).select(
-            F.col("_metadata.file_name").alias("file"),
+        spark.read.text(str(folder), recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
@@ -91,12 +103,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.min("position").alias("first_position"), F.count("*").alias("lines")
     )
     lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("block")) - F.col("lines")
-    # Spark reports names percent-encoded, but with plus signs left as they are.
-    file_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     starts = blocks.select(
         "file",
         "block",
-        file_name.alias("file_name"),
+        _path_from(Folder(spark, folder), F.col("file")).alias("file_name"),
         (lines_before + 1 - F.col("first_position")).alias("shift"),
     )
     line_no = F.col("position") + F.col("shift")
@@ -106,3 +116,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         line_no.alias("line_no"),
         "line_text",
     )
+
+
+def _path_from(folder: Folder, uri: Column) -> Column:
+    """The part of a file's URI below the folder; its name if the "folder" is that very file."""
+    depth = urlsplit(folder.uri()).path.count("/")
+    below = F.regexp_extract(uri, f"^[^:]+:(?://[^/]*)?/(?:[^/]*/){{0,{depth}}}(.*)", 1)
+    # Spark reports paths percent-encoded, but with plus signs left as they are.
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))

@@ -8,10 +8,12 @@ readable and the same version can simply be written again. One job at a time may
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortsmith.operators.joins import attach
+from cohortsmith.operators.joins import attach, with_partner, without_keys_of, without_partner
+from cohortsmith.operators.key_filter import may_have_key
+from cohortsmith.operators.skew import is_small
 from cohortsmith.storage import Folder
 
 _VERSION_NAME = re.compile(r"(\d{10})-(changes|snapshot)")
@@ -24,12 +26,18 @@ class _Part(NamedTuple):
 
 
 class KeyedTable:
-    """A table in which an update replaces all rows of a key. Null is a key like any other."""
+    """A table in which an update replaces all rows of a key. Null is a key like any other.
 
-    def __init__(self, folder: Folder, key: str, changes_per_snapshot: int = 16):
+    With ``sort_snapshots`` a snapshot costs a shuffle, but looking up a few keys skips most of it.
+    """
+
+    def __init__(
+        self, folder: Folder, key: str, changes_per_snapshot: int = 16, sort_snapshots: bool = False
+    ):
         self.folder = folder
         self.key = key
         self.changes_per_snapshot = changes_per_snapshot
+        self.sort_snapshots = sort_snapshots
 
     @property
     def version(self) -> int | None:
@@ -42,19 +50,48 @@ class KeyedTable:
         version = self.version
         return 0 if version is None else version + 1
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now, or as they were at a version."""
-        snapshot, changes = self._state(version)
-        if snapshot is None:
-            raise FileNotFoundError(f"Nothing has been stored in {self.folder.path}")
-        stored = snapshot.folder.read_table()
+    @property
+    def stamp(self) -> str | None:
+        """What ``replace`` last said that the table was made from."""
+        snapshot, _ = self._state()
+        return snapshot and snapshot.folder.table_stamp()
+
+    def read(self, version: int | None = None, keys: Column | None = None) -> DataFrame:
+        """The rows as they are now, or as they were at a version.
+
+        ``keys`` is a condition on the key alone that few rows meet.
+        """
+        stored, changes = self._stored(version)
+        stored = stored if keys is None else stored.where(keys)
         if not changes:
             return stored
         changed = self._read_changes(changes)
-        newest = changed.groupBy(self.key).agg(F.max("_version").alias("_newest"))
-        everything = stored.unionByName(changed.where("_is_row"), allowMissingColumns=True)
-        current = attach(everything, newest, [self.key], match_nulls=True)
-        return current.where(F.col("_version").eqNullSafe(F.col("_newest"))).select(*stored.columns)
+        changed = changed if keys is None else changed.where(keys)
+        current = changed.where("_is_row")
+        if len(changes) > 1:
+            newest = changed.groupBy(self.key).agg(F.max("_version").alias("_newest"))
+            current = attach(current, newest, [self.key], match_nulls=True)
+            current = current.where(F.col("_version") == F.col("_newest"))
+        leave_out = without_keys_of if keys is None else without_partner
+        untouched = leave_out(stored, changed, self.key, match_nulls=True)
+        return untouched.union(current.select(*stored.columns))
+
+    def read_around(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of the keys that a stored table has, and possibly some more."""
+        if is_small(self.read_unresolved(version)):
+            return self.read(version)
+        return self.read(version, may_have_key(wanted, self.key))
+
+    def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of exactly the keys that a stored table has."""
+        return with_partner(self.read_around(wanted, version), wanted, self.key, match_nulls=True)
+
+    def read_unresolved(self, version: int | None = None) -> DataFrame:
+        """The rows together with some that they have replaced, which takes no join."""
+        stored, changes = self._stored(version)
+        if not changes:
+            return stored
+        return stored.union(self._read_changes(changes).where("_is_row").select(*stored.columns))
 
     def update(self, version: int, rows: DataFrame, keys: DataFrame | None = None) -> bool:
         """Store a version in which ``rows`` stand in place of all earlier rows of their keys.
@@ -75,14 +112,23 @@ class KeyedTable:
         change = change.withColumn("_version", F.lit(version).cast("bigint"))
         self._part_folder(version, "changes").write_table(change)
         if len(changes) + 1 >= self.changes_per_snapshot:
-            self.replace(version, self.read(version))
+            self.replace(version, self.read(version), self.stamp)
         return True
 
-    def replace(self, version: int, rows: DataFrame) -> None:
+    def replace(self, version: int, rows: DataFrame, stamp: str | None = None) -> None:
         """Store a version that holds exactly these rows, unless it is already complete."""
         snapshot = self._part_folder(version, "snapshot")
+        if self.sort_snapshots:
+            # The hash lets the rows of a hot key span several files.
+            rows = rows.orderBy(self.key, F.hash(*rows.columns))
         if not snapshot.has_table():
-            snapshot.write_table(rows)
+            snapshot.write_table(rows, stamp=stamp)
+
+    def withdraw(self, version: int) -> None:
+        """Set this version and all later ones aside, so that they can be written differently."""
+        for part in self._parts():
+            if part.version >= version:
+                part.folder.set_aside()
 
     def written_after(self, version: int) -> DataFrame:
         """Every row that an update after this version brought, current or since replaced."""
@@ -105,6 +151,12 @@ class KeyedTable:
             return self.read().withColumn("_is_row", F.lit(True)).where(F.lit(False))
         return self._read_changes(changes)
 
+    def _stored(self, version: int | None) -> tuple[DataFrame, list[_Part]]:
+        snapshot, changes = self._state(version)
+        if snapshot is None:
+            raise FileNotFoundError(f"Nothing has been stored in {self.folder.path}")
+        return snapshot.folder.read_table(), changes
+
     def _state(self, version: int | None = None) -> tuple[_Part | None, list[_Part]]:
         """The last complete snapshot up to the version, and the complete changes after it."""
         changes = []

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
-from cohortsmith.operators.columns import rename_columns, require_columns
+from cohortsmith.functions.parsing import as_iso_text
+from cohortsmith.operators.columns import rename_columns
 from cohortsmith.operators.values import nullify_non_finite
+from cohortsmith.sources.missing_columns import (
+    require_columns_in_files,
+    stop_at_markers,
+    with_markers,
+)
 from cohortsmith.storage import Folder
 
 
@@ -21,18 +27,15 @@ class Registry:
         self._tables: dict[str, DataFrame] = {}
 
     def raw(self, source: str) -> DataFrame:
-        """A source exactly as stored.
-
-        Stops if it lacks a declared column, which Spark would otherwise fill with nulls.
-        """
+        """A source exactly as stored. Stops if any of its files lacks a declared column."""
         if source not in self._tables:
             declared, path = self.config.sources[source], self._location(source).path
-            require_columns(self.spark.read.parquet(path), declared.standard_names, declared.table)
+            require_columns_in_files(self.spark, path, declared.schema, declared.table)
             self._tables[source] = self.spark.read.schema(declared.schema).parquet(path)
         return self._tables[source]
 
     def read(self, source: str, row_id: str | None = None) -> DataFrame:
-        """A source under its standard names, with NaN and infinite numbers as null.
+        """A source in the form that ``normalize`` gives it.
 
         ``row_id`` names a further column that identifies each row by its place in the files.
         """
@@ -40,10 +43,23 @@ class Registry:
         if row_id:
             place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
             rows = rows.withColumn(row_id, place)
-        return self._standard_names(rows, source)
+        return self.normalize(rows, source)
+
+    def normalize(self, raw: DataFrame, source: str) -> DataFrame:
+        """A source's rows under their standard names, with NaN and infinite numbers as null.
+
+        Dates in a column's configured formats are rewritten as ``YYYY-MM-DD``.
+        """
+        declared = self.config.sources[source]
+        formats = self.config.date_formats_of(declared)
+        dates = {name: as_iso_text(F.col(name), own) for name, own in formats.items()}
+        return nullify_non_finite(rename_columns(raw.withColumns(dates), declared.standard_names))
 
     def read_stream(self, source: str) -> DataFrame:
-        """Like ``read``, but as a stream of the files that arrive in the source's folder."""
+        """Like ``read``, but as a stream of the files that arrive in the source's folder.
+
+        A file that lacks a declared column fails its batch, and nothing of that batch is stored.
+        """
         location = self._location(source)
         if location.exists():
             path = location.path
@@ -53,9 +69,10 @@ class Registry:
             path, has_files = location.path.removesuffix(".parquet") + "[.]parquet", True
         if has_files:
             self.raw(source)
-        reader = self.spark.readStream.schema(self.config.sources[source].schema)
+        declared = self.config.sources[source]
+        reader = self.spark.readStream.schema(with_markers(declared.schema))
         reader = reader.option("maxBytesPerTrigger", self.config.streaming.max_bytes_per_batch)
-        return self._standard_names(reader.parquet(path), source)
+        return self.normalize(stop_at_markers(reader.parquet(path), declared.table), source)
 
     def fingerprint(self, sources: Iterable[str]) -> str:
         """Changes with the configuration, or when a file of these sources does. Reads no rows."""
@@ -69,6 +86,3 @@ class Registry:
 
     def _location(self, source: str) -> Folder:
         return self.folder / f"{self.config.sources[source].table}.parquet"
-
-    def _standard_names(self, rows: DataFrame, source: str) -> DataFrame:
-        return nullify_non_finite(rename_columns(rows, self.config.sources[source].standard_names))

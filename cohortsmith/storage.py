@@ -10,17 +10,18 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager, suppress
 from datetime import datetime, timezone
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortsmith.session import run_together
+from cohortsmith.session import run_together, session_settings
 
 _MANIFEST = "_manifest.json"
 _REPLACED = "_replaced"
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 # The scratch folders that this process has made and not yet removed.
 _own_scratch: set["Folder"] = set()
 _folder_of_copy: WeakKeyDictionary[DataFrame, "Folder"] = WeakKeyDictionary()
@@ -98,11 +99,28 @@ class Folder:
         """
         self.set_aside()
         rows.write.partitionBy(*partition_by).parquet(self.path)
-        manifest = {"schema": rows.schema.jsonValue(), "bytes": self._size(), "stamp": stamp}
-        draft = f"{_MANIFEST}.draft"
-        self.write_text(draft, json.dumps(manifest))
-        self._move(self._locate(draft), self._locate(_MANIFEST))
-        return self._read(rows.schema)
+        return self._seal(rows.schema, stamp)
+
+    def write_routed(
+        self, rows: DataFrame, names: Sequence[str], stamp: str | None = None
+    ) -> dict[str, DataFrame]:
+        """Store several tables from one pass: each row in the subfolder that its ``route`` names.
+
+        The column itself is not stored, and neither are rows whose route is not among ``names``.
+        """
+        staging = self / f"_routing-{uuid.uuid4().hex}"
+        with session_settings(self.spark, _WRITE_WITHOUT_SORTING):
+            rows.write.partitionBy("route").parquet(staging.path)
+        tables, no_rows = {}, rows.drop("route").limit(0)
+        for name in names:
+            table, part = self / name, staging / f"route={name}"
+            if not part.exists():
+                no_rows.write.parquet(part.path)
+            table.set_aside()
+            self._move(part._locate(), table._locate())
+            tables[name] = table._seal(no_rows.schema, stamp)
+        _remove_scratch(staging)
+        return tables
 
     def write_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Store several tables at the same time, each in the subfolder of its name."""
@@ -121,6 +139,10 @@ class Folder:
         data_bytes = self._size() - self._size(_MANIFEST)
         return manifest["stamp"] == stamp and manifest["bytes"] == data_bytes
 
+    def table_stamp(self) -> str | None:
+        """The stamp that the folder's table was written with."""
+        return self._manifest()["stamp"]
+
     def table_schema(self) -> StructType:
         """The schema that the folder's table was written with."""
         return StructType.fromJson(self._manifest()["schema"])
@@ -129,6 +151,13 @@ class Folder:
         """The rows of the folder's table, which must be complete."""
         return self._read(self.table_schema())
 
+    def _seal(self, schema: StructType, stamp: str | None) -> DataFrame:
+        manifest = {"schema": schema.jsonValue(), "bytes": self._size(), "stamp": stamp}
+        draft = f"{_MANIFEST}.draft"
+        self.write_text(draft, json.dumps(manifest))
+        self._move(self._locate(draft), self._locate(_MANIFEST))
+        return self._read(schema)
+
     def _read(self, schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(self.path)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
@@ -168,8 +197,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not root:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortsmith-"))
-        root = context.getCheckpointDir()
+        root = _local_folder()
     return Folder(spark, root) / f"cohortsmith-{context.applicationId}"
 
 
@@ -222,6 +250,11 @@ def clear_scratch() -> None:
         _remove_scratch(folder)
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="cohortsmith-")
+
+
 def _new_scratch_folder(spark: SparkSession) -> Folder:
     folder = shared_folder(spark) / "scratch" / uuid.uuid4().hex
     if folder.exists():

@@ -12,6 +12,7 @@ from cohortsmith.operators.deduplicate import newest_version
 from cohortsmith.operators.joins import attach, narrow_to, with_partner
 from cohortsmith.operators.merge import Merge, unmatched_percent
 from cohortsmith.operators.outliers import Fences, iqr_fences
+from cohortsmith.operators.quantiles import ROWS, add_counts, rows_where, tally
 from cohortsmith.plans.stages import (
     AGE,
     BMI,
@@ -28,6 +29,7 @@ from cohortsmith.sources.keyed_table import KeyedTable
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import output_folder, temporary_copy
 from cohortsmith.streaming.runner import first_arrivals, from_copy, run_stream
+from cohortsmith.streaming.running_summary import RunningSummary
 
 
 def stream_validate_quarantine(
@@ -84,7 +86,8 @@ def stream_merge_ledger(
 ) -> DataFrame:
     """Keep the keyed table ``ledger``: per day of receipt, how well deliveries match the baselines.
 
-    The counts of a batch are added to those of the days that it touches.
+    Deliveries are counted per day and patient before they meet the baselines, so a hot patient is
+    one row a day. The counts of a batch are added to those of the days that it touches.
     """
     registry = Registry(spark, data_dir, config)
     out = output_folder(spark, out_dir, "stream_merge_ledger")
@@ -93,12 +96,13 @@ def stream_merge_ledger(
 
     def store(version: int, deliveries: DataFrame) -> None:
         partners = narrow_to(patients, deliveries, "patient_id").groupBy("patient_id").count()
-        by_day = attach(deliveries, partners, ["patient_id"]).groupBy("received_date")
+        counted = add_counts(tally(deliveries.select("received_date", "patient_id")))
+        by_day = attach(counted, partners, ["patient_id"]).groupBy("received_date")
         days = by_day.agg(
-            F.count("*").alias("left_rows"),
-            F.count("count").alias("matched_both"),
-            F.count_if(F.isnull("count")).alias("left_only"),
-            F.sum(F.coalesce("count", F.lit(1))).alias("output_rows"),
+            F.sum(ROWS).alias("left_rows"),
+            rows_where(F.isnotnull("count")).alias("matched_both"),
+            rows_where(F.isnull("count")).alias("left_only"),
+            F.sum(F.col(ROWS) * F.coalesce("count", F.lit(1))).alias("output_rows"),
         )
         if ledger.version is not None:
             earlier = with_partner(ledger.read(), deliveries, "received_date").select(*days.columns)
@@ -118,35 +122,36 @@ def stream_daily_volume(
 ) -> DataFrame:
     """Keep the keyed table ``daily_volume``: operations and mean duration per day and joint type.
 
-    Only an operation's newest version counts. The days that a batch adds operations to or takes
-    them from are counted anew, so corrections leave no rounding residue in the means.
+    Only an operation's newest version counts. A batch looks up the versions that it replaces, and
+    changes the stored counts per day, joint type and duration by the difference.
     """
     registry = Registry(spark, data_dir, config)
     out = output_folder(spark, out_dir, "stream_daily_volume")
-    operations = KeyedTable(out / "operations", "procedure_id")
-    volume = KeyedTable(out / "daily_volume", "procedure_date")
-
-    def count_days(rows: DataFrame) -> DataFrame:
-        days = rows.where(F.isnotnull("procedure_date")).groupBy("procedure_date", "joint_type")
-        known_duration = without_sentinel(F.col(DURATION), config.sentinel)
-        return days.agg(
-            F.count("*").alias("procedure_count"), F.avg(known_duration).alias("surg_mean")
+
+    def durations(rows: DataFrame) -> DataFrame:
+        known = without_sentinel(F.col(DURATION), config.sentinel).alias(DURATION)
+        return rows.select("procedure_date", "joint_type", known).dropna(subset="procedure_date")
+
+    def daily_figures(counts: DataFrame) -> DataFrame:
+        minutes, timed = F.sum(F.col(DURATION) * F.col(ROWS)), rows_where(F.isnotnull(DURATION))
+        return counts.groupBy("procedure_date", "joint_type").agg(
+            F.sum(ROWS).alias("procedure_count"), F.try_divide(minutes, timed).alias("surg_mean")
         )
 
+    volume = RunningSummary(
+        rows=KeyedTable(out / "operations", "procedure_id", sort_snapshots=True),
+        counts=KeyedTable(out / "duration_counts", "procedure_date", sort_snapshots=True),
+        figures=KeyedTable(out / "daily_volume", "procedure_date"),
+        observe=durations,
+        summarize=daily_figures,
+    )
+
     def store(version: int, changed: DataFrame) -> None:
-        operations.update(version, changed)
-        if volume.version is None:
-            volume.update(version, count_days(changed))
-            return
-        replaced = with_partner(operations.read(volume.version), changed, "procedure_id")
-        touched = replaced.unionByName(changed).select("procedure_date").distinct()
-        with temporary_copy(touched, spark) as days:
-            on_these_days = with_partner(operations.read(), days, "procedure_date")
-            volume.update(version, count_days(on_these_days), keys=days)
+        volume.update(version, changed, keys=changed)
 
     columns = ["procedure_id", "procedure_date", "joint_type", DURATION]
     feed = standardize(registry.read_stream("feed"), config).where(F.isnotnull("procedure_id"))
     versions = feed.select(*columns, *DELIVERY_ORDER)
     current = newest_version(versions, ["procedure_id"], DELIVERY_ORDER)
     run_stream(current.select(*columns), out, config.streaming, from_copy(spark, store))
-    return volume.read()
+    return volume.figures.read()

@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
-from cohortsmith.operators.columns import union_all
+from cohortsmith.operators.columns import stack_measures, union_all
 from cohortsmith.operators.follow_up import event_period, periods_followed
-from cohortsmith.operators.joins import hash_name, with_key_hash
-from cohortsmith.operators.summary import summarize
+from cohortsmith.operators.joins import hash_name, narrow_to, with_key_hash
+from cohortsmith.operators.quantiles import VALUE, Distribution
 from cohortsmith.plans.outcomes import dated_readmissions
-from cohortsmith.plans.reports import running_figures
+from cohortsmith.plans.reports import describe
 from cohortsmith.plans.stages import AGE, DURATION, READMITTED, Cohort, keep_latest, standardize
 from cohortsmith.sources.batch_log import BatchLog
 from cohortsmith.sources.keyed_table import KeyedTable
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import output_folder
 from cohortsmith.streaming.runner import first_arrivals, from_copy, run_stream
+from cohortsmith.streaming.running_summary import RunningSummary
 
 OPERATION = ("procedure_id", "patient_id", "procedure_date")
 RETURN = ("procedure_id", "readmission_date", "readmit_icd10")
+# For each side of a match: the other side, and how many periods from there this one can lie.
+PARTNERS = {"operation": ("return", (-1, 0)), "return": ("operation", (0, 1))}
 
 
 def stream_latest_procedure(
@@ -38,22 +41,34 @@ def stream_cohort_summary(
     """Keep the keyed table ``summary`` of the cohort current as procedures displace earlier ones.
 
     Only the patients of a batch are merged and validated. Their clean rows replace their former
-    ones in a narrow table, from which the figures are taken: subtracting from running sums instead
-    would let rounding errors pile up for as long as the stream runs.
+    ones in a narrow table, and the stored counts per measured value change by the difference.
     """
     registry = Registry(spark, data_dir, config)
     out = output_folder(spark, out_dir, "stream_cohort_summary")
-    members = KeyedTable(out / "members", "patient_id")
-    summary = KeyedTable(out / "summary", "joint_type")
+    measures = [AGE, DURATION, READMITTED]
+
+    def values(members: DataFrame) -> DataFrame:
+        stacked = stack_measures(members, measures, keep=["joint_type"])
+        return stacked.dropna(subset="value").withColumnRenamed("value", VALUE)
+
+    def figures(counts: DataFrame) -> DataFrame:
+        described = describe(Distribution(counts, ["joint_type", "measure"]))
+        return described.drop("bmi_median", "bmi_q25", "bmi_q75")
+
+    summary = RunningSummary(
+        rows=KeyedTable(out / "members", "patient_id", sort_snapshots=True),
+        counts=KeyedTable(out / "value_counts", "joint_type"),
+        figures=KeyedTable(out / "summary", "joint_type"),
+        observe=values,
+        summarize=figures,
+    )
 
     def store(version: int, latest: DataFrame) -> None:
         clean = Cohort.of_patients(latest, registry).clean
-        counted = clean.select("patient_id", "joint_type", AGE, DURATION, READMITTED)
-        members.update(version, counted, keys=latest)
-        summary.replace(version, summarize(members.read(), ["joint_type"], running_figures()))
+        summary.update(version, clean.select("patient_id", "joint_type", *measures), keys=latest)
 
     run_stream(_latest_procedures(registry), out, config.streaming, from_copy(spark, store))
-    return summary.read()
+    return summary.figures.read()
 
 
 def stream_readmission_match(
@@ -61,51 +76,64 @@ def stream_readmission_match(
 ) -> DataFrame:
     """Log each readmission in ``matches`` as soon as both it and its operation have arrived.
 
-    The new records of a batch are joined with each other and with the logged ones of nearby dates.
-    Spark's own join of two streams would pin a hot procedure id to one task for good; a batch join
-    can split it.
+    The new records of a batch are joined with each other and with the logged ones of the other
+    side, nearby dates and the same ids. The log ``seen`` has a folder per side and period, so the
+    others are not read. Spark's own join of two streams would pin a hot procedure id to one task
+    for good; a batch join can split it.
     """
     registry = Registry(spark, data_dir, config)
     out = output_folder(spark, out_dir, "stream_readmission_match")
-    seen, matches = BatchLog(out / "seen"), BatchLog(out / "matches")
+    seen, matches = BatchLog(out / "seen", ["side", "period"]), BatchLog(out / "matches")
     days = config.readmission_window_days
 
     def store(version: int, batch: DataFrame) -> bool:
         was_read = seen.append(version, batch)
-        new = seen.read_batch(version)
-        sides = [(new, new)]
-        if version > 1:
-            earlier = seen.read(before=version).where(F.col("period").isin(_periods_near(new)))
-            sides += [(new, earlier), (earlier, new)]
-        matches.append(version, union_all(_match(*pair, days) for pair in sides))
+        matches.append(version, new_matches(seen, version, days))
         return was_read
 
     operations = standardize(registry.read_stream("procedures"), config).select(*OPERATION)
     returns = dated_readmissions(registry.read_stream("readmissions")).select(*RETURN)
     records = operations.unionByName(returns, allowMissingColumns=True)
     day = F.coalesce("procedure_date", "readmission_date")
+    side = F.when(F.isnull("procedure_date"), "return").otherwise("operation")
     matchable = first_arrivals(records.where(F.isnotnull("procedure_id") & day.isNotNull()))
-    run_stream(
-        matchable.withColumn("period", event_period(day, days)), out, config.streaming, store
-    )
+    placed = matchable.withColumns({"side": side, "period": event_period(day, days)})
+    run_stream(placed, out, config.streaming, store)
     return matches.read()
 
 
+def new_matches(seen: BatchLog, version: int, days: int) -> DataFrame:
+    """The matches that one logged batch completes."""
+    new = seen.read_batch(version)
+    if version <= 1:
+        return _match(new, new, days)
+    # The calendar bounds the number of periods.
+    arrived = new.select("side", "period").distinct().collect()
+    logged = seen.read(before=version)
+
+    def earlier(side: str) -> DataFrame:
+        other, steps = PARTNERS[side]
+        periods = {period + step for own, period in arrived if own == other for step in steps}
+        nearby = _side(logged, side).where(F.col("period").isin(sorted(periods)))
+        return narrow_to(nearby, _side(new, other), "procedure_id")
+
+    sides = [(new, new), (new, earlier("return")), (earlier("operation"), new)]
+    return union_all(_match(*pair, days) for pair in sides)
+
+
 def _latest_procedures(registry: Registry) -> DataFrame:
     return keep_latest(standardize(registry.read_stream("procedures"), registry.config))
 
 
-def _periods_near(records: DataFrame) -> list[int]:
-    """The periods in which these records can have partners. The calendar bounds their number."""
-    periods = records.select("period").distinct().collect()
-    return sorted({period + step for (period,) in periods for step in (-1, 0, 1)})
+def _side(records: DataFrame, side: str) -> DataFrame:
+    return records.where(F.col("side") == side)
 
 
 def _match(operations: DataFrame, returns: DataFrame, days: int) -> DataFrame:
     """Pair the operations among the first records with the returns among the second."""
     operated, returned = F.col("procedure_date"), F.col("readmission_date")
-    operations = operations.where(operated.isNotNull()).select(*OPERATION, "period")
-    returns = returns.where(returned.isNotNull()).select(
+    operations = _side(operations, "operation").select(*OPERATION, "period")
+    returns = _side(returns, "return").select(
         *RETURN, F.explode(periods_followed(returned, days)).alias("period")
     )
     keys = ["procedure_id", "period"]

@@ -34,8 +34,8 @@ ODD_FIELDS = [
 ]
 
 
-def add_file(folder: Path, source: str, rows: list[tuple]) -> None:
-    """Deliver one more file of rows to a source's folder."""
+def add_file(folder: Path, source: str, rows: list[tuple], name: str = "", **renamed: str) -> None:
+    """Deliver one more file of rows to a source's folder, with any ``renamed`` columns."""
     declared = DEFAULT_CONFIG.sources[source]
     schema = pa.schema([(column.raw_name, ARROW_TYPES[column.type]) for column in declared.columns])
     table = pa.Table.from_pylist(
@@ -43,8 +43,36 @@ def add_file(folder: Path, source: str, rows: list[tuple]) -> None:
     )
     location = Path(folder) / f"{declared.table}.parquet"
     location.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, location / "_arriving")
-    (location / "_arriving").rename(location / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(table.rename_columns(renamed), location / "_arriving")
+    (location / "_arriving").rename(location / f"{name or uuid.uuid4().hex}.parquet")
+
+
+def procedure(number: int, **changes) -> tuple:
+    """A flawless hip operation of the patient with the same number, apart from the changes."""
+    usual = {
+        "id": f"PRC_1{number:05d}",
+        "patient": f"PAT_{number:04d}",
+        "hospital": "HOSP_01",
+        "day": "2025-01-01",
+        "joint": 10,
+        "minutes": 100.0,
+    }
+    return tuple((usual | changes).values())
+
+
+def baseline(number: int, bmi: float | None = 30.0, born: str | None = "1965-01-01") -> tuple:
+    """The baseline record of a numbered patient, who is 60 at the usual operation."""
+    return f"PAT_{number:04d}", born, 70.0, bmi and bmi * 70.0**2 / 703
+
+
+def readmission(number: int, day: str | None = "2025-01-15") -> tuple:
+    """A return after the operation with this number."""
+    return procedure(number)[0], day, "T84.0"
+
+
+def delivery(delivery_id: int, operation: tuple) -> tuple:
+    """An operation as the feed delivers it. Those with greater ids are newer."""
+    return delivery_id, datetime.datetime(2026, 1, 1), *operation
 
 
 def write_registry(folder: Path, **rows: list[tuple]) -> str:
@@ -94,7 +122,7 @@ def awkward_tables(seed: int = 1, size: int = 600, fault_rate: float = 0.08) ->
             number(120, 25),
         )
 
-    def readmission():
+    def return_visit():
         diagnosis = mostly(f"T{dice.randrange(80, 95)}.0", ODD_TEXTS)
         returned = day("2024-12-01", [-1, 0, 1, 45, 90, 91, 92, 121, 150, 151])
         return procedure_id(), returned, diagnosis
@@ -122,7 +150,7 @@ def awkward_tables(seed: int = 1, size: int = 600, fault_rate: float = 0.08) ->
     return {
         "procedures": with_copies([operation() for _ in range(size)]),
         "patients": with_copies(baselines),
-        "readmissions": with_copies([readmission() for _ in range(size)]),
+        "readmissions": with_copies([return_visit() for _ in range(size)]),
         "feed": with_copies([(n, moment(), *operation()) for n in range(size // 2)]),
         "extract_lines": [(n, f"file {n % 7}.txt", n // 7 + 1, line()) for n in range(size)],
         "manual_overrides": [override(n) for n in range(size)],

@@ -2,8 +2,10 @@
 
 import io
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,36 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@dataclass
+class Work:
+    """The plans that ran within a block, and the rows that they read and shuffled."""
+
+    plans: list[str] = field(default_factory=list)
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """Gives a record of the block's work, which is filled in when the block ends."""
+    context, label, work = spark.sparkContext, uuid.uuid4().hex, Work()
+    context.setJobGroup(label, label)
+    try:
+        yield work
+    finally:
+        context.setJobGroup("", "")
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, as_list = context.statusTracker(), spark._jvm.scala.jdk.javaapi.CollectionConverters
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(label))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        if tracker.getStageInfo(stage_id):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+            work.rows_read += stage.inputRecords()
+            work.rows_shuffled += stage.shuffleWriteRecords()
+    runs = as_list.asJava(spark._jsparkSession.sharedState().statusStore().executionsList())
+    work.plans += [run.physicalPlanDescription() for run in runs if run.description() == label]
+
+
 class Interrupted(Exception):
     """A stop that a test caused."""
 

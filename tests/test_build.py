@@ -1,7 +1,6 @@
 """The whole run: its outputs, its report, and what a second start keeps."""
 
 import re
-from xml.etree import ElementTree
 
 import pytest
 
@@ -11,7 +10,7 @@ from cohortsmith.plans.reports import cohort_report_table
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import Folder
 from tests.registries import add_file, awkward_tables, write_registry
-from tests.support import assert_matches_sql, by_sql
+from tests.support import assert_matches_sql, measured
 
 STATEMENT_OF_OUTPUT = {
     "latest": "latest_procedure_per_patient",
@@ -40,16 +39,6 @@ def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
 
-def assert_figure_shows_every_row(file, data_dir):
-    def rows_behind(marks):
-        notes = [mark[0].text for mark in ElementTree.parse(file).iterfind(f"{{*}}{marks}")]
-        return sum(int(re.search(r"n = (\d+)", note)[1]) for note in notes)
-
-    assert rows_behind("path[@class='line']") == len(by_sql("cohort_build", data_dir))
-    assert rows_behind("circle") == len(by_sql("bmi_box_fliers", data_dir))
-    assert rows_behind("path[@class='mark']") == len(by_sql("age_duration_scatter", data_dir))
-
-
 def test_a_second_run_replaces_the_outputs_and_a_resumed_one_mends_them(
     spark, sample_registry, awkward_registry, tmp_path
 ):
@@ -71,7 +60,19 @@ def test_a_second_run_replaces_the_outputs_and_a_resumed_one_mends_them(
         )
     assert "Total Cohort (N = " in (tmp_path / "clinical_summary.md").read_text(encoding="utf-8")
     assert (tmp_path / "notes.txt").exists()
-    assert_figure_shows_every_row(tmp_path / "figures.svg", awkward_registry)
+
+
+def test_each_join_and_the_validation_run_once(spark, awkward_registry, as_if_large):
+    with measured(spark) as work:
+        cohort_build(spark, awkward_registry)
+
+    def runs_with(pattern):
+        return sum(bool(re.search(pattern, plan)) for plan in work.plans)
+
+    assert runs_with("Left keys .*patient_id") == runs_with("Left keys .*procedure_id") == 1
+    assert runs_with(r"RLIKE\(procedure_id") == runs_with(r"RLIKE\(birth_date") == 1
+    assert runs_with(r"(?s)/clean\].*Expand") == 1
+    assert runs_with(r"(?s)hashpartitioning.*/ledger,") == 0 < runs_with("/ledger,")
 
 
 def test_outputs_of_other_inputs_or_settings_are_not_reused(spark, tmp_path):

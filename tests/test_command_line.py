@@ -1,13 +1,10 @@
-"""The command line, and the demo registry that it can write."""
+"""The command line."""
 
 import pytest
-from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from cohortsmith.catalog import all_jobs
 from cohortsmith.cli import main
-from cohortsmith.sources.demo import demo_patients, demo_procedures, demo_readmissions
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql
 
 
 def test_every_job_is_listed_with_a_description(capsys):
@@ -16,20 +13,11 @@ def test_every_job_is_listed_with_a_description(capsys):
     assert listed.keys() == all_jobs().keys()
 
 
-def test_from_a_demo_registry_to_a_stored_result(spark, tmp_path, capsys):
-    data, out = str(tmp_path / "data"), tmp_path / "out"
-    main(["demo", "--data", data, "--procedures", "4000"])
-    main(["run", "cohort_summary", "--data", data, "--out", str(out)])
+def test_a_result_is_shown_and_stored(spark, awkward_registry, tmp_path, capsys):
+    main(["run", "cohort_summary", "--data", awkward_registry, "--out", str(tmp_path)])
     assert "KNEE" in capsys.readouterr().out
-
-    hip, knee = spark.read.parquet(str(out / "cohort_summary")).orderBy("joint_type").collect()
-    assert hip.n_count / (hip.n_count + knee.n_count) == pytest.approx(0.4, abs=0.04)
-    figures = (knee.age_mean, knee.age_std, knee.bmi_median, knee.surg_mean, knee.surg_std)
-    assert figures == pytest.approx((65, 10, 30.5, 120, 25), rel=0.07)
-    assert 70 < knee.readmit_pct < 90
-
-    with pytest.raises(AnalysisException, match="already exists"):
-        main(["demo", "--data", data])
+    stored = spark.read.parquet(str(tmp_path / "cohort_summary"))
+    assert_matches_sql(stored, "cohort_summary", awkward_registry)
 
 
 def test_options_and_configuration_reach_the_job(spark, awkward_registry, tmp_path):
@@ -45,15 +33,3 @@ def test_mistakes_are_reported_before_any_work(arguments, capsys):
     with pytest.raises(SystemExit):
         main(["run", "cohort_summary", "--data", "anywhere", *arguments])
     assert arguments[1].split("=")[0] in capsys.readouterr().err
-
-
-def test_demo_tables_fit_together_and_depend_only_on_the_seed(spark):
-    procedures = demo_procedures(spark, 1000)
-    returns = demo_readmissions(spark, 1000).join(
-        procedures, F.col("case_ref_id") == F.col("raw_proc_id")
-    )
-    assert_same_rows(returns.groupBy(F.datediff("re_dt", "surg_dt")).count(), [(14, 900)])
-    patients = demo_patients(procedures)
-    assert_same_rows(patients.select("pt_ref_id"), procedures.select("raw_pt_id").distinct())
-    assert_same_rows(demo_patients(procedures.repartition(5)), patients)
-    assert demo_procedures(spark, 1000, seed=1).exceptAll(procedures).count() > 990

@@ -1,15 +1,19 @@
-"""The configuration drives the jobs, and faulty configurations or sources stop them."""
+"""The configuration drives the jobs, and a faulty one stops them."""
+
+from datetime import date
 
 import pytest
 
 from cohortsmith.config import DEFAULT_CONFIG, load_config, make_config
+from cohortsmith.plans.build import site_configured_build
 from cohortsmith.plans.cohort import standardize_procedures
+from cohortsmith.plans.imputation import quarantine_bmi_imputation
 from cohortsmith.plans.merges import merge_plan_run
 from cohortsmith.plans.stages import Cohort
 from cohortsmith.storage import Folder
-from cohortsmith.streaming.procedures import stream_latest_procedure
-from tests.registries import write_registry
-from tests.support import assert_same_rows, rows_of, table
+from tests.parallel import side_by_side
+from tests.registries import baseline, delivery, procedure, readmission, write_registry
+from tests.support import assert_same_rows, rows_of
 
 
 def test_a_file_changes_only_the_entries_that_it_names(tmp_path):
@@ -24,6 +28,9 @@ def test_a_file_changes_only_the_entries_that_it_names(tmp_path):
     "changes, message",
     [
         ({"sentinal": 1}, "Unknown configuration section"),
+        ({"date_formats": {"surg_dt": ["YY-MM-DD"]}}, "needs YYYY, MM and DD"),
+        ({"date_formats": {"hosp_code": ["YYYY-MM-DD"]}}, "No source has a date column"),
+        ({"imputation": {"fallback": "hospital"}}, "Unknown fallback"),
         ({"extracts": {"fields": {"surg_dt": "Datetime"}}}, "Unsupported type"),
         (
             {"merge_plans": {"own": {"start": "patients", "steps": [
@@ -38,13 +45,64 @@ def test_faulty_settings_are_refused(changes, message):
         make_config(**changes)
 
 
-@pytest.mark.parametrize("job", [standardize_procedures, stream_latest_procedure])
-def test_a_missing_source_column_stops_the_job(spark, tmp_path, job):
-    table(spark, "raw_proc_id string", ["a"]).write.parquet(
-        str(tmp_path / "raw_procedures.parquet")
+def test_a_date_is_read_in_the_first_configured_format_that_gives_a_real_day(spark, tmp_path):
+    days = {
+        "02.01.2025": date(2025, 1, 2),
+        "01.13.2025": date(2025, 1, 13),
+        "01.01.0001": date(1, 1, 1),
+        **dict.fromkeys(["2025-01-02", "2.1.2025", "02x01x2025", "02.01.2025\n", "01.01.0000"]),
+    }
+    data_dir = write_registry(tmp_path, procedures=[procedure(1, id=t, day=t) for t in days])
+    config = make_config(date_formats={"surg_dt": ["DD.MM.YYYY", "MM.DD.YYYY"]})
+    standardized = standardize_procedures(spark, data_dir, config)
+    assert dict(rows_of(standardized.select("procedure_id", "procedure_date"))) == days
+
+
+def test_a_site_s_dates_decide_the_latest_operation_the_age_and_the_outcome(spark, tmp_path):
+    data_dir = write_registry(
+        tmp_path,
+        procedures=[
+            procedure(1, day="20250101"),
+            procedure(1, id="PRC_000001", day="12/31/2024"),
+            procedure(2, joint=20),
+        ],
+        patients=[baseline(1, 25.0, born="01/01/1965"), baseline(2, None, born="19650101")],
+        readmissions=[readmission(1, "2025/04/01"), readmission(2, "04/01/2025")],
+    )
+    columns = ["route", "procedure_id", "age_at_procedure", "bmi", "bmi_source", "readmit_90day"]
+    assert_same_rows(
+        site_configured_build(spark, data_dir)[columns],
+        [
+            ("clean", "PRC_100001", 60.0, 25.0, "kept", 1),
+            ("quarantine", "PRC_100002", None, 25.0, "global", 0),
+        ],
+    )
+
+
+@pytest.mark.parametrize(
+    "imputation, bmi", [({}, 95.0), ({"fallback": "clean"}, 25.0), ({"fallback": None}, None)]
+)
+@side_by_side
+def test_the_imputation_falls_back_as_configured(spark, tmp_path, imputation, bmi):
+    data_dir = write_registry(
+        tmp_path,
+        procedures=[procedure(1), procedure(2), procedure(3, joint=20)],
+        patients=[baseline(1, 25.0), baseline(2, 95.0), baseline(3, None)],
+    )
+    imputed = quarantine_bmi_imputation(spark, data_dir, make_config(imputation=imputation))
+    assert_same_rows(imputed.select("patient_id", "bmi"), [("PAT_0002", 95.0), ("PAT_0003", bmi)])
+
+
+def test_a_configured_merge_may_have_several_key_columns(spark, tmp_path):
+    data_dir = write_registry(
+        tmp_path,
+        procedures=[procedure(1), procedure(2)],
+        feed=[delivery(1, procedure(1)), delivery(2, procedure(2, hospital="HOSP_02"))],
     )
-    with pytest.raises(ValueError, match="raw_procedures lacks the columns"):
-        job(spark, tmp_path)
+    step = {"name": "both", "source": "procedures", "key": ["patient_id", "hospital_id"]}
+    config = make_config(merge_plans={"own": {"start": "feed", "steps": [step]}})
+    entry = merge_plan_run(spark, data_dir, config, plan="own")
+    assert rows_of(entry.select("matched_both", "left_only", "output_cols")) == [(1, 1, 12)]
 
 
 def test_labels_rules_window_and_overrides_come_from_the_configuration(spark, tmp_path):

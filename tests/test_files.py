@@ -23,7 +23,7 @@ TRICKY_CHARACTERS = ' ,"\\\r\n\t#\0\ufeff é'
 
 
 def write_lines(path, *lines):
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
@@ -38,6 +38,16 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_
     assert lines.select("line_id").distinct().count() == len(expected)
 
 
+def test_nested_files_load_and_stay_apart_despite_equal_names(spark, tmp_path):
+    inbox = tmp_path / "in box"
+    names = ["jan.txt", "site=A/jan.txt", "site=B/jan.txt", "a/b c/d.txt"]
+    for name in names:
+        write_lines(inbox / name, name, GOOD)
+    expected = [(name, *numbered) for name in names for numbered in [(1, name), (2, GOOD)]]
+    assert_same_rows(read_lines(spark, f"{inbox}/").drop("line_id"), expected)
+    assert_same_rows(read_lines(spark, inbox / "jan.txt").drop("line_id"), expected[:2])
+
+
 def test_a_file_that_comes_again_replaces_its_earlier_lines(spark, tmp_path):
     inbox, out = tmp_path / "inbox", tmp_path / "out"
     write_lines(inbox / "a.txt", DEFAULT_CONFIG.extracts.header, GOOD, WRONG_TYPE, "", GOOD)

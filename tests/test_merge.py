@@ -3,6 +3,7 @@
 import pytest
 
 from cohortsmith.operators.merge import JOIN_TYPES, Merge, MergeStep, chain_merges, fan_out, ledger
+from tests.parallel import side_by_side
 from tests.support import assert_same_rows, rows_of, table
 
 
@@ -44,6 +45,40 @@ def test_rows_and_ledger_of_each_join_type(left, right, at_both_sizes, how, colu
     assert rows_of(ledger([merge])) == [(1, "step", how, 4, 2, 4, 2, *output_shape, 1, 3, 75.0)]
 
 
+@pytest.mark.parametrize(
+    "how, columns, expected",
+    [
+        ("inner", "a b v w", [(1, "x", "both", "found")]),
+        ("semi", "a b v", [(1, "x", "both")]),
+        ("anti", "a b v", [(1, "y", "half"), (1, None, "null")]),
+        ("right", "v a b w", [("both", 1, "x", "found"), (None, 1, None, "lost")]),
+        (
+            "full",
+            "a b v a_right b_right w",
+            [
+                (1, "x", "both", 1, "x", "found"),
+                (1, "y", "half", None, None, None),
+                (1, None, "null", None, None, None),
+                (None, None, None, 1, None, "lost"),
+            ],
+        ),
+    ],
+)
+@side_by_side
+def test_all_parts_of_a_key_must_match_and_none_be_null(spark, as_if_large, how, columns, expected):
+    ours = [(1, "x", "both"), (1, "y", "half"), (1, None, "null")]
+    left = table(spark, "a int, b string, v string", ours)
+    right = table(spark, "a int, b string, w string", [(1, "x", "found"), (1, None, "lost")])
+    merge = Merge(left, right, ["a", "b"], how)
+    assert merge.rows.columns == columns.split()
+    assert_same_rows(merge.rows, expected)
+    assert rows_of(merge.entry().select("output_rows", "matched_both")) == [(len(expected), 1)]
+
+
+def test_a_stored_merge_gives_the_same_entry_from_its_markers(left, right):
+    assert_same_rows(Merge(left, right, "k").store().entry(), Merge(left, right, "k").entry())
+
+
 def test_nothing_is_unmatched_without_left_rows(left, right):
     entries = Merge(left.limit(0), right, "k").entries(JOIN_TYPES)
     assert set(rows_of(entries.select("left_rows", "left_only", "unmatched_pct"))) == {(0, 0, 0.0)}
@@ -55,7 +90,9 @@ def test_other_join_types_are_refused(left, right, how):
         Merge(left, right, "k", how)
 
 
-def test_a_missing_key_or_a_taken_suffix_stops_the_merge(left, right):
+def test_a_missing_or_mistyped_key_or_a_taken_suffix_stops_the_merge(left, right):
+    with pytest.raises(ValueError, match="different types"):
+        Merge(left, right.withColumn("k", right.k.cast("bigint")), "k")
     with pytest.raises(ValueError, match="right side"):
         Merge(left, right.drop("k"), "k")
     with pytest.raises(ValueError, match="v_right"):
@@ -67,10 +104,10 @@ def test_a_table_can_be_merged_with_itself(right):
     assert_same_rows(pairs, [(4, "y", "y"), *[(1, one, other) for one in "wx" for other in "wx"]])
 
 
-@pytest.mark.parametrize("store_between", [False, True])
-def test_each_step_starts_from_the_one_before(left, right, store_between):
+@pytest.mark.parametrize("store_each", [False, True])
+def test_each_step_starts_from_the_one_before(left, right, store_each):
     steps = [MergeStep("first", "p", "k"), MergeStep("second", "q", "k", "inner")]
-    merges = chain_merges(left, steps, lambda step: right.toDF("k", step.source), store_between)
+    merges = chain_merges(left, steps, lambda step: right.toDF("k", step.source), store_each)
     sizes = ledger(merges).select("step", "step_name", "left_rows", "left_cols", "output_rows")
     assert_same_rows(sizes, [(1, "first", 4, 2, 5), (2, "second", 5, 3, 4)])
     assert_same_rows(fan_out(merges), [(1, 1, 1, 2, 1), (2, 1, 2, 2, 2)])

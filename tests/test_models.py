@@ -1,12 +1,16 @@
 """Regression models, compared with dense NumPy fits of the same rows."""
 
+import math
 from datetime import date
+from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cohortsmith.operators.least_squares import fit_line, fit_plane
+from cohortsmith.operators.least_squares import ConvergenceError, fit_line, fit_plane
 from cohortsmith.operators.logistic import LogisticModel, fit_logistic
+from cohortsmith.operators.significance import binomial_mid_p
 from cohortsmith.plans.models import (
     hospital_readmission_funnel,
     hospital_risk_adjusted_readmissions,
@@ -15,7 +19,7 @@ from cohortsmith.plans.models import (
 )
 from cohortsmith.storage import Folder
 from tests.parallel import side_by_side
-from tests.support import assert_same_rows, by_sql, rows_of, table
+from tests.support import assert_same_rows, by_sql, evaluate, rows_of, table
 
 POINTS = "x double, flag double, y int"
 WITHOUT_A_FIT = {
@@ -47,6 +51,14 @@ def patients_of(data_dir):
     return patients, design, patients["readmit_90day"].to_numpy()
 
 
+def exact_mid_p(events, trials, chance):
+    yes, whole = Fraction(chance).limit_denominator(10**9).as_integer_ratio()
+    counts = range(events + 1)
+    ways = [math.comb(trials, k) * yes**k * (whole - yes) ** (trials - k) for k in counts]
+    lower = Fraction(2 * sum(ways) - ways[-1], 2 * whole**trials)
+    return float(2 * min(lower, 1 - lower))
+
+
 def area_under_curve(scores, outcomes):
     gaps = scores[outcomes == 1][:, None] - scores[outcomes == 0]
     return np.mean((gaps > 0) + (gaps == 0) / 2)
@@ -77,18 +89,28 @@ def test_hospitals_are_compared_with_their_expected_readmissions(spark, awkward_
     assert_same_rows(hospital_risk_adjusted_readmissions(spark, awkward_registry), expected)
 
 
-def test_the_funnel_signals_only_gaps_that_are_large_for_the_hospital(spark, sample_registry):
+def test_mid_p_values_at_every_size(spark):
+    cases = {(0, 1, 0.1): 0.9, (1, 1, 0.1): 0.1, (2, 2, 0.1): 0.01, (2, 4, 0.5): 1.0}
+    cases |= {(0, 3, 0.0): 1.0, (1, 3, 0.0): 0.0, (1, 3, None): None}
+    cases[5_000_000 + 3099, 10_000_000, 0.5] = pytest.approx(0.05, rel=1e-3)
+    mid_p = binomial_mid_p(F.col("k"), F.col("n"), F.col("p"))
+    found = evaluate(spark, F.round(mid_p, 12), "k bigint, n bigint, p double", cases)
+    assert found == list(cases.values())
+
+
+def test_the_funnel_judges_every_hospital_by_what_is_large_for_its_size(spark, sample_registry):
     patients, design, outcomes = patients_of(sample_registry)
     patients["risk"] = risks(design, dense_logistic_fit(design, outcomes)[0])
     expected = []
     for hospital, own in patients.groupby("hospital_id"):
         risk = own["risk"]
         z_score = float((own["readmit_90day"] - risk).sum() / (risk * (1 - risk)).sum() ** 0.5)
-        signal = ["none", "warning", "alarm"][(abs(z_score) > 1.96) + (abs(z_score) > 3.0902)]
-        expected.append((hospital, z_score, signal if risk.sum() >= 5 else None))
-    assert {signal for *_, signal in expected} >= {"none", "warning", None}
+        p_value = exact_mid_p(int(own["readmit_90day"].sum()), len(own), risk.mean())
+        signal = ["none", "warning", "alarm"][(p_value <= 0.05) + (p_value <= 0.002)]
+        expected.append((hospital, z_score, p_value, signal))
+    assert {signal for *_, signal in expected} >= {"none", "warning"}
     funnel = hospital_readmission_funnel(spark, sample_registry)
-    assert_same_rows(funnel.select("hospital_id", "z_score", "signal"), expected)
+    assert_same_rows(funnel.select("hospital_id", "z_score", "p_value", "signal"), expected)
 
 
 def test_scores_are_learned_from_earlier_patients_and_predict_later_ones(spark, sample_registry):
@@ -122,6 +144,13 @@ def test_only_a_penalty_rescues_data_without_a_unique_finite_fit(spark, case):
     assert sum(scores) == pytest.approx(rescued.events)
 
 
+def test_a_fit_that_does_not_converge_raises(spark, monkeypatch):
+    monkeypatch.setattr("cohortsmith.operators.logistic.MAX_STEPS", 2)
+    rows = table(spark, POINTS, [(float(x), float(x % 2), int(x % 3 == 0)) for x in range(20)])
+    with pytest.raises(ConvergenceError):
+        fit_logistic(rows, ["x", "flag"], "y", rescue_penalty=1.0)
+
+
 def test_one_outcome_gives_no_risks_at_all(spark, tmp_path):
     rows = table(spark, POINTS, [(1.0, 0.0, 0), (2.0, 1.0, 0), (None, 1.0, 1)])
     fit_logistic(rows, ["x", "flag"], "y", rescue_penalty=1.0).save(

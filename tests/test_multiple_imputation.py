@@ -1,14 +1,20 @@
 """Multiple imputation, judged against values that the test hides from it."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from cohortsmith.operators.multiple_imputation import ChainedImputation
+from cohortsmith.config import make_config
+from cohortsmith.operators.least_squares import ConvergenceError
+from cohortsmith.operators.multiple_imputation import ChainedImputation, draw_regression
 from cohortsmith.plans.imputation import multiple_imputation_summary
+from tests.parallel import side_by_side
+from tests.registries import baseline, procedure, readmission, write_registry
 from tests.support import assert_same_rows, by_sql, table
 
 SCHEMA = "id bigint, g string, x double, y double, z double"
-IMPUTATION = ChainedImputation(["x", "y", "z"], "g", ["a", "b"], "id", chains=4, sweeps=4)
+IMPUTATION = ChainedImputation(["x", "y", "z"], "g", ["a", "b"], "id", chains=4)
 
 
 @pytest.fixture(scope="module")
@@ -80,18 +86,43 @@ def test_pooling_follows_rubin_s_rules(completed):
     assert_same_rows(IMPUTATION.pool(completed), expected)
 
 
-def test_the_result_does_not_depend_on_partitioning(with_gaps, completed):
-    def means(rows):
-        return [row.pooled_mean for row in IMPUTATION.pool(rows).orderBy("g", "measure").collect()]
+def test_neither_partitioning_nor_a_subject_s_repeated_rows_matter(with_gaps, completed):
+    def figures(rows):
+        pooled = IMPUTATION.pool(rows).orderBy("g", "measure").collect()
+        return [figure for row in pooled for figure in (row.n, row.pooled_mean, row.std_error)]
+
+    doubled = with_gaps.union(with_gaps.where("id % 3 = 0")).repartition(3)
+    assert figures(IMPUTATION.impute(doubled)) == pytest.approx(figures(completed))
+
+
+def test_chains_that_have_not_settled_raise(with_gaps):
+    with pytest.raises(ConvergenceError):
+        replace(IMPUTATION, max_sweeps=1).impute(with_gaps)
+
+
+@pytest.mark.parametrize("rows", [3, 10, 11, 1000])
+def test_one_estimator_finds_the_slope_at_every_size(rows):
+    x, dice = np.arange(rows, dtype=float), np.random.default_rng(1)
+    terms = np.stack([np.ones(rows), x, np.full(rows, 0.1), 3 * x + 5])
+    draws = np.array([draw_regression(terms @ terms.T, 3, dice) for _ in range(2000)])
+    assert np.median(draws[:, 1]) == pytest.approx(3, abs=0.2)
+    assert not draws[:, 2:4].any()
 
-    assert means(IMPUTATION.impute(with_gaps.repartition(3))) == pytest.approx(means(completed))
+
+def test_limits_bound_the_draws_but_not_the_values_that_they_are_fitted_on(spark):
+    rows = [(n, "a", 100.0 * n, None if n == 250 else float(n), 1.0) for n in range(300)]
+    imputation = replace(IMPUTATION, limits={"x": (0.0, 1440.0)})
+    drawn = imputation.impute(table(spark, SCHEMA, rows)).where("y_imputed").collect()
+    assert [row.y for row in drawn] == pytest.approx([250] * 4, abs=20)
+    with pytest.raises(ValueError, match="too large"):
+        imputation.impute(table(spark, SCHEMA, [(0, "a", 1e200, 1.0, 1.0)]))
 
 
 def test_tiny_strata_unobserved_measures_and_limits(spark):
     rows = [(1, "a", 5.0, None, 1.0), (2, "a", None, None, 1.0), (3, "b", 0.0, 1.0, None),
-            (4, "b", 1e200, 1.0, 2.0), (5, "b", None, None, None), (6, "unlisted", 1.0, 1.0, 1.0)]
+            (4, "b", 1e100, 1.0, 2.0), (5, "b", None, None, None), (6, "unlisted", 1.0, 1.0, 1.0)]
     imputation = ChainedImputation(
-        ["x", "y", "z"], "g", ["a", "b", "c"], "id", limits={"x": (4.0, 6.0)}, chains=2, sweeps=1
+        ["x", "y", "z"], "g", ["a", "b", "c"], "id", limits={"x": (4.0, 6.0)}, chains=2
     )
     completed = imputation.impute(table(spark, SCHEMA, rows))
     assert all(4 <= row.x <= 6 for row in completed.where("x_imputed").collect())
@@ -101,16 +132,39 @@ def test_tiny_strata_unobserved_measures_and_limits(spark):
     assert (pooled["b", "y"].n, pooled["b", "y"].pooled_mean) == (3, pytest.approx(1.0))
 
 
-def test_the_job_takes_back_every_row_whose_only_faults_are_measures(spark, awkward_registry):
+def test_the_job_takes_back_every_patient_whose_only_faults_are_measures(spark, awkward_registry):
     judged = by_sql("judged_rows", awkward_registry).to_pylist()
     eligible = [row for row in judged if all(f.startswith(("bmi", "age")) for f in row["failures"])]
     summary = multiple_imputation_summary(spark, awkward_registry).collect()
     assert len(summary) == 6
     for row in summary:
-        assert row.n == sum(member["joint_type"] == row.joint_type for member in eligible)
+        members = [member for member in eligible if member["joint_type"] == row.joint_type]
+        assert row.n == len({member["patient_id"] for member in members})
         assert row.std_error**2 >= row.within_variance * (1 - 1e-12)
         assert (row.missing_information > 1e-12) == (row.imputed_rows > 0)
 
 
+@pytest.mark.parametrize("contracts, imputed", [({}, 1), ({"plausible": {}}, 0)])
+@side_by_side
+def test_the_configuration_says_which_durations_are_imputed(spark, tmp_path, contracts, imputed):
+    procedures = [procedure(n, minutes=x) for n, x in enumerate([90.0, 100.0, 110.0, 1700.0])]
+    data_dir = write_registry(tmp_path, procedures=procedures, patients=[*map(baseline, range(4))])
+    summary = multiple_imputation_summary(spark, data_dir, make_config(contracts=contracts))
+    duration = summary.where("measure = 'surgical_duration_min'").first()
+    assert (duration.imputed_rows, duration.observed_mean) == (imputed, 100 if imputed else 500)
+
+
+def test_undated_operations_are_not_taken_for_ones_without_a_return(spark, tmp_path):
+    """Those who return are 80 and the others 40, so an unknown age is 60 on average."""
+    data_dir = write_registry(
+        tmp_path,
+        procedures=[procedure(n) if n < 200 else procedure(n, day=None) for n in range(230)],
+        patients=[baseline(n, born=f"{1945 if n % 2 else 1985}-01-01") for n in range(230)],
+        readmissions=[readmission(n) for n in range(230) if (n % 2 == 1) != (n % 10 < 2)],
+    )
+    age = multiple_imputation_summary(spark, data_dir).where("measure = 'age_at_procedure'").first()
+    assert age.pooled_mean == pytest.approx(60, abs=0.6)
+
+
 def test_the_job_gives_no_rows_for_an_empty_registry(spark, empty_registry):
     assert multiple_imputation_summary(spark, empty_registry).count() == 0

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from cohortsmith.operators.charts import BoxPlot
 from cohortsmith.operators.outliers import Fences, flag_outliers
-from cohortsmith.operators.quantiles import Distribution, interpolated, median, nearest
+from cohortsmith.operators.quantiles import (
+    Distribution,
+    deviation,
+    interpolated,
+    mean,
+    median,
+    nearest,
+)
 from cohortsmith.operators.trimming import trim_until_stable
 from cohortsmith.session import session_settings
 from tests.support import assert_same_rows, rows_of, table
@@ -69,13 +76,17 @@ def test_quantiles_agree_with_sorting_when_groups_span_many_slices(spark, at_bot
         assert_same_rows(overall, [(len(everything), statistics.median(everything))])
 
 
-def test_a_group_without_values_stays_and_carries_its_other_figures(spark, at_both_sizes):
-    rows = grouped(spark, {"a": [1.0, 1.0, 4.0, None], "b": [None]})
-    distribution = Distribution.of(
-        rows, "x", ["g"], also={"rows": F.count("*"), "mean": F.avg("x")}
-    )
+def test_counts_give_means_and_deviations_and_a_group_without_values_stays(spark, at_both_sizes):
+    groups = {"a": [1.0, 1.0, 4.0, None], "b": [None], "c": [7.0], "d": [1e9 + 0.1] * 3}
+    distribution = Distribution.of(grouped(spark, groups), "x", ["g"])
     assert_same_rows(
-        distribution.summarize(m=median()), [("a", 3, 1.0, 4, 2.0), ("b", 0, None, 1, None)]
+        distribution.summarize(median=median(), mean=mean(), std=deviation()),
+        [
+            ("a", 3, 1.0, 2.0, 3**0.5),
+            ("b", 0, None, None, None),
+            ("c", 1, 7.0, 7.0, None),
+            ("d", 3, 1e9 + 0.1, 1e9 + 0.1, 0.0),
+        ],
     )
 
 

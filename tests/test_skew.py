@@ -8,12 +8,15 @@ from cohortsmith.operators.joins import (
     balanced_join,
     narrow_to,
     with_partner,
+    without_keys_of,
     without_partner,
 )
+from cohortsmith.operators.key_filter import may_have_key
+from cohortsmith.operators.merge import Merge, MergeStep, chain_merges
 from cohortsmith.operators.skew import hot_keys, is_small
 from cohortsmith.session import session_settings
 from tests.parallel import side_by_side
-from tests.support import assert_same_rows, plan_of, table
+from tests.support import assert_same_rows, measured, plan_of, table
 
 ROWS = 48_000
 PARTITIONS = 16
@@ -47,10 +50,51 @@ def assert_same_large_rows(actual, expected):
     assert actual.agg(*digest).first() == expected.agg(*digest).first()
 
 
-def test_only_frequent_keys_are_hot(spark):
-    assert hot_keys(skewed(spark, "k", "hot"), F.col("k")) == ["hot"]
-    assert hot_keys(skewed(spark, "k", None), F.col("k")) == []
-    assert hot_keys(skewed(spark, "k", "hot").limit(0), F.col("k")) == []
+def test_only_frequent_keys_are_hot_and_get_lanes_by_their_share(spark):
+    warm = F.when(F.col("k_value") % 21 == 1, "warm").otherwise(F.col("k"))
+    assert hot_keys(skewed(spark, "k", "hot"), warm) == {"hot": 128, "warm": 16}
+    assert hot_keys(skewed(spark, "k", None), F.col("k")) == {}
+    assert hot_keys(skewed(spark, "k", "hot").limit(0), F.col("k")) == {}
+
+
+def test_a_hot_key_of_several_columns_is_salted(spark):
+    left, right = (skewed(spark, "k", hot).withColumn("part", F.lit(7)) for hot in ("1001", None))
+    merged = Merge(left, right.withColumnRenamed("k_value", "other"), ["k", "part"]).rows
+    assert merged.where("other IS NOT NULL").count() == ROWS
+    assert largest_task_share(merged) < 0.17
+
+
+def test_null_keys_are_spread_without_a_sample(spark):
+    rows = skewed(spark, "k", None).withColumn("id", F.monotonically_increasing_id())
+    sources = {"id": spark.range(ROWS), "k": rows.select("k").dropna()}
+    steps = [MergeStep(key, key, key) for key in sources]
+    merged = chain_merges(rows, steps, lambda step: sources[step.source])[-1].rows
+    looked_up = attach(rows, sources["k"].withColumn("x", F.lit(1)), ["k"], spread_nulls_by=["id"])
+    for joined in (merged, looked_up):
+        assert joined.count() == ROWS
+        assert largest_task_share(joined) < 0.1
+
+
+@pytest.mark.parametrize("keys", [0, 10, 5000])
+@pytest.mark.parametrize("nulls", [0, 1])
+@side_by_side
+def test_a_key_filter_passes_all_wanted_keys_and_few_others(spark, keys, nulls):
+    wanted = table(spark, "id bigint", [*range(keys), *[None] * nulls])
+    rows = spark.range(ROWS).union(table(spark, "id bigint", [None]))
+    passes = may_have_key(wanted, "id")
+    passed = {row.id for row in rows.where(passes).collect()}
+    assert passed >= set(range(keys)) and (None in passed) == bool(nulls)
+    assert len(passed) <= keys + nulls + 0.01 * ROWS * (keys > 10)
+    assert rows.where(~passes).count() == ROWS + 1 - len(passed)
+
+
+def test_rows_that_a_batch_leaves_alone_are_not_shuffled(spark):
+    rows = skewed(spark, "k", None)
+    batch = rows.where("k_value < 3000")
+    with measured(spark) as work:
+        remaining = len(without_keys_of(rows, batch, "k").toArrow())
+    assert remaining == ROWS - 2000
+    assert work.rows_shuffled < ROWS / 6
 
 
 def test_a_plain_join_does_overload_a_task(spark):
@@ -75,7 +119,7 @@ def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark):
         key = F.when(F.col("id") % 10 > 0, "hot").otherwise(F.concat(F.lit(name), "id"))
         return spark.range(0, 2500, numPartitions=4).select(key.alias(name))
 
-    assert hot_keys(side("a"), F.col("a")) == ["hot"]
+    assert hot_keys(side("a"), F.col("a")).keys() == {"hot"}
     assert balanced_join(side("a"), side("b"), "a", "b", "full").count() == 2250**2 + 2 * 250
 
 

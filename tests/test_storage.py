@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortsmith.sources.batch_log import BatchLog
 from cohortsmith.sources.keyed_table import KeyedTable
 from cohortsmith.storage import Folder, materialize, shared_folder, temporary_copy
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, rows_of, table
 
 SCHEMA = "k string, v int"
 
@@ -77,6 +77,8 @@ def test_updates_replace_all_rows_of_their_keys(spark, tmp_path, changes_per_sna
     assert_same_rows(stored.written_after(1), [(None, 8), ("b", 9)])
     assert_same_rows(stored.keys_changed_after(1).distinct(), [(None,), ("b",), ("d",)])
     assert stored.written_after(5).count() == 0
+    wanted = table(spark, "k string", ["c", "d", None])
+    assert_same_rows(stored.look_up(wanted), [("c", 3), ("c", 3), (None, 8)])
 
     obsolete = [folder.path for folder in stored.obsolete_folders(keep_from=4)]
     assert bool(obsolete) == (changes_per_snapshot < 16)
@@ -84,6 +86,24 @@ def test_updates_replace_all_rows_of_their_keys(spark, tmp_path, changes_per_sna
     assert not any(path in file for path in obsolete for file in needed)
 
 
+def test_a_stamp_outlasts_new_snapshots_and_a_withdrawn_version_can_be_rewritten(spark, tmp_path):
+    stored = KeyedTable(Folder(spark, tmp_path), "k", changes_per_snapshot=1, sort_snapshots=True)
+    stored.replace(0, table(spark, SCHEMA, [("b", 1), ("a", 1)]), stamp="sources")
+    stored.update(1, table(spark, SCHEMA, [("a", 2)]))
+    stored.withdraw(1)
+    stored.update(1, table(spark, SCHEMA, [("b", 3)]))
+    assert (stored.stamp, rows_of(stored.read())) == ("sources", [("a", 1), ("b", 3)])
+
+
+def test_one_pass_fills_the_named_tables_even_those_without_rows(spark, tmp_path):
+    rows = table(spark, "route string, v int", [("odd", 1), ("odd", 3), ("other", 2)])
+    tables = Folder(spark, tmp_path).write_routed(rows, ["odd", "none"], "stamp")
+    assert_same_rows(tables["odd"], [(1,), (3,)])
+    assert Folder(spark, tmp_path / "none").has_intact_table("stamp")
+    assert spark.read.parquet(str(tmp_path / "none")).columns == ["v"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["none", "odd"]
+
+
 def test_a_failed_update_leaves_the_table_readable_and_can_be_repeated(spark, tmp_path):
     stored = KeyedTable(Folder(spark, tmp_path), "k")
     with pytest.raises(FileNotFoundError):

@@ -1,19 +1,29 @@
 """Streams end with the batch result, whatever the batches, late copies and stops."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cohortsmith.catalog import all_jobs
 from cohortsmith.config import make_config
 from cohortsmith.plans.cohort import latest_procedure_per_patient
+from cohortsmith.sources.batch_log import BatchLog
+from cohortsmith.sources.keyed_table import KeyedTable
+from cohortsmith.storage import Folder
 from cohortsmith.streaming.deliveries import stream_duration_alerts
-from cohortsmith.streaming.procedures import stream_latest_procedure, stream_readmission_match
+from cohortsmith.streaming.procedures import (
+    new_matches,
+    stream_latest_procedure,
+    stream_readmission_match,
+)
+from cohortsmith.streaming.running_summary import RunningSummary
 from tests.parallel import side_by_side
-from tests.registries import add_file, awkward_tables, write_registry
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.registries import add_file, awkward_tables, procedure, readmission, write_registry
+from tests.support import assert_matches_sql, assert_same_rows, measured, plan_of, rows_of, table
 
 ONE_FILE_PER_BATCH = make_config(streaming={"max_bytes_per_batch": 1})
 # For each job: the sources that it streams, and the table that it writes last in a batch.
@@ -66,6 +76,39 @@ def test_a_match_is_found_whichever_side_comes_first(spark, tmp_path):
     assert_same_rows(matches.select("procedure_id", "days_after"), [("early", 90), ("late", 90)])
 
 
+def test_a_batch_reads_only_the_other_side_s_nearby_periods(spark, tmp_path):
+    add_file(tmp_path, "procedures", [procedure(n, day=f"{2000 + n}-01-01") for n in range(26)])
+    add_file(tmp_path, "readmissions", [readmission(n) for n in range(100, 200)])
+    stream_readmission_match(spark, tmp_path, out_dir=tmp_path / "out")
+    add_file(tmp_path, "readmissions", [readmission(25)])
+    stream_readmission_match(spark, tmp_path, out_dir=tmp_path / "out")
+
+    matches = new_matches(BatchLog(Folder(spark, tmp_path / "out" / "seen")), version=2, days=90)
+    with measured(spark) as work:
+        assert rows_of(matches.select("procedure_id")) == [("PRC_100025",)]
+    assert re.search(r"PartitionFilters: .*side#\d+ = operation.*period#\d+L IN", plan_of(matches))
+    assert work.rows_read <= 4
+
+
+def test_a_running_summary_changes_by_the_difference_alone(spark, as_if_large, tmp_path):
+    out, size = Folder(spark, tmp_path), 200_000
+    summary = RunningSummary(
+        rows=KeyedTable(out / "rows", "id", sort_snapshots=True),
+        counts=KeyedTable(out / "counts", "kind"),
+        figures=KeyedTable(out / "figures", "kind"),
+        observe=lambda rows: rows.select("kind"),
+        summarize=lambda counts: counts,
+    )
+    first = spark.range(size).withColumn("kind", F.expr("if(id = 0, 'rare', 'usual')"))
+    summary.update(1, first, keys=first)
+    changed = table(spark, "id bigint, kind string", [(0, None), (size, None)])
+    with measured(spark) as work:
+        for _ in range(2):
+            summary.update(2, changed, keys=table(spark, "id bigint", [0, 1, size]))
+    assert_same_rows(summary.figures.read(), [("usual", size - 2), (None, 2)])
+    assert work.rows_shuffled < 100 and work.rows_read < size / 4
+
+
 def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path):
     (tmp_path / "raw_procedures.parquet").mkdir()
     assert stream_latest_procedure(spark, tmp_path, out_dir=tmp_path / "out").count() == 0

@@ -3,31 +3,44 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cohortsmith.plans.stages import read_procedures, standardize
+from cohortsmith.config import make_config
+from cohortsmith.plans.stages import Cohort
 from cohortsmith.plans.updates import (
     ProcedureStore,
     StoredCohort,
     cohort_incremental_refresh,
     cohort_refresh_changes,
+    procedure_upsert,
 )
 from cohortsmith.sources.registry import Registry
 from cohortsmith.storage import Folder
 from tests.parallel import side_by_side
-from tests.registries import add_file, awkward_tables, write_registry
-from tests.support import Interrupted, assert_matches_sql, assert_same_rows, by_sql
+from tests.registries import add_file, awkward_tables, baseline, delivery, procedure, write_registry
+from tests.support import (
+    Interrupted,
+    assert_matches_sql,
+    assert_same_rows,
+    by_sql,
+    measured,
+    rows_of,
+)
+
+SWAPPED_LABELS = make_config(
+    value_mappings={"joint_type_raw": {"target": "joint_type", "labels": {10: "KNEE", 20: "HIP"}}}
+)
 
 
 def deliveries_of(registry, *months):
-    feed = standardize(registry.read("feed"), registry.config)
-    return feed.where(F.month("received_at").isin(*months))
+    return registry.raw("feed").where(F.month("received_at").isin(*months))
 
 
 def test_batches_may_come_again_and_in_any_order(spark, awkward_registry, tmp_path):
-    registry, store = Registry(spark, awkward_registry), ProcedureStore(Folder(spark, tmp_path))
-    store.start_from(read_procedures(registry))
+    registry = Registry(spark, awkward_registry)
+    store = ProcedureStore(registry, Folder(spark, tmp_path))
+    store.take_in_history()
     for month in (3, 1, 2, 1):
         store.apply(deliveries_of(registry, month))
-    assert_matches_sql(store.table.read().drop("received_at"), "procedure_upsert", awkward_registry)
+    assert_matches_sql(store.procedures(), "procedure_upsert", awkward_registry)
 
     delivered = by_sql("standardized_deliveries", awkward_registry).to_pylist()
     without_id = [(row["delivery_id"],) for row in delivered if row["procedure_id"] is None]
@@ -53,13 +66,50 @@ def test_an_interrupted_refresh_stays_unseen_and_is_made_up_by_the_next(
     assert_matches_sql(cohort.changes_since(0), "cohort_refresh_changes", awkward_registry)
 
 
-def test_a_repeated_feed_changes_nothing_but_a_changed_baseline_does(spark, tmp_path):
+def test_a_repeated_feed_changes_nothing(spark, awkward_registry, tmp_path):
+    for _ in range(2):
+        changes = cohort_refresh_changes(spark, awkward_registry, out_dir=tmp_path)
+    assert_matches_sql(changes, "cohort_refresh_changes", awkward_registry)
+    cohort = StoredCohort(Registry(spark, awkward_registry), Folder(spark, tmp_path))
+    assert cohort.changes_since(cohort.version - 1).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job, source",
+    [
+        (procedure_upsert, "procedures"),
+        (cohort_incremental_refresh, "procedures"),
+        (cohort_incremental_refresh, "patients"),
+        (cohort_refresh_changes, "procedures"),
+    ],
+)
+@side_by_side
+def test_a_rerun_takes_in_a_new_file_of_a_source(spark, tmp_path, job, source):
     tables = awkward_tables(seed=2, size=200)
-    data_dir = write_registry(tmp_path / "data", **{**tables, "patients": tables["patients"][:100]})
-    out = tmp_path / "out"
-    assert cohort_refresh_changes(spark, data_dir, out_dir=out).count() > 0
-    assert cohort_refresh_changes(spark, data_dir, out_dir=out).count() == 0
-
-    add_file(data_dir, "patients", tables["patients"][100:])
-    refreshed = cohort_incremental_refresh(spark, data_dir, out_dir=out)
-    assert_matches_sql(refreshed, "cohort_incremental_refresh", data_dir)
+    data_dir = write_registry(tmp_path / "data", **{**tables, source: tables[source][:100]})
+    job(spark, data_dir, out_dir=tmp_path / "out")
+    add_file(data_dir, source, tables[source][100:])
+    assert_matches_sql(job(spark, data_dir, out_dir=tmp_path / "out"), job.__name__, data_dir)
+
+
+@pytest.mark.parametrize("job", [procedure_upsert, cohort_incremental_refresh])
+@side_by_side
+def test_new_labels_reach_even_deliveries_that_have_left_the_feed(spark, tmp_path, job):
+    sources = {"procedures": [procedure(1), procedure(2)], "patients": [baseline(1), baseline(2)]}
+    before = write_registry(tmp_path / "a", **sources, feed=[delivery(1, procedure(2, joint=20))])
+    job(spark, before, out_dir=tmp_path / "out")
+    rerun = job(spark, write_registry(tmp_path / "b", **sources), SWAPPED_LABELS, tmp_path / "out")
+    labels = dict(rows_of(rerun.select("patient_id", "joint_type")))
+    assert labels == {"PAT_0001": "KNEE", "PAT_0002": "HIP"}
+
+
+def test_a_refresh_shuffles_less_than_a_rebuild(spark, sample_registry, as_if_large, tmp_path):
+    registry = Registry(spark, sample_registry)
+    with measured(spark) as rebuild:
+        Cohort.of(registry).stored()
+    cohort = StoredCohort(registry, Folder(spark, tmp_path))
+    cohort.build()
+    with measured(spark) as refresh:
+        cohort.refresh(registry.raw("feed"))
+        assert_matches_sql(cohort.clean(), "cohort_incremental_refresh", sample_registry)
+    assert refresh.rows_shuffled < rebuild.rows_shuffled
