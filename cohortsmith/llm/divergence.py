@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortsmith.llm.arrays import as_bytes, chunks, owners_of
+from cohortsmith.llm.arrays import as_bytes, chunked, owners_of
 from cohortsmith.llm.corpus import annotate, collect_at_most
 from cohortsmith.llm.text_statistics import CHARACTER_CLASSES, TextStatistics
 
@@ -70,7 +70,7 @@ def language_references(
     classes = len(CHARACTER_CLASSES)
 
     def count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        for part in chunked(batches, "text"):
             measured = TextStatistics(as_bytes(part["text"]))
             languages = part["lang"].dictionary_encode()
             language_of = np.where(rules.fails_base(measured), -1, languages.indices.to_numpy())

@@ -19,7 +19,8 @@ from cohortsmith.llm.licence_scan import licence_word_idf, scan_licences
 from cohortsmith.llm.mixing import cyclic_weights, mix_sources
 from cohortsmith.llm.repeated_spans import remove_repeated_spans
 from cohortsmith.llm.secret_scan import DETECTORS, fit_secret_model, scan_secrets
-from cohortsmith.llm.token_archive import Vocabulary, write_token_archive
+from cohortsmith.llm.token_archive import write_token_archive
+from cohortsmith.llm.tokenization import Vocabulary
 from cohortsmith.llm.weak_labels import fit_quality_classifier, score_quality
 from cohortsmith.storage import output_folder
 

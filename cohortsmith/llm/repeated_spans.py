@@ -28,7 +28,7 @@ from cohortsmith.llm.arrays import (
     RANGES,
     as_bytes,
     bounds_of,
-    chunks,
+    chunked,
     expand,
     hashes_of,
     merge_ranges,
@@ -114,7 +114,7 @@ def _cut_into_segments(texts: DataFrame, length: int, anchor_length: int) -> Dat
     """A row per segment, or per run of identical ones as periodic text has, which ends at ``end``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in chunks(batch["bytes"])):
+        for part in chunked(batches, "bytes"):
             strings = as_bytes(part["bytes"])
             content, bounds = b"".join(strings), bounds_of([len(string) for string in strings])
             rows, starts, ends, anchors = _segments(content, bounds, length, anchor_length)

@@ -16,11 +16,10 @@ is a folder with:
 import hashlib
 import json
 import math
+import os
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain, pairwise
-from pathlib import Path
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,101 +28,30 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cohortsmith.llm.arrays import (
     CHUNK_BYTES,
-    Words,
     as_bytes,
     as_lists,
     bounds_of,
-    chunks,
-    expand,
+    chunked,
     run_bounds,
     slices_within,
 )
 from cohortsmith.llm.corpus import bounded_sample, store
+from cohortsmith.llm.tokenization import Encoder, Vocabulary
 from cohortsmith.storage import Folder, release
 
 MANIFEST = "archive.json"
 DICTIONARY = "dictionary.zdict"
-MAX_CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
+# Every chunk of text is held against all known words, so chunks are larger here than elsewhere.
+_ENCODED_BYTES = 2 * CHUNK_BYTES
 _FRAMES = (
     "doc_id bigint, shard int, start bigint, n_tokens bigint, file string, offset bigint,"
     " length bigint"
 )
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """A tokenizer of the ``tokenizers`` library, and the id that ends every document.
-
-    ``word_by_word`` promises that the tokenizer drops white space and lets no token span it. A task
-    then asks it only once about each word, which gives the same ids several times faster.
-    """
-
-    definition: str
-    end_id: int
-    word_by_word: bool = False
-
-    @classmethod
-    def from_file(cls, path: str | Path, end_id: int, word_by_word: bool = False) -> "Vocabulary":
-        """Read a tokenizer's JSON file. Executors get its content and do not need the file."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, word_by_word)
-
-
-class Encoder:
-    """Turns texts into serialized id arrays."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        largest_id = max(vocabulary.end_id, *self.tokenizer.get_vocab().values())
-        self.id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
-        self.end = np.array(vocabulary.end_id, self.id_type).tobytes()
-        self.serialize = self.word_by_word if vocabulary.word_by_word else self.text_by_text
-        self._known_words: dict[bytes, bytes] = {}
-
-    def text_by_text(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text and the end id."""
-        return [ids + self.end for ids in self._encode(texts)]
-
-    def word_by_word(self, texts: list[bytes]) -> list[bytes]:
-        """Like ``text_by_text``, put together from the ids of the words."""
-        words = Words(texts)
-        codes, distinct = words.encode()
-        pieces = self._encode_words(distinct.to_numpy(zero_copy_only=False).tolist())
-        width = self.id_type.itemsize
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // width
-        places = expand(bounds_of(sizes)[codes], sizes[codes])
-        ids = np.frombuffer(b"".join(pieces), self.id_type)[places]
-        bounds = bounds_of(sizes[codes])[words.bounds].tolist()
-        return [ids[start:end].tobytes() + self.end for start, end in pairwise(bounds)]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        pieces = list(map(self._known_words.get, words))
-        unknown = [place for place, piece in enumerate(pieces) if piece is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            new_words = [words[place] for place in places]
-            new_pieces = self._encode(new_words)
-            for place, piece in zip(places, new_pieces):
-                pieces[place] = piece
-            if len(self._known_words) < MAX_CACHED_WORDS:
-                self._known_words.update(zip(new_words, new_pieces))
-        return pieces
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        packed = np.fromiter(chain.from_iterable(lists), self.id_type).tobytes()
-        bounds = bounds_of(list(map(len, lists))) * self.id_type.itemsize
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
-
-
 class TokenArchive:
     """A complete archive. Opening it checks the dictionary against its recorded hash."""
 
@@ -196,7 +124,7 @@ def write_token_archive(
     encoder = Encoder(vocabulary)
     probe = [b"Two  words,\tand\nmore "]
     if encoder.serialize(probe) != encoder.text_by_text(probe):
-        raise ValueError("This tokenizer keeps white space and cannot encode word by word")
+        raise ValueError("This tokenizer keeps white space or case and cannot encode word by word")
     sample = bounded_sample(docs, max_sample_texts, max_sample_bytes)
     dictionary = _train_dictionary(sample, vocabulary, dictionary_bytes, level)
 
@@ -236,6 +164,8 @@ def _train_dictionary(sample: DataFrame, vocabulary: Vocabulary, size: int, leve
 
 def _shard_writer(shards_uri: str, vocabulary: Vocabulary, dictionary: bytes, level: int):
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core; the tokenizer would otherwise start a thread for each of the host's.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, shared = Encoder(vocabulary), zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True)
         shard = TaskContext.get().partitionId()
@@ -244,7 +174,7 @@ def _shard_writer(shards_uri: str, vocabulary: Vocabulary, dictionary: bytes, le
         file_system.create_dir(folder)
         tokens_so_far = bytes_so_far = 0
         with file_system.open_output_stream(f"{folder}/{name}", compression=None) as file:
-            for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+            for part in chunked(batches, "text", _ENCODED_BYTES):
                 arrays = encoder.serialize(as_bytes(part["text"]))
                 frames = [compressor.compress(array) for array in arrays]
                 file.write(b"".join(frames))

@@ -1,6 +1,7 @@
 """An archive gives back exactly the ids of the tokenizer, whole or one document at a time."""
 
 import os
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -9,8 +10,9 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortsmith.llm import token_archive
-from cohortsmith.llm.token_archive import Encoder, TokenArchive, Vocabulary, write_token_archive
+from cohortsmith.llm import tokenization
+from cohortsmith.llm.token_archive import TokenArchive, write_token_archive
+from cohortsmith.llm.tokenization import Encoder, Vocabulary
 from tests.llm.corpora import ODD_TEXTS, by_id, numbered, prose
 
 TEXTS = [*ODD_TEXTS, *(prose(n, 25) for n in range(600))]
@@ -86,6 +88,18 @@ def test_a_tokenizer_that_keeps_spaces_is_not_run_word_by_word(spark, tmp_path):
 
 
 def test_a_full_word_cache_changes_no_id(vocabulary, monkeypatch):
-    monkeypatch.setattr(token_archive, "MAX_CACHED_WORDS", 1)
+    monkeypatch.setattr(tokenization, "MAX_KNOWN_BYTES", 100)
     encoder, texts = Encoder(vocabulary), [(text or "").encode() for text in TEXTS[:40]]
-    assert encoder.serialize(texts[:20]) + encoder.serialize(texts[20:]) == encoder.text_by_text(texts)
+    in_halves = encoder.serialize(texts[:20]) + encoder.serialize(texts[20:])
+    assert in_halves == encoder.text_by_text(texts)
+
+
+def test_every_short_mix_of_tricky_pieces_gets_the_ids_of_the_whole_text(vocabulary):
+    pieces = [
+        *["J", "ab", "É", "ß", "Œ", "İ", "Σ", "\u030c", "\u0338", "7", "中", " ", "\n", "\u00a0"],
+        *["'", "'S", "'ll", ".", "!?", "-", "<", "=", "\x1c", "<|endoftext|>", "<|ENDOFTEXT|>"],
+    ]
+    texts = ["".join(mix).encode() for length in range(4) for mix in product(pieces, repeat=length)]
+    texts += [f"{chr(code)}x{chr(code)}".encode() for code in range(0x250)] + [b"cut\xc3 off\xff."]
+    encoder = Encoder(vocabulary)
+    assert encoder.word_by_word(texts) == encoder.text_by_text(texts)
