@@ -24,16 +24,14 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive rows that together hold at most ``max_bytes``, or one longer text alone."""
-    return slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+def chunks(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive rows that together hold at most ``CHUNK_BYTES``, or one longer text alone."""
+    return slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
 
 
-def chunked(
-    batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = CHUNK_BYTES
-) -> Iterator[pa.RecordBatch]:
+def chunked(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The batches, cut at the ``chunks`` of one column."""
-    return (batch[rows] for batch in batches for rows in chunks(batch[column], max_bytes))
+    return (batch[rows] for batch in batches for rows in chunks(batch[column]))
 
 
 def slices_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:

@@ -16,7 +16,6 @@ is a folder with:
 import hashlib
 import json
 import math
-import os
 import uuid
 from collections.abc import Iterator
 from itertools import pairwise
@@ -34,18 +33,19 @@ from cohortsmith.llm.arrays import (
     as_bytes,
     as_lists,
     bounds_of,
-    chunked,
     run_bounds,
     slices_within,
 )
 from cohortsmith.llm.corpus import bounded_sample, store
-from cohortsmith.llm.tokenization import Encoder, Vocabulary
+from cohortsmith.llm.tokenization import Encoder, Vocabulary, encoder_per_worker
+from cohortsmith.operators.skew import shuffle_partitions
+from cohortsmith.session import session_settings
 from cohortsmith.storage import Folder, release
 
 MANIFEST = "archive.json"
 DICTIONARY = "dictionary.zdict"
-# Every chunk of text is held against all known words, so chunks are larger here than elsewhere.
-_ENCODED_BYTES = 2 * CHUNK_BYTES
+# A task encodes a batch at a time, so this bounds its memory.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _FRAMES = (
     "doc_id bigint, shard int, start bigint, n_tokens bigint, file string, offset bigint,"
     " length bigint"
@@ -126,17 +126,18 @@ def write_token_archive(
     if encoder.serialize(probe) != encoder.text_by_text(probe):
         raise ValueError("This tokenizer keeps white space or case and cannot encode word by word")
     sample = bounded_sample(docs, max_sample_texts, max_sample_bytes)
-    dictionary = _train_dictionary(sample, vocabulary, dictionary_bytes, level)
+    dictionary = _train_dictionary(sample, encoder, dictionary_bytes, level)
 
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / CHUNK_BYTES))
-    shards = max(1, busy_cores, math.ceil(text_bytes / shard_bytes))
+    useful_tasks = min(shuffle_partitions(spark), math.ceil(text_bytes / CHUNK_BYTES))
+    shards = max(1, useful_tasks, math.ceil(text_bytes / shard_bytes))
     # The input partition comes last only to let a flood of identical rows span several shards.
     ordered = docs.withColumns({"hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = ordered.repartitionByRange(shards, "doc_id", "hash", "origin")
     ordered = ordered.sortWithinPartitions("doc_id", "hash").select("doc_id", "text")
-    write_shard = _shard_writer((folder / "shards").uri(), vocabulary, dictionary, level)
-    frames = store(ordered.mapInArrow(write_shard, _FRAMES))
+    write_shard = _shard_writer(folder / "shards", vocabulary, dictionary, level)
+    with session_settings(spark, _BATCH_SETTINGS):
+        frames = store(ordered.mapInArrow(write_shard, _FRAMES))
     (folder / "index").write_table(_count_across_shards(frames))
     release(frames)
 
@@ -152,9 +153,8 @@ def write_token_archive(
     return TokenArchive(spark, path)
 
 
-def _train_dictionary(sample: DataFrame, vocabulary: Vocabulary, size: int, level: int) -> bytes:
-    texts = sorted(as_bytes(sample.toArrow()["text"]))
-    arrays = Encoder(vocabulary).serialize(texts)
+def _train_dictionary(sample: DataFrame, encoder: Encoder, size: int, level: int) -> bytes:
+    arrays = encoder.serialize(sorted(as_bytes(sample.toArrow()["text"])))
     try:
         return zstandard.train_dictionary(size, arrays, k=200, d=6, level=level).as_bytes()
     except zstandard.ZstdError:
@@ -162,11 +162,11 @@ def _train_dictionary(sample: DataFrame, vocabulary: Vocabulary, size: int, leve
         return b"".join([bytes(8), *arrays])[:size]
 
 
-def _shard_writer(shards_uri: str, vocabulary: Vocabulary, dictionary: bytes, level: int):
+def _shard_writer(shards: Folder, vocabulary: Vocabulary, dictionary: bytes, level: int):
+    shards_uri, own_encoder = shards.uri(), encoder_per_worker(shards.spark, vocabulary)
+
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core; the tokenizer would otherwise start a thread for each of the host's.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, shared = Encoder(vocabulary), zstandard.ZstdCompressionDict(dictionary)
+        encoder, shared = own_encoder(), zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True)
         shard = TaskContext.get().partitionId()
         name = f"{shard:06d}-{uuid.uuid4().hex}.zst"
@@ -174,7 +174,7 @@ def _shard_writer(shards_uri: str, vocabulary: Vocabulary, dictionary: bytes, le
         file_system.create_dir(folder)
         tokens_so_far = bytes_so_far = 0
         with file_system.open_output_stream(f"{folder}/{name}", compression=None) as file:
-            for part in chunked(batches, "text", _ENCODED_BYTES):
+            for part in batches:
                 arrays = encoder.serialize(as_bytes(part["text"]))
                 frames = [compressor.compress(array) for array in arrays]
                 file.write(b"".join(frames))

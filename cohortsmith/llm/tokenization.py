@@ -1,5 +1,6 @@
 """Turning texts into serialized arrays of token ids."""
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -8,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from cohortsmith.llm.arrays import Words, as_bytes, as_lists, bounds_of
@@ -91,6 +93,21 @@ class Encoder:
         return _cut(ids, np.append(0, ends)) if len(ends) == len(runs) else self._encode(runs)
 
 
+def encoder_per_worker(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function for tasks that gives all those of one Python worker the same encoder."""
+    # A worker keeps its copy of a broadcast value for as long as its tasks refer to it.
+    kept = spark.sparkContext.broadcast([])
+
+    def own_encoder() -> Encoder:
+        # A task has one core; the tokenizer would otherwise start a thread for each of the host's.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        if not kept.value:
+            kept.value.append(Encoder(vocabulary))
+        return kept.value[0]
+
+    return own_encoder
+
+
 class _KnownPieces:
     """The ids of the pieces of text seen so far, in Arrow columns of about ``MAX_KNOWN_BYTES``."""
 
