@@ -15,6 +15,7 @@ from cohortsmith.operators.skew import estimated_bytes
 from cohortsmith.session import session_settings
 from cohortsmith.storage import materialize
 
+SPACED_WORD = r"[^\x20\x09-\x0D]+"
 MIN_TASK_BYTES = 256 * 1024
 MAX_SPREAD_TASK_BYTES = 4 * 1024 * 1024
 
@@ -91,7 +92,8 @@ def look_up(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     names = [name for name in results.columns if name != "key"]
     key_name, values_name = unused_name(), unused_name()
     packed = results.select(F.col("key").alias(key_name), F.struct(*names).alias(values_name))
-    joined = docs.join(packed, key == F.col(key_name), "left").drop(key_name)
+    # With the key as a column of its own, a text that only the key needs is not shuffled.
+    joined = docs.withColumn(key_name, key).join(packed, key_name, "left").drop(key_name)
     return _unpack(joined, values_name, names)
 
 

@@ -1,20 +1,16 @@
 """An exact similarity self-join of documents on their sets of word shingles.
 
-Links are found by T-occurrence search, within blocks that cannot separate a linked pair:
+Before the T-occurrence search of ``block_search``, the corpus shrinks in ways that lose no link:
 
-1. Identical texts become one node. A node is set aside once more of its shingles are known to be
+1. Identical texts become one *node*. A node is set aside once more of its shingles are known to be
    its own than a link allows. A fixed share of the hash range proves that for most of them.
 2. The shingles of the rest are counted. Those of a single node only add to its size, and shingles
    with the same inverted list become one weighted token. Nodes with the same size and tokens, such
    as copies that differ in a date, become one *profile*.
-3. Two linked profiles have one of their rarest tokens in common. The least profile that has a token
-   among its rarest is that token's *home*, and a profile goes to the block of each of its homes.
-4. A task indexes a block and searches it by DivideSkip. A block too large for that is cut into tiles,
-   and a task takes two of them. It returns link counts and a spanning forest, never the pairs.
 """
 
 import math
-from collections import Counter
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -34,19 +30,15 @@ from cohortsmith.llm.arrays import (
     starts_run,
     sums_between,
 )
-from cohortsmith.llm.components import connected_components
-from cohortsmith.llm.corpus import annotate, look_up, store, unused_name, whole_text
-from cohortsmith.llm.divide_skip import InvertedIndex
+from cohortsmith.llm.block_search import BlockSearch, TileSize, min_overlap
+from cohortsmith.llm.corpus import SPACED_WORD, annotate, look_up, store, whole_text
 from cohortsmith.operators.joins import attach
+from cohortsmith.operators.key_filter import may_have_key
 from cohortsmith.storage import release
 
 
 def jaccard_join(
-    docs: DataFrame,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
-    max_tile_records: int = 500,
-    max_tile_shingles: int = 100_000,
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile: TileSize = TileSize()
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
@@ -56,49 +48,52 @@ def jaccard_join(
     and ``component_key``, which tells components apart even where ids are null or repeated.
 
     A text that is null or has no words links to nothing and has a null key. A repeated row links to
-    its copies. Null ids are passed over, so a component that has only those has a null id. Shingles
-    are compared by 64-bit hashes. The tile limits bound a task and do not change the result.
+    its copies. Null ids are passed over, so a component that has only those has a null id. Texts of
+    any length are compared whole, by 64-bit hashes of their shingles. Columns with the names of the
+    results are replaced, and an empty table stays empty.
+
+    Counting links means comparing all profiles of a family of near copies, tile by tile.
+    ``drop_near_duplicates`` needs no counts and avoids that.
     """
-    share = Fraction(threshold).limit_denominator(10_000)
-    if shingle_words < 1 or not 0 < share <= 1:
-        raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
-    texts = docs.groupBy(whole_text().alias("text")).agg(
-        F.count("*").alias("rows"), F.min("doc_id").alias("least_id")
+    share = _exact_threshold(shingle_words, threshold)
+    nodes = _link_texts(docs, shingle_words, share, tile, BlockSearch.count_links)
+    names = nodes.groupBy("root").agg(
+        F.min("doc_id").alias("component_id"), F.min("key").alias("component_key")
     )
-    texts = store(texts.withColumns({"key": _digest(), "node": F.monotonically_increasing_id()}))
-    nodes = _screen(texts, shingle_words, share)
-    hopeful = texts.join(nodes.where("may_link"), "node", "left_semi")
-    members, profiles = _profiles(hopeful, shingle_words, share)
-    release(texts)
-    found = store(_search(_tiles(profiles, share, max_tile_records, max_tile_shingles), share))
-    release(profiles)
-
-    joined = look_up(docs, _digest(), store(_classes(nodes, members, found, share)))
     has_words = F.col("n_shingles") > 0
-    return joined.withColumns(
-        {
-            "n_links": F.when(has_words, F.col("n_links")).otherwise(0),
-            "component_id": F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")),
-            "component_key": F.when(has_words, F.col("component_key")),
-        }
+    n_links = F.col("alike") - 1 + F.coalesce("links", F.lit(0))
+    classes = attach(nodes.withColumnRenamed("size", "n_shingles"), names, ["root"]).select(
+        "key",
+        "n_shingles",
+        F.when(has_words, n_links).otherwise(0).alias("n_links"),
+        "component_id",
+        F.when(has_words, F.col("component_key")).alias("component_key"),
     )
+    joined = look_up(docs, _digest(), store(classes))
+    release(nodes)
+    own_id = F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id"))
+    return joined.withColumn("component_id", own_id)
 
 
-def keep_one_per_component(joined: DataFrame) -> DataFrame:
-    """From the result of ``jaccard_join``, the one row of each component with its least id.
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile: TileSize = TileSize()
+) -> DataFrame:
+    """Keep, unchanged, one row of each component of ``jaccard_join``: that with the least id.
 
-    Among rows that share that id the least text stays. Texts without words are linked to nothing,
-    so all of them stay.
+    A null id comes last. Ties go by a digest of the text and then by the other columns. Texts that
+    are null or have no words are linked to nothing, so all of them stay. No column is added or
+    replaced, and an empty table stays empty.
     """
-    columns = [F.col(f"`{name.replace('`', '``')}`") for name in joined.columns]
-    row, alone = unused_name(), unused_name()
-    leading = joined.where(F.equal_null("doc_id", "component_id"))
-    leading = leading.withColumn(alone, F.when(F.isnull("component_key"), F.to_json(F.struct(*columns))))
-    groups = leading.groupBy("component_key", alone).agg(
-        F.min_by(F.struct(*columns), whole_text()).alias(row), F.count(alone).alias("unlinked")
-    )
-    copies = F.greatest("unlinked", F.lit(1)).cast("int")
-    return groups.select(row, F.explode(F.array_repeat(F.lit(0), copies))).select(f"{row}.*")
+    share = _exact_threshold(shingle_words, threshold)
+    nodes = _link_texts(docs, shingle_words, share, tile, BlockSearch.connect)
+    leader = F.min_by(F.struct("key", "doc_id"), F.struct(F.isnull("doc_id"), "doc_id", "key"))
+    leaders = nodes.where("size > 0").groupBy("root").agg(leader.alias("identity"))
+
+    identity = F.struct(_digest().alias("key"), "doc_id").alias("identity")
+    rows = docs.select(identity, F.struct("*").alias("row")).groupBy("identity")
+    distinct = rows.agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
+    kept = distinct.join(leaders, "identity", "left_semi").select("row.*")
+    return kept.union(docs.where(~whole_text().rlike(SPACED_WORD)))
 
 
 def shingle_sets(texts: list[bytes], shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +105,8 @@ def shingle_sets(texts: list[bytes], shingle_words: int) -> tuple[np.ndarray, np
     starts, lengths = expand(words.bounds[:-1], counts), np.repeat(words.counts, counts)
     hashes = np.zeros(len(starts), np.uint64)
     for offset in range(shingle_words):
-        hashes = scramble(hashes + word_hashes.take(starts + offset, mode="clip") * (offset < lengths))
+        next_words = word_hashes.take(starts + offset, mode="clip")
+        hashes = scramble(hashes + next_words * (offset < lengths))
     bounds = bounds_of(counts)
     for own in np.split(hashes, bounds[1:-1]):
         own.sort()
@@ -118,13 +114,52 @@ def shingle_sets(texts: list[bytes], shingle_words: int) -> tuple[np.ndarray, np
     return hashes[is_new], bounds_of(sums_between(is_new, bounds))
 
 
+def _exact_threshold(shingle_words: int, threshold: float) -> Fraction:
+    share = Fraction(threshold).limit_denominator(10_000)
+    if shingle_words < 1 or not 0 < share <= 1:
+        raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
+    return share
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
-def _min_overlap(share: Fraction) -> Column:
-    """The least number of its shingles that a node has in common with any node it is linked to."""
-    return F.expr(f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+def _link_texts(
+    docs: DataFrame,
+    shingle_words: int,
+    share: Fraction,
+    tile: TileSize,
+    search: Callable[[BlockSearch], DataFrame],
+) -> DataFrame:
+    """A stored row per node, with its component's ``root`` and what the search says of its profile.
+
+    ``alike`` is the number of rows, its own included, that it is linked to within that profile.
+    """
+    texts = docs.select(_digest().alias("key"), "doc_id", "text")
+    nodes = _screen(texts, shingle_words, share)
+    sets = _token_sets(_with_text(nodes.where("may_link"), texts), shingle_words, share)
+    profiles = sets.groupBy("shape").agg(
+        F.min("node").alias("profile"),
+        F.sum("rows").alias("weight"),
+        *[F.any_value(name).alias(name) for name in ("size", "shared", "tokens")],
+    )
+    profiles = store(profiles)
+    found = search(BlockSearch(profiles, share, tile))
+
+    outcomes = profiles.drop("size", "tokens").join(found, "profile", "left")
+    joined = nodes.join(attach(sets.select("node", "shape"), outcomes, ["shape"]), "node", "left")
+    # The nodes of one profile have exactly its tokens in common, which may or may not be enough.
+    shared, size = F.col("shared"), F.col("size")
+    is_clique = shared * share.denominator >= (2 * size - shared) * share.numerator
+    linked = joined.select(
+        *("key", "doc_id", "size", *found.drop("profile", "root").columns),
+        F.when(is_clique, F.col("weight")).otherwise(F.col("rows")).alias("alike"),
+        F.coalesce("root", F.when(is_clique, F.col("profile")), "node").alias("root"),
+    )
+    linked = store(linked)
+    release(nodes, sets, profiles)
+    return linked
 
 
 def _with_shingles(texts: DataFrame, shingle_words: int, hash_share: Fraction = 1) -> DataFrame:
@@ -141,134 +176,43 @@ def _with_shingles(texts: DataFrame, shingle_words: int, hash_share: Fraction =
 
 
 def _screen(texts: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
-    """Each node with its ``size``, and whether it ``may_link`` given the shingles that it has alone."""
-    shingled = store(_with_shingles(texts, shingle_words, Fraction(4, 3) * (1 - share) + Fraction(1, 50)))
-    postings = shingled.select("node", F.explode("shingles").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("node").alias("node"))
+    """Each node with its ``rows``, least ``doc_id`` and ``size``, and whether it ``may_link``."""
+    hash_share = Fraction(4, 3) * (1 - share) + Fraction(1, 50)
+    copies = _with_shingles(texts, shingle_words, hash_share).groupBy("key")
+    distinct = copies.agg(
+        F.count("*").alias("rows"),
+        F.min("doc_id").alias("doc_id"),
+        *[F.any_value(name).alias(name) for name in ("size", "shingles")],
+    )
+    shingled = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+    postings = shingled.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    lists = postings.agg(F.count("*").alias("length"), F.min("node").alias("node"))
     alone = lists.where("length = 1").groupBy("node").agg(F.count("*").alias("alone"))
     shareable = F.col("size") - F.coalesce("alone", F.lit(0))
-    may_link = (F.col("size") > 0) & (shareable >= _min_overlap(share))
+    may_link = (F.col("size") > 0) & (shareable >= min_overlap(share))
     nodes = shingled.drop("shingles").join(alone, "node", "left")
     nodes = store(nodes.withColumn("may_link", may_link).drop("alone"))
     release(shingled)
     return nodes
 
 
-def _profiles(texts: DataFrame, shingle_words: int, share: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The profile of each node that shares enough, and each profile's tokens, rarest first."""
-    shingled = store(_with_shingles(texts.select("node", "rows", "text"), shingle_words))
+def _with_text(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch each node's text from the row with its least id, so that other texts stay in place."""
+    chosen = texts.where(may_have_key(nodes, "doc_id")).drop("doc_id").dropDuplicates(["key"])
+    return chosen.join(nodes, "key").select("node", "rows", "text")
+
+
+def _token_sets(texts: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
+    """The nodes that share enough: their ``tokens``, rarest first, and a digest of their shape."""
+    shingled = store(_with_shingles(texts, shingle_words))
     postings = shingled.select("node", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(
         F.count("*").alias("length"), F.bit_xor(F.xxhash64("node")).alias("token")
     )
-    shared = attach(postings, lists.where("length > 1"), ["shingle"]).where("length > 1")
+    shared = attach(postings, lists, ["shingle"]).where("length > 1").groupBy("node")
     tokens = F.sort_array(F.collect_list(F.struct("length", "token")))["token"]
-    sets = shared.groupBy("node").agg(tokens.alias("tokens")).join(shingled.drop("shingles"), "node")
-    sets = sets.withColumn("shared", F.size("tokens")).where(F.col("shared") >= _min_overlap(share))
+    sets = shared.agg(tokens.alias("tokens"), F.count("*").alias("shared"))
+    sets = sets.join(shingled.drop("shingles"), "node").where(F.col("shared") >= min_overlap(share))
     sets = store(sets.withColumn("shape", F.sha2(F.to_json(F.struct("size", "tokens")), 256)))
-    shapes = sets.groupBy("shape").agg(F.min("node").alias("profile"), F.sum("rows").alias("weight"))
-    members = store(attach(sets.select("node", "shape", "shared"), shapes, ["shape"]).drop("shape"))
-    leaders = members.where("node = profile").join(sets.select("node", "size", "tokens"), "node")
-    profiles = store(leaders.select("profile", "weight", "size", "tokens"))
-    release(shingled, sets)
-    return members, profiles
-
-
-def _tiles(profiles: DataFrame, share: Fraction, max_records: int, max_shingles: int) -> DataFrame:
-    """Each profile once for every task that it takes part in: a ``home`` and two of its tiles."""
-    rarest = F.slice("tokens", 1, (F.size("tokens") - _min_overlap(share) + 1).cast("int"))
-    prefixes = profiles.select(
-        "profile", F.size("tokens").alias("load"), F.explode(F.array_distinct(rarest)).alias("token")
-    )
-    homes = prefixes.groupBy("token").agg(F.min("profile").alias("home"), F.count("*").alias("n"))
-    visits = attach(prefixes, homes.where("n > 1"), ["token"]).where("n > 1")
-    visits = store(visits.groupBy("profile", "load").agg(F.collect_set("home").alias("homes")))
-    visits = visits.withColumn("home", F.explode("homes"))
-    needed = F.greatest(F.count("*") / max_records, F.sum("load") / max_shingles)
-    blocks = visits.groupBy("home").agg(F.least(F.ceil(needed), F.count("*")).alias("tiles"))
-    placed = attach(visits, blocks, ["home"]).join(profiles, "profile")
-    placed = placed.withColumn("tile", F.pmod(F.xxhash64("profile"), "tiles"))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    pair = {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
-    return paired.withColumns(pair).drop("load", "tiles", "other")
-
-
-def _search(tiles: DataFrame, share: Fraction) -> DataFrame:
-    """For each profile and task: the rows it was linked to there, and a profile of the same tree."""
-
-    def search(records: pa.Table) -> pa.Table:
-        order, ranges = _search_ranges(records)
-        records = records.take(order)
-        profiles, sizes, weights = (records[c].to_numpy() for c in ("profile", "size", "weight"))
-        earlier, tokens = _earlier_homes(records), records["tokens"].combine_chunks()
-        index = InvertedIndex(tokens.values.to_numpy(), tokens.offsets.to_numpy())
-        links, tree = np.zeros(len(order), np.int64), np.arange(len(order))
-        for query, among in ranges:
-            size, smallest = int(sizes[query]), int(sizes[among.start : among.stop].min())
-            required = math.ceil(max(share * size, share / (1 + share) * (size + smallest)))
-            others, overlaps = index.search(query, required, among)
-            unions = size + sizes[others] - overlaps
-            others = others[overlaps * share.denominator >= unions * share.numerator]
-            if earlier[query]:
-                others = others[[earlier[query].isdisjoint(earlier[other]) for other in others]]
-            links[query] += weights[others].sum()
-            links[others] += weights[query]
-            tree[np.isin(tree, tree[others])] = tree[query]
-        linked = np.flatnonzero(links)
-        return pa.table([profiles[linked], profiles[tree[linked]], links[linked]], ["profile", "tree", "links"])
-
-    # A row costs far more here than in other stages, so small partitions must not be coalesced.
-    task = ("home", "low", "high")
-    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = tiles.repartition(partitions, *task).groupBy(*task)
-    return grouped.applyInArrow(search, "profile bigint, tree bigint, links bigint")
-
-
-def _earlier_homes(records: pa.Table) -> list[set[int]]:
-    """Two profiles that also meet in the block of a lesser home are left to that block."""
-    home = records["home"][0].as_py()
-    return [{other for other in homes if other < home} for homes in records["homes"].to_pylist()]
-
-
-def _search_ranges(records: pa.Table) -> tuple[np.ndarray, list[tuple[int, range]]]:
-    """An order of a task's records, and for each query in that order the records it must search.
-
-    Within one tile a record searches those before it, and with two tiles the second searches the
-    first. Records that share the most frequent earlier home need not search each other.
-    """
-    earlier = _earlier_homes(records)
-    frequent = {home for home, _ in Counter(h for homes in earlier for h in homes).most_common(1)}
-    has_met = np.array([not frequent.isdisjoint(homes) for homes in earlier])
-    low, high = records["low"][0].as_py(), records["high"][0].as_py()
-    is_second = records["tile"].to_numpy() != low
-    order = np.lexsort([~has_met, is_second])
-    met, first_tile = int((has_met & ~is_second).sum()), int((~is_second).sum())
-    ranges = [
-        (query, range(met * has_met[order[query]], min(query, first_tile)))
-        for query in range(0 if low == high else first_tile, len(order))
-    ]
-    return order, [(query, among) for query, among in ranges if among]
-
-
-def _classes(nodes: DataFrame, members: DataFrame, found: DataFrame, share: Fraction) -> DataFrame:
-    """The results for each distinct text, under its ``key``."""
-    roots = connected_components(found.select("profile", "tree")).toDF("profile", "root")
-    outcomes = found.groupBy("profile").agg(F.sum("links").alias("links")).join(roots, "profile", "left")
-    nodes = nodes.join(attach(members, outcomes, ["profile"]), "node", "left")
-    # The nodes of one profile have exactly its tokens in common, which may or may not be enough.
-    shared, size = F.col("shared").cast("bigint"), F.col("size")
-    is_clique = shared * share.denominator >= (2 * size - shared) * share.numerator
-    alike = F.when(is_clique, F.col("weight")).otherwise(F.col("rows"))
-    root = F.when(is_clique | F.isnotnull("links"), F.coalesce("root", "profile"))
-    nodes = nodes.select(
-        "key",
-        "least_id",
-        size.alias("n_shingles"),
-        (alike - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.coalesce(root, "node").alias("root"),
-    )
-    nodes = store(nodes)
-    names = nodes.groupBy("root").agg(
-        F.min("least_id").alias("component_id"), F.min("key").alias("component_key")
-    )
-    return attach(nodes, names, ["root"]).drop("root", "least_id")
+    release(shingled)
+    return sets

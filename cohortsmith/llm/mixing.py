@@ -16,7 +16,7 @@ from itertools import accumulate, cycle, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortsmith.llm.corpus import collect_at_most, store, unused_name, whole_text
+from cohortsmith.llm.corpus import SPACED_WORD, collect_at_most, store, unused_name, whole_text
 from cohortsmith.storage import release
 
 Source = str | None
@@ -58,7 +58,7 @@ def mix_sources(
     names = F.array("source") if memberships is None else memberships
     names = F.array_sort(F.array_distinct(names.cast("array<string>")))
     pool = F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(None).cast("string")))
-    words = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+"))
+    words = F.regexp_count(whole_text(), F.lit(SPACED_WORD))
     size = F.greatest((words if size is None else size).cast("bigint"), F.lit(0))
     rank = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
 

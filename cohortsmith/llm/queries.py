@@ -147,7 +147,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and the number of documents it is linked to."""
-    joined = jaccard_join(read_table(spark, data_dir, "documents"))
+    joined = jaccard_join(documents(spark, data_dir))
     return joined.select("doc_id", "n_shingles", "component_id", "n_links")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortsmith.llm.corpus import read_table, spread, unused_name
 from cohortsmith.llm.decontamination import find_contamination
-from cohortsmith.llm.jaccard_join import jaccard_join, keep_one_per_component
+from cohortsmith.llm.jaccard_join import drop_near_duplicates
 from cohortsmith.llm.mixing import repeat_documents
 from cohortsmith.llm.queries import archive_and_verify, predict_languages, standard_mix
 from cohortsmith.session import create_session
@@ -32,12 +32,12 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return _choose_rows(docs, lambda rows: predict_languages(rows).where("accepted"))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates or repeated rows.
 
     Texts without words resemble nothing and stay.
     """
-    return _choose_rows(docs, lambda rows: keep_one_per_component(jaccard_join(rows)))
+    return drop_near_duplicates(spread(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def write_tokens(
 
 STAGES = [
     ("language_id", filter_languages),
-    ("jaccard_join", drop_near_duplicates),
+    ("jaccard_join", deduplicate),
     ("decontamination", decontaminate),
     ("source_mix", mix),
     ("token_output", write_tokens),

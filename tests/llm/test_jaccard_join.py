@@ -9,13 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortsmith.llm.arrays import bounds_of
+from cohortsmith.llm.block_search import TileSize
 from cohortsmith.llm.components import connected_components
 from cohortsmith.llm.divide_skip import InvertedIndex
-from cohortsmith.llm.jaccard_join import jaccard_join, keep_one_per_component
+from cohortsmith.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tests.llm import brute_force
 from tests.llm.corpora import edited, prose
 from tests.parallel import side_by_side
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, measured, table
 
 DOCS = "doc_id bigint, text string"
 RESULT = ["doc_id", "n_shingles", "component_id", "n_links"]
@@ -64,19 +65,42 @@ def test_the_threshold_chains_short_texts_and_odd_ids(spark):
         ],
     )
     kept = [docs[row] for row in (0, 3, 4, 5, 7, 8, 9, 10, 11, 12, 13, 16, 17)]
-    assert_same_rows(keep_one_per_component(joined).select("doc_id", "text"), kept)
+    assert_same_rows(drop_near_duplicates(table(spark, DOCS, docs)), kept)
 
 
-@pytest.mark.parametrize(
-    "words, threshold, tile",
-    [(5, Fraction(4, 5), 500), (5, Fraction(4, 5), 9), (2, Fraction(1, 2), 25), (1, 1, 500)],
-)
-@side_by_side
-def test_crowded_families_of_near_copies(spark, as_if_large, words, threshold, tile):
-    dice = random.Random(tile)
+def crowded_families(seed):
+    dice = random.Random(seed)
     originals = [prose(1, 90)] * 4 + [prose(2, 40), prose(3, 12), prose(1, 70), prose(1, 104)]
     texts = [edited(dice.choice(originals), n, dice.choice([0, 1, 1, 2, 3])) for n in range(200)]
     texts += [f"{prose(4, 30)} {counting(9 * n, 9 * n + n % 7)}" for n in range(40)]
-    docs = list(zip(dice.sample(range(1000), len(texts)), texts))
-    joined = jaccard_join(table(spark, DOCS, docs), words, float(threshold), max_tile_records=tile)
-    assert_same_rows(joined.select(RESULT), brute_force.jaccard_classes(docs, words, threshold))
+    return list(zip(dice.sample(range(1000), len(texts)), texts))
+
+
+@pytest.mark.parametrize(
+    "operator, words, threshold, tile",
+    [
+        (jaccard_join, 5, Fraction(4, 5), 500),
+        (jaccard_join, 5, Fraction(4, 5), 9),
+        (jaccard_join, 2, Fraction(1, 2), 25),
+        (jaccard_join, 1, 1, 500),
+        (drop_near_duplicates, 5, Fraction(4, 5), 4),
+        (drop_near_duplicates, 2, Fraction(9, 10), 9),
+    ],
+)
+@side_by_side
+def test_crowded_families_of_near_copies(spark, as_if_large, operator, words, threshold, tile):
+    docs = crowded_families(tile)
+    expected = brute_force.jaccard_classes(docs, words, threshold)
+    result = operator(table(spark, DOCS, docs), words, float(threshold), TileSize(records=tile))
+    if operator is jaccard_join:
+        assert_same_rows(result.select(RESULT), expected)
+    else:
+        assert_same_rows(result.select("doc_id"), {(component,) for _, _, component, _ in expected})
+
+
+def test_dropping_a_large_family_does_not_pair_all_its_tiles(spark):
+    size, words = 3000, 20
+    docs = table(spark, DOCS, [(n, edited(counting(0, words), n, 2)) for n in range(size)])
+    with measured(spark) as work:
+        assert drop_near_duplicates(docs, 1, 0.6, TileSize(records=8)).count() == 1
+    assert work.rows_shuffled < 4 * words * size < size * size / 8 / 4
