@@ -1,9 +1,9 @@
 """Finding the links among sets of tokens by T-occurrence search, in blocks that fit a task.
 
-Two linked sets have one of their rarest tokens in common. The least set that has a token among its
-rarest is that token's *home*, and a set visits the block of each of its homes. A task indexes a
-block and searches it by DivideSkip. A block too large for that is cut into tiles, and a task takes
-two of them. It returns link counts and a spanning forest, never the pairs.
+Two linked sets have one of their rarest tokens in common. Every token has a *home*, and a set
+visits the block of each home of its rarest tokens. A task indexes a block and searches it by
+DivideSkip. A block too large for that is cut into tiles, and a task takes two of them. It returns
+link counts and a spanning forest, never the pairs.
 """
 
 import math
@@ -23,6 +23,8 @@ from cohortsmith.llm.divide_skip import InvertedIndex
 from cohortsmith.operators.joins import attach
 from cohortsmith.operators.skew import shuffle_partitions
 
+_RECORD = ("profile", "weight", "size", "tokens", "homes")
+
 
 class TileSize(NamedTuple):
     """About the most that a tile holds. It bounds a task and does not change any result."""
@@ -41,9 +43,9 @@ def min_overlap(threshold: Fraction) -> Column:
 class BlockSearch:
     """The search among ``profiles``, a stored table of sets.
 
-    It has a ``profile`` number, the ``weight`` in rows that the set stands for, its ``size``, and
-    as ``tokens`` those of its elements that others have too, rarest first. Both searches give a row
-    for each linked profile, with the least profile that it reaches as its ``root``.
+    It has a ``profile`` number, the ``weight`` in rows that the set stands for, its ``size``, as
+    ``tokens`` those of its elements that others have too, and its ``homes``. Both searches give a
+    row for each linked profile, with the least profile that it reaches as its ``root``.
     """
 
     profiles: DataFrame
@@ -73,22 +75,15 @@ class BlockSearch:
 
     def _visits(self) -> DataFrame:
         """Each profile with each ``home`` of its ``homes``, and its ``tile`` among ``tiles``."""
-        prefix_length = (F.size("tokens") - min_overlap(self.threshold) + 1).cast("int")
-        token = F.explode(F.array_distinct(F.slice("tokens", 1, prefix_length))).alias("token")
-        prefixes = self.profiles.select("profile", F.size("tokens").alias("load"), token)
-        home = F.when(F.count("*") > 1, F.min("profile")).alias("home")
-        homes = prefixes.groupBy("token").agg(home)
-        shared = attach(prefixes, homes, ["token"]).where(F.isnotnull("home"))
-        visitors = shared.groupBy("profile", "load").agg(F.collect_set("home").alias("homes"))
-        visits = store(visitors).withColumn("home", F.explode("homes"))
-        tiles = self._tiles_for(F.count("*"), F.sum("load")).alias("tiles")
-        sized = attach(visits, visits.groupBy("home").agg(tiles), ["home"])
-        return sized.withColumn("tile", _one_of("tiles"))
+        visits = self.profiles.withColumn("home", F.explode("homes"))
+        tiles = F.when(F.count("*") > 1, self._tiles_for(F.count("*"), F.sum(F.size("tokens"))))
+        sized = attach(visits, visits.groupBy("home").agg(tiles.alias("tiles")), ["home"])
+        return sized.where(F.isnotnull("tiles")).withColumn("tile", _one_of("tiles"))
 
     def _tiles_for_strays(self, visits: DataFrame) -> DataFrame | None:
         """Cut anew each block that has several components, with the largest in resting tiles."""
         parts = visits.groupBy("home", "root").agg(
-            F.count("*").alias("records"), F.sum("load").alias("load")
+            F.count("*").alias("records"), F.sum(F.size("tokens")).alias("load")
         )
         largest = F.max(F.struct("records", "load", "root"))
         others = [F.sum(name) - largest[name] for name in ("records", "load")]
@@ -113,9 +108,8 @@ class BlockSearch:
         """Let the first ``searching`` of the ``tiles`` of each block search all of them."""
         is_searching = F.col("tile") < F.col("searching")
         partners = F.when(is_searching, F.col("tiles")).otherwise(F.col("searching"))
-        records = placed.select("profile", "home", "homes", "tile", partners.alias("other"))
-        paired = records.join(self.profiles["profile", "weight", "size", "tokens"], "profile")
-        paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("other") - 1)))
+        other = F.explode(F.sequence(F.lit(0), partners - 1)).alias("other")
+        paired = placed.select(*_RECORD, "home", "tile", other)
         pair = {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
         task, threshold = ("home", *pair), self.threshold
         # A row costs far more here than in other stages, so small partitions must not be coalesced.

@@ -1,5 +1,10 @@
 """Connected components of a graph that stays spread over the cluster."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,14 +13,24 @@ from cohortsmith.operators.joins import attach
 from cohortsmith.storage import release
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """``node`` and ``root``, the least node that it can reach, for each node that is not a root.
 
-    ``edges`` has two columns of non-null nodes. Large-star and small-star steps alternate until
-    every component is a star (Kiveris and others, 2014), which takes few steps even for long
-    chains. A node's neighbours are only ever aggregated or joined, never gathered in one place.
+    ``edges`` is a stored table with two columns of non-null whole numbers. First each task turns
+    its share of them into stars. Then large-star and small-star steps alternate until every
+    component is one (Kiveris and others, 2014), which takes few steps even for long chains. A
+    node's neighbours are only ever aggregated or joined, never gathered in one place.
     """
-    links = store(_ordered(edges))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            share = [first]
+            while sum(map(len, share)) < edges_per_task and (more := next(batches, None)):
+                share.append(more)
+            yield _stars_of(np.stack(pa.concat_batches(share).columns))
+
+    shares = edges.coalesce(max(math.ceil(edges.count() / edges_per_task), 1))
+    links = store(shares.mapInArrow(contract, "node bigint, root bigint"))
     while not _are_stars(links):
         both_ways = links.union(links.select("root", "node"))
         large = _with_least_neighbour(both_ways).where("root > node").select("root", "least")
@@ -27,6 +42,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
+def _stars_of(edges: np.ndarray) -> pa.RecordBatch:
+    """Hook the greater root of each edge under the lesser and flatten, until all edges agree."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(edges.shape)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    leaves = np.flatnonzero(nodes != nodes[roots])
+    return pa.record_batch({"node": nodes[leaves], "root": nodes[roots[leaves]]})
+
+
 def _ordered(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("one", "other").where("one != other")
     ends = (F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))

@@ -86,8 +86,8 @@ def annotate(docs: DataFrame, compute: Callable[..., Sequence], schema: str, *mo
 def look_up(docs: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add the other columns of ``results``, which has one row per value of its column ``key``.
 
-    Documents without such a row get nulls. Give it a stored table, and adaptive execution splits
-    the documents of a hot key.
+    Documents without such a row get nulls. Adaptive execution splits the documents of a hot key,
+    unless the results come straight from an aggregation by that key.
     """
     names = [name for name in results.columns if name != "key"]
     key_name, values_name = unused_name(), unused_name()

@@ -5,8 +5,8 @@ Before the T-occurrence search of ``block_search``, the corpus shrinks in ways t
 1. Identical texts become one *node*. A node is set aside once more of its shingles are known to be
    its own than a link allows. A fixed share of the hash range proves that for most of them.
 2. The shingles of the rest are counted. Those of a single node only add to its size, and shingles
-   with the same inverted list become one weighted token. Nodes with the same size and tokens, such
-   as copies that differ in a date, become one *profile*.
+   with the same inverted list become one weighted token, whose home is the list's least node.
+   Nodes with the same size and tokens, such as copies that differ in a date, become one *profile*.
 """
 
 import math
@@ -69,10 +69,8 @@ def jaccard_join(
         "component_id",
         F.when(has_words, F.col("component_key")).alias("component_key"),
     )
-    joined = look_up(docs, _digest(), store(classes))
-    release(nodes)
     own_id = F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id"))
-    return joined.withColumn("component_id", own_id)
+    return look_up(docs, _digest(), classes).withColumn("component_id", own_id)
 
 
 def drop_near_duplicates(
@@ -138,11 +136,11 @@ def _link_texts(
     """
     texts = docs.select(_digest().alias("key"), "doc_id", "text")
     nodes = _screen(texts, shingle_words, share)
-    sets = _token_sets(_with_text(nodes.where("may_link"), texts), shingle_words, share)
+    sets = _token_sets(_whole_sets(nodes.where("may_link"), texts, shingle_words), share)
     profiles = sets.groupBy("shape").agg(
         F.min("node").alias("profile"),
         F.sum("rows").alias("weight"),
-        *[F.any_value(name).alias(name) for name in ("size", "shared", "tokens")],
+        *[F.any_value(name).alias(name) for name in ("size", "shared", "tokens", "homes")],
     )
     profiles = store(profiles)
     found = search(BlockSearch(profiles, share, tile))
@@ -196,23 +194,29 @@ def _screen(texts: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
     return nodes
 
 
-def _with_text(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each node's text from the row with its least id, so that other texts stay in place."""
-    chosen = texts.where(may_have_key(nodes, "doc_id")).drop("doc_id").dropDuplicates(["key"])
-    return chosen.join(nodes, "key").select("node", "rows", "text")
+def _whole_sets(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """All ``shingles`` of some nodes, from the rows with their least ids. No text is shuffled."""
+    chosen = _with_shingles(texts.where(may_have_key(nodes, "doc_id")), shingle_words)
+    distinct = chosen.select("key", "shingles").dropDuplicates(["key"])
+    return distinct.join(nodes, "key").select("node", "rows", "size", "shingles")
 
 
-def _token_sets(texts: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
-    """The nodes that share enough: their ``tokens``, rarest first, and a digest of their shape."""
-    shingled = store(_with_shingles(texts, shingle_words))
+def _token_sets(nodes: DataFrame, share: Fraction) -> DataFrame:
+    """The nodes that share enough, with ``tokens``, the ``homes`` of the rarest, and a digest."""
+    shingled = store(nodes)
     postings = shingled.select("node", F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(
-        F.count("*").alias("length"), F.bit_xor(F.xxhash64("node")).alias("token")
+        F.count("*").alias("length"),
+        F.bit_xor(F.xxhash64("node")).alias("token"),
+        F.min("node").alias("home"),
     )
     shared = attach(postings, lists, ["shingle"]).where("length > 1").groupBy("node")
-    tokens = F.sort_array(F.collect_list(F.struct("length", "token")))["token"]
-    sets = shared.agg(tokens.alias("tokens"), F.count("*").alias("shared"))
-    sets = sets.join(shingled.drop("shingles"), "node").where(F.col("shared") >= min_overlap(share))
+    rarest_first = F.sort_array(F.collect_list(F.struct("length", "token", "home")))
+    sets = shared.agg(rarest_first.alias("lists"), F.count("*").alias("shared"))
+    prefix_length = (F.col("shared") - min_overlap(share) + 1).cast("int")
+    sets = sets.join(shingled.drop("shingles"), "node").where(prefix_length > 0)
+    homes = F.array_distinct(F.slice("lists.home", 1, prefix_length))
+    sets = sets.withColumns({"tokens": F.col("lists.token"), "homes": homes}).drop("lists")
     sets = store(sets.withColumn("shape", F.sha2(F.to_json(F.struct("size", "tokens")), 256)))
     release(shingled)
     return sets

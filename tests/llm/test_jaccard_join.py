@@ -38,11 +38,14 @@ def test_the_search_finds_the_records_that_reach_the_threshold(sets, data):
     assert dict(zip(*index.search(0, threshold, among))) == expected
 
 
-def test_a_long_shuffled_chain_and_a_star_are_two_components(spark):
+@pytest.mark.parametrize("edges_per_task", [10, 1000])
+@side_by_side
+def test_a_long_shuffled_chain_and_a_star_are_two_components(spark, edges_per_task):
     chain = random.Random(1).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *[(999, n) for n in range(200, 230)], (500, 500)]
     expected = [(n, 0) for n in range(1, 100)] + [(n, 200) for n in [*range(201, 230), 999]]
-    assert_same_rows(connected_components(table(spark, "a bigint, b bigint", edges)), expected)
+    scattered = table(spark, "a bigint, b bigint", edges * 2).repartition(7)
+    assert_same_rows(connected_components(scattered, edges_per_task), expected)
 
 
 def test_the_threshold_chains_short_texts_and_odd_ids(spark):
