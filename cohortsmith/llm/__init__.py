@@ -1,7 +1,8 @@
 """Preparing a text corpus for training language models.
 
-An operator takes a DataFrame of documents with a ``text`` column and, unless it says otherwise,
-returns every input row once, with its findings as further columns. All operators agree on odd input:
+An operator takes a DataFrame of documents with an integer ``doc_id`` and a ``text``. Unless it says
+otherwise, it returns every input row once, with its findings as further columns. All operators
+agree on odd input:
 
 * Every row is a document of its own, even if its ``doc_id`` is null or the whole row is repeated.
 * A null text counts as empty, and a text of any length is processed whole.

@@ -1,6 +1,6 @@
 """Texts, words and ranges as flat arrays, for the work that a task does on a batch of rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -90,9 +90,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def hashes_of(items: list[bytes]) -> np.ndarray:
+def hashes_of(items: Iterable[bytes]) -> np.ndarray:
     """A 64-bit hash of each item."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64)
 
 
 def as_lists(values, bounds: np.ndarray) -> pa.ListArray:
@@ -130,7 +130,8 @@ class Words:
     def __init__(self, texts: list[bytes], separators: bytes = WHITE_SPACE, lower: bool = False):
         table = bytes.maketrans(separators, b" " * len(separators))
         # The padding lets eight bytes be read from the start of any word.
-        self.content = b" ".join([b"", *texts, b" " * 8]).translate(table.lower() if lower else table)
+        padded = b" ".join([b"", *texts, b" " * 8])
+        self.content = padded.translate(table.lower() if lower else table)
         self.data = np.frombuffer(self.content, np.uint8)
         inside = self.data != ord(" ")
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
@@ -166,7 +167,7 @@ class Words:
         return counts
 
     def in_repeated_window(self, codes: np.ndarray, length: int) -> np.ndarray:
-        """Whether each word lies in a window of ``length`` words that its text has twice or more."""
+        """Whether each word lies in a window of ``length`` words that its text has again."""
         starts = self.window_starts(length)
         kinds = number_windows(codes, starts, length, within=owners_of(self.bounds)[starts])
         repeated = starts[np.bincount(kinds)[kinds] > 1]

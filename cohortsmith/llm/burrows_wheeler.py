@@ -19,7 +19,7 @@ END = 0
 
 @dataclass(frozen=True)
 class Transform:
-    """For each suffix of some strings, in sorted order: the symbol before it, its string and offset."""
+    """For each sorted suffix of some strings: the symbol before it, its string and offset."""
 
     last: np.ndarray
     strings: np.ndarray
@@ -46,7 +46,8 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     size = bases[-1]
     # Equal symbols keep their order from the last column to the first, which leads from the row of
     # a suffix to the row of that suffix without its first symbol.
-    ahead = np.concatenate([base + np.argsort(t, kind="stable") for base, t in zip(bases, transforms)])
+    ahead = [base + np.argsort(last, kind="stable") for base, last in zip(bases, transforms)]
+    ahead = np.concatenate(ahead)
     keys = np.concatenate(transforms)[ahead] + size
     ends = np.flatnonzero(keys == END + size)
     ahead[ends] = keys[ends] = ends

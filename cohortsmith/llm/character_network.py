@@ -34,7 +34,7 @@ def views_of(spans: Iterable[tuple[str, int, int]]) -> tuple[np.ndarray, np.ndar
 
 @dataclass(frozen=True)
 class CharacterNetwork:
-    """Character embeddings, one rectified convolution, maximum and mean pooling, a linear output."""
+    """Embeddings, one rectified convolution, maximum and mean pooling, and a linear output."""
 
     embedding: np.ndarray
     kernel: np.ndarray

@@ -47,9 +47,13 @@ def find_contamination(
     shorter one. Adds ``n_words``, ``hit_spans`` (maximal runs of hit words, counted from 0, end
     exclusive), ``n_hit``, ``contaminated`` and ``item_ids`` (distinct, as text, sorted).
 
-    A null or empty text has no words, and such an item no window. An item with a null id hits like
-    any other but is not listed. Tasks hold the patterns in memory, so a benchmark of more than
-    ``max_pattern_bytes`` is searched for in several passes. Documents are never shuffled.
+    Tasks hold the patterns in memory, so a benchmark of more than ``max_pattern_bytes`` is searched
+    for in several passes. Documents are never shuffled.
+
+    A null or empty text has no words, and such an item no window. Long texts are searched whole. An
+    item with a null id hits like any other but is not listed, and a repeated item counts once.
+    Repeated rows get the same marks, columns with the names of the results are replaced, and an
+    empty table stays empty.
     """
     if window < 1:
         raise ValueError("A window must have at least one word")
@@ -107,7 +111,8 @@ class PatternTable:
         texts, kinds = np.unique(np.stack([texts, kinds]), axis=1)
         first = self.owner_bounds[kinds]
         sizes = self.owner_bounds[kinds + 1] - first
-        return set(zip(np.repeat(texts, sizes).tolist(), self.owners[expand(first, sizes)].tolist()))
+        owners = self.owners[expand(first, sizes)]
+        return set(zip(np.repeat(texts, sizes).tolist(), owners.tolist()))
 
     def _stops(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The windows that the shift table cannot rule out, and the slots of their last blocks."""
@@ -143,7 +148,7 @@ class PatternTable:
 
 
 def _portions(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """All items, in tables that were measured to fit ``max_bytes`` apart from their longest item."""
+    """All items, in tables measured to fit ``max_bytes`` apart from their longest item."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     items, size = items.where(F.col("text") != "").distinct(), F.octet_length("text")
     portions = 1

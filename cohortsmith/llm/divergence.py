@@ -108,9 +108,13 @@ def apply_quality_rules(
     """Add the counts of ``TextStatistics``, ``base_failed``, both distances and ``kept``.
 
     A document is held against the reference of its ``lang``. If that is null or has none, the
-    reference with the nearest words is used; ``reference_lang`` names it. A document is kept if it
-    passes the base rules and neither distance speaks against it. A text without words, or any text
-    when there are no references, has null distances and is judged by the base rules alone.
+    reference with the nearest words is used, the first of several; ``reference_lang`` names it. A
+    document is kept if it passes the base rules and neither distance speaks against it.
+
+    A text that is null or has no words, and any text when there are no references, has null
+    distances and is judged by the base rules alone. Long texts are counted whole. Repeated rows get
+    the same verdict, columns with the names of the results are replaced, and an empty table stays
+    empty.
     """
     names = np.array(list(references), object)
 
@@ -173,4 +177,5 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
 def _bins(language: pa.Scalar, is_word: bool, names, counts) -> pa.RecordBatch:
     rows = len(counts)
     columns = [pa.repeat(language, rows), pa.repeat(is_word, rows), pa.array(names, pa.binary())]
-    return pa.record_batch([*columns, pa.array(counts, pa.int64())], ["lang", "is_word", "bin", "n"])
+    columns.append(pa.array(counts, pa.int64()))
+    return pa.record_batch(columns, ["lang", "is_word", "bin", "n"])

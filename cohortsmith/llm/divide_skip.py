@@ -29,7 +29,8 @@ class InvertedIndex:
         self.records = len(bounds) - 1
         numbers = np.unique(tokens, return_inverse=True)[1]
         # An entry is a list's number times the number of records, plus a record on that list.
-        self.entries, weights = np.unique(numbers * self.records + owners_of(bounds), return_counts=True)
+        entries = numbers * self.records + owners_of(bounds)
+        self.entries, weights = np.unique(entries, return_counts=True)
         lists, members = np.divmod(self.entries, self.records)
         self.weights = weights[run_bounds(lists)[:-1]]
         self.members = members.tolist()
@@ -74,7 +75,7 @@ class InvertedIndex:
                 found.append((record, weight))
                 record += 1
             for number in popped:
-                cursor = cursors[number] = bisect_left(members, record, cursors[number], ends[number])
-                if cursor < ends[number]:
-                    heapq.heappush(heap, (members[cursor], number))
+                cursors[number] = bisect_left(members, record, cursors[number], ends[number])
+                if cursors[number] < ends[number]:
+                    heapq.heappush(heap, (members[cursors[number]], number))
         return np.array(found, np.int64).reshape(-1, 2).T

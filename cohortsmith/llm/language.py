@@ -142,9 +142,11 @@ def identify_languages(
 
     The score is the language's probability when all are equally likely beforehand; a tie goes to
     the first name. A prediction is accepted if it reaches ``min_score`` and the text codes in at
-    most ``max_bits_per_byte``, which one in an unknown script does not. A text that is null or has
-    no letter, and any text under a model without languages, is ``und`` with score 0, null bits and
-    not accepted.
+    most ``max_bits_per_byte``, which one in an unknown script does not.
+
+    A text that is null or has no letter, and any text under a model without languages, is ``und``
+    with score 0, null bits and not accepted. Long texts are coded whole. Repeated rows get the same
+    prediction, columns with the names of the results are replaced, and an empty table stays empty.
     """
     names = np.array(list(model.trees), object)
 

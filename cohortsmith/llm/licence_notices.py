@@ -24,8 +24,9 @@ NAMES = (
 )
 
 _FREE_SOFTWARE = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {}General"
-    " Public License as published by the Free Software Foundation, either version {} of the License"
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    " {}General Public License as published by the Free Software Foundation,"
+    " either version {} of the License"
 )
 
 # The standard notices and short forms of particular licences.

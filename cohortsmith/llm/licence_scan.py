@@ -2,9 +2,9 @@
 
 Each template is indexed under those of its words that have the highest inverse document frequency
 (IDF) in the corpus, with their positions. A document looks up its occurrences of these words, and
-each posting says where the template would have to start. Only starts on which two postings agree are
-verified. All of it is column expressions on one row, so documents are neither shuffled nor sent to
-Python.
+each posting says where the template would have to start. Only starts on which two postings agree
+are verified. All of it is column expressions on one row, so documents are neither shuffled nor sent
+to Python.
 """
 
 import json
@@ -25,13 +25,15 @@ _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def licence_word_idf(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> dict[str, float]:
+def licence_word_idf(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES
+) -> dict[str, float]:
     """The smoothed IDF, over all documents, of every word of the templates."""
     vocabulary = sorted({word for template in templates for word in _split(template.text)})
     present = F.array_distinct(F.filter(_words(), lambda word: word.isin(vocabulary)))
     # Every document also counts towards the empty word, which gives their number in the same pass.
-    counted = docs.select(F.explode(F.array_append(present, "")).alias("word")).groupBy("word").count()
-    frequency = defaultdict(int, counted.collect())
+    words = docs.select(F.explode(F.array_append(present, "")).alias("word"))
+    frequency = defaultdict(int, words.groupBy("word").count().collect())
     return {word: 1 + math.log((1 + frequency[""]) / (1 + frequency[word])) for word in vocabulary}
 
 
@@ -43,14 +45,18 @@ def scan_licences(
     min_score: float = 0.75,
     slack: int = 4,
 ) -> DataFrame:
-    """Add ``n_words``, ``licences`` (the matches), their distinct sorted ``labels`` and best ``score``.
+    """Add ``n_words``, the matches as ``licences``, their sorted ``labels`` and best ``score``.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased, and
     are counted from 0. A match has a ``label``, its ``start`` and ``end`` word, a ``score`` and
     ``is_name``. A name matches with score 1 at every place where its words stand. A notice matches
     where two of its ``rare_words`` rarest words stand at the right distance, and the stretch around
     them, ``slack`` words wider than the notice on both sides, has all key phrases and ``min_score``
-    of the notice's words by IDF. A text without matches, such as a null one, has score 0.
+    of the notice's words by IDF. Of equally rare words, the earlier ones are indexed.
+
+    A text without matches, such as a null or empty one, has score 0. Long texts are scanned whole.
+    Repeated rows get the same matches, columns with the names of the results are replaced, and an
+    empty table stays empty.
     """
     entries = [_entry(template, idf) for template in templates]
     postings = defaultdict(list)
@@ -73,7 +79,8 @@ def scan_licences(
         return _verified(F.col(words), start, table[number.cast("int")], slack)
 
     scanned = docs.withColumn(words, _computed_once(_words()))
-    scanned = scanned.withColumn(votes, _computed_once(_votes(F.col(words), postings, len(entries))))
+    cast = _votes(F.col(words), postings, len(entries))
+    scanned = scanned.withColumn(votes, _computed_once(cast))
     agreed = F.array_distinct(F.filter(votes, lambda vote, place: vote == F.get(votes, place + 1)))
     matches = F.filter(F.transform(agreed, verify), lambda match: match["score"] >= min_score)
     scanned = scanned.withColumns({"n_words": F.size(words).cast("bigint"), "licences": matches})
@@ -85,7 +92,7 @@ def scan_licences(
 
 
 def _votes(words: Column, postings: Mapping[str, list[int]], templates: int) -> Column:
-    """The sorted votes of a document's rare words, each as start times ``templates`` plus template."""
+    """The sorted votes of the rare words, each as its start times ``templates`` plus template."""
     index = _literal(postings, "map<string, array<bigint>>")
 
     def votes_of(word: Column, position: Column) -> Column:

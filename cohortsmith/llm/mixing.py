@@ -26,6 +26,7 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 # The cost of repetition rises in this many steps per pass over a pool.
 STEPS_PER_PASS = 16
 _TAKES = "array<struct<source: string, passes: bigint, after: bigint, through: bigint>>"
+_FACTS = "array<struct<size: bigint, target: double>>"
 
 
 def mix_sources(
@@ -48,10 +49,12 @@ def mix_sources(
 
     Adds ``size``, ``copies``, ``taken`` (their product) and ``sources``: for each of the document's
     sources its ``source_size`` and ``target``, and the ``copies`` taken on its behalf. A pool gives
-    a source its share to within one document. Documents of size 0 are never taken, and rows with
-    the same ``doc_id`` and text are taken equally often, as if they were one document. Sources that
-    overlap too much for all their targets fall short. More than ``max_pools`` different sets of
-    sources are an error.
+    a source its share to within one document. Sources that overlap too much for all their targets
+    fall short. More than ``max_pools`` different sets of sources are an error.
+
+    Documents of size 0, such as null and empty texts, are never taken. A long one is taken whole or
+    not at all. Rows with the same ``doc_id`` and text are taken equally often, as if they were one
+    document. Columns with the names of the results are replaced, and an empty table stays empty.
     """
     if budget < 0 or max_passes < 1:
         raise ValueError("The budget cannot be negative, and one pass at least must be allowed")
@@ -85,7 +88,7 @@ def mix_sources(
             (list(sources), takes[sources], [(source_sizes[s], float(targets[s])) for s in sources])
             for sources in pool_sizes
         ],
-        f"{key} array<string>, {plan} {_TAKES}, {facts} array<struct<size: bigint, target: double>>",
+        f"{key} array<string>, {plan} {_TAKES}, {facts} {_FACTS}",
     )
 
     def account(take: Column, fact: Column) -> Column:
@@ -98,7 +101,8 @@ def mix_sources(
         )
 
     planned = docs.withColumn(own_size, size).join(F.broadcast(plans), pool == F.col(key))
-    mixed = planned.withColumns({"size": F.col(own_size), "sources": F.zip_with(plan, facts, account)})
+    accounts = F.zip_with(plan, facts, account)
+    mixed = planned.withColumns({"size": F.col(own_size), "sources": accounts})
     copies = F.aggregate("sources", F.lit(0).cast("bigint"), lambda n, own: n + own["copies"])
     mixed = mixed.withColumns({"copies": copies, "taken": copies * F.col("size")})
     return mixed.drop(key, plan, facts, own_size)
@@ -186,7 +190,7 @@ def _path_to_quota(
 def _takes(
     ranked: DataFrame, pool_sizes: dict[Pool, int], flows: dict[Source, Counter], most_rows: int
 ) -> dict[Pool, list[tuple]]:
-    """For each source of a pool, how often its stretch wraps around and between which ranks it runs."""
+    """For each source of a pool: how often its stretch wraps around, and its end ranks."""
     marks = {
         pool: [
             divmod(words, max(size, 1))
@@ -215,7 +219,8 @@ def _ranks_at(
     """
     wanted = [(list(pool), words) for pool, words in cuts]
     wanted = ranked.sparkSession.createDataFrame(wanted, "pool array<string>, words bigint")
-    sliced = ranked.withColumn("slice", F.shiftright("rank", 63 - math.isqrt(most_rows).bit_length()))
+    slice_bits = math.isqrt(most_rows).bit_length()
+    sliced = ranked.withColumn("slice", F.shiftright("rank", 63 - slice_bits))
     size, before, words = F.col("size"), F.col("before"), F.col("words")
     holds_cut = (before < words) & (words <= before + size)
 

@@ -1,7 +1,7 @@
 """Each operator applied to the tables of a data folder, with a digest of one row per document.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``) and, for decontamination,
-``benchmark`` (``item_id``, ``text``).
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``) and, for
+decontamination, ``benchmark`` (``item_id``, ``text``).
 """
 
 import os
@@ -40,7 +40,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the standard mix takes of each document, beside its source's size and target."""
+    """The words that the standard mix takes of each document, and its source's size and target."""
     own = F.col("sources")[0]
     return standard_mix(documents(spark, data_dir)).select(
         "doc_id",

@@ -20,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortsmith.llm.arrays import (
@@ -58,14 +58,17 @@ def remove_repeated_spans(
     document and may overlap. All occurrences go, the first too, and all are judged on the input.
 
     Adds ``n_bytes``, ``removed_spans`` (maximal runs, end exclusive), ``n_removed`` and ``kept``,
-    the remaining bytes, which can end within a character. A null text is empty. A repeated row is a
-    copy like any other. Segments of one anchor that exceed ``max_task_bytes`` are split further,
-    which does not change the result. Segments are taken as identical if 128 bits of hash agree.
+    the remaining bytes, which can end within a character. Segments of one anchor that exceed
+    ``max_task_bytes`` are split further, which does not change the result. Segments are taken as
+    identical if 128 bits of hash agree.
+
+    A null text is empty, and long texts are compared whole. A repeated row is a copy like any
+    other, whatever its id. Columns with the names of the results are replaced, and an empty table
+    stays empty.
     """
     if length < 1:
         raise ValueError("A repeat must be at least one byte long")
-    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0))
-    key = F.struct(doc_id.alias("first"), F.xxhash64("text").alias("second"))
+    key = _key_of(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), F.xxhash64("text"))
     texts = docs.select(key.alias("key"), F.col("text").cast("binary").alias("bytes"))
     found = _find_repeats(texts, length, max(length // 3, 1), max_task_bytes)
     ranges = F.collect_set(F.struct("start", "end")).alias("removed_spans")
@@ -75,6 +78,10 @@ def remove_repeated_spans(
     return cut.withColumn("n_removed", total_length("removed_spans"))
 
 
+def _key_of(first: Column, second: Column) -> Column:
+    return F.struct(first.alias("first"), second.alias("second"))
+
+
 def _find_repeats(texts: DataFrame, length: int, anchor_length: int, max_bytes: int) -> DataFrame:
     """Ranges of the ``bytes`` of each ``key`` that together cover exactly its repeated windows."""
     segments = store(_cut_into_segments(texts, length, anchor_length))
@@ -83,17 +90,16 @@ def _find_repeats(texts: DataFrame, length: int, anchor_length: int, max_bytes:
     shared = store(segments.join(anchors, "anchor", "left_semi"))
     release(segments, anchors)
 
-    variant = F.struct(F.col("anchor").alias("first"), F.col("content").alias("second"))
+    variant = _key_of(F.col("anchor"), F.col("content")).alias("variant")
     place = F.struct("key", "start")
     variants = shared.groupBy("anchor", "content", "size").agg(
         F.sum("copies").alias("copies"), F.min(place).alias("place")
     )
-    variants = store(variants.select(variant.alias("variant"), "anchor", "size", "copies", "place.*"))
-    copied = with_partner(shared.withColumn("variant", variant), variants.where("copies > 1"), "variant")
+    variants = store(variants.select(variant, "anchor", "size", "copies", "place.*"))
+    copied = with_partner(shared.select("*", variant), variants.where("copies > 1"), "variant")
 
-    groups = variants.groupBy("anchor").agg(
-        F.sum("size").alias("group_bytes"), ((F.count("*") > 1) & (F.min("copies") == 1)).alias("is_open")
-    )
+    is_open = ((F.count("*") > 1) & (F.min("copies") == 1)).alias("is_open")
+    groups = variants.groupBy("anchor").agg(F.sum("size").alias("group_bytes"), is_open)
     undecided = attach(variants, groups.where("is_open"), ["anchor"]).where("is_open")
     pieces = store(_with_bytes(undecided, texts))
     is_crowded = (F.col("group_bytes") > max_bytes) & F.lit(anchor_length < length)
@@ -111,19 +117,14 @@ def _find_repeats(texts: DataFrame, length: int, anchor_length: int, max_bytes:
 
 
 def _cut_into_segments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """A row per segment, or per run of identical ones as periodic text has, which ends at ``end``."""
+    """A row per segment, or per run of identical ones as periodic text has."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunked(batches, "bytes"):
             strings = as_bytes(part["bytes"])
             content, bounds = b"".join(strings), bounds_of([len(string) for string in strings])
             rows, starts, ends, anchors = _segments(content, bounds, length, anchor_length)
-            contents = np.concatenate(
-                [
-                    hashes_of([content[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist())])
-                    for some in slices_within(ends - starts, 16 * _SLAB_BYTES)
-                ]
-            )
+            contents = hashes_of(content[a:b] for a, b in zip(starts.tolist(), ends.tolist()))
             runs = run_bounds(rows, contents)
             first, last = runs[:-1], runs[1:] - 1
             yield pa.record_batch(
@@ -176,7 +177,7 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For every ``width`` consecutive hashes, the position of the first with the least upper half."""
+    """For every ``width`` consecutive hashes, where the first with the least upper half is."""
     lower_half = np.uint64(2**32 - 1)
     least, known = hashes & ~lower_half | np.arange(len(hashes), dtype=np.uint64), 1
     while known < width:
@@ -204,7 +205,8 @@ def _compare_by_anchor(pieces: DataFrame, length: int) -> DataFrame:
             strings = as_bytes(part["bytes"])
             shards = max(2, math.ceil(sum(map(len, strings)) / _SHARD_BYTES))
             rows, starts = repeated_starts(strings, length, shards)
-            rows, starts, ends = unpack_ranges(merge_ranges(rows, starts, starts + length, len(part)))
+            covered = merge_ranges(rows, starts, starts + length, len(part))
+            rows, starts, ends = unpack_ranges(covered)
             offsets = part["start"].to_numpy()[rows]
             columns = [part["key"].take(rows), offsets + starts, offsets + ends]
             yield pa.record_batch(columns, ["key", "start", "end"])

@@ -38,7 +38,7 @@ class Detector:
     is_strict: bool = False
 
     def candidates(self, text: str) -> Iterator[tuple[int, int, int]]:
-        """The start, end and value start of leftmost non-overlapping matches that are long enough."""
+        """The start, end and value start of each leftmost match whose value is long enough."""
         compiled = re.compile(self.pattern, re.ASCII)
         for match in compiled.finditer(text):
             if len(match[compiled.groups]) >= self.min_length:
@@ -56,7 +56,9 @@ DETECTORS = (
     Detector("access", r"AKIA[A-Z0-9]+", 20, is_strict=True),
     Detector("hex", r"[0-9a-f]{24,}", 24, is_strict=True),
     Detector("login", r"://[^ \n/:@]+:([^ \n/:@]+)@", 4),
-    Detector("keyed", rf"""(?i)(?:(?:pwd|pass|key|auth|credentials?){_ASSIGNED}|bearer )([!#-&(-~]+)""", 8),
+    Detector(
+        "keyed", rf"(?i)(?:(?:pwd|pass|key|auth|credentials?){_ASSIGNED}|bearer )([!#-&(-~]+)", 8
+    ),
     Detector("opaque", r"[A-Za-z0-9+/_-]{28,}=*", 28),
 )
 
@@ -122,21 +124,24 @@ def scan_secrets(
 
     A finding has its ``kind``, ``start``, ``end`` and ``value_start`` in code points (the end
     exclusive), the model's ``probability``, and whether its detector ``is_strict``. Strict findings
-    may overlap. A loose one is left out if its value lies wholly within findings of detectors listed
-    before it. A null or empty text has no findings.
+    may overlap. A loose one is left out if its value lies wholly within findings of detectors
+    listed before it.
+
+    A null or empty text has no findings, and long texts are scanned whole. Repeated rows get the
+    same findings, a column named ``findings`` is replaced, and an empty table stays empty.
     """
 
     def scan(texts: pa.Array) -> list:
         findings = [[] for _ in range(len(texts))]
         for detector in detectors:
-            may_match = pc.match_substring_regex(texts, detector.pattern)
-            searched = {row: texts[row].as_py() for row in pc.indices_nonzero(may_match).to_pylist()}
+            matching = pc.indices_nonzero(pc.match_substring_regex(texts, detector.pattern))
+            searched = {row: texts[row].as_py() for row in matching.to_pylist()}
             found = [
                 (row, *candidate)
                 for row, text in searched.items()
                 for candidate in _new_candidates(detector, text, findings[row])
             ]
-            chances = model.probabilities((searched[row], value, end) for row, _, end, value in found)
+            chances = model.probabilities((searched[row], at, end) for row, _, end, at in found)
             for (row, *span), chance in zip(found, chances.tolist()):
                 if detector.is_strict or chance >= model.threshold:
                     findings[row].append((detector.kind, *span, chance, detector.is_strict))
@@ -176,7 +181,8 @@ def _new_candidates(detector: Detector, text: str, earlier: list[tuple]) -> list
     is_open = bytearray(b"\1" * len(text))
     for _, start, end, *_ in [] if detector.is_strict else earlier:
         is_open[start:end] = bytes(end - start)
-    return [(start, end, at) for start, end, at in detector.candidates(text) if 1 in is_open[at:end]]
+    candidates = detector.candidates(text)
+    return [(start, end, at) for start, end, at in candidates if 1 in is_open[at:end]]
 
 
 def _raw_scores(network: CharacterNetwork, spans: Iterable[tuple[str, int, int]]) -> np.ndarray:

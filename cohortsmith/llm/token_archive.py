@@ -7,8 +7,8 @@ is a folder with:
 * ``shards/*.zst``: one zstandard frame per document, in order of ``doc_id``. A frame holds the ids
   as little-endian unsigned integers, 16 bits wide if the vocabulary allows and else 32.
 * ``dictionary.zdict``: the dictionary. ``zstd -d -D`` unpacks a whole shard with it.
-* ``index``: a Parquet table with each document's ``doc_id``, ``start`` (ids before it), ``n_tokens``
-  and the ``file``, ``offset`` and ``length`` of its frame.
+* ``index``: a Parquet table with each document's ``doc_id``, ``start`` (ids before it),
+  ``n_tokens`` and the ``file``, ``offset`` and ``length`` of its frame.
 * ``archive.json``: the id width, the end id and the SHA-256 of the dictionary and of the tokenizer.
   It is written last and marks the archive as complete.
 """
@@ -16,6 +16,7 @@ is a folder with:
 import hashlib
 import json
 import math
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import pairwise
@@ -109,10 +110,13 @@ def write_token_archive(
 ) -> TokenArchive:
     """Encode every document and write a new archive to a folder that all executors reach.
 
-    Every row is stored, a null or empty text as the end id alone. Null ids come first, and rows
-    with the same id are ordered by a hash of their text. A shard takes about ``shard_bytes`` of
-    text. The dictionary is trained on at most ``max_sample_texts`` distinct texts, fewer once they
-    fill ``max_sample_bytes``; too few to train on serve as the dictionary as they are.
+    A shard takes up to about ``shard_bytes`` of text. The dictionary is trained on at most
+    ``max_sample_texts`` distinct texts, fewer once they fill ``max_sample_bytes``; too few to train
+    on serve as the dictionary as they are.
+
+    Every row is stored whole, a repeated one again, and a null or empty text as the end id alone.
+    Null ids come first, and rows with the same id are ordered by a hash of their text. Other
+    columns are ignored, and an empty table gives an archive without documents.
 
     Each attempt of a task writes a file of its own, and the index names only those of attempts that
     succeeded. A lost executor therefore leaves at worst a file that nothing refers to.
@@ -170,7 +174,7 @@ def _shard_writer(shards: Folder, vocabulary: Vocabulary, dictionary: bytes, lev
         compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True)
         shard = TaskContext.get().partitionId()
         name = f"{shard:06d}-{uuid.uuid4().hex}.zst"
-        file_system, folder = FileSystem.from_uri(shards_uri)
+        file_system, folder = _open(shards_uri)
         file_system.create_dir(folder)
         tokens_so_far = bytes_so_far = 0
         with file_system.open_output_stream(f"{folder}/{name}", compression=None) as file:
@@ -197,6 +201,11 @@ def _shard_writer(shards: Folder, vocabulary: Vocabulary, dictionary: bytes, lev
     return write_shard
 
 
+def _open(uri: str) -> tuple[FileSystem, str]:
+    """Tasks reach the shards through Arrow, which knows Hadoop's ``s3a`` by its plain name."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _count_across_shards(frames: DataFrame) -> DataFrame:
     """Let ``start`` count the ids of earlier shards too. The window has one row per shard."""
     totals = frames.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
@@ -207,7 +216,7 @@ def _count_across_shards(frames: DataFrame) -> DataFrame:
 
 def _frames_of(index: pa.RecordBatch, shards_uri: str) -> Iterator[tuple[pa.RecordBatch, list]]:
     """Runs of index rows whose frames lie back to back, each with those frames from one read."""
-    file_system, folder = FileSystem.from_uri(shards_uri)
+    file_system, folder = _open(shards_uri)
     shards, offsets, lengths = (index[name].to_numpy() for name in ("shard", "offset", "length"))
     gaps = offsets - bounds_of(lengths)[:-1]
     for first, last in pairwise(run_bounds(shards, gaps).tolist()):

@@ -199,19 +199,23 @@ def fit_quality_classifier(
     sample = bounded_sample(docs, max_texts, max_bytes).repartition(min(cores, 16))
     schema = "order bigint, votes array<tinyint>, slots array<int>, shares array<double>"
     examples = annotate(sample, describe, schema).drop("text").toArrow().sort_by("order")
-    votes, slots, shares = (examples[name].combine_chunks() for name in ("votes", "slots", "shares"))
+    votes, slots, shares = (examples[c].combine_chunks() for c in ("votes", "slots", "shares"))
     targets = label_model.posterior(votes.values.to_numpy().reshape(-1, len(labellers)))
     weights, bias = _fit_scorer(
         slots.offsets.to_numpy(), slots.values.to_numpy(), shares.values.to_numpy(), targets
     )
     accuracies = dict(zip(labellers, label_model.accuracies.tolist()))
-    return QualityClassifier(np.pad(weights, (0, (1 << hash_bits) - len(weights))), bias, accuracies)
+    every_slot = np.pad(weights, (0, (1 << hash_bits) - len(weights)))
+    return QualityClassifier(every_slot, bias, accuracies)
 
 
-def score_quality(docs: DataFrame, classifier: QualityClassifier, threshold: float = 0.5) -> DataFrame:
-    """Add ``score``, the probability that a document is good, and ``kept`` if it reaches the threshold.
+def score_quality(
+    docs: DataFrame, classifier: QualityClassifier, threshold: float = 0.5
+) -> DataFrame:
+    """Add ``score``, the probability that a document is good, and ``kept`` from the threshold on.
 
-    A null text, or one without words, scores 0.
+    A null text, or one without words, scores 0. Long texts are scored whole. Repeated rows get the
+    same score, columns with the names of the results are replaced, and an empty table stays empty.
     """
     hash_bits = len(classifier.weights).bit_length() - 1
 

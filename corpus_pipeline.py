@@ -1,7 +1,8 @@
 """From raw documents to a token archive for training: a pipeline of five stages.
 
-Every stage takes the session, the documents that the stage before kept, and the data folder. All but
-the last return documents with the columns that they were given.
+Every stage takes the session, the documents that the stage before kept, and the data folder. All
+but the last return documents with the columns that they were given, whatever their names. Every
+stage reads whole texts of any length, takes nulls in any column, and leaves an empty table empty.
 
     spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
 """
@@ -24,10 +25,10 @@ _READ_BY_OPERATORS = ("doc_id", "text", "lang", "source")
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are recognisably in one of the languages that the corpus is labelled with.
+    """Keep documents that are recognisably in a language that the corpus is labelled with.
 
-    Texts that are null or have no letter go. A corpus without any ``lang`` teaches nothing to
-    recognise, and loses all its documents.
+    Texts that are null or have no letter go, and repeated rows stay or go together. A null ``lang``
+    only keeps a row from being learnt, but a corpus without any loses all its documents.
     """
     return _choose_rows(docs, lambda rows: predict_languages(rows).where("accepted"))
 
@@ -35,7 +36,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates or repeated rows.
 
-    Texts without words resemble nothing and stay.
+    A null id comes last, and ties go by content. Texts without words resemble nothing and stay.
     """
     return drop_near_duplicates(spread(docs))
 
@@ -43,7 +44,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
 
-    Null and empty texts stay.
+    Null and empty texts stay, and repeated rows stay or go together.
     """
     items = read_table(spark, sf_dir, "benchmark")
     return _choose_rows(docs, lambda rows: find_contamination(rows, items).where("n_hit = 0"))
@@ -52,7 +53,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the standard mix takes it: twice, once or not at all.
 
-    A null source is a source of its own, and texts without words go.
+    A null source is a source of its own, texts without words go, and repeated rows are taken alike.
     """
     return _choose_rows(docs, lambda rows: repeat_documents(standard_mix(rows)))
 
@@ -62,7 +63,8 @@ def write_tokens(
 ) -> DataFrame:
     """Write every row to a token archive, and give its place and checksum as read back.
 
-    A document that the mix took twice is stored twice.
+    A document that the mix took twice is stored twice, and a null or empty text as the end id
+    alone. Null ids come first.
     """
     return archive_and_verify(docs, out_dir)
 

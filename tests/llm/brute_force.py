@@ -146,7 +146,7 @@ def partial_match_bits(text: bytes, training: list[bytes], order: int) -> float:
         excluded = set()
         for depth in range(min(order, at), -1, -1):
             if counts := following[text[at - depth : at]]:
-                weight = sum(n for other, n in counts.items() if other not in excluded) + len(counts)
+                weight = sum(counts[other] for other in counts.keys() - excluded) + len(counts)
                 bits += math.log2(weight / (counts[byte] or len(counts)))
                 excluded.update(counts)
                 if counts[byte]:

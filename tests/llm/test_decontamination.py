@@ -38,7 +38,7 @@ def test_dense_matches_over_few_words_in_one_pass_or_several(spark, window, max_
 
 
 def test_short_null_and_repeated_items_and_the_borders_of_documents(spark):
-    items = [(10, "One, two!"), (9, "one two"), (9, "one two"), (None, "six"), (5, None), (6, "...")]
+    items = [(10, "One, two!"), *[(9, "one two")] * 2, (None, "six"), (5, None), (6, "...")]
     texts = ["zero ONE\ntwo one two", "ends in one", "two begins", "six", None]
     assert found_in(spark, texts, items) == [
         (5, [(1, 5)], ["10", "9"]),

@@ -31,7 +31,7 @@ def test_names_among_their_own_words_in_any_order(spark):
 def test_every_notice_is_recognised_within_other_text(spark):
     texts = [f"{prose(1, 20)}\n# {notice.text.upper()}.\n{prose(2, 20)}" for notice in NOTICES]
     for notice, matches in zip(NOTICES, by_id(scanned(spark, texts), "licences")):
-        assert (notice.label, 20, 1.0) in [(match.label, match.start, match.score) for match in matches]
+        assert (notice.label, 20, 1.0) in [(own.label, own.start, own.score) for own in matches]
 
 
 def test_changed_wording_lowers_the_score_and_a_missing_key_phrase_ends_the_match(spark):

@@ -10,14 +10,16 @@ from tests.llm.corpora import DOCUMENTS, SYLLABLES, edited, prose
 from tests.parallel import side_by_side
 from tests.support import assert_same_rows, rows_of, table
 
-# Columns that operators add under the same names.
-CLASHING = "score string, size string, copies string, component_id string, n_hit string"
+# Columns with names that operators add or use, or that look like a path.
+CLASHING = "Score string, size string, copies string, row string, `n_hit.x` string"
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     item = prose(500, 30)
-    table(spark, "item_id int, text string", [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
-    clean = [(n, prose(n, 120, lang), lang, f"src{n % 4}") for n, lang in enumerate([*SYLLABLES] * 12)]
+    benchmark = table(spark, "item_id int, text string", [(1, item)])
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    languages = enumerate([*SYLLABLES] * 12)
+    clean = [(n, prose(n, 120, lang), lang, f"src{n % 4}") for n, lang in languages]
     clean += [(None, prose(40), None, None)]
     planted = [
         [(50, None, "aa", "src0"), (51, "12 34", "aa", "src0"), (52, "没有见过的文字", None, "src0")],
@@ -43,6 +45,22 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert_same_rows(stored.select("doc_id"), mixed.select("doc_id"))
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    {
+        "language_id": 0,
+        "jaccard_join": 2,
+        "decontamination": 2,
+        "source_mix": 0,
+        "token_output": 2,
+    }.items(),
+)
+@side_by_side
+def test_each_stage_on_rows_of_nothing_but_nulls(spark, awkward_corpus, name, kept):
+    docs = table(spark, f"{DOCUMENTS}, n_hit string, component_id string", [(None,) * 6] * 2)
+    assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, awkward_corpus).collect()) == kept
+
+
 @pytest.mark.parametrize("corpus", ["awkward", "empty"])
 @side_by_side
 def test_a_whole_run_ends_in_an_archive(spark, corpora, corpus, tmp_path):

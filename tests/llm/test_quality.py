@@ -26,7 +26,7 @@ PROSE = [(n, prose(n, 200, lang), lang, None) for n, lang in enumerate(["aa", "b
 
 @pytest.fixture(scope="module")
 def references(spark):
-    unfit = [(50, "too short", "cc", None), (51, "on " * 900, "aa", None), (52, prose(1), None, None)]
+    unfit = [(50, "short", "cc", None), (51, "on " * 900, "aa", None), (52, prose(1), None, None)]
     return language_references(table(spark, DOCUMENTS, PROSE + unfit).repartition(3))
 
 
@@ -73,7 +73,7 @@ def test_each_histogram_catches_its_kind_of_junk_and_short_texts_are_spared(spar
         (good, "unheard of", True),
         ("SHORT ### SHOUT", "aa", True),
     ]
-    docs = table(spark, DOCUMENTS, [(n, text, lang, None) for n, (text, lang, _) in enumerate(cases)])
+    docs = table(spark, DOCUMENTS, [(n, *case[:2], None) for n, case in enumerate(cases)])
     judged = apply_quality_rules(docs, references, QualityRules(min_words=1))
     assert by_id(judged, "base_failed", "kept") == [(False, kept) for *_, kept in cases]
     assert by_id(judged, "reference_lang")[4:6] == ["bb", "aa"]

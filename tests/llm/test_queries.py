@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -54,7 +55,7 @@ def test_repeated_passages(spark, as_if_large, corpora, corpus):
 @side_by_side
 def test_quality_verdicts(spark, corpora, corpus):
     verdicts = queries.quality_verdicts(spark, corpora[corpus])
-    assert_per_document(verdicts, corpora[corpus], lambda texts: map(brute_force.base_counts, texts))
+    assert_per_document(verdicts, corpora[corpus], partial(map, brute_force.base_counts))
     assert verdicts.where("kept IS NULL OR (base_failed AND kept)").isEmpty()
 
 

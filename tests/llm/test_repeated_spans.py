@@ -19,7 +19,8 @@ STRINGS = st.lists(st.sampled_from([0, 1, 255]), max_size=20).map(bytes)
 
 
 def removed_from(spark, texts, *arguments):
-    found = by_id(remove_repeated_spans(numbered(spark, texts), *arguments), "n_bytes", "removed_spans", "kept")
+    removed = remove_repeated_spans(numbered(spark, texts), *arguments)
+    found = by_id(removed, "n_bytes", "removed_spans", "kept")
     return [(size, list(map(tuple, spans)), bytes(kept)) for size, spans, kept in found]
 
 
@@ -40,8 +41,8 @@ def test_merging_equals_sorting_all_suffixes(shards, depth):
 
 
 def test_the_edges_of_the_definition(spark):
-    texts = ["xx abcde yy", "zzabcdezz", "-abcd-", "mnmnmnm", "ééé", "1éé1", "tail12", "345", "12345"]
-    assert removed_from(spark, [*texts, "2ééè"], 5) == [
+    texts = ["xx abcde yy", "zzabcdezz", "-abcd-", "mnmnmnm", "ééé", "1éé1", "tail12", "345"]
+    assert removed_from(spark, [*texts, "12345", "2ééè"], 5) == [
         (11, [(3, 8)], b"xx  yy"),
         (9, [(2, 7)], b"zzzz"),
         (6, [], b"-abcd-"),
@@ -66,6 +67,7 @@ def test_dense_repeats_whether_or_not_anchors_are_crowded(spark, length, max_tas
 
 def test_a_passage_and_a_shorter_line_that_most_documents_have(spark, as_if_large):
     passage, line = prose(1, 60), prose(2, 100)[:190]
-    texts = [f"{prose(n, 50)}{(passage, line, '')[n % 3]}{prose(-n - 1000, 50)}" for n in range(10, 160)]
+    middles = (passage, line, "")
+    texts = [prose(n, 50) + middles[n % 3] + prose(-n - 1000, 50) for n in range(10, 160)]
     texts.append(prose(3, 20_000) + passage + prose(4, 20_000))
     assert removed_from(spark, texts, 200, 2000) == brute_force.repeats(texts, 200)

@@ -23,7 +23,7 @@ FINDINGS = "text string, start int, end int, is_secret boolean"
 
 
 def made_up_findings(seed, count):
-    """Random values are secrets unless the words before them say otherwise; plain words never are."""
+    """Random values are secrets unless the word before says otherwise; plain words never are."""
     dice, findings = random.Random(seed), []
     for _ in range(count):
         size = dice.randint(28, 44)
