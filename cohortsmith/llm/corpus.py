@@ -3,6 +3,8 @@
 import math
 import uuid
 from collections.abc import Callable, Sequence
+from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 from cohortsmith.llm.arrays import chunks
 from cohortsmith.operators.skew import estimated_bytes
 from cohortsmith.session import session_settings
-from cohortsmith.storage import materialize
+from cohortsmith.storage import materialize, release
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 MIN_TASK_BYTES = 256 * 1024
@@ -23,6 +25,7 @@ _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_intermediates: ContextVar[list[DataFrame]] = ContextVar("intermediates")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,7 +44,27 @@ def spread(docs: DataFrame) -> DataFrame:
 def store(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but compact, and the shuffle files that led to it are freed at once."""
     with session_settings(rows.sparkSession, _STORE_SETTINGS):
-        return materialize(rows)
+        copy = materialize(rows)
+    _intermediates.get([]).append(copy)
+    return copy
+
+
+def stores_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store its result, and then free all tables that it stored on the way."""
+
+    @wraps(compute)
+    def compute_and_store(*arguments) -> DataFrame:
+        on_the_way = []
+        outer = _intermediates.set(on_the_way)
+        try:
+            rows = compute(*arguments)
+        finally:
+            _intermediates.reset(outer)
+        result = store(rows)
+        release(*on_the_way)
+        return result
+
+    return compute_and_store
 
 
 def whole_text() -> Column:

@@ -31,7 +31,7 @@ from cohortsmith.llm.arrays import (
     sums_between,
 )
 from cohortsmith.llm.block_search import BlockSearch, TileSize, min_overlap
-from cohortsmith.llm.corpus import SPACED_WORD, annotate, look_up, store, whole_text
+from cohortsmith.llm.corpus import SPACED_WORD, annotate, look_up, store, stores_result, whole_text
 from cohortsmith.operators.joins import attach
 from cohortsmith.operators.key_filter import may_have_key
 from cohortsmith.storage import release
@@ -123,6 +123,7 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
+@stores_result
 def _link_texts(
     docs: DataFrame,
     shingle_words: int,
@@ -130,7 +131,7 @@ def _link_texts(
     tile: TileSize,
     search: Callable[[BlockSearch], DataFrame],
 ) -> DataFrame:
-    """A stored row per node, with its component's ``root`` and what the search says of its profile.
+    """A row per node, with its component's ``root`` and what the search says of its profile.
 
     ``alike`` is the number of rows, its own included, that it is linked to within that profile.
     """
@@ -150,14 +151,11 @@ def _link_texts(
     # The nodes of one profile have exactly its tokens in common, which may or may not be enough.
     shared, size = F.col("shared"), F.col("size")
     is_clique = shared * share.denominator >= (2 * size - shared) * share.numerator
-    linked = joined.select(
+    return joined.select(
         *("key", "doc_id", "size", *found.drop("profile", "root").columns),
         F.when(is_clique, F.col("weight")).otherwise(F.col("rows")).alias("alike"),
         F.coalesce("root", F.when(is_clique, F.col("profile")), "node").alias("root"),
     )
-    linked = store(linked)
-    release(nodes, sets, profiles)
-    return linked
 
 
 def _with_shingles(texts: DataFrame, shingle_words: int, hash_share: Fraction = 1) -> DataFrame:
@@ -173,6 +171,7 @@ def _with_shingles(texts: DataFrame, shingle_words: int, hash_share: Fraction =
     return annotate(texts, shingle, "size bigint, shingles array<bigint>").drop("text")
 
 
+@stores_result
 def _screen(texts: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
     """Each node with its ``rows``, least ``doc_id`` and ``size``, and whether it ``may_link``."""
     hash_share = Fraction(4, 3) * (1 - share) + Fraction(1, 50)
@@ -189,9 +188,7 @@ def _screen(texts: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
     shareable = F.col("size") - F.coalesce("alone", F.lit(0))
     may_link = (F.col("size") > 0) & (shareable >= min_overlap(share))
     nodes = shingled.drop("shingles").join(alone, "node", "left")
-    nodes = store(nodes.withColumn("may_link", may_link).drop("alone"))
-    release(shingled)
-    return nodes
+    return nodes.withColumn("may_link", may_link).drop("alone")
 
 
 def _whole_sets(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -201,6 +198,7 @@ def _whole_sets(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataF
     return distinct.join(nodes, "key").select("node", "rows", "size", "shingles")
 
 
+@stores_result
 def _token_sets(nodes: DataFrame, share: Fraction) -> DataFrame:
     """The nodes that share enough, with ``tokens``, the ``homes`` of the rarest, and a digest."""
     shingled = store(nodes)
@@ -217,6 +215,4 @@ def _token_sets(nodes: DataFrame, share: Fraction) -> DataFrame:
     sets = sets.join(shingled.drop("shingles"), "node").where(prefix_length > 0)
     homes = F.array_distinct(F.slice("lists.home", 1, prefix_length))
     sets = sets.withColumns({"tokens": F.col("lists.token"), "homes": homes}).drop("lists")
-    sets = store(sets.withColumn("shape", F.sha2(F.to_json(F.struct("size", "tokens")), 256)))
-    release(shingled)
-    return sets
+    return sets.withColumn("shape", F.sha2(F.to_json(F.struct("size", "tokens")), 256))

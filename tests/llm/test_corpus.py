@@ -1,5 +1,8 @@
 """The helpers that the operators share."""
 
+import re
+from pathlib import Path
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortsmith.llm.arrays import NOT_ALPHANUMERIC, Words, merge_ranges, slices_within
-from cohortsmith.llm.corpus import annotate, bounded_sample
+from cohortsmith.llm.corpus import annotate, bounded_sample, look_up, store, stores_result
 from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENTS, numbered
 from tests.support import assert_same_rows, plan_of, table
@@ -56,3 +59,24 @@ def test_a_sample_keeps_its_bounds_and_ignores_copies_and_partitioning(spark):
 def test_a_filter_on_an_annotation_does_not_compute_it_twice(spark):
     annotated = annotate(numbered(spark, ["a"]), lambda texts: [[1] * len(texts)], "n int")
     assert plan_of(annotated.where("n = 1")).count(") ArrowEvalPython") == 1
+
+
+def test_a_text_that_only_gives_the_key_is_not_shuffled(spark, as_if_large):
+    docs, results = store(numbered(spark, ["a"])), table(spark, "key int, n int", [(1, 7)])
+    found = look_up(docs, F.length("text"), results).select("doc_id", "n")
+    assert_same_rows(found, [(0, 7)])
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(found))
+    assert shuffled and not any("text" in columns for columns in shuffled)
+
+
+def test_only_the_result_outlasts_a_step_with_tables_of_its_own(spark):
+    files = []
+
+    @stores_result
+    def doubled(rows, times):
+        copy = doubled(rows, times - 1) if times > 1 else store(rows)
+        files.extend(Path(file.removeprefix("file:")) for file in copy.inputFiles())
+        return copy.union(copy)
+
+    assert doubled(spark.range(1), 2).count() == 4
+    assert files and not any(file.exists() for file in files)
