@@ -190,7 +190,7 @@ def _parse_source(entry: dict[str, Any]) -> Source:
 
 def _parse_date_formats(entries: dict[str, Any], sources: Mapping[str, Source]) -> dict:
     dates = {c.raw_name for source in sources.values() for c in source.columns if c.holds_date}
-    formats = {name: (own,) if isinstance(own, str) else tuple(own) for name, own in entries.items()}
+    formats = {c: (own,) if isinstance(own, str) else tuple(own) for c, own in entries.items()}
     for name, own in formats.items():
         if name not in dates:
             raise ValueError(f"No source has a date column named {name!r}")

@@ -105,8 +105,8 @@ class _Side:
 
     def deal(self, hot: dict) -> Column:
         """Null keys match nothing, but where they are kept they crowd a task just the same."""
-        name, key = f"_lane_of_{self.key}", F.col(self.key)
-        lanes = F.when(key.isNull(), all_lanes(self.rows.sparkSession)).otherwise(lanes_of(key, hot))
+        name, key, spark = f"_lane_of_{self.key}", F.col(self.key), self.rows.sparkSession
+        lanes = F.when(key.isNull(), all_lanes(spark)).otherwise(lanes_of(key, hot))
         self.rows = deal_into_lanes(self.rows, lanes, name, by_content=bool(hot))
         return F.col(name)
 

@@ -1,6 +1,6 @@
 """Bringing stored tables up to date with delivered new and corrected procedure records."""
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,8 +129,8 @@ class StoredCohort:
         """Apply raw rows of the feed, and redo all patients affected since the last version."""
         self.build()
         self.store.apply(records)
-        spark, published = self.registry.spark, self._limits.read().first()
-        is_affected = self._affected_since(published["store_version"])
+        base_version, store_version = self._limits.read()["base_version", "store_version"].first()
+        spark, is_affected = self.registry.spark, self._affected_since(store_version)
         operations = self.store.procedures().drop("delivery_id").where(is_affected)
         stored = union_all(table.read(self.version, is_affected) for table in self._sides)
         needed = [keep_latest(operations), stored.select("patient_id", REPORTED_DURATION)]
@@ -141,7 +141,7 @@ class StoredCohort:
         counts = add_counts(self._durations.read(), _durations(rows), _durations(former, each=-1))
         writes = [partial(table.update, version, own, former) for table, own in self._split(rows)]
         run_together(spark, [*writes, partial(self._durations.replace, version, counts)])
-        self._publish(version, published["base_version"], self.store.table.version)
+        self._publish(version, self._limits.stamp, base_version, self.store.table.version)
         release(latest, former, rows)
 
     def clean(self, version: int | None = None) -> DataFrame:
@@ -177,12 +177,13 @@ class StoredCohort:
         return compared.where(F.isnotnull("change_type"))
 
     def _build_from_sources(self) -> None:
-        if self._limits.stamp == self._made_from:
+        stamp = self.registry.fingerprint(cohort_sources(self.registry.config))
+        if self._limits.stamp == stamp:
             return
         version, rows = self._next_version(), Cohort.of(self.registry).stored().rows
         contents = [*self._split(rows), (self._durations, add_counts(_durations(rows)))]
         run_together(self.registry.spark, [partial(t.replace, version, own) for t, own in contents])
-        self._publish(version, base_version=version, store_version=None)
+        self._publish(version, stamp, base_version=version, store_version=None)
         release(rows)
 
     def _affected_since(self, store_version: int | None) -> Column:
@@ -208,13 +209,15 @@ class StoredCohort:
             table.withdraw(version)
         return version
 
-    def _publish(self, version: int, base_version: int, store_version: int | None) -> None:
+    def _publish(
+        self, version: int, stamp: str, base_version: int, store_version: int | None
+    ) -> None:
         durations = Distribution(self._durations.read(version), by=[])
         origins = {"base_version": base_version, "store_version": store_version}
         limits = fences_of(durations, self.registry.config.iqr_factor).withColumns(
             {name: F.lit(number).cast("bigint") for name, number in origins.items()}
         )
-        self._limits.replace(version, limits, self._made_from)
+        self._limits.replace(version, limits, stamp)
 
     def _split(self, rows: DataFrame) -> list[tuple[KeyedTable, DataFrame]]:
         sides = zip(self._sides, (F.col(IS_VALID), ~F.col(IS_VALID)))
@@ -224,10 +227,6 @@ class StoredCohort:
     def _sides(self) -> tuple[KeyedTable, KeyedTable]:
         return self._clean, self._quarantine
 
-    @cached_property
-    def _made_from(self) -> str:
-        return self.registry.fingerprint(cohort_sources(self.registry.config))
-
     def _flagged(self, table: KeyedTable, version: int | None) -> DataFrame:
         version = self.version if version is None else version
         fences = Fences.from_table(self._limits.read(version))

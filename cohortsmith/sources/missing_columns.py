@@ -59,7 +59,7 @@ def with_markers(schema: str) -> StructType:
 
 
 def stop_at_markers(rows: DataFrame, table: str) -> DataFrame:
-    """Rows that were read ``with_markers``, such as a stream's, made to fail at the first marker."""
+    """Rows that were read ``with_markers``, such as a stream's, made to fail at any marker."""
     is_complete = F.assert_true(~_has_marker(rows.schema), _complaint(rows.schema, table))
     plain = [F.col(name).alias(name, metadata={}) for name in rows.columns]
     return rows.where(is_complete.isNull()).select(*plain)

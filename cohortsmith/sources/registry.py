@@ -1,6 +1,6 @@
 """The source tables of a registry, read with their declared schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +28,11 @@ class Registry:
 
     def raw(self, source: str) -> DataFrame:
         """A source exactly as stored. Stops if any of its files lacks a declared column."""
-        if source not in self._tables:
+        if (rows := self._tables.get(source)) is None:
             declared, path = self.config.sources[source], self._location(source).path
             require_columns_in_files(self.spark, path, declared.schema, declared.table)
-            self._tables[source] = self.spark.read.schema(declared.schema).parquet(path)
-        return self._tables[source]
+            rows = self._tables[source] = self.spark.read.schema(declared.schema).parquet(path)
+        return rows
 
     def read(self, source: str, row_id: str | None = None) -> DataFrame:
         """A source in the form that ``normalize`` gives it.
@@ -74,13 +74,18 @@ class Registry:
         reader = reader.option("maxBytesPerTrigger", self.config.streaming.max_bytes_per_batch)
         return self.normalize(stop_at_markers(reader.parquet(path), declared.table), source)
 
-    def fingerprint(self, sources: Iterable[str]) -> str:
-        """Changes with the configuration, or when a file of these sources does. Reads no rows."""
+    def fingerprint(self, sources: Sequence[str]) -> str:
+        """Changes with the configuration, or when a file of these sources does. Reads no rows.
+
+        Later reads list the files anew, so what they give is never older than the fingerprint.
+        """
         file_hash = F.xxhash64("path", "length", "modificationTime")
         files, digest = self._files(sources).agg(F.count("*"), F.bit_xor(file_hash)).first()
+        for source in sources:
+            self._tables.pop(source, None)
         return f"{self.config.fingerprint}/{files}/{digest}"
 
-    def _files(self, sources: Iterable[str]) -> DataFrame:
+    def _files(self, sources: Sequence[str]) -> DataFrame:
         paths = sorted({self._location(source).path for source in sources})
         return self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
 

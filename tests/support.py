@@ -2,7 +2,6 @@
 
 import io
 import math
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass, field
@@ -52,22 +51,25 @@ class Work:
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Work]:
     """Gives a record of the block's work, which is filled in when the block ends."""
-    context, label, work = spark.sparkContext, uuid.uuid4().hex, Work()
-    context.setJobGroup(label, label)
-    try:
-        yield work
-    finally:
-        context.setJobGroup("", "")
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, as_list = context.statusTracker(), spark._jvm.scala.jdk.javaapi.CollectionConverters
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(label))
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
-        if tracker.getStageInfo(stage_id):
-            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
-            work.rows_read += stage.inputRecords()
-            work.rows_shuffled += stage.shuffleWriteRecords()
-    runs = as_list.asJava(spark._jsparkSession.sharedState().statusStore().executionsList())
-    work.plans += [run.physicalPlanDescription() for run in runs if run.description() == label]
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    stages, queries = context.statusStore(), spark._jsparkSession.sharedState().statusStore()
+
+    def mark() -> tuple[int, int]:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        query = queries.executionsList().last()
+        return query.executionId(), query.stages().head()
+
+    first_query, first_stage = mark()
+    yield work
+    last_query, last_stage = mark()
+    # Spark forgets skipped stages before all others.
+    is_known = spark.sparkContext.statusTracker().getStageInfo
+    for stage in map(stages.lastStageAttempt, filter(is_known, range(first_stage + 1, last_stage))):
+        work.rows_read += stage.inputRecords()
+        work.rows_shuffled += stage.shuffleWriteRecords()
+    for query in map(queries.execution, range(first_query + 1, last_query)):
+        work.plans.append(query.get().physicalPlanDescription())
 
 
 class Interrupted(Exception):

@@ -6,7 +6,6 @@ import statistics
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cohortsmith.operators.charts import BoxPlot
 from cohortsmith.operators.outliers import Fences, flag_outliers
