@@ -34,7 +34,6 @@ from cohortsmith.llm.block_search import BlockSearch, TileSize, min_overlap
 from cohortsmith.llm.corpus import SPACED_WORD, annotate, look_up, store, stores_result, whole_text
 from cohortsmith.operators.joins import attach
 from cohortsmith.operators.key_filter import may_have_key
-from cohortsmith.storage import release
 
 
 def jaccard_join(
