@@ -24,6 +24,7 @@ MAX_ORDER = 6
 
 # A gram is a context and the byte after it, held in one integer behind a 1 that marks its length.
 _LENGTH_MARKS = 1 << (8 * np.arange(MAX_ORDER + 2))
+_BITS_OF_UNSEEN_BYTE = 8
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,7 @@ class ContextTree:
             node, is_seen = _find(self.contexts, grams >> 8)
             bits[waiting[is_seen]] += self.escape_bits[node[is_seen]]
             goes_on = _has_context(grams)
+            bits[waiting[~goes_on]] += _BITS_OF_UNSEEN_BYTE
             waiting, grams = waiting[goes_on], _shortened(grams[goes_on])
         return bits
 
