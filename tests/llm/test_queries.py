@@ -110,11 +110,13 @@ def test_source_mix(spark, corpora, corpus):
     mix = queries.source_mix(spark, corpora[corpus])
     expected = [(doc_id, n, totals[s], targets[s]) for (doc_id, _, s), n in zip(docs, sizes)]
     assert_same_rows(mix.select("doc_id", "size", "source_size", "target"), expected)
-    rows = mix.toPandas()
-    assert (rows.taken == rows.copies * rows["size"]).all() and rows.copies.isin([0, 1, 2]).all()
-    for (_, target), own in rows.groupby(["source_size", "target"]):
-        largest = own.groupby("doc_id", dropna=False)["size"].sum().max()
-        assert abs(own.taken.sum() - target) <= largest / 2 + 1
+    rows = mix.collect()
+    assert all(row.taken == row.copies * row.size and row.copies in (0, 1, 2) for row in rows)
+    for source, target in targets.items():
+        members = Counter((doc_id, n) for (doc_id, _, s), n in zip(docs, sizes) if s == source)
+        own = [row for row in rows if row[:2] in members and row.source_size == totals[source]]
+        largest = max(n * copies for (_, n), copies in members.items())
+        assert abs(sum(row.taken for row in own) - target) <= largest / 2 + 1
 
 
 @side_by_side
