@@ -38,7 +38,7 @@ from cohortsmith.llm.arrays import (
     unpack_ranges,
 )
 from cohortsmith.llm.burrows_wheeler import repeated_starts
-from cohortsmith.llm.corpus import annotate, look_up, store, total_length
+from cohortsmith.llm.corpus import annotate, look_up, store, stores_result, total_length
 from cohortsmith.operators.joins import attach, with_partner
 from cohortsmith.storage import release
 
@@ -70,9 +70,7 @@ def remove_repeated_spans(
         raise ValueError("A repeat must be at least one byte long")
     key = _key_of(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), F.xxhash64("text"))
     texts = docs.select(key.alias("key"), F.col("text").cast("binary").alias("bytes"))
-    found = _find_repeats(texts, length, max(length // 3, 1), max_task_bytes)
-    ranges = F.collect_set(F.struct("start", "end")).alias("removed_spans")
-    marked = look_up(docs, key, store(found.groupBy("key").agg(ranges)))
+    marked = look_up(docs, key, _ranges_to_remove(texts, length, max_task_bytes))
     schema = f"n_bytes bigint, removed_spans {RANGES}, kept binary"
     cut = annotate(marked, _cut_out, schema, "removed_spans")
     return cut.withColumn("n_removed", total_length("removed_spans"))
@@ -82,6 +80,12 @@ def _key_of(first: Column, second: Column) -> Column:
     return F.struct(first.alias("first"), second.alias("second"))
 
 
+@stores_result
+def _ranges_to_remove(texts: DataFrame, length: int, max_bytes: int) -> DataFrame:
+    found = _find_repeats(texts, length, max(length // 3, 1), max_bytes)
+    return found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("removed_spans"))
+
+
 def _find_repeats(texts: DataFrame, length: int, anchor_length: int, max_bytes: int) -> DataFrame:
     """Ranges of the ``bytes`` of each ``key`` that together cover exactly its repeated windows."""
     segments = store(_cut_into_segments(texts, length, anchor_length))
@@ -103,7 +107,8 @@ def _find_repeats(texts: DataFrame, length: int, anchor_length: int, max_bytes:
     undecided = attach(variants, groups.where("is_open"), ["anchor"]).where("is_open")
     pieces = store(_with_bytes(undecided, texts))
     is_crowded = (F.col("group_bytes") > max_bytes) & F.lit(anchor_length < length)
-    found = _compare_by_anchor(pieces.where(~is_crowded), length)
+    # Storing the dearest step keeps a lost executor from repeating it.
+    found = store(_compare_by_anchor(pieces.where(~is_crowded), length))
     found = found.unionByName(copied.select("key", "start", "end"))
 
     crowded = pieces.where(is_crowded)
