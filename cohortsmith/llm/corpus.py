@@ -21,7 +21,10 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 MIN_TASK_BYTES = 256 * 1024
 MAX_SPREAD_TASK_BYTES = 4 * 1024 * 1024
 
+# Spark's default batches for Python hold 10,000 rows, which is far too much where rows are texts.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _STORE_SETTINGS = {
+    **SMALL_BATCHES,
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
@@ -42,7 +45,7 @@ def spread(docs: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but compact, and the shuffle files that led to it are freed at once."""
+    """Like ``materialize``, but in small batches, compact, and freeing its shuffles at once."""
     with session_settings(rows.sparkSession, _STORE_SETTINGS):
         copy = materialize(rows)
     _intermediates.get([]).append(copy)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortsmith.llm.corpus import read_table, spread, unused_name
+from cohortsmith.llm.corpus import SMALL_BATCHES, read_table, spread, unused_name
 from cohortsmith.llm.decontamination import find_contamination
 from cohortsmith.llm.jaccard_join import drop_near_duplicates
 from cohortsmith.llm.mixing import repeat_documents
@@ -94,7 +94,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 
 def _choose_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The chosen rows with the columns of ``docs``, even those named like an operator's results."""
+    """The chosen rows with the columns of ``docs``, even those named like an operator's results.
+
+    They are computed only later, so small batches are set on the session, unless it has a size.
+    """
+    for key, value in SMALL_BATCHES.items():
+        docs.sparkSession.conf.set(key, docs.sparkSession.conf.get(key, value))
     aliases = [name if name in _READ_BY_OPERATORS else unused_name() for name in docs.columns]
     return choose(spread(docs).toDF(*aliases)).select(*aliases).toDF(*docs.columns)
 
