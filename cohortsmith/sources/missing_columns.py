@@ -46,6 +46,7 @@ def require_columns_in_files(spark: SparkSession, path: str, schema: str, table:
     suspects = union_all(rows.where(_has_marker(fields)).select(file_path) for fields in scans)
     if file := suspects.agg(F.min("file_path")).first()[0]:
         raise ValueError(rows.where(file_path == file).select(_complaint(marked, table)).first()[0])
+    require_columns(one_footer, marked.names, f"A file of {table}")
 
 
 def with_markers(schema: str) -> StructType:
