@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-No join here carries a hint, so Spark broadcasts a side only after checking its size. In a join
+No join here asks for a broadcast, so Spark makes one only after checking the size. In a join
 that shuffles, a hot key is split in one of two ways:
 
 * by salting, after a sample of the key column has named the hot keys. This works for every join
@@ -27,6 +27,7 @@ from cohortsmith.operators.skew import (
     copy_into_lanes,
     deal_into_lanes,
     estimated_bytes,
+    has_few_keys,
     hot_keys,
     is_small,
     lanes_of,
@@ -136,10 +137,15 @@ def with_partner(
 
 
 def without_partner(
-    rows: DataFrame, others: DataFrame, key: str, match_nulls: bool = False, salt: bool = False
+    rows: DataFrame,
+    others: DataFrame,
+    key: str,
+    match_nulls: bool = False,
+    salt: bool = False,
+    shuffle: bool = False,
 ) -> DataFrame:
-    """The rows that ``with_partner`` leaves out."""
-    return _join_lookup(rows, _key_set(others, key), [key], "left_anti", match_nulls, salt)
+    """The rows that ``with_partner`` leaves out. ``shuffle`` rules out a broadcast of the keys."""
+    return _join_lookup(rows, _key_set(others, key, shuffle), [key], "left_anti", match_nulls, salt)
 
 
 def without_keys_of(
@@ -149,10 +155,11 @@ def without_keys_of(
 
     Only the rows that may have one of those keys enter the join, and the others are not shuffled.
     """
-    if is_small(table) or is_small(batch.select(key)):
-        return without_partner(table, batch, key, match_nulls)
+    are_few = has_few_keys(batch, key)
+    if are_few or is_small(table):
+        return without_partner(table, batch, key, match_nulls, shuffle=not are_few)
     in_doubt = may_have_key(batch if match_nulls else batch.dropna(subset=[key]), key)
-    cleared = without_partner(table.where(in_doubt), batch, key, match_nulls)
+    cleared = without_partner(table.where(in_doubt), batch, key, match_nulls, shuffle=True)
     return table.where(~in_doubt).union(cleared)
 
 
@@ -164,7 +171,7 @@ def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     keys = batch.select(key)
     if is_small(table) or estimated_bytes(keys) >= estimated_bytes(table):
         return table
-    if is_small(keys):
+    if has_few_keys(batch, key):
         return with_partner(table, keys, key, match_nulls=True)
     return table.where(may_have_key(keys, key))
 
@@ -197,6 +204,8 @@ def _spread_nulls(key_hash: Column, keys: Sequence[str], by: Sequence[str]) -> C
     return F.when(is_complete(keys), key_hash).otherwise(F.hash(*by)) if by else key_hash
 
 
-def _key_set(rows: DataFrame, key: str) -> DataFrame:
+def _key_set(rows: DataFrame, key: str, shuffle: bool = False) -> DataFrame:
     keys = rows.select(key)
+    if shuffle:
+        return keys.distinct().hint("merge")
     return keys if is_small(keys) else keys.distinct()

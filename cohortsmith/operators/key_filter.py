@@ -1,12 +1,11 @@
 """Filtering a large table by the keys of a smaller one while it is scanned, before any shuffle."""
 
 import math
-import operator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Up to this many keys go into the plan as a list, by which Parquet skips row groups and pages.
@@ -16,6 +15,8 @@ BITS_PER_KEY = 16
 PROBES = 4
 # Every task gets the filter. With more keys than it is sized for, more other keys pass.
 MAX_FILTER_BYTES = 64 * 1024 * 1024
+# Spark copies a filter in a plan for each scan and stage, so a larger one is broadcast instead.
+MAX_INLINE_BYTES = 512 * 1024
 # The size of the bitmaps that Spark aggregates.
 _BLOCK_BITS = 32768
 _WORD_BITS = 64
@@ -49,6 +50,22 @@ def _bloom_filter(keys: DataFrame, key_hash: Column, count: int) -> Column:
     for block, bitmap in places.groupBy(F.floor(F.col("at") / _BLOCK_BITS)).agg(in_block).collect():
         words[block] = np.frombuffer(bitmap, "<i8")
 
-    # As the result of a subquery, the filter stays out of the text of the plan.
-    shipped = keys.sparkSession.createDataFrame(pa.table({"words": [words.ravel()]})).scalar()
-    return reduce(operator.and_, [F.bit_get(shipped[word], bit.cast("int")) == 1 for bit in bits])
+    one = F.lit(1).cast("bigint")
+    mask = reduce(
+        lambda a, b: a.bitwiseOR(b),
+        [F.call_function("shiftleft", one, bit.cast("int")) for bit in bits],
+    )
+    return _element_at(keys.sparkSession, words.ravel(), word).bitwiseAND(mask) == mask
+
+
+def _element_at(spark: SparkSession, words: np.ndarray, position: Column) -> Column:
+    if words.nbytes <= MAX_INLINE_BYTES:
+        # As the result of a subquery, the filter stays out of the text of the plan.
+        return spark.createDataFrame(pa.table({"words": [words]})).scalar()[position]
+    shared = spark.sparkContext.broadcast(words)
+
+    @F.arrow_udf("bigint")
+    def filter_word(positions: pa.Array) -> pa.Array:
+        return pa.array(shared.value[positions.to_numpy()])
+
+    return filter_word(position)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 SMALL_TASK_BYTES = 512 * 1024
+# What a row of one short id takes once it has been read.
+KEY_BYTES = 32
 # Lanes fall on partitions by hash, so it takes many of them to load a few partitions evenly.
 MIN_LANES = 256
 LANES_PER_PARTITION = 4
@@ -19,8 +21,17 @@ def is_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast these rows; if so, any share of them fits in one task."""
     if rows.isStreaming:
         return False
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def has_few_keys(rows: DataFrame, key: str) -> bool:
+    """Whether the key column of a stored table is safe to broadcast.
+
+    Spark takes a column for a share of the compressed files, by which millions of keys can pass as
+    small. So they are counted.
+    """
+    keys = rows.select(key)
+    return is_small(keys) and keys.count() * KEY_BYTES <= _broadcast_limit(rows.sparkSession)
 
 
 def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,6 +105,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _literal(value: object) -> Column:
     if isinstance(value, Row):
         return F.struct(*[F.lit(part).alias(name) for name, part in value.asDict().items()])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortsmith.operators.joins import attach, with_partner, without_keys_of, without_partner
 from cohortsmith.operators.key_filter import may_have_key
-from cohortsmith.operators.skew import is_small
+from cohortsmith.operators.skew import has_few_keys, is_small
 from cohortsmith.storage import Folder
 
 _VERSION_NAME = re.compile(r"(\d{10})-(changes|snapshot)")
@@ -70,10 +70,14 @@ class KeyedTable:
         current = changed.where("_is_row")
         if len(changes) > 1:
             newest = changed.groupBy(self.key).agg(F.max("_version").alias("_newest"))
+            newest = newest if has_few_keys(changed, self.key) else newest.hint("merge")
             current = attach(current, newest, [self.key], match_nulls=True)
             current = current.where(F.col("_version") == F.col("_newest"))
-        leave_out = without_keys_of if keys is None else without_partner
-        untouched = leave_out(stored, changed, self.key, match_nulls=True)
+        if keys is None:
+            untouched = without_keys_of(stored, changed, self.key, match_nulls=True)
+        else:
+            many = not has_few_keys(changed, self.key)
+            untouched = without_partner(stored, changed, self.key, match_nulls=True, shuffle=many)
         return untouched.union(current.select(*stored.columns))
 
     def read_around(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
