@@ -130,10 +130,18 @@ def attach(
 
 
 def with_partner(
-    rows: DataFrame, others: DataFrame, key: str, match_nulls: bool = False, salt: bool = False
+    rows: DataFrame,
+    others: DataFrame,
+    key: str,
+    match_nulls: bool = False,
+    salt: bool = False,
+    shuffle: bool = False,
 ) -> DataFrame:
-    """The rows whose key occurs among the others, each as often as before."""
-    return _join_lookup(rows, _key_set(others, key), [key], "left_semi", match_nulls, salt)
+    """The rows whose key occurs among the others, each as often as before.
+
+    ``shuffle`` rules out a broadcast of the keys.
+    """
+    return _join_lookup(rows, _key_set(others, key, shuffle), [key], "left_semi", match_nulls, salt)
 
 
 def without_partner(
@@ -204,7 +212,7 @@ def _spread_nulls(key_hash: Column, keys: Sequence[str], by: Sequence[str]) -> C
     return F.when(is_complete(keys), key_hash).otherwise(F.hash(*by)) if by else key_hash
 
 
-def _key_set(rows: DataFrame, key: str, shuffle: bool = False) -> DataFrame:
+def _key_set(rows: DataFrame, key: str, shuffle: bool) -> DataFrame:
     keys = rows.select(key)
     if shuffle:
         return keys.distinct().hint("merge")

@@ -88,7 +88,8 @@ class KeyedTable:
 
     def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows of exactly the keys that a stored table has."""
-        return with_partner(self.read_around(wanted, version), wanted, self.key, match_nulls=True)
+        nearby, many = self.read_around(wanted, version), not has_few_keys(wanted, self.key)
+        return with_partner(nearby, wanted, self.key, match_nulls=True, shuffle=many)
 
     def read_unresolved(self, version: int | None = None) -> DataFrame:
         """The rows together with some that they have replaced, which takes no join."""

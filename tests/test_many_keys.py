@@ -46,3 +46,10 @@ def test_narrowing_a_table_does_not_broadcast_many_keys(updated):
     assert "Broadcast" not in plan_of(narrowed)
     assert narrowed.where(F.col("id") < CHANGED).count() == CHANGED
     assert narrowed.count() < 1.1 * CHANGED
+
+
+def test_looking_up_many_keys_does_not_broadcast_them(updated):
+    for version in (0, 1):
+        found = updated.look_up(updated.keys_changed_after(0), version)
+        assert_same_rows(found, [(key, version) for key in range(CHANGED)])
+        assert "Broadcast" not in plan_of(found)
