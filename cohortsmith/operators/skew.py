@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 SMALL_TASK_BYTES = 512 * 1024
+ROWS_PER_TASK = 500_000
 # What a row of one short id takes once it has been read.
 KEY_BYTES = 32
 # Lanes fall on partitions by hash, so it takes many of them to load a few partitions evenly.
@@ -47,6 +48,22 @@ def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(max(min(wanted, cores), 2), *keys)
 
 
+def split_for_grouping(rows: DataFrame, key: str) -> list[DataFrame]:
+    """Parts of a stored table that share no key, each to be grouped by that key on its own.
+
+    A task keeps all its groups in memory, so the ordinary keys of a large table go to as many tasks
+    as its rows call for. Hot keys are left to shrink in a partial aggregation before any shuffle.
+    """
+    if is_small(rows):
+        return [spread_if_small(rows, [key])]
+    hot = hot_keys(rows, F.xxhash64(key))
+    is_hot = F.xxhash64(key).isin(list(hot))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows.count() / ROWS_PER_TASK), cores)
+    ordinary = rows.where(~is_hot).repartition(tasks, key)
+    return [ordinary, rows.where(is_hot)] if hot else [ordinary]
+
+
 def hot_keys(rows: DataFrame, key: Column) -> dict:
     """The non-null values of a key that alone would fill half a shuffle partition or more.
 

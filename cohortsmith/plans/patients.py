@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortsmith.config import DEFAULT_CONFIG, Config
+from cohortsmith.operators.columns import union_all
 from cohortsmith.operators.deduplicate import latest_per_key, removed_rows
-from cohortsmith.operators.skew import spread_if_small
+from cohortsmith.operators.skew import split_for_grouping
 from cohortsmith.plans.stages import (
     TIE_BREAKERS,
     joint_types,
@@ -24,14 +25,15 @@ def patient_roster(
     operations = read_procedures(registry).select("patient_id", "procedure_id", "procedure_date")
     baselines = registry.read("patients").select("patient_id", F.lit(True).alias("is_baseline"))
     records = operations.unionByName(baselines, allowMissingColumns=True)
-    records = spread_if_small(records.where(F.isnotnull("patient_id")), ["patient_id"])
-    roster = records.groupBy("patient_id").agg(
+    parts = split_for_grouping(records.where(F.isnotnull("patient_id")), "patient_id")
+    figures = [
         F.count_distinct("procedure_id").alias("procedure_count"),
         F.min("procedure_date").alias("first_date"),
         F.max("procedure_date").alias("last_date"),
         F.bool_or(F.isnotnull("is_baseline")).alias("has_baseline"),
         F.bool_or(F.isnull("is_baseline")).alias("is_operated"),
-    )
+    ]
+    roster = union_all(part.groupBy("patient_id").agg(*figures) for part in parts)
     return roster.where("is_operated").drop("is_operated")
 
 
