@@ -13,7 +13,7 @@ match nothing, so they need neither: ``spread_nulls_by`` deals them out by other
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,6 +33,9 @@ from cohortsmith.operators.skew import (
     lanes_of,
 )
 
+# A batch with more rows than this share of a table's may leave too few alone to repay a key filter.
+MAX_BATCH_SHARE = 2 / 3
+
 
 def hash_name(keys: Sequence[str]) -> str:
     """The name of the column that ``with_key_hash`` adds."""
@@ -184,6 +187,21 @@ def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.where(may_have_key(keys, key))
 
 
+def join_where_needed(
+    table: DataFrame, batch: DataFrame, key: str, left_join: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows of ``left_join(table)``, which joins a stored table with a batch on the key.
+
+    If the batch is much shorter, yet too large to broadcast, only the rows that may have one of its
+    keys enter the join. The others get nulls and are not shuffled.
+    """
+    if is_small(table) or is_small(batch) or batch.count() > MAX_BATCH_SHARE * table.count():
+        return left_join(table)
+    in_doubt = may_have_key(batch.where(F.isnotnull(key)), key)
+    joined = left_join(table.where(in_doubt))
+    return joined.unionByName(table.where(~in_doubt), allowMissingColumns=True)[joined.columns]
+
+
 def _join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

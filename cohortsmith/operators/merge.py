@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from cohortsmith.operators.joins import (
     balanced_join,
     hash_name,
     is_complete,
+    join_where_needed,
     with_key_hash,
     with_partner,
     without_partner,
@@ -59,7 +60,8 @@ class Merge:
     the side that is kept whole; a full merge keeps both keys.
 
     Hot keys are salted. Turn ``salt`` off if the left side is too costly to sample for them, and
-    name columns in ``spread_nulls_by`` to deal out its null keys all the same.
+    name columns in ``spread_nulls_by`` to deal out its null keys all the same. With
+    ``left_is_stored``, a left merge reads that side twice to spare unmatched rows the shuffle.
     """
 
     def __init__(
@@ -71,6 +73,7 @@ class Merge:
         name: str = "merge",
         salt: bool = True,
         spread_nulls_by: Sequence[str] = (),
+        left_is_stored: bool = False,
     ):
         _require_join_type(how)
         self.keys, self.how, self.name, self._salt = _columns_of(key), how, name, salt
@@ -83,6 +86,7 @@ class Merge:
         self._right_columns = right.columns
         self._left = with_key_hash(self._with_key(left), [self._key], spread_nulls_by)
         self._right = self._with_key(right)
+        self._left_is_stored = left_is_stored
         self._stored: DataFrame | None = None
 
     @property
@@ -144,14 +148,17 @@ class Merge:
         for side, names in (("left", left_names), ("right", right_names)):
             names |= {key: f"_{side}_{key}" for key in (*self.keys, self._key) if key not in names}
         left_names[hash_name([self._key])] = hash_name([left_names[self._key]])
-        joined = balanced_join(
-            rename_columns(self._left, left_names),
-            rename_columns(self._right, right_names).withColumn(_MATCHED, F.lit(True)),
-            left_names[self._key],
-            right_names[self._key],
-            self.how,
-            self._salt,
+        left = rename_columns(self._left, left_names)
+        join = partial(
+            balanced_join,
+            right=rename_columns(self._right, right_names).withColumn(_MATCHED, F.lit(True)),
+            left_key=left_names[self._key],
+            right_key=right_names[self._key],
+            how=self.how,
+            salt=self._salt,
         )
+        can_filter = self._left_is_stored and self.how == "left" and len(self.keys) == 1
+        joined = join_where_needed(left, self._right, self._key, join) if can_filter else join(left)
         return joined.select(*columns, _MATCHED)
 
     def _with_key(self, rows: DataFrame) -> DataFrame:
@@ -211,7 +218,8 @@ def chain_merges(
     merges: list[Merge] = []
     for step in steps:
         left, earlier_key = (merges[-1].rows, merges[-1].keys) if merges else (start, ())
-        merge = Merge(left, source_of(step), step.key, step.how, step.name, store_each, earlier_key)
+        options = {"salt": store_each, "spread_nulls_by": earlier_key, "left_is_stored": store_each}
+        merge = Merge(left, source_of(step), step.key, step.how, step.name, **options)
         merges.append(merge.store() if store_each else merge)
     return merges
 

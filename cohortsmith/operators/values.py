@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortsmith.functions.numeric import finite_or_null, without_sentinel
 from cohortsmith.functions.text import label_of
 from cohortsmith.operators.columns import require_columns
-from cohortsmith.operators.joins import attach
+from cohortsmith.operators.joins import attach, join_where_needed
 
 
 def nullify_non_finite(rows: DataFrame) -> DataFrame:
@@ -67,12 +67,14 @@ def apply_cell_overrides(
     key: str,
     columns: Sequence[str],
     recency: Sequence[str],
+    is_stored: bool = False,
 ) -> DataFrame:
     """Set cells from a table of entries, and count them per row in ``overridden_cells``.
 
     An entry has the ``key`` of its rows, a ``column_name`` and a ``new_value``, which may be null.
     For each cell the entry that is greatest in the ``recency`` columns wins. Entries for columns
-    other than ``columns`` are ignored.
+    other than ``columns`` are ignored. With ``is_stored`` the rows are read twice, which spares
+    those without an entry the shuffle.
     """
     require_columns(rows, [key, *columns])
     entry = F.struct(*recency, "new_value")
@@ -81,8 +83,10 @@ def apply_cell_overrides(
         F.max(F.when(F.col("column_name") == name, entry)).alias(winner)
         for name, winner in winners.items()
     ]
-    relevant = entries.where(F.col("column_name").isin(list(columns))).groupBy(key)
-    joined = attach(rows, relevant.agg(*latest_entries), [key], spread_nulls_by=columns)
+    relevant = entries.where(F.col("column_name").isin(list(columns)))
+    lookup = relevant.groupBy(key).agg(*latest_entries)
+    join = partial(attach, lookup=lookup, keys=[key], spread_nulls_by=columns)
+    joined = join_where_needed(rows, lookup, key, join) if is_stored else join(rows)
     cells = {
         name: F.when(F.isnull(winner), F.col(name)).otherwise(F.col(winner)["new_value"])
         for name, winner in winners.items()

@@ -30,7 +30,8 @@ class ConsolidatedBuild(CohortBuild):
 
     def judge(self, features: DataFrame) -> Cohort:
         config, entries = self.registry.config, self.registry.read("manual_overrides")
-        rows = Cohort.of_features(features, config, entries).flagged(self.fences).rows
+        cohort = Cohort.of_features(features, config, entries, is_stored=True)
+        rows = cohort.flagged(self.fences).rows
         provenance = ["origin", "overridden_cells"]
         return Cohort(rows.select(*rows.drop(*provenance).columns, *provenance), config)
 

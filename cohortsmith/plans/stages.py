@@ -148,10 +148,12 @@ def known_outcome(config: Config) -> Column:
     return F.when(is_traceable, F.col(READMITTED))
 
 
-def with_manual_overrides(features: DataFrame, entries: DataFrame) -> DataFrame:
+def with_manual_overrides(
+    features: DataFrame, entries: DataFrame, is_stored: bool = False
+) -> DataFrame:
     """Set the measures that were entered by hand, and count them in ``overridden_cells``."""
     recency = ["entered_at", "override_id"]
-    return apply_cell_overrides(features, entries, "procedure_id", MEASURES, recency)
+    return apply_cell_overrides(features, entries, "procedure_id", MEASURES, recency, is_stored)
 
 
 def feature_rows(registry: Registry, stand_ins: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -194,16 +196,21 @@ class Cohort:
 
     @classmethod
     def of_features(
-        cls, features: DataFrame, config: Config, manual_overrides: DataFrame | None = None
+        cls,
+        features: DataFrame,
+        config: Config,
+        manual_overrides: DataFrame | None = None,
+        is_stored: bool = False,
     ) -> "Cohort":
         """The cohort of rows that already have their measures.
 
         A table of ``manual_overrides`` takes the place of the overrides in the configuration.
+        ``is_stored`` tells that the features come from a stored table and are cheap to read again.
         """
         require_columns(features, config.cohort_contract.columns, "The cohort")
         rows = features.withColumn(REPORTED_DURATION, F.col(DURATION))
         if manual_overrides is not None:
-            rows = with_manual_overrides(rows, manual_overrides)
+            rows = with_manual_overrides(rows, manual_overrides, is_stored)
         else:
             for override in config.overrides:
                 rows = override_where(rows, override.where, override.set)
