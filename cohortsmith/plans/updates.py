Stop repeating scans in cohort_incremental_refresh

Symptom: A build and its refresh scanned the raw procedures four times, their stored copy twice and a scratch copy of the cohort five times.
Evidence: On the large input the query read 49,423,662 rows and shuffled 672 MB in 110 stages. Each sorted snapshot computed its rows twice, and the replaced operations were searched for twice.
Fix: Compute each of these results once. The history is standardized once, clean and quarantine come from one pass, and replaced operations are reused. Snapshots are now first sorted at compaction, so until then a very small refresh skips fewer pages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1802 -> 1544 s, shuffle 6.79 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 4.28 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 7873 -> 5812 s, shuffle 42.10 -> 29.83 GB, spill 0.36 -> 0.38 GB, read 39.08 -> 26.66 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 1980 -> 1778 MB; with hot keys, at 1 GB of input CPU 1936 -> 1395 s, shuffle 6.77 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 4.27 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -1,5 +1,7 @@
 """Bringing stored tables up to date with delivered new and corrected procedure records."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 from cohortsmith.config import DEFAULT_CONFIG, Config
 from cohortsmith.operators.columns import union_all
 from cohortsmith.operators.deduplicate import newest_version
-from cohortsmith.operators.joins import without_keys_of
+from cohortsmith.operators.joins import without_keys_of, without_partner
 from cohortsmith.operators.key_filter import may_have_key
 from cohortsmith.operators.outliers import Fences, fences_of
 from cohortsmith.operators.quantiles import VALUE, Distribution, add_counts, tally
+from cohortsmith.operators.skew import has_few_keys
 from cohortsmith.plans.stages import (
     DELIVERY_ORDER,
     IS_VALID,
@@ -58,7 +61,7 @@ class ProcedureStore:
         standing = self._standardize(records)
         history = without_keys_of(read_procedures(self.registry), standing, "procedure_id")
         rows = history.unionByName(standing, allowMissingColumns=True)
-        self.table.replace(self.table.next_version, rows, stamp)
+        self.table.replace(self.table.next_version, rows, stamp, sort_later=True)
         release(records)
 
     def apply(self, records: DataFrame) -> None:
@@ -80,9 +83,12 @@ class ProcedureStore:
             [partial(table.update, table.next_version, rows) for table, rows in updates.items()],
         )
 
-    def procedures(self) -> DataFrame:
-        """The stored rows, each with the ``delivery_id`` that it came from or null."""
-        return self.table.read().drop("received_at", AS_DELIVERED)
+    def procedures(self, version: int | None = None, ids: Column | None = None) -> DataFrame:
+        """The stored rows, each with the ``delivery_id`` that it came from or null.
+
+        ``ids`` is a condition on the procedure id alone that few rows meet.
+        """
+        return self.table.read(version, ids).drop("received_at", AS_DELIVERED)
 
     def _standardize(self, records: DataFrame) -> DataFrame:
         with_record = records.withColumn(AS_DELIVERED, F.struct(*records.columns))
@@ -97,10 +103,14 @@ class StoredCohort:
     change by the difference. They are written last and publish a version, so readers never see half
     of a refresh. The flag is added on reading, which lets the limits move without rewriting any
     untouched row.
+
+    Sorting a table by its key repays its shuffle only over many small refreshes. So a build stores
+    the rows as they come, and they are sorted when the changes are first folded into a snapshot.
     """
 
     def __init__(self, registry: Registry, folder: Folder):
         self.registry = registry
+        self.folder = folder
         self.store = ProcedureStore(registry, folder)
         self._clean = KeyedTable(folder / "clean", "patient_id", sort_snapshots=True)
         self._quarantine = KeyedTable(folder / "quarantine", "patient_id", sort_snapshots=True)
@@ -123,18 +133,22 @@ class StoredCohort:
         That is the case at first, and after any change to the configuration or to a source's files.
         The next refresh then applies all deliveries that stand in the store.
         """
-        run_together(self.registry.spark, [self.store.take_in_history, self._build_from_sources])
+        # The stamp is taken first, so that the stored history is never older than it says.
+        stamp = self.registry.fingerprint(cohort_sources(self.registry.config))
+        self.store.take_in_history()
+        if self._limits.stamp != stamp:
+            self._build_from_sources(stamp)
 
     def refresh(self, records: DataFrame) -> None:
         """Apply raw rows of the feed, and redo all patients affected since the last version."""
         self.build()
         self.store.apply(records)
         base_version, store_version = self._limits.read()["base_version", "store_version"].first()
-        spark, is_affected = self.registry.spark, self._affected_since(store_version)
-        operations = self.store.procedures().drop("delivery_id").where(is_affected)
-        stored = union_all(table.read(self.version, is_affected) for table in self._sides)
-        needed = [keep_latest(operations), stored.select("patient_id", REPORTED_DURATION)]
-        latest, former = run_together(spark, [partial(materialize, rows) for rows in needed])
+        spark = self.registry.spark
+        with self._affected_since(store_version) as (is_affected, operations):
+            stored = union_all(table.read(self.version, is_affected) for table in self._sides)
+            needed = [keep_latest(operations), stored.select("patient_id", REPORTED_DURATION)]
+            latest, former = run_together(spark, [partial(materialize, rows) for rows in needed])
 
         rows = Cohort.of_patients(latest, self.registry).stored().rows
         version = self._next_version()
@@ -176,31 +190,47 @@ class StoredCohort:
         )
         return compared.where(F.isnotnull("change_type"))
 
-    def _build_from_sources(self) -> None:
-        stamp = self.registry.fingerprint(cohort_sources(self.registry.config))
-        if self._limits.stamp == stamp:
-            return
-        version, rows = self._next_version(), Cohort.of(self.registry).stored().rows
-        contents = [*self._split(rows), (self._durations, add_counts(_durations(rows)))]
-        run_together(self.registry.spark, [partial(t.replace, version, own) for t, own in contents])
-        self._publish(version, stamp, base_version=version, store_version=None)
-        release(rows)
-
-    def _affected_since(self, store_version: int | None) -> Column:
-        """A condition on patients that all meet who received an operation or lost one to another.
-
-        A few others may meet it too. Their rows are redone, and come out as they were.
+    def _build_from_sources(self, stamp: str) -> None:
+        # Until its first batch, the store holds exactly the history, already standardized.
+        store_version = 0 if self.store.table.version == 0 else None
+        rows = Cohort.of(self.registry, {"procedures": self._operations(store_version)}).rows
+        routed = rows.withColumn("route", F.when(F.col(IS_VALID), "clean").otherwise("quarantine"))
+        version, names = self._next_version(), ["clean", "quarantine"]
+        KeyedTable.replace_routed(self.folder, names, version, routed.drop(IS_VALID))
+        counts = add_counts(*(_durations(table.read(version)) for table in self._sides))
+        self._durations.replace(version, counts)
+        self._publish(version, stamp, base_version=version, store_version=store_version)
+
+    def _operations(self, store_version: int | None, ids: Column | None = None) -> DataFrame:
+        """The procedures at a version of the store or, without one, those of the history alone."""
+        if store_version is not None:
+            return self.store.procedures(store_version, ids).drop("delivery_id")
+        history = read_procedures(self.registry)
+        return history if ids is None else history.where(ids)
+
+    @contextmanager
+    def _affected_since(self, store_version: int | None) -> Iterator[tuple[Column, DataFrame]]:
+        """Gives a condition on patients, and the present operations of those who meet it.
+
+        All meet it who received an operation or lost one to another. A few others may meet it too.
+        Their rows are redone, and come out as they were.
         """
-        table = self.store.table
+        table, key = self.store.table, "procedure_id"
         if store_version is None:
-            delivered, earlier = _delivered(table.read_unresolved()), read_procedures(self.registry)
+            delivered = _delivered(table.read_unresolved()).drop(AS_DELIVERED)
         else:
-            delivered = table.written_after(store_version)
-            earlier = table.read_unresolved(store_version)
-        replaced = earlier.where(may_have_key(delivered, "procedure_id"))
-        patients = union_all(rows.select("patient_id") for rows in (delivered, replaced))
-        with temporary_copy(patients, self.registry.spark) as affected:
-            return may_have_key(affected, "patient_id")
+            delivered = table.written_after(store_version).drop(AS_DELIVERED)
+        # One batch stores at most one delivery per operation.
+        is_one_batch = store_version == table.version - 1
+        standing = delivered if is_one_batch else newest_version(delivered, [key], DELIVERY_ORDER)
+        spark, in_doubt = self.registry.spark, may_have_key(delivered, key)
+        with temporary_copy(self._operations(store_version, in_doubt), spark) as doubted:
+            patients = union_all(rows.select("patient_id") for rows in (delivered, doubted))
+            is_affected = may_have_key(patients, "patient_id")
+            untouched = self._operations(store_version).where(is_affected & ~in_doubt)
+            many = not has_few_keys(delivered, key)
+            kept = without_partner(doubted, delivered, key, shuffle=many)
+            yield is_affected, union_all([untouched, kept, standing.select(*untouched.columns)])
 
     def _next_version(self) -> int:
         """The version to write, cleared of whatever a stopped run left unpublished."""

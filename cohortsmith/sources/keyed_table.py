@@ -6,6 +6,7 @@ readable and the same version can simply be written again. One job at a time may
 """
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -120,15 +121,28 @@ class KeyedTable:
             self.replace(version, self.read(version), self.stamp)
         return True
 
-    def replace(self, version: int, rows: DataFrame, stamp: str | None = None) -> None:
-        """Store a version that holds exactly these rows, unless it is already complete."""
+    def replace(
+        self, version: int, rows: DataFrame, stamp: str | None = None, sort_later: bool = False
+    ) -> None:
+        """Store a version that holds exactly these rows, unless it is already complete.
+
+        Sorting computes the rows twice. ``sort_later`` leaves it to the next snapshot.
+        """
         snapshot = self._part_folder(version, "snapshot")
-        if self.sort_snapshots:
+        if self.sort_snapshots and not sort_later:
             # The hash lets the rows of a hot key span several files.
             rows = rows.orderBy(self.key, F.hash(*rows.columns))
         if not snapshot.has_table():
             snapshot.write_table(rows, stamp=stamp)
 
+    @staticmethod
+    def replace_routed(folder: Folder, names: Sequence[str], version: int, rows: DataFrame) -> None:
+        """Store a new version of several tables of a folder from one pass over the rows.
+
+        Each table gets the rows whose ``route`` is its name. Sorting is left to its next snapshot.
+        """
+        folder.write_routed(rows, names, within=_part_name(version, "snapshot"))
+
     def withdraw(self, version: int) -> None:
         """Set this version and all later ones aside, so that they can be written differently."""
         for part in self._parts():
@@ -178,8 +192,12 @@ class KeyedTable:
         return [_Part(int(name[1]), name[2] == "snapshot", self.folder / name[0]) for name in found]
 
     def _part_folder(self, version: int, kind: str) -> Folder:
-        return self.folder / f"{version:010d}-{kind}"
+        return self.folder / _part_name(version, kind)
 
     def _read_changes(self, changes: list[_Part]) -> DataFrame:
         reader = self.folder.spark.read.schema(changes[0].folder.table_schema())
         return reader.parquet(*[part.folder.path for part in changes])
+
+
+def _part_name(version: int, kind: str) -> str:
+    return f"{version:010d}-{kind}"

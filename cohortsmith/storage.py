@@ -102,21 +102,23 @@ class Folder:
         return self._seal(rows.schema, stamp)
 
     def write_routed(
-        self, rows: DataFrame, names: Sequence[str], stamp: str | None = None
+        self, rows: DataFrame, names: Sequence[str], stamp: str | None = None, within: str = ""
     ) -> dict[str, DataFrame]:
         """Store several tables from one pass: each row in the subfolder that its ``route`` names.
 
         The column itself is not stored, and neither are rows whose route is not among ``names``.
+        With ``within``, each table goes one level further down, to a folder of that name.
         """
         staging = self / f"_routing-{uuid.uuid4().hex}"
         with session_settings(self.spark, _WRITE_WITHOUT_SORTING):
             rows.write.partitionBy("route").parquet(staging.path)
         tables, no_rows = {}, rows.drop("route").limit(0)
         for name in names:
-            table, part = self / name, staging / f"route={name}"
+            table, part = self / name / within, staging / f"route={name}"
             if not part.exists():
                 no_rows.write.parquet(part.path)
             table.set_aside()
+            self._file_system.mkdirs(table._locate().getParent())
             self._move(part._locate(), table._locate())
             tables[name] = table._seal(no_rows.schema, stamp)
         _remove_scratch(staging)

@@ -113,3 +113,41 @@ def test_a_refresh_shuffles_less_than_a_rebuild(spark, sample_registry, as_if_la
         cohort.refresh(registry.raw("feed"))
         assert_matches_sql(cohort.clean(), "cohort_incremental_refresh", sample_registry)
     assert refresh.rows_shuffled < rebuild.rows_shuffled
+
+
+def test_a_build_and_its_first_refresh_repeat_no_scan(spark, as_if_large, tmp_path):
+    rows = 20_000
+    data_dir = write_registry(
+        tmp_path / "data",
+        procedures=[procedure(number) for number in range(rows)],
+        feed=[delivery(1, procedure(2, joint=20))],
+    )
+    registry = Registry(spark, data_dir)
+    cohort = StoredCohort(registry, Folder(spark, tmp_path / "out"))
+    with measured(spark) as build:
+        cohort.build()
+    with measured(spark) as refresh:
+        cohort.refresh(registry.raw("feed"))
+    # The source, the stored history and the cohort; then the stored history twice and the cohort.
+    assert build.rows_read < 3.5 * rows
+    assert refresh.rows_read < 3.5 * rows
+
+
+def test_large_batches_with_null_ids_repeats_and_moved_operations(spark, as_if_large, tmp_path):
+    history = [procedure(n, patient=f"PAT_{n // 2:04d}", minutes=n % 300) for n in range(8000)]
+    odd = [procedure(1, id=None), procedure(2, patient=None), procedure(3, id=""), (None,) * 6]
+    moved = [procedure(n, patient=f"PAT_{n // 3:04d}", day="2024-06-01") for n in range(0, 8000, 3)]
+    feed = [delivery(n, operation) for n, operation in enumerate([*moved, *odd, *history[:30]])]
+    data_dir = write_registry(
+        tmp_path / "data",
+        procedures=[*history, *history[:50], *odd, *odd],
+        patients=[baseline(number) for number in (*range(3500), 1, 2)],
+        feed=[*feed, *feed[:20]],
+    )
+    registry = Registry(spark, data_dir)
+    cohort = StoredCohort(registry, Folder(spark, tmp_path / "out"))
+    for half in (0, 1):
+        cohort.refresh(registry.raw("feed").where(F.col("delivery_id") % 2 == half))
+    assert_matches_sql(cohort.clean(), "cohort_incremental_refresh", data_dir)
+    assert_matches_sql(cohort.quarantine(0), "cohort_quarantine", data_dir)
+    assert_matches_sql(cohort.changes_since(0), "cohort_refresh_changes", data_dir)
