Look patients up once in cohort_refresh_changes

Symptom: Comparing two versions looked the same patients up in the clean table twice, and built the same key filter twice.
Evidence: The second lookup drops every snapshot row that it finds, because the update has replaced all rows of those patients.
Fix: When one published update lies between the versions, take the new rows from that update. Longer spans are looked up as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1739 -> 1344 s, shuffle 7.42 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 3.73 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 6601 -> 5258 s, shuffle 46.07 -> 31.87 GB, spill 0.53 -> 0.53 GB, read 38.06 -> 23.20 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 1980 -> 1040 MB; with hot keys, at 1 GB of input CPU 1433 -> 1400 s, shuffle 7.39 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 3.73 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -172,10 +172,16 @@ class StoredCohort:
         The version must not be older than ``base_version``.
         """
         touched = self._clean.keys_changed_after(version)
+        old = self._clean.look_up(touched, version)
+        if self._clean.version == self.version == version + 1:
+            # A single published update holds all the rows that its patients now have.
+            new = self._clean.written_after(version)
+        else:
+            new = self._clean.look_up(touched, self.version)
         operation = F.struct("procedure_date", *TIE_BREAKERS)
         before, after = (
-            self._clean.look_up(touched, at).select("patient_id", operation.alias(name)).distinct()
-            for name, at in (("old", version), ("new", self.version))
+            rows.select("patient_id", operation.alias(name)).distinct()
+            for name, rows in (("old", old), ("new", new))
         )
         change_type = (
             F.when(F.isnull("old"), "entered")

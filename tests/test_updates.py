@@ -151,3 +151,23 @@ def test_large_batches_with_null_ids_repeats_and_moved_operations(spark, as_if_l
     assert_matches_sql(cohort.clean(), "cohort_incremental_refresh", data_dir)
     assert_matches_sql(cohort.quarantine(0), "cohort_quarantine", data_dir)
     assert_matches_sql(cohort.changes_since(0), "cohort_refresh_changes", data_dir)
+
+
+def test_the_changes_of_a_refresh_take_one_lookup(spark, as_if_large, tmp_path):
+    rows, odd = 2000, [procedure(5, id=None), procedure(6, patient=None), (None,) * 6]
+    delivered = [procedure(0, joint=20), procedure(1999, patient="PAT_2000"), procedure(3), *odd]
+    delivered += [procedure(number, minutes=90.0) for number in range(100, rows, 100)]
+    data_dir = write_registry(
+        tmp_path / "data",
+        procedures=[*map(procedure, range(rows)), procedure(0), (None,) * 6],
+        patients=[baseline(number) for number in (*range(rows + 1), 0)],
+        feed=2 * [delivery(number, operation) for number, operation in enumerate(delivered)],
+    )
+    registry = Registry(spark, data_dir)
+    cohort = StoredCohort(registry, Folder(spark, tmp_path / "out"))
+    cohort.refresh(registry.raw("feed"))
+    with measured(spark) as work:
+        assert_matches_sql(cohort.changes_since(0), "cohort_refresh_changes", data_dir)
+    assert work.rows_read < 1.5 * rows
+    # Two plans make the key filter, and the third compares.
+    assert len(work.plans) <= 3
