@@ -188,14 +188,22 @@ def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def join_where_needed(
-    table: DataFrame, batch: DataFrame, key: str, left_join: Callable[[DataFrame], DataFrame]
+    table: DataFrame,
+    batch: DataFrame,
+    key: str,
+    left_join: Callable[[DataFrame], DataFrame],
+    row_counts: tuple[int, int] | None = None,
 ) -> DataFrame:
     """The rows of ``left_join(table)``, which joins a stored table with a batch on the key.
 
     If the batch is much shorter, yet too large to broadcast, only the rows that may have one of its
-    keys enter the join. The others get nulls and are not shuffled.
+    keys enter the join. The others get nulls and are not shuffled. A caller that knows the
+    ``row_counts`` of table and batch spares both a scan.
     """
-    if is_small(table) or is_small(batch) or batch.count() > MAX_BATCH_SHARE * table.count():
+    if is_small(table) or is_small(batch):
+        return left_join(table)
+    table_rows, batch_rows = row_counts or (table.count(), batch.count())
+    if batch_rows > MAX_BATCH_SHARE * table_rows:
         return left_join(table)
     in_doubt = may_have_key(batch.where(F.isnotnull(key)), key)
     joined = left_join(table.where(in_doubt))

@@ -1,10 +1,10 @@
 """Audited joins: merge two sources on a key and account for every row that went in."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortsmith.functions.numeric import percent
@@ -62,6 +62,7 @@ class Merge:
     Hot keys are salted. Turn ``salt`` off if the left side is too costly to sample for them, and
     name columns in ``spread_nulls_by`` to deal out its null keys all the same. With
     ``left_is_stored``, a left merge reads that side twice to spare unmatched rows the shuffle.
+    ``left_rows`` is that side's row count, if it is already known.
     """
 
     def __init__(
@@ -74,6 +75,7 @@ class Merge:
         salt: bool = True,
         spread_nulls_by: Sequence[str] = (),
         left_is_stored: bool = False,
+        left_rows: int | None = None,
     ):
         _require_join_type(how)
         self.keys, self.how, self.name, self._salt = _columns_of(key), how, name, salt
@@ -87,16 +89,38 @@ class Merge:
         self._left = with_key_hash(self._with_key(left), [self._key], spread_nulls_by)
         self._right = self._with_key(right)
         self._left_is_stored = left_is_stored
+        self._left_rows = left_rows
         self._stored: DataFrame | None = None
+        self._totals: dict[str, int] = {}
 
     @property
     def rows(self) -> DataFrame:
         """The merged table."""
         return (self._stored or self._marked_rows).drop(_MATCHED)
 
-    def store(self) -> "Merge":
-        """Run the join now, once, and keep its result in the shared folder until ``release``."""
-        self._stored = materialize(self._marked_rows)
+    @property
+    def stored_rows(self) -> int | None:
+        """The row count of a stored left merge; None for any other."""
+        return sum(self._totals.values()) if self._totals else None
+
+    def store(self, write: Callable[[DataFrame], DataFrame] | None = None) -> "Merge":
+        """Run the join now, once, and keep its result in the shared folder until ``release``.
+
+        ``write`` stores it for good instead, and gives it back. A left merge counts its matched and
+        unmatched rows as they are written.
+        """
+        write = write or materialize
+        if self.how != "left":
+            self._stored = write(self.rows)
+            return self
+        totals = Observation()
+        counted = self._marked_rows.observe(
+            totals,
+            F.count(_MATCHED).alias("pairs"),
+            F.count_if(F.isnull(_MATCHED)).alias("left_only"),
+        )
+        self._stored = write(counted.drop(_MATCHED))
+        self._totals = totals.get
         return self
 
     def release(self) -> None:
@@ -105,15 +129,13 @@ class Merge:
             release(self._stored)
 
     def entry(self) -> DataFrame:
-        """The merge's ledger entry. That of a stored left merge is counted without a shuffle."""
-        if not self._stored or self.how != "left":
+        """The merge's ledger entry. A stored left merge does not read its result for it."""
+        if not self._totals:
             return self.entries([self.how])
-        totals = self._stored.agg(
-            F.count(_MATCHED).alias("pairs"), F.count_if(F.isnull(_MATCHED)).alias("left_only")
-        )
-        sides = {"left_rows": self._left, "right_rows": self._right}
-        sizes = {name: rows.agg(F.count("*")).scalar() for name, rows in sides.items()}
-        return unfold(totals.withColumns(sizes), [self._entry(self.how)])
+        counts = self._totals | dict(zip(("left_rows", "right_rows"), self._row_counts))
+        one_row = self._left.sparkSession.range(0, 1, numPartitions=1)
+        totals = one_row.select(*[_long(count).alias(name) for name, count in counts.items()])
+        return unfold(totals, [self._entry(self.how)])
 
     def entries(self, join_types: Sequence[str]) -> DataFrame:
         """The ledger entry that each join type would give, worked out without running any join."""
@@ -157,10 +179,17 @@ class Merge:
             how=self.how,
             salt=self._salt,
         )
-        can_filter = self._left_is_stored and self.how == "left" and len(self.keys) == 1
-        joined = join_where_needed(left, self._right, self._key, join) if can_filter else join(left)
+        if self._left_is_stored and self.how == "left" and len(self.keys) == 1:
+            joined = join_where_needed(left, self._right, self._key, join, self._row_counts)
+        else:
+            joined = join(left)
         return joined.select(*columns, _MATCHED)
 
+    @cached_property
+    def _row_counts(self) -> tuple[int, int]:
+        left_rows = self._left.count() if self._left_rows is None else self._left_rows
+        return left_rows, self._right.count()
+
     def _with_key(self, rows: DataFrame) -> DataFrame:
         """Several key columns act as one struct, which is null if any of them is."""
         if len(self.keys) == 1:
@@ -205,22 +234,38 @@ class Merge:
 
 def chain_merges(
     start: DataFrame,
-    steps: Iterable[MergeStep],
+    steps: Sequence[MergeStep],
     source_of: Callable[[MergeStep], DataFrame],
     store_each: bool = False,
+    write_last: Callable[[DataFrame], DataFrame] | None = None,
+    unique_key: str | None = None,
 ) -> list[Merge]:
     """One merge per step, each taking the result of the one before as its left side.
 
     By default the steps form one lazy plan, and adaptive execution splits hot keys on the left.
     With ``store_each``, ``start`` should be a stored table and every result becomes one. Each join
     then runs once, however often it is read or audited, and its left side is cheap to salt.
+    ``write_last`` stores the last of these results where it is wanted, which saves copying it.
+    A ``unique_key`` of ``start`` cannot be hot, so it is not sampled.
     """
     merges: list[Merge] = []
-    for step in steps:
+    for number, step in enumerate(steps, start=1):
         left, earlier_key = (merges[-1].rows, merges[-1].keys) if merges else (start, ())
-        options = {"salt": store_each, "spread_nulls_by": earlier_key, "left_is_stored": store_each}
-        merge = Merge(left, source_of(step), step.key, step.how, step.name, **options)
-        merges.append(merge.store() if store_each else merge)
+        is_unique = not merges and step.keys == [unique_key]
+        merge = Merge(
+            left,
+            source_of(step),
+            step.key,
+            step.how,
+            step.name,
+            salt=store_each and not is_unique,
+            spread_nulls_by=earlier_key,
+            left_is_stored=store_each,
+            left_rows=merges[-1].stored_rows if merges else None,
+        )
+        if store_each:
+            merge.store(write_last if number == len(steps) else None)
+        merges.append(merge)
     return merges
 
 

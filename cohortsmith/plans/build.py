@@ -144,8 +144,11 @@ class CohortBuild:
         return Phase(list(makers), store)
 
     def _store_merges(self, names: Sequence[str]) -> None:
-        merges = merge_sources(self.read("latest"), self.registry, store_each=True)
-        self.phase_of(merged=lambda: merges[-1].rows, ledger=lambda: ledger(merges)).store(names)
+        write_merged = partial((self.folder / "merged").write_table, stamp=self._stamp)
+        latest, write_last = self.read("latest"), write_merged if "merged" in names else None
+        merges = merge_sources(latest, self.registry, store_each=True, write_last=write_last)
+        if "ledger" in names:
+            (self.folder / "ledger").write_table(ledger(merges), stamp=self._stamp)
         for merge in merges:
             merge.release()
 

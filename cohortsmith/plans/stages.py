@@ -7,7 +7,7 @@ The order is part of the meaning: outlier limits come from the deduplicated rows
 quarantined, and the outlier flag itself rejects nothing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +89,7 @@ def merge_sources(
     registry: Registry,
     stand_ins: Mapping[str, DataFrame] | None = None,
     store_each: bool = False,
+    write_last: Callable[[DataFrame], DataFrame] | None = None,
 ) -> list[Merge]:
     """The cohort's configured merges. ``stand_ins`` are used in place of the sources they name."""
     stand_ins = stand_ins or {}
@@ -97,6 +98,8 @@ def merge_sources(
         registry.config.merge_plans["cohort"].steps,
         lambda step: stand_ins.get(step.source) or registry.read(step.source),
         store_each,
+        write_last,
+        unique_key="patient_id",
     )
 
 

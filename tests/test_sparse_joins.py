@@ -50,3 +50,24 @@ def test_a_consolidated_build_shuffles_only_rows_that_may_have_an_override(spark
     assert_matches_sql(build.read("clean"), "consolidated_cohort_build", data_dir)
     assert build.read("clean").count() + build.read("quarantine").count() == ROWS + 2
     assert work.rows_shuffled < ROWS / 4
+
+
+@pytest.mark.parametrize("rows", [0, 2000])
+def test_the_merges_of_a_build_are_counted_as_they_are_written(spark, tmp_path, rows):
+    odd = [procedure(1), procedure(2, id=None), procedure(3, patient=None), (None,) * 6]
+    data_dir = write_registry(
+        tmp_path / "data",
+        procedures=[*map(procedure, range(rows)), *odd[:rows]],
+        patients=[*map(baseline, range(5, rows)), baseline(7), (None,) * 4],
+        readmissions=[readmission(1), readmission(1), (None,) * 3],
+    )
+    build = ConsolidatedBuild(Registry(spark, data_dir), Folder(spark, tmp_path / "out"), True)
+    build.run(stop_after="latest")
+    with measured(spark) as work:
+        build.run(stop_after="ledger")
+    assert_matches_sql(build.read("merged").drop("origin"), "harmonize_sources", data_dir)
+    without_origin = {name: F.col(name) - 1 for name in ("left_cols", "output_cols")}
+    ledger = build.read("ledger").withColumns(without_origin)
+    assert_matches_sql(ledger, "cohort_merge_ledger", data_dir)
+    # The latest procedures twice; the baselines and the first merge's result three times each.
+    assert work.rows_read < 8 * rows + 100
